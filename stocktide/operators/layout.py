@@ -1,0 +1,59 @@
+"""Partitioning, numbering and joining patterns that stay parallel when one key holds most rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stocktide.sources.scratch import materialize
+
+EXPANSION_CHUNK = 65_536
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage gets whose cost lies in computing, not in its size."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Partition by key into a fixed number of tasks, which adaptive execution won't merge for being small."""
+    return table.repartition(task_count(table.sparkSession), *keys)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null is a key like any other. The keys are taken from the left side."""
+    renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
+    same = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks, as a file's header may."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def expand_counts(table: DataFrame, identity: Sequence[str], count: str, number: str) -> DataFrame:
+    """Turn each row into `count` rows, numbered from 1 in `number`.
+
+    A large count is cut into chunks that are shuffled before they grow, so no task expands it alone.
+    """
+    starts = F.sequence(F.lit(1).cast("long"), F.col(count), F.lit(EXPANSION_CHUNK))
+    chunks = table.where(F.col(count) > 0).withColumn("_start", F.explode(starts))
+    numbers = F.sequence("_start", F.least(F.col("_start") + (EXPANSION_CHUNK - 1), F.col(count)))
+    return spread(chunks, *identity, "_start").withColumn(number, F.explode(numbers)).drop("_start", count)
+
+
+def number_in_order(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows 1, 2, ... in a total order, without moving them into one task."""
+    return number_runs(table.orderBy(*order), F.spark_partition_id(), name)
+
+
+def number_runs(table: DataFrame, run: Column, name: str) -> DataFrame:
+    """Number rows that lie in ordered runs, such as sorted files, each run whole within one partition.
+
+    Only the run sizes meet in one task; a row's number is its place in its run plus the earlier runs' sizes.
+    """
+    placed = materialize(table.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}), "numbered")
+    runs = placed.groupBy("_run").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+    shifts = runs.select("_run", (F.sum("size").over(Window.orderBy("_run")) - F.col("last_place")).alias("_shift"))
+    return placed.join(shifts, "_run").withColumn(name, F.col("_place") + F.col("_shift")).drop("_run", "_place", "_shift")

@@ -1,0 +1,78 @@
+"""A Parquet table that takes upserts."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stocktide.errors import InputError
+from stocktide.sources.versions import Version, current_versions, new_version
+
+REMOVED = "_removed"
+_VERSION = "_version"
+
+
+class KeyedTable:
+    """Rows that are replaced key by key; a key may have one row or many.
+
+    An upsert writes only its own rows, as a new version of the folder, so it costs what the change
+    costs and is seen whole or not at all. Reading drops the rows whose key has a newer version.
+    After `max_changes` upserts the table is written whole again, which keeps reads cheap.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16):
+        self.spark, self.folder, self.keys, self.max_changes = spark, folder, list(keys), max_changes
+        self._schema: StructType | None = None
+
+    def exists(self) -> bool:
+        return bool(self._versions())
+
+    def last_label(self) -> str | None:
+        """The label of the newest write, by which a restarted job recognises work that it has done."""
+        versions = self._versions()
+        return versions[-1].label if versions else None
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame."""
+        versions = self._versions()
+        if not versions:
+            raise InputError(f"There is no stored table in {self.folder}.")
+        rows = self._scan(versions).where(~F.col(REMOVED))
+        if len(versions) > 1:
+            newest = self._scan(versions[1:]).groupBy(*self.keys).agg(F.max(_VERSION).alias("newest"))
+            same_key = [rows[key].eqNullSafe(newest[key]) for key in self.keys]
+            rows = rows.join(newest, [*same_key, rows[_VERSION] < newest["newest"]], "left_anti")
+        return rows.drop(REMOVED, _VERSION)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._write(rows, True, label)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Replace all rows of the keys in `rows`. A row whose `REMOVED` column is true only clears its key."""
+        self._write(rows, False, label)
+        if len(self._versions()) > self.max_changes:
+            self.replace(self.read(), label)
+
+    def _write(self, rows: DataFrame, is_whole: bool, label: str | None) -> None:
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        with new_version(self.spark, self.folder, is_whole, label) as path:
+            rows.write.parquet(path)
+        self._schema = rows.schema
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        self._schema = self._schema or self.spark.read.parquet(versions[-1].path).schema
+        reader = self.spark.read.schema(self._schema)
+        return reduce(DataFrame.union, (reader.parquet(v.path).withColumn(_VERSION, F.lit(v.number)) for v in versions))
+
+    def _versions(self) -> list[Version]:
+        return current_versions(self.spark, self.folder)
+
+
+def with_removals(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An upsert that clears `keys` and writes `rows`; a key may be in both."""
+    removals = keys.withColumn(REMOVED, F.lit(True))
+    return rows.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
