@@ -87,13 +87,13 @@ def coerce_quantity(table: DataFrame, name: str) -> Column:
 
 
 def parse_dates(table: DataFrame, name: str) -> Column:
-    """Like `coerce_dates`, but an unreadable value fails the job."""
-    return F.coalesce(coerce_dates(table, name), _fail_unless_empty(name))
+    """Like `coerce_dates`, but unreadable text fails the job."""
+    return _strictly(table, name, coerce_dates(table, name))
 
 
 def parse_numbers(table: DataFrame, name: str) -> Column:
-    """Like `coerce_numbers`, but an unreadable value fails the job."""
-    return F.coalesce(coerce_numbers(table, name), _fail_unless_empty(name))
+    """Like `coerce_numbers`, but unreadable text fails the job."""
+    return _strictly(table, name, coerce_numbers(table, name))
 
 
 def clean_ledger(raw: DataFrame, layout: RawLayout = RAW_TABLE_LAYOUT) -> DataFrame:
@@ -143,6 +143,8 @@ def _is_text(table: DataFrame, name: str) -> bool:
     return isinstance(table.schema[name].dataType, StringType)
 
 
-def _fail_unless_empty(name: str) -> Column:
-    text = column(name).cast("string")
-    return F.when(text != "", F.raise_error(F.concat(F.lit(f"Unreadable value in column {name!r}: "), text)))
+def _strictly(table: DataFrame, name: str, value: Column) -> Column:
+    if not _is_text(table, name):
+        return value
+    complaint = F.concat(F.lit(f"Unreadable value in column {name!r}: "), column(name))
+    return F.coalesce(value, F.when(column(name) != "", F.raise_error(complaint)))

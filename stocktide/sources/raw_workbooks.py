@@ -3,9 +3,10 @@
 A table of workbooks has `workbook_id` (unique), `file_name` and `file_bytes`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.errors import InputError
 from stocktide.functions.text import strip_space
 from stocktide.operators.cleaning import RawLayout
 from stocktide.operators.layout import spread
@@ -14,6 +15,7 @@ from stocktide.sources.ledger_files import OK
 from stocktide.sources.scratch import materialize
 
 ORIGIN = ("workbook_id", "file_name")
+MAX_DETAIL_COLUMNS = 1000
 
 
 def resolve_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> DataFrame:
@@ -25,7 +27,7 @@ def resolve_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) ->
         F.get(header, "qty_position").alias("qty_column"),
         "date_position",
         "qty_position",
-        F.transform("detail_positions", lambda position: F.get(header, position)).alias("detail_columns"),
+        "detail_columns",
     )
     resolved = _resolved_blocks(workbooks, layout).groupBy(*ORIGIN).agg(_status(), F.any_value(roles).alias("roles"))
     return resolved.withColumn("roles", F.when(F.col("status") == OK, F.col("roles"))).select(*ORIGIN, "status", "roles.*")
@@ -34,13 +36,15 @@ def resolve_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) ->
 def load_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> tuple[DataFrame, DataFrame]:
     """The rows of all usable workbooks, and the refused workbooks with their status. Each is decoded once.
 
-    `details` holds a row's detail cells in sheet order. Unreadable dates and quantities become null.
+    `details` holds a row's detail cells in sheet order and `detail_columns` their headers.
+    Unreadable dates and quantities become null.
     """
     typed = cells.explode_records(_resolved_blocks(workbooks, layout)).select(
         *ORIGIN,
         "readable",
         "fault",
         "row_no",
+        "detail_columns",
         F.transform("detail_positions", cells.text_cell).alias("details"),
         cells.time_cell(F.col("date_position")).alias("ts"),
         F.abs(cells.number_cell(F.col("qty_position"))).alias("qty"),
@@ -48,7 +52,26 @@ def load_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> tup
     records = materialize(typed, "workbook-records")
     refused = records.where(F.col("fault").isNotNull()).groupBy(*ORIGIN).agg(_status())
     rows = records.where(F.col("row_no").isNotNull()).join(refused, "workbook_id", "left_anti")
-    return rows.select("workbook_id", "row_no", F.get("details", 0).alias("item_id"), "details", "ts", "qty"), refused
+    item_id = F.get("details", 0).alias("item_id")
+    return rows.select("workbook_id", "row_no", item_id, "detail_columns", "details", "ts", "qty"), refused
+
+
+def as_raw_ledger(rows: DataFrame, layout: RawLayout = RawLayout()) -> DataFrame:
+    """Loaded rows with one column per detail header; a row has null where its workbook lacks the header."""
+    headers = (
+        rows.select(F.posexplode("detail_columns").alias("position", "name"))
+        .groupBy("name")
+        .agg(F.max("position").alias("position"))
+        .orderBy("position", "name")
+        .take(MAX_DETAIL_COLUMNS + 1)
+    )
+    if not 0 < len(headers) <= MAX_DETAIL_COLUMNS:
+        raise InputError(f"The workbooks must have rows, and at most {MAX_DETAIL_COLUMNS} different headers.")
+    by_header = F.map_from_arrays("detail_columns", "details")
+    others = [F.try_element_at(by_header, F.lit(name)).alias(name) for name, position in headers[1:] if position]
+    return rows.select(
+        F.col("item_id").alias(headers[0]["name"]), *others, F.col("ts").alias(layout.date), F.col("qty").alias(layout.qty)
+    )
 
 
 def _resolved_blocks(workbooks: DataFrame, layout: RawLayout) -> DataFrame:
@@ -70,8 +93,9 @@ def _resolved_blocks(workbooks: DataFrame, layout: RawLayout) -> DataFrame:
         .withColumn("header", F.transform(header, lambda name: F.coalesce(strip_space(name), F.lit(""))))
         .withColumns(positions)
         .withColumns({"fault": fault, "detail_positions": F.array_compact(details)})
+        .withColumn("detail_columns", F.transform("detail_positions", lambda at: F.get(header, at)))
     )
 
 
-def _status():
+def _status() -> Column:
     return F.when(F.bool_and("readable"), F.coalesce(F.max("fault"), F.lit(OK))).otherwise("unreadable").alias("status")
