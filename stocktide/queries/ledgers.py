@@ -40,7 +40,7 @@ def resolve_workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the usable raw workbooks, with its details and a leniently read date and quantity."""
     report = ingest.ingest_workbooks(tables.raw_workbooks(spark, data_dir), scratch_folder(spark, "report"))
-    return report[ingest.LEDGER_TABLE]
+    return report[ingest.LEDGER_TABLE].drop("detail_columns")
 
 
 def clean_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ SELECT site, count(*) AS n_rows, count(*) - count(material) AS missing_material,
 FROM ({_TYPED_RAW_LEDGER}) GROUP BY site
 """
 
+SORTED_LEDGER = "SELECT row_number() OVER (ORDER BY ts NULLS LAST, row_id) AS sort_order, * FROM requisitions"
+
 MERGED_LEDGER = """
 SELECT row_id, ts, material, qty, item_class, site, note, update_id,
        CASE WHEN update_id IS NULL THEN 'kept'

@@ -3,6 +3,8 @@
 A table of files has `file_id` (unique and sortable), `folder`, `file_name` and `file_bytes`.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +41,15 @@ def choose_files(files: DataFrame, consolidated: DataFrame | None = None, prefer
     return files.where(is_csv() | is_workbook()).join(consolidated.toDF("consolidated"), replaced, "left_anti")
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
     """Each file's `status`, `n_rows` and `bad_rows`. Files that are neither CSV nor workbook are not opened."""
     ignored = files.where(~(is_csv() | is_workbook())).select(*ORIGIN, F.lit("ignored").alias("status"))
-    return _statuses(_typed_records(files)).unionByName(ignored, allowMissingColumns=True)
+    return _statuses(_typed_records(files, headers)).unionByName(ignored, allowMissingColumns=True)
 
 
-def load_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_files(files: DataFrame, headers: Mapping[str, str] = HEADERS) -> tuple[DataFrame, DataFrame]:
     """The rows of all valid files, and the status of every CSV file and workbook. Each is decoded once."""
-    records = materialize(_typed_records(files), "file-records")
+    records = materialize(_typed_records(files, headers), "file-records")
     refused = records.where(~F.col("readable") | F.col("lacks_column") | F.col("is_bad")).select("file_id").distinct()
     rows = records.where(F.col("row_no").isNotNull()).join(refused, "file_id", "left_anti")
     return rows.select(*ORIGIN, "row_no", *HEADERS), _statuses(records)
@@ -58,9 +60,9 @@ def as_ledger(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct("file_id", "row_no").alias("row_id"), *HEADERS)
 
 
-def _typed_records(files: DataFrame) -> DataFrame:
+def _typed_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     opened = spread(files.where(is_csv() | is_workbook()).select(*ORIGIN, "file_bytes"), "file_id")
-    positions = {f"{name}_at": cells.header_position(F.col("header"), header) for name, header in HEADERS.items()}
+    positions = {f"{name}_at": cells.header_position(F.col("header"), headers[name]) for name in HEADERS}
     blocks = cells.read_blocks(opened, is_csv()).withColumns(positions)
     ts_at, material_at, qty_at, class_at = map(F.col, positions)
     typed = cells.explode_records(blocks).withColumns(

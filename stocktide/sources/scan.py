@@ -18,8 +18,8 @@ def scan_directory(spark: SparkSession, *locations: str) -> DataFrame:
     """A table of all files in and below the locations, each with its path as `file_id`."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
     # Spark lists empty files but gives them no row, and an empty delivery has to be refused, not overlooked.
-    listed = spark.createDataFrame([(unquote(address),) for address in found.inputFiles()], "path string")
-    empty = listed.join(found, "path", "left_anti").withColumn("content", F.lit(b""))
+    paths = [(unquote(address).replace(":///", ":/", 1),) for address in found.inputFiles()]
+    empty = spark.createDataFrame(paths, "path string").join(found, "path", "left_anti").withColumn("content", F.lit(b""))
     return found.unionByName(empty, allowMissingColumns=True).select(
         F.col("path").alias("file_id"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),

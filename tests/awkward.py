@@ -87,6 +87,7 @@ def raw_requisitions() -> pa.Table:
             text = pick.choice([str(ts), ts.isoformat(), f"\t{ts} ", str(ts.date()) if ahead else str(ts)])
             rows.append(row(site, text, pick.choice(QUANTITY_TEXTS)))
     rows += [row(5, str(date(2020, 2, 1) + timedelta(days=ahead)), "n/a") for ahead in range(20)]
+    rows += [row(1, str(date(2024, 4, 1) + timedelta(days=ahead)), "-2") for ahead in range(60)]
     rows += [row(site, text, "1") for site in (1, 6) for text in BAD_DATES] + [(None,) * 9] * 2
     names = "material description material_group uom site item_class requisition_date requisition_qty data_type"
     return _table({name: WHOLE if name in ("material", "site") else TEXT for name in names.split()}, rows + rows[:30])
@@ -108,7 +109,7 @@ def ledger_files() -> pa.Table:
         ("lower", "ready.xlsx", book),
         ("ready", "late.csv", header + b"2024-01-01,7,100,A\n"),
         ("ready", "Ready.xlsx", book),
-        ("lower", "c.csv", header + b"2024-01-05,007,4,C\n"),
+        ("lower", "c.csv", header + b"2024-01-05,007,4,C\n2024-03-05,007,9,\n2024-06-05,007,1,c\n"),
         ("lower", "empty.csv", b""),
     ]
     rows = [(n, folder, name, at(date(2025, 1, n)), content) for n, (folder, name, content) in enumerate(files, start=1)]

@@ -1,3 +1,4 @@
+import functools
 import os
 
 import pyarrow.parquet as pq
@@ -31,6 +32,12 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sample(spark, sample_dir):
+    """Run a query on the sample tables, once per test session."""
+    return functools.cache(lambda query: query(spark, sample_dir).toArrow())
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

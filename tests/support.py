@@ -1,21 +1,27 @@
 """Building small inputs and comparing tables."""
 
 import io
+import itertools
 import math
 import zipfile
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
+from unittest import mock
 from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
+from stocktide.sources import versions
+
 TABLES = ("requisitions", "requisition_updates", "raw_requisitions", "ledger_files", "raw_workbooks")
 LEDGER_SCHEMA = "row_id bigint, ts timestamp_ntz, material bigint, qty double, item_class string"
 FILE_HEADER = ["requisition date", "Material", "x1_Quantity", "x3_Class"]
 
+_STOPPED = "stopped by the test"
 _SHEETS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -82,6 +88,33 @@ def session_settings(spark, settings: dict):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_commit(commits_before: int = 0):
+    """Expect the enclosed job to die with a version's files written but not committed, after that many commits."""
+    commit, commits = versions.create_marker, itertools.count()
+
+    def commit_or_die(spark, location):
+        if next(commits) == commits_before:
+            raise RuntimeError(_STOPPED)
+        commit(spark, location)
+
+    with mock.patch.object(versions, "create_marker", commit_or_die), pytest.raises(Exception, match=_STOPPED):
+        yield
+
+
+@contextmanager
+def stop_after_commit():
+    """Expect the enclosed job to die right after its first commit."""
+    commit = versions.create_marker
+
+    def commit_and_die(spark, location):
+        commit(spark, location)
+        raise RuntimeError(_STOPPED)
+
+    with mock.patch.object(versions, "create_marker", commit_and_die), pytest.raises(Exception, match=_STOPPED):
+        yield
+
+
 def workbook(rows: list[list], shared: bool = True) -> bytes:
     """A workbook whose first tab holds `rows`. Text and numbers keep their kind, and None leaves the cell out."""
     strings = []

@@ -37,6 +37,7 @@ PAIRS = [
     (baselines.horizon_error, baselines_sql.HORIZON_ERROR),
     (ledgers.clean_raw_ledger, ledgers_sql.CLEAN_RAW_LEDGER),
     (ledgers.raw_ledger_quality, ledgers_sql.RAW_LEDGER_QUALITY),
+    (ledgers.write_sorted_ledger, ledgers_sql.SORTED_LEDGER),
     (ledgers.merge_ledger_updates, ledgers_sql.MERGED_LEDGER),
     (ledgers.refresh_daily_panel, ledgers_sql.REFRESHED_DAILY_PANEL),
     (augmentation.daily_transaction_counts, augmentation_sql.DAILY_TRANSACTION_COUNTS),
