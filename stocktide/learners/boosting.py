@@ -15,11 +15,14 @@ import numpy as np
 from stocktide.settings import TreeSettings
 
 CATEGORY = 0  # The input column that holds an unordered code, split one against the rest.
-LOCKSTEP_SERIES = 20  # Few enough for their histograms to stay in the processor's cache.
+LOCKSTEP_SERIES = 40  # Few enough for their histograms to stay in the processor's cache.
 MIN_BIN_ROWS = 3
 MIN_LEAF_HESSIAN = 1e-3
 MIN_RELATIVE_GAIN = 1e-9  # A gain below this share of a node's hessian is rounding noise.
 
+_PULL = np.dtype([("hessian", "<i4"), ("gradient", "<i4")])
+_PULL_RANGE = 2**30
+
 
 class Forest(NamedTuple):
     """Trees as flat node arrays. The prediction is `mean * exp(sum of the leaves' values)`.
@@ -40,9 +43,10 @@ class Forest(NamedTuple):
 class _Binned(NamedTuple):
     """One series' inputs as bin numbers, the bins of all inputs numbered in one run."""
 
-    bins: np.ndarray  # By input and row.
+    bins: np.ndarray  # By row and input.
     feature: np.ndarray  # By bin.
     threshold: np.ndarray  # By bin.
+    runs: np.ndarray  # The lengths of the stretches of bins that are summed up: 1 per category, then each input's.
 
 
 def fit_forests(inputs: list[np.ndarray], targets: list[np.ndarray], settings: TreeSettings) -> list[Forest]:
@@ -51,13 +55,12 @@ def fit_forests(inputs: list[np.ndarray], targets: list[np.ndarray], settings: T
     varied = [i for i, y in enumerate(targets) if len(y) >= 2 * settings.min_leaf_rows and np.ptp(y) > 0]
     if not varied or not settings.n_trees:
         return forests
-    n_categories = 1 + max(int(inputs[i][:, CATEGORY].max()) for i in varied)
-    binned = {i: _bin(inputs[i], n_categories, settings.max_bins) for i in varied}
+    binned = {i: _bin(inputs[i], settings.max_bins) for i in varied}
     varied.sort(key=lambda i: len(binned[i].feature))
     for group in np.array_split(varied, -(-len(varied) // LOCKSTEP_SERIES)):
-        grower = _Grower([binned[i] for i in group], n_categories, settings)
+        grower = _Grower([binned[i] for i in group], settings)
         # The loss is scale-free. Single precision hides the order in which a day was summed.
-        trees = grower.boost(_padded([targets[i] / forests[i].mean for i in group], np.float32))
+        trees = grower.boost(np.concatenate([targets[i] / forests[i].mean for i in group], dtype=np.float32))
         for i, *tree in zip(group, *trees):
             forests[i] = _flatten(forests[i].mean, binned[i], *tree)
     return forests
@@ -80,7 +83,7 @@ def side_by_side(forests: list[Forest]) -> Forest:
     return Forest(
         mean=np.array([forest.mean for forest in forests]),
         depth=max(forest.depth for forest in forests),
-        roots=_padded([forest.roots + start for forest, start in zip(forests, starts)], np.intp),
+        roots=_padded([forest.roots + start for forest, start in zip(forests, starts)]),
         feature=np.concatenate([np.int8([CATEGORY + 1]), *(forest.feature for forest in forests)]),
         threshold=np.concatenate([np.float32([np.inf]), *(forest.threshold for forest in forests)]),
         child=np.concatenate([[0], *(forest.child + start for forest, start in zip(forests, starts))]),
@@ -88,139 +91,125 @@ def side_by_side(forests: list[Forest]) -> Forest:
     )
 
 
-def _bin(x: np.ndarray, n_categories: int, max_bins: int) -> _Binned:
+def _bin(x: np.ndarray, max_bins: int) -> _Binned:
     """Give each category a bin, and cut each ordered input into bins of about equally many rows."""
     bin_rows = max(MIN_BIN_ROWS, len(x) / max_bins)
-    bins, thresholds = [x[:, CATEGORY]], [np.arange(n_categories)]
+    bins, thresholds = [x[:, CATEGORY]], [np.arange(x[:, CATEGORY].max() + 1)]
     for column in x.T[CATEGORY + 1 :]:
         values, counts = np.unique(column, return_counts=True)
         ends = np.flatnonzero(np.diff(counts.cumsum() // bin_rows, prepend=0)[:-1])
         cuts = values[ends] / 2 + values[ends + 1] / 2
         bins.append(np.searchsorted(cuts, column) + sum(map(len, thresholds)))
         thresholds.append(np.append(cuts, np.inf))
-    feature = np.arange(len(bins)).repeat([len(t) for t in thresholds])
-    return _Binned(np.array(bins), feature, np.concatenate(thresholds))
-
-
-def _padded(arrays: list[np.ndarray], dtype) -> np.ndarray:
-    """Stack arrays, filling their last axis with zeros up to a common multiple of eight."""
-    width = max(a.shape[-1] for a in arrays)
-    stack = np.zeros((len(arrays), *arrays[0].shape[:-1], width + -width % 8), dtype)
-    for slot, a in zip(stack, arrays):
-        slot[..., : a.shape[-1]] = a
-    return stack
+    n_categories, *ordered = widths = [len(t) for t in thresholds]
+    feature = np.arange(len(bins)).repeat(widths)
+    return _Binned(np.column_stack(bins), feature, np.concatenate(thresholds), np.array([1] * n_categories + ordered))
 
 
 class _Grower:
-    """Grows trees for several series at once.
+    """Grows trees for several series at once, the rows and bins of all open nodes laid end to end.
 
     Nodes are numbered as in a heap: the root is place 1, and place p has children 2p and 2p + 1.
-    Gradient and hessian travel as the two parts of a complex number, so one pass sums both.
+    A row's gradient and hessian are rounded to 32-bit integers and travel as one 64-bit "pull".
+    One pass therefore sums both, and the sums are exact in any order.
     """
 
-    def __init__(self, binned: list[_Binned], n_categories: int, settings: TreeSettings):
-        self.settings, self.n_categories = settings, n_categories
-        self.feature = _padded([b.feature for b in binned], np.intp)
-        self.n_bins = self.feature.shape[1]
-        self.bins = _padded([b.bins for b in binned], np.min_scalar_type(self.n_bins))
-        self.n_series, self.n_inputs, self.n_rows = self.bins.shape
-        self.sizes = np.array([b.bins.shape[1] for b in binned])
-        self.present = np.arange(self.n_rows) < self.sizes[:, None]
-        self.row_bins = self.bins.transpose(0, 2, 1).reshape(-1, self.n_inputs).copy()
-        self.root_cells = self._cells(self.row_bins, np.full(self.n_series, self.n_rows))
+    def __init__(self, binned: list[_Binned], settings: TreeSettings):
+        self.settings = settings
+        self.n_rows = np.array([len(b.bins) for b in binned])
+        self.n_bins = np.array([len(b.feature) for b in binned])
+        self.bins = np.concatenate([b.bins for b in binned]).astype(np.min_scalar_type(self.n_bins.max()))
+        self.feature, self.runs = _padded([b.feature for b in binned]), _padded([b.runs for b in binned])
+        self.series = np.arange(len(binned))
+        self.root_cells = self._cells(self.bins, self.n_rows, self.n_bins)
 
     def boost(self, y: np.ndarray) -> list[np.ndarray]:
-        """Whether a node is split, at which bin, and its leaf value, by series, tree and place."""
-        power, y, present = self.settings.power, y.ravel(), self.present.ravel()
-        score, pulls, trees = np.zeros(len(y)), np.empty(len(y), complex), []
+        """Whether a node is split, at which bin, and its value as a leaf, by series, tree and place."""
+        power, score, pulls, trees = self.settings.power, np.zeros(len(y)), np.empty(len(y), _PULL), []
         for _ in range(self.settings.n_trees):
-            seen, expected = y * np.exp((1 - power) * score), present * np.exp((2 - power) * score)
-            pulls.real, pulls.imag = expected - seen, (power - 1) * seen + (2 - power) * expected
-            split, cut, leaf = self._grow(pulls)
-            sums = np.zeros(split.shape, complex)
-            np.add.at(sums.ravel(), leaf, pulls)
-            step = -self.settings.learning_rate * sums.real / np.maximum(sums.imag, MIN_LEAF_HESSIAN)
-            value = (step * split[:, [1]]).astype(np.float32)
+            seen, expected = y * np.exp((1 - power) * score), np.exp((2 - power) * score)
+            scale = _PULL_RANGE / np.add.reduceat(seen + expected, _starts(self.n_rows))
+            row_scale = scale.repeat(self.n_rows)
+            pulls["gradient"] = np.rint((expected - seen) * row_scale)
+            pulls["hessian"] = np.rint(((power - 1) * seen + (2 - power) * expected) * row_scale)
+            gains, cuts, totals, leaf = self._grow(pulls.view(np.int64), MIN_LEAF_HESSIAN * scale)
+            value = (-self.settings.learning_rate * totals["gradient"] / np.maximum(totals["hessian"], 1)).astype(np.float32)
+            split, value[:, 1] = _best_first(gains, self.settings.max_leaves), 0
+            for first in 2 ** np.arange(self.settings.max_depth):
+                parents, children = slice(first, 2 * first), value[:, 2 * first : 4 * first]
+                np.copyto(children, value[:, parents].repeat(2, axis=1), where=~split[:, parents].repeat(2, axis=1))
             score += value.take(leaf)
-            trees.append((split, cut, value))
+            trees.append((split, cuts, value))
         return [np.stack(part, axis=1) for part in zip(*trees)]
 
-    def _grow(self, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Grow one tree per series level by level, then cut it back to its leaf budget."""
-        max_depth = self.settings.max_depth
-        gains = np.zeros((self.n_series, 2 << max_depth))
-        cuts = np.zeros(gains.shape, self.bins.dtype)
-        series, place = np.arange(self.n_series), np.ones(self.n_series, np.intp)
-        member, size, leaves = self.present, self.sizes, []
-        sums = self._histograms(self.root_cells, pulls, self.n_series)
-        for depth in range(1, max_depth + 1):
-            cut, gain = self._best_splits(sums, size)
+    def _grow(self, pulls: np.ndarray, min_hessian: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Grow one tree per series to full depth: each place's gain, bin and summed pull, and each row's place."""
+        shape, min_rows = (len(self.series), 2 << self.settings.max_depth), self.settings.min_leaf_rows
+        gains, cuts, totals = np.zeros(shape, np.float32), np.zeros(shape, self.bins.dtype), np.zeros(shape, np.int64)
+        series, place, size, rows = self.series, np.ones_like(self.series), self.n_rows, np.arange(len(pulls))
+        total, leaf = np.add.reduceat(pulls, _starts(size)), np.empty_like(rows)
+        left_sums = self._left_sums(self.root_cells, pulls, series)
+        for levels_left in reversed(range(self.settings.max_depth)):
+            width = self.n_bins[series]
+            # A side's number of rows is estimated from its share of the hessian.
+            least = np.maximum(total.view(_PULL)["hessian"] * (min_rows - 0.5) / size, min_hessian[series])
+            cut, gain, left_total = _best_splits(left_sums, total, least, width)
             gains[series, place], cuts[series, place] = gain, cut
-            column = self.bins[series, self.feature[series, cut]]
-            left = member & (column <= cut[:, None]) & (column >= (cut * (cut < self.n_categories))[:, None])
-            n_left = np.bitwise_count(left.view(np.uint64)).sum(axis=1, dtype=np.intp)
+
+            feature, cut = self.feature[series, cut], cut.astype(self.bins.dtype)
+            below = cut.repeat(size) - self.bins.take(rows * self.bins.shape[1] + feature.repeat(size))
+            goes_left = below <= (cut * (feature != CATEGORY)).repeat(size)
+            n_left = np.add.reduceat(goes_left, _starts(size), dtype=np.int32)
             flip = 2 * n_left > size
-            small, n_small = left ^ (member & flip[:, None]), np.minimum(n_left, size - n_left)
-            smaller = (series, 2 * place + flip, small, n_small)
-            larger = (series, 2 * place + ~flip, member ^ small, size - n_small)
-            children = [np.concatenate(pair) for pair in zip(smaller, larger)]
-            grows = (children[3].reshape(2, -1) >= 2 * self.settings.min_leaf_rows) & (gain > 0) & (depth < max_depth)
-            leaves.append([part[~grows.ravel()] for part in children])
-            if not grows.any():
+            is_small, n_small = goes_left ^ flip.repeat(size), np.minimum(n_left, size - n_left)
+            small_rows, small_total = rows.compress(is_small), np.where(flip, total - left_total, left_total)
+            parents, series = series, np.concatenate([series, series])
+            place = np.concatenate([2 * place + flip, 2 * place + ~flip])
+            rows = np.concatenate([small_rows, rows.compress(~is_small)])
+            size, total = _halves(size, n_small), _halves(total, small_total)
+            totals[series, place], leaf[rows] = total, (series * shape[1] + place).repeat(size)
+
+            grows = ((size.reshape(2, -1) >= 2 * min_rows) & (gain > 0)).ravel()
+            if not levels_left or not grows.any():
                 break
             # Only the smaller child is summed; the larger one is what remains of the parent.
-            rows = self._rows(series, small, n_small)
-            cells = self._cells(self.row_bins.take(rows, axis=0), n_small)
-            small_sums = self._histograms(cells, pulls[rows], len(series))
-            sums -= small_sums
-            sums = np.concatenate([small_sums[grows[0]], sums[grows[1]]])
-            series, place, member, size = (part[grows.ravel()] for part in children)
-
-        split = _best_first(gains, self.settings.max_leaves)
-        series, place, member, size = map(np.concatenate, zip(*leaves))
-        for _ in range(max_depth):
-            place = np.where(split[series, place >> 1], place, place >> 1)
-        leaf = np.zeros(len(pulls), np.intp)
-        leaf[self._rows(series, member, size)] = (series * gains.shape[1] + place).repeat(size)
-        return split, cuts, leaf
-
-    def _rows(self, series: np.ndarray, member: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(member) + ((series - np.arange(len(series))) * self.n_rows).repeat(size)
-
-    def _cells(self, row_bins: np.ndarray, size: np.ndarray) -> np.ndarray:
-        cells = (np.arange(len(size)) * self.n_bins).repeat(size * self.n_inputs)
-        cells += row_bins.ravel()
+            cells = self._cells(self.bins.take(small_rows, axis=0), n_small, width)
+            left_sums = _halves(left_sums, self._left_sums(cells, pulls.take(small_rows), parents))
+            left_sums, rows = left_sums[grows.repeat(self.n_bins[series])], rows[grows.repeat(size)]
+            series, place, size, total = series[grows], place[grows], size[grows], total[grows]
+        return gains, cuts, totals.view(_PULL), leaf
+
+    def _cells(self, bins: np.ndarray, size: np.ndarray, width: np.ndarray) -> np.ndarray:
+        """Where each input of each row counts among its node's bins. Cell 0 stays empty."""
+        cells = (_starts(width) + 1).repeat(size * bins.shape[1])
+        cells += bins.ravel()
         return cells
 
-    def _histograms(self, cells: np.ndarray, pulls: np.ndarray, n_nodes: int) -> np.ndarray:
-        """Per node: the sum in each category, then one running sum through all ordered bins."""
-        sums = np.zeros((n_nodes, self.n_bins), complex)
-        np.add.at(sums.ravel(), cells, pulls.repeat(self.n_inputs))
-        ordered = sums[:, self.n_categories :]
-        ordered.cumsum(axis=1, out=ordered)
-        return sums
-
-    def _best_splits(self, sums: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best bin and its gain, (G_left - s G)^2 / (s (1 - s) H) for s = H_left / H.
-
-        Every input that the running sum has passed adds exactly 1 to s and G to G_left, so
-        only the fraction of s needs taking. A side's rows are estimated from its share s.
-        """
-        total = sums[:, : self.n_categories].sum(axis=1, keepdims=True).astype(np.complex64)
-        least = np.maximum((self.settings.min_leaf_rows - 0.5) / size[:, None], MIN_LEAF_HESSIAN / total.imag)
-        least = np.where(least < 0.5, least * (1 - least), 1).astype(np.float32)
-        share, gain = sums.imag.astype(np.float32), sums.real.astype(np.float32)
-        share /= total.imag
-        gain -= share * total.real
-        gain *= gain
-        share -= np.floor(share)
-        share *= 1 - share
-        gain *= share > least
-        share += np.finfo(np.float32).tiny
-        gain /= share
-        cut, hessian = gain.argmax(axis=1), total.imag[:, 0]
-        gain = gain[np.arange(len(cut)), cut] / hessian
-        return cut.astype(self.bins.dtype), gain * (gain > MIN_RELATIVE_GAIN * hessian)
+    def _left_sums(self, cells: np.ndarray, pulls: np.ndarray, series: np.ndarray) -> np.ndarray:
+        """Per node and bin, the summed pull of the rows that a split at this bin sends left."""
+        runs = self.runs[series].ravel()
+        sums = np.zeros(1 + runs.sum(), np.int64)
+        np.add.at(sums, cells, pulls.repeat(self.bins.shape[1]))
+        sums = sums.cumsum()
+        return sums[1:] - sums.take(_starts(runs)).repeat(runs)
+
+
+def _best_splits(left_sums: np.ndarray, total: np.ndarray, least: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each node's best bin among those that leave `least` hessian on both sides, its gain and its left sum."""
+    left, node = left_sums.view(_PULL), total.view(_PULL)
+    hessian = np.maximum(node["hessian"], 1).astype(np.float32)
+    left_hessian = left["hessian"].astype(np.float32)
+    right_hessian = hessian.repeat(width) - left_hessian
+    gain = left["gradient"].astype(np.float32)
+    gain -= left_hessian * (node["gradient"].astype(np.float32) / hessian).repeat(width)
+    gain *= gain
+    gain *= np.minimum(left_hessian, right_hessian) > least.astype(np.float32).repeat(width)
+    gain /= left_hessian * right_hessian + 1
+    starts = _starts(width)
+    best = np.maximum.reduceat(gain, starts)
+    ties = np.flatnonzero(gain == best.repeat(width))
+    first = ties[ties.searchsorted(starts)]
+    return first - starts, best * hessian * (best > MIN_RELATIVE_GAIN), left_sums[first]
 
 
 def _best_first(gains: np.ndarray, max_leaves: int) -> np.ndarray:
@@ -255,3 +244,19 @@ def _flatten(mean: float, binned: _Binned, split: np.ndarray, cut: np.ndarray, v
         child=number[tree, np.where(inner, 2 * place, place)],
         value=value[used],
     )
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return sizes.cumsum() - sizes
+
+
+def _halves(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+    return np.concatenate([part, whole - part])
+
+
+def _padded(rows: list[np.ndarray]) -> np.ndarray:
+    """Rows of whole numbers as a matrix, filled up with zeros."""
+    matrix = np.zeros((len(rows), max(map(len, rows))), np.intp)
+    for slot, row in zip(matrix, rows):
+        slot[: len(row)] = row
+    return matrix

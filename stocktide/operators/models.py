@@ -1,8 +1,8 @@
 """One Tweedie boosted-tree model per material.
 
 Each material's feature rows are packed into one array, which the calendar bounds. Fitting and
-predicting are then column expressions over one row per material: they keep the table's
-partitioning, so a backtest or forecast needs no join and no further shuffle.
+predicting are then column expressions over one row per material, so a backtest or forecast
+runs from the daily series to its result in one stage, with no join and no further shuffle.
 """
 
 from dataclasses import asdict
@@ -69,11 +69,11 @@ def predict(model: Column, rows: Column) -> Column:
     return costly_udf(predict_days, "array<double>")(model, rows)
 
 
-def score_days(series: DataFrame, *keys: str) -> DataFrame:
-    """Unpack each row's `test` days with the `prediction` of its `model`, keeping `material` and `keys`."""
-    predicted = series.select("material", *keys, "test", predict(F.col("model"), F.col("test")).alias("predictions"))
-    days = F.arrays_zip("test.day", "test.qty", "test.day_class", "predictions")
-    return predicted.select("material", *keys, F.inline(days).alias("day", "qty", "day_class", "prediction"))
+def score_test_days(series: DataFrame, *kept: str) -> DataFrame:
+    """Replace each row's `model` and `test` days by `scored`, an array of `day, qty, day_class, prediction`."""
+    predicted = series.withColumn("prediction", predict(F.col("model"), F.col("test")))
+    scored = F.arrays_zip("test.day", "test.qty", "test.day_class", "prediction")
+    return predicted.select("material", *kept, scored.alias("scored"))
 
 
 def fit_series_models(train: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -101,7 +101,8 @@ def fit_series_models(train: DataFrame, settings: TreeSettings) -> DataFrame:
 
 def score_series(features: DataFrame, models: DataFrame) -> DataFrame:
     """Predict each feature row with its own material's model from a model table; other materials drop out."""
-    return score_days(pack_series(features, test=F.lit(True)).join(models.select("material", "model"), "material"))
+    series = pack_series(features, test=F.lit(True)).join(models.select("material", "model"), "material")
+    return score_test_days(series).select("material", F.inline("scored"))
 
 
 def class_codes(panel: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Safety stock and daily plans from predictions and their errors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import month_label
@@ -25,25 +25,23 @@ def with_safety_stock(series: DataFrame, policy: ServicePolicy = ServicePolicy()
     )
 
 
-def stock_plan(scored: DataFrame, policy: ServicePolicy = ServicePolicy()) -> DataFrame:
-    """The daily plan for scored days, given as `material, day, qty, day_class, prediction`.
+def stock_plan(series: DataFrame, policy: ServicePolicy = ServicePolicy()) -> DataFrame:
+    """The daily plan of materials whose `scored` days are an ordered array of `day, qty, day_class, prediction`.
 
     A material's sigma is the spread of its unrounded residuals over these same days, so the
     plan shows what would have sufficed in hindsight.
     """
-    by_material, prediction = Window.partitionBy("material"), not_negative(F.col("prediction"))
-    per_material = {
-        "sigma": F.stddev_pop(F.col("qty") - prediction).over(by_material),
-        "day_class": F.max_by("day_class", "day").over(by_material),
-    }
-    return with_safety_stock(scored.withColumns(per_material), policy).select(
+    residuals = F.transform("scored", lambda day: day["qty"] - not_negative(day["prediction"]))
+    facts = {"sigma": array_std(residuals), "day_class": F.element_at("scored", -1)["day_class"]}
+    days = with_safety_stock(series.withColumns(facts), policy).drop("day_class").select("*", F.inline("scored"))
+    return days.select(
         "day",
         "material",
         F.col("qty").alias("actual_qty"),
         round_prediction(F.col("prediction")).alias("predicted_qty"),
         "item_class",
         "safety_stock",
-        recommended_plan(prediction, F.col("z"), F.col("sigma")).alias("recommended_qty"),
+        recommended_plan(not_negative(F.col("prediction")), F.col("z"), F.col("sigma")).alias("recommended_qty"),
         "sigma",
     )
 

@@ -56,8 +56,8 @@ def test_a_ledger_without_a_needed_column_is_refused_at_once(spark):
 def test_plan_uses_unrounded_and_metrics_use_rounded_predictions(spark, last_class, stock, plan):
     days = zip([0.0, 4.0, 0.0, 6.0], ["C", "C", "C", last_class], [0.5, 2.5, -0.2, 3.5])
     scored = spark.createDataFrame(
-        [(1, date(2024, 5, number), *day) for number, day in enumerate(days, start=1)],
-        "material long, day date, qty double, day_class string, prediction double",
+        [(1, [(date(2024, 5, number), *day) for number, day in enumerate(days, start=1)])],
+        "material long, scored array<struct<day: date, qty: double, day_class: string, prediction: double>>",
     )
     planned = stock_plan(scored)
     assert [row[1:] for row in rows_of(planned.select("day", "predicted_qty", "recommended_qty"))] == list(
