@@ -22,7 +22,7 @@ def calendar_inputs(day: Column) -> dict[str, Column]:
 
 def month_label(day: Column) -> Column:
     """The calendar month as `yyyy-MM`."""
-    return F.date_format(day, "yyyy-MM")
+    return F.date_format(day.cast("date"), "yyyy-MM")
 
 
 def count_days(first: Column, last: Column) -> Column:

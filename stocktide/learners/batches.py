@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and one NumPy array per row."""
+"""Handling many arrays of different lengths, as Arrow list columns or in NumPy."""
 
 import numpy as np
 import pyarrow as pa
@@ -17,3 +17,16 @@ def as_lists(rows: list[np.ndarray]) -> pa.ListArray:
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each piece begins when pieces of these sizes lie end to end."""
+    return sizes.cumsum() - sizes
+
+
+def padded(rows: list[np.ndarray]) -> np.ndarray:
+    """Rows of whole numbers as a matrix, filled up with zeros."""
+    matrix = np.zeros((len(rows), max(map(len, rows))), np.intp)
+    for slot, row in zip(matrix, rows):
+        slot[: len(row)] = row
+    return matrix

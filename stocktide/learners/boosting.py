@@ -1,27 +1,20 @@
-"""Tweedie gradient-boosted trees for the handful of series that one task holds at a time.
+"""Tweedie gradient boosting for the series that one task holds at a time.
 
-A daily series has about a thousand rows, too few to keep NumPy busy, so several series are
-boosted in lockstep: each array operation serves one tree level of all of them. No sum ever
-mixes two series, so a model does not depend on which others were fitted beside it.
-
-The method is Friedman's gradient boosting (2001) with Newton leaf values, histogram splits
-and best-first growth (Ke et al. 2017), under the Tweedie loss of Yang, Qian and Zou (2018).
+The method is Friedman's (2001) with Newton leaf values, histogram splits and best-first growth
+(Ke et al. 2017), under the Tweedie loss of Yang, Qian and Zou (2018).
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
+from stocktide.learners.batches import padded, starts
+from stocktide.learners.trees import CATEGORY, PULL, PULL_RANGE, Binned, Grower, bin_inputs
 from stocktide.settings import TreeSettings
 
-CATEGORY = 0  # The input column that holds an unordered code, split one against the rest.
-LOCKSTEP_SERIES = 40  # Few enough for their histograms to stay in the processor's cache.
-MIN_BIN_ROWS = 3
+LOCKSTEP_SERIES = 50  # Few enough for their rows and histograms to stay in the processor's cache.
 MIN_LEAF_HESSIAN = 1e-3
-MIN_RELATIVE_GAIN = 1e-9  # A gain below this share of a node's hessian is rounding noise.
-
-_PULL = np.dtype([("hessian", "<i4"), ("gradient", "<i4")])
-_PULL_RANGE = 2**30
+_LEAF_FEATURE = CATEGORY + 1
 
 
 class Forest(NamedTuple):
@@ -40,29 +33,18 @@ class Forest(NamedTuple):
     value: np.ndarray = np.empty(0, np.float32)
 
 
-class _Binned(NamedTuple):
-    """One series' inputs as bin numbers, the bins of all inputs numbered in one run."""
-
-    bins: np.ndarray  # By row and input.
-    feature: np.ndarray  # By bin.
-    threshold: np.ndarray  # By bin.
-    runs: np.ndarray  # The lengths of the stretches of bins that are summed up: 1 per category, then each input's.
-
-
 def fit_forests(inputs: list[np.ndarray], targets: list[np.ndarray], settings: TreeSettings) -> list[Forest]:
     """Fit one forest per series. A series that is constant or too short to split gets no trees."""
     forests = [Forest(float(y.mean()) if len(y) else 0.0) for y in targets]
     varied = [i for i, y in enumerate(targets) if len(y) >= 2 * settings.min_leaf_rows and np.ptp(y) > 0]
     if not varied or not settings.n_trees:
         return forests
-    binned = {i: _bin(inputs[i], settings.max_bins) for i in varied}
-    varied.sort(key=lambda i: len(binned[i].feature))
-    for group in np.array_split(varied, -(-len(varied) // LOCKSTEP_SERIES)):
-        grower = _Grower([binned[i] for i in group], settings)
-        # The loss is scale-free. Single precision hides the order in which a day was summed.
-        trees = grower.boost(np.concatenate([targets[i] / forests[i].mean for i in group], dtype=np.float32))
-        for i, *tree in zip(group, *trees):
-            forests[i] = _flatten(forests[i].mean, binned[i], *tree)
+    for group in np.array_split(varied, 1 + (len(varied) - 1) // LOCKSTEP_SERIES):
+        binned = [bin_inputs(inputs[i], settings.max_bins) for i in group]
+        # The loss is scale-free. Single precision hides the order in which a day's quantities were added.
+        relative = np.concatenate([targets[i] / forests[i].mean for i in group], dtype=np.float32)
+        for i, series, *trees in zip(group, binned, *_boost(Grower(binned, settings), relative, settings)):
+            forests[i] = _flatten(forests[i].mean, series, *trees)
     return forests
 
 
@@ -73,163 +55,43 @@ def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
     for _ in range(forest.depth):
         feature, threshold = forest.feature.take(node), forest.threshold.take(node)
         seen = x.take(row_start + feature)
-        node = forest.child.take(node) + ((seen > threshold) | ((feature == CATEGORY) & (seen < threshold)))
+        node = forest.child.take(node).astype(np.intp)
+        node += (seen > threshold) | ((feature == CATEGORY) & (seen < threshold))
     return forest.mean * np.exp(forest.value.take(node).sum(axis=1, dtype=np.float64))
 
 
 def side_by_side(forests: list[Forest]) -> Forest:
     """Join forests so that `predict` scores row i with forest i. Node 0 stands in for missing trees."""
-    starts = 1 + np.cumsum([0, *(len(forest.child) for forest in forests)])
+    offsets = 1 + starts(np.array([len(forest.child) for forest in forests]))
     return Forest(
         mean=np.array([forest.mean for forest in forests]),
         depth=max(forest.depth for forest in forests),
-        roots=_padded([forest.roots + start for forest, start in zip(forests, starts)]),
-        feature=np.concatenate([np.int8([CATEGORY + 1]), *(forest.feature for forest in forests)]),
+        roots=padded([forest.roots + offset for forest, offset in zip(forests, offsets)]),
+        feature=np.concatenate([np.int8([_LEAF_FEATURE]), *(forest.feature for forest in forests)]),
         threshold=np.concatenate([np.float32([np.inf]), *(forest.threshold for forest in forests)]),
-        child=np.concatenate([[0], *(forest.child + start for forest, start in zip(forests, starts))]),
+        child=np.concatenate([[0], *(forest.child + offset for forest, offset in zip(forests, offsets))]),
         value=np.concatenate([np.float32([0]), *(forest.value for forest in forests)]),
     )
 
 
-def _bin(x: np.ndarray, max_bins: int) -> _Binned:
-    """Give each category a bin, and cut each ordered input into bins of about equally many rows."""
-    bin_rows = max(MIN_BIN_ROWS, len(x) / max_bins)
-    bins, thresholds = [x[:, CATEGORY]], [np.arange(x[:, CATEGORY].max() + 1)]
-    for column in x.T[CATEGORY + 1 :]:
-        values, counts = np.unique(column, return_counts=True)
-        ends = np.flatnonzero(np.diff(counts.cumsum() // bin_rows, prepend=0)[:-1])
-        cuts = values[ends] / 2 + values[ends + 1] / 2
-        bins.append(np.searchsorted(cuts, column) + sum(map(len, thresholds)))
-        thresholds.append(np.append(cuts, np.inf))
-    n_categories, *ordered = widths = [len(t) for t in thresholds]
-    feature = np.arange(len(bins)).repeat(widths)
-    return _Binned(np.column_stack(bins), feature, np.concatenate(thresholds), np.array([1] * n_categories + ordered))
-
-
-class _Grower:
-    """Grows trees for several series at once, the rows and bins of all open nodes laid end to end.
-
-    Nodes are numbered as in a heap: the root is place 1, and place p has children 2p and 2p + 1.
-    A row's gradient and hessian are rounded to 32-bit integers and travel as one 64-bit "pull".
-    One pass therefore sums both, and the sums are exact in any order.
-    """
-
-    def __init__(self, binned: list[_Binned], settings: TreeSettings):
-        self.settings = settings
-        self.n_rows = np.array([len(b.bins) for b in binned])
-        self.n_bins = np.array([len(b.feature) for b in binned])
-        self.bins = np.concatenate([b.bins for b in binned]).astype(np.min_scalar_type(self.n_bins.max()))
-        self.feature, self.runs = _padded([b.feature for b in binned]), _padded([b.runs for b in binned])
-        self.series = np.arange(len(binned))
-        self.root_cells = self._cells(self.bins, self.n_rows, self.n_bins)
-
-    def boost(self, y: np.ndarray) -> list[np.ndarray]:
-        """Whether a node is split, at which bin, and its value as a leaf, by series, tree and place."""
-        power, score, pulls, trees = self.settings.power, np.zeros(len(y)), np.empty(len(y), _PULL), []
-        for _ in range(self.settings.n_trees):
-            seen, expected = y * np.exp((1 - power) * score), np.exp((2 - power) * score)
-            scale = _PULL_RANGE / np.add.reduceat(seen + expected, _starts(self.n_rows))
-            row_scale = scale.repeat(self.n_rows)
-            pulls["gradient"] = np.rint((expected - seen) * row_scale)
-            pulls["hessian"] = np.rint(((power - 1) * seen + (2 - power) * expected) * row_scale)
-            gains, cuts, totals, leaf = self._grow(pulls.view(np.int64), MIN_LEAF_HESSIAN * scale)
-            value = (-self.settings.learning_rate * totals["gradient"] / np.maximum(totals["hessian"], 1)).astype(np.float32)
-            split, value[:, 1] = _best_first(gains, self.settings.max_leaves), 0
-            for first in 2 ** np.arange(self.settings.max_depth):
-                parents, children = slice(first, 2 * first), value[:, 2 * first : 4 * first]
-                np.copyto(children, value[:, parents].repeat(2, axis=1), where=~split[:, parents].repeat(2, axis=1))
-            score += value.take(leaf)
-            trees.append((split, cuts, value))
-        return [np.stack(part, axis=1) for part in zip(*trees)]
-
-    def _grow(self, pulls: np.ndarray, min_hessian: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Grow one tree per series to full depth: each place's gain, bin and summed pull, and each row's place."""
-        shape, min_rows = (len(self.series), 2 << self.settings.max_depth), self.settings.min_leaf_rows
-        gains, cuts, totals = np.zeros(shape, np.float32), np.zeros(shape, self.bins.dtype), np.zeros(shape, np.int64)
-        series, place, size, rows = self.series, np.ones_like(self.series), self.n_rows, np.arange(len(pulls))
-        total, leaf = np.add.reduceat(pulls, _starts(size)), np.empty_like(rows)
-        left_sums = self._left_sums(self.root_cells, pulls, series)
-        for levels_left in reversed(range(self.settings.max_depth)):
-            width = self.n_bins[series]
-            # A side's number of rows is estimated from its share of the hessian.
-            least = np.maximum(total.view(_PULL)["hessian"] * (min_rows - 0.5) / size, min_hessian[series])
-            cut, gain, left_total = _best_splits(left_sums, total, least, width)
-            gains[series, place], cuts[series, place] = gain, cut
-
-            feature, cut = self.feature[series, cut], cut.astype(self.bins.dtype)
-            below = cut.repeat(size) - self.bins.take(rows * self.bins.shape[1] + feature.repeat(size))
-            goes_left = below <= (cut * (feature != CATEGORY)).repeat(size)
-            n_left = np.add.reduceat(goes_left, _starts(size), dtype=np.int32)
-            flip = 2 * n_left > size
-            is_small, n_small = goes_left ^ flip.repeat(size), np.minimum(n_left, size - n_left)
-            small_rows, small_total = rows.compress(is_small), np.where(flip, total - left_total, left_total)
-            parents, series = series, np.concatenate([series, series])
-            place = np.concatenate([2 * place + flip, 2 * place + ~flip])
-            rows = np.concatenate([small_rows, rows.compress(~is_small)])
-            size, total = _halves(size, n_small), _halves(total, small_total)
-            totals[series, place], leaf[rows] = total, (series * shape[1] + place).repeat(size)
-
-            grows = ((size.reshape(2, -1) >= 2 * min_rows) & (gain > 0)).ravel()
-            if not levels_left or not grows.any():
-                break
-            # Only the smaller child is summed; the larger one is what remains of the parent.
-            cells = self._cells(self.bins.take(small_rows, axis=0), n_small, width)
-            left_sums = _halves(left_sums, self._left_sums(cells, pulls.take(small_rows), parents))
-            left_sums, rows = left_sums[grows.repeat(self.n_bins[series])], rows[grows.repeat(size)]
-            series, place, size, total = series[grows], place[grows], size[grows], total[grows]
-        return gains, cuts, totals.view(_PULL), leaf
-
-    def _cells(self, bins: np.ndarray, size: np.ndarray, width: np.ndarray) -> np.ndarray:
-        """Where each input of each row counts among its node's bins. Cell 0 stays empty."""
-        cells = (_starts(width) + 1).repeat(size * bins.shape[1])
-        cells += bins.ravel()
-        return cells
-
-    def _left_sums(self, cells: np.ndarray, pulls: np.ndarray, series: np.ndarray) -> np.ndarray:
-        """Per node and bin, the summed pull of the rows that a split at this bin sends left."""
-        runs = self.runs[series].ravel()
-        sums = np.zeros(1 + runs.sum(), np.int64)
-        np.add.at(sums, cells, pulls.repeat(self.bins.shape[1]))
-        sums = sums.cumsum()
-        return sums[1:] - sums.take(_starts(runs)).repeat(runs)
-
-
-def _best_splits(left_sums: np.ndarray, total: np.ndarray, least: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each node's best bin among those that leave `least` hessian on both sides, its gain and its left sum."""
-    left, node = left_sums.view(_PULL), total.view(_PULL)
-    hessian = np.maximum(node["hessian"], 1).astype(np.float32)
-    left_hessian = left["hessian"].astype(np.float32)
-    right_hessian = hessian.repeat(width) - left_hessian
-    gain = left["gradient"].astype(np.float32)
-    gain -= left_hessian * (node["gradient"].astype(np.float32) / hessian).repeat(width)
-    gain *= gain
-    gain *= np.minimum(left_hessian, right_hessian) > least.astype(np.float32).repeat(width)
-    gain /= left_hessian * right_hessian + 1
-    starts = _starts(width)
-    best = np.maximum.reduceat(gain, starts)
-    ties = np.flatnonzero(gain == best.repeat(width))
-    first = ties[ties.searchsorted(starts)]
-    return first - starts, best * hessian * (best > MIN_RELATIVE_GAIN), left_sums[first]
-
-
-def _best_first(gains: np.ndarray, max_leaves: int) -> np.ndarray:
-    """The splits that taking the best open leaf each time would make before its leaves run out."""
-    split = gains > 0
-    over = np.flatnonzero(split.sum(axis=1) >= max_leaves)
-    if len(over):
-        tree, child_gains = np.arange(len(over)), gains[over].reshape(len(over), -1, 2)
-        offered = np.zeros_like(child_gains)
-        offered[:, 0] = child_gains[:, 0]
-        by_place = offered.reshape(len(over), -1)
-        split[over] = False
-        for _ in range(max_leaves - 1):
-            place = by_place.argmax(axis=1)
-            split[over, place], by_place[tree, place] = True, 0
-            offered[tree, place] = child_gains[tree, place]
-    return split
-
-
-def _flatten(mean: float, binned: _Binned, split: np.ndarray, cut: np.ndarray, value: np.ndarray) -> Forest:
+def _boost(grower: Grower, y: np.ndarray, settings: TreeSettings) -> list[np.ndarray]:
+    """Whether a node is split, at which bin, and its value as a leaf, by series, tree and place."""
+    power, score, pulls, grown = settings.power, np.zeros(len(y)), np.empty(len(y), PULL), []
+    for _ in range(settings.n_trees):
+        seen, expected = y * np.exp((1 - power) * score), np.exp((2 - power) * score)
+        scale = PULL_RANGE / np.add.reduceat(seen + expected, starts(grower.n_rows))
+        row_scale = scale.repeat(grower.n_rows)
+        pulls["gradient"] = np.rint((expected - seen) * row_scale)
+        pulls["hessian"] = np.rint(((power - 1) * seen + (2 - power) * expected) * row_scale)
+        trees = grower.grow(pulls.view(np.int64), MIN_LEAF_HESSIAN * scale)
+        newton_step = -trees.total["gradient"] / np.maximum(trees.total["hessian"], 1)
+        value = (settings.learning_rate * newton_step * trees.split[:, [1]]).astype(np.float32)
+        score += value.take(trees.leaf)
+        grown.append((trees.split, trees.cut, value))
+    return [np.stack(part, axis=1) for part in zip(*grown)]
+
+
+def _flatten(mean: float, binned: Binned, split: np.ndarray, cut: np.ndarray, value: np.ndarray) -> Forest:
     """Keep only the places of one series' trees that hold a node, and only the trees that split."""
     used = split[:, : split.shape[1] // 2].repeat(2, axis=1)
     used[:, 1] = split[:, 1]
@@ -239,24 +101,8 @@ def _flatten(mean: float, binned: _Binned, split: np.ndarray, cut: np.ndarray, v
         mean=mean,
         depth=int(place.max(initial=1)).bit_length() - 1,
         roots=np.flatnonzero(place == 1).astype(np.int32),
-        feature=np.where(inner, binned.feature[cut], CATEGORY + 1).astype(np.int8),
+        feature=np.where(inner, binned.feature[cut], _LEAF_FEATURE).astype(np.int8),
         threshold=np.where(inner, binned.threshold[cut], np.inf).astype(np.float32),
         child=number[tree, np.where(inner, 2 * place, place)],
-        value=value[used],
+        value=np.where(inner, 0, value[used]),
     )
-
-
-def _starts(sizes: np.ndarray) -> np.ndarray:
-    return sizes.cumsum() - sizes
-
-
-def _halves(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
-    return np.concatenate([part, whole - part])
-
-
-def _padded(rows: list[np.ndarray]) -> np.ndarray:
-    """Rows of whole numbers as a matrix, filled up with zeros."""
-    matrix = np.zeros((len(rows), max(map(len, rows))), np.intp)
-    for slot, row in zip(matrix, rows):
-        slot[: len(row)] = row
-    return matrix

@@ -30,7 +30,8 @@ def daily_activity(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def daily_counts(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's number of rows on every day from its first through its last."""
-    return densify_calendar(activity.where(F.col("day").isNotNull()).select(*keys, "day", "n_rows"), keys, {"n_rows": 0})
+    dated = activity.where(F.col("day").isNotNull()).select(*keys, "day", "n_rows")
+    return densify_calendar(dated, keys, {"n_rows": 0})
 
 
 def minmax_scale(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -55,11 +55,14 @@ def baseline_safety_stock(daily: DataFrame, settings: ForecastSettings = Forecas
     return with_safety_stock(tails.withColumns({"validated": can_validate(settings), "sigma": sigma}), settings.service)
 
 
-def baseline_forecast(daily: DataFrame, ledger_end: Column, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def baseline_forecast(
+    daily: DataFrame, ledger_end: Column, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """The reported days' `forecast_qty` and `safety_stock`. Idle days up to the ledger's end count as zeros."""
     series = baseline_safety_stock(daily, settings).withColumn("ledger_end", ledger_end)
     steps = _after_ledger(pad_tail(F.col("tail"), _idle_days()), settings)
-    days = series.select("material", "item_class", "safety_stock", "ledger_end", F.posexplode(steps).alias("position", "qty"))
+    kept = ["material", "item_class", "safety_stock", "ledger_end"]
+    days = series.select(*kept, F.posexplode(steps).alias("position", "qty"))
     return (
         number_steps(days, settings)
         .where("reported")
@@ -67,7 +70,9 @@ def baseline_forecast(daily: DataFrame, ledger_end: Column, settings: ForecastSe
     )
 
 
-def idle_tail_effect(daily: DataFrame, ledger_end: Column, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def idle_tail_effect(
+    daily: DataFrame, ledger_end: Column, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Each material's reported total with its idle days counted as zeros, and with them skipped."""
 
     def reported_total(history: Column) -> Column:

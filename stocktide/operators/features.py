@@ -56,10 +56,12 @@ def tail_inputs(tail: Column) -> dict[str, Column]:
         *((size, array_mean(last_values(tail, size))) for size in MEAN_SIZES),
         (STD_SIZE, array_std(last_values(tail, STD_SIZE), sample=True)),
     ]
-    return {name: F.when(F.size(tail) >= days, value).otherwise(0.0) for name, (days, value) in zip(HISTORY_INPUTS, needs)}
+    return dict(zip(HISTORY_INPUTS, (F.when(F.size(tail) >= days, value).otherwise(0.0) for days, value in needs)))
 
 
-def next_step_features(daily: DataFrame, ledger_end: Column, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def next_step_features(
+    daily: DataFrame, ledger_end: Column, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Each eligible material's inputs for the day after the ledger ends, skipping its `idle_days`."""
     tails = series_tails(daily, WARMUP_DAYS).where(can_forecast(settings)).withColumn("day", F.date_add(ledger_end, 1))
     inputs = calendar_inputs(F.col("day")) | tail_inputs(F.col("tail"))

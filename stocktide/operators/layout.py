@@ -45,7 +45,8 @@ def expand_counts(table: DataFrame, identity: Sequence[str], count: str, number:
 
 def number_in_order(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows 1, 2, ... in a total order, without moving them into one task."""
-    return number_runs(table.orderBy(*order), F.spark_partition_id(), name)
+    # A sort samples its input first. The shuffle before it keeps that pass from computing the table again.
+    return number_runs(table.hint("rebalance").orderBy(*order), F.spark_partition_id(), name)
 
 
 def number_runs(table: DataFrame, run: Column, name: str) -> DataFrame:
@@ -56,4 +57,5 @@ def number_runs(table: DataFrame, run: Column, name: str) -> DataFrame:
     placed = materialize(table.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}), "numbered")
     runs = placed.groupBy("_run").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
     shifts = runs.select("_run", (F.sum("size").over(Window.orderBy("_run")) - F.col("last_place")).alias("_shift"))
-    return placed.join(shifts, "_run").withColumn(name, F.col("_place") + F.col("_shift")).drop("_run", "_place", "_shift")
+    shifted = placed.join(materialize(shifts, "run-shifts"), "_run")
+    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop("_run", "_place", "_shift")

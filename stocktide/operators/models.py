@@ -25,7 +25,9 @@ MODEL_TYPE = """struct<
     child: array<int>, value: array<float>, classes: array<string>
 >"""
 _NODE_ARRAYS = ("roots", "feature", "threshold", "child", "value")
+_MATRIX_COLUMNS = ("day_class", *CALENDAR_INPUTS, *HISTORY_INPUTS)
 _UNSEEN_CLASS = -1
+_WALKED_ROWS = 128  # A walk holds a node per row and tree, so a long series is predicted in pieces.
 
 
 def pack_series(features: DataFrame, **parts: Column) -> DataFrame:
@@ -63,8 +65,7 @@ def predict(model: Column, rows: Column) -> Column:
     """The one-step prediction for each of an array of feature rows."""
 
     def predict_days(models: pa.Array, series: pa.Array) -> pa.Array:
-        inputs = (_input_matrix(days.values, model["classes"].values) for model, days in zip(models, series))
-        return as_lists([boosting.predict(as_forest(model), x) for model, x in zip(models, inputs)])
+        return as_lists([_predictions(model, days.values) for model, days in zip(models, series)])
 
     return costly_udf(predict_days, "array<double>")(model, rows)
 
@@ -105,6 +106,18 @@ def score_series(features: DataFrame, models: DataFrame) -> DataFrame:
     return score_test_days(series).select("material", F.inline("scored"))
 
 
+def input_usage(models: DataFrame) -> DataFrame:
+    """Per material and input of a model table, how many splits use it and which share of the model's splits that is."""
+    split_inputs = F.filter("model.feature", lambda _, node: F.get("model.child", node) != node)
+    uses = F.size(F.filter("split_inputs", lambda used: used == F.col("position"))).cast("long")
+    return (
+        models.select("material", split_inputs.alias("split_inputs"))
+        .select("*", F.posexplode(F.lit(list(_MATRIX_COLUMNS))).alias("position", "input"))
+        .withColumn("n_splits", uses)
+        .select("material", "input", "n_splits", F.try_divide("n_splits", F.size("split_inputs")).alias("split_share"))
+    )
+
+
 def class_codes(panel: DataFrame) -> DataFrame:
     """Each material's classes, as written, numbered from 0 in the order in which its model stores them."""
     code = F.row_number().over(Window.partitionBy("material").orderBy("day_class")) - 1
@@ -129,10 +142,15 @@ def encode_class(day_classes: pa.Array, known: pa.Array) -> np.ndarray:
 
 
 def _input_matrix(days: pa.StructArray, known: pa.Array) -> np.ndarray:
-    numbers = [days.field(name).to_numpy() for name in (*CALENDAR_INPUTS, *HISTORY_INPUTS)]
+    numbers = [days.field(name).to_numpy() for name in _MATRIX_COLUMNS[1:]]
     return np.column_stack([encode_class(days.field("day_class"), known), *numbers]).astype(np.float32)
 
 
+def _predictions(model: pa.StructScalar, days: pa.StructArray) -> np.ndarray:
+    forest, x = as_forest(model), _input_matrix(days, model["classes"].values)
+    return np.concatenate([boosting.predict(forest, part) for part in np.array_split(x, 1 + len(x) // _WALKED_ROWS)])
+
+
 def _deviance(y: Column, prediction: Column, power: float) -> Column:
     low, high = power - 1, 2 - power
     deviance = 2 * (y * F.pow(prediction, -low) / low + F.pow(prediction, high) / high - F.pow(y, high) / (low * high))

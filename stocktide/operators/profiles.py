@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import month_label
@@ -17,14 +17,14 @@ DISTINCT_SKETCH_BITS = 14  # A standard error of 0.8 percent, in at most 16 KB p
 TRACKED_ITEMS = 10_000  # Counts are off by at most about 0.02 percent of all rows.
 
 
-def monthly_demand(ledger: DataFrame, *others) -> DataFrame:
+def monthly_demand(ledger: DataFrame, *others: Column) -> DataFrame:
     """Per material and month: `n_rows`, any further aggregates, and `qty`."""
     months = series_rows(ledger).groupBy("material", F.trunc(F.col("ts").cast("date"), "month").alias("month"))
     totals = months.agg(F.count("*").alias("n_rows"), *others, total_quantity().alias("qty"))
     return totals.withColumn("month", month_label(F.col("month")))
 
 
-def demand_intermittency(daily: DataFrame, ledger_end) -> DataFrame:
+def demand_intermittency(daily: DataFrame, ledger_end: Column) -> DataFrame:
     """How sparse, lumpy and stale each series is. Idle runs are the gaps between demand days, so none is expanded."""
     size = F.when(F.col("qty") > 0, F.col("qty"))
     before = Window.partitionBy("material").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -96,7 +96,8 @@ def daily_panel(daily: DataFrame) -> DataFrame:
         F.max("day").over(whole).alias("last_day"),
     )
     panel = densify_calendar(active, ["material"], {"qty": 0.0, "day_class": NO_CLASS})
-    return panel.withColumn("day_no", F.datediff("day", "first_day") + 1).select(*PANEL_COLUMNS, "first_day", "last_day")
+    numbered = panel.withColumn("day_no", F.datediff("day", "first_day") + 1)
+    return numbered.select(*PANEL_COLUMNS, "first_day", "last_day")
 
 
 def series_tails(daily: DataFrame, days: int) -> DataFrame:

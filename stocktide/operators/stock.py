@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.arrays import array_std
 from stocktide.functions.dates import month_label
 from stocktide.functions.policy import (
     not_negative,
@@ -13,6 +14,7 @@ from stocktide.functions.policy import (
     service_level,
 )
 from stocktide.functions.text import normalize_class
+from stocktide.operators.profiles import monthly_demand
 from stocktide.settings import ServicePolicy
 
 
@@ -53,6 +55,14 @@ def monthly_summary(forecast: DataFrame) -> DataFrame:
     )
 
 
+def with_last_year(months: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add `last_year_qty`: the material's real demand in the same month a year earlier, 0 if it had none."""
+    a_year_on = month_label(F.add_months(F.col("month").try_cast("date"), 12))
+    earlier = monthly_demand(ledger).select("material", a_year_on.alias("month"), "qty")
+    last_year_qty = F.coalesce("qty", F.lit(0.0)).alias("last_year_qty")
+    return months.join(earlier, ["material", "month"], "left").select(*months.columns, last_year_qty)
+
+
 def service_attainment(plan: DataFrame, policy: ServicePolicy = ServicePolicy()) -> DataFrame:
     """Per class and month, how often the plan covered the day's demand. No stock is carried between days."""
     spare = F.col("recommended_qty") - F.col("actual_qty")

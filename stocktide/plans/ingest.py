@@ -1,10 +1,13 @@
 """Jobs that turn deliveries into tables. Each publishes what it refused, and why, beside what it loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators.cleaning import RAW_TABLE_LAYOUT, RawLayout, split_usable
-from stocktide.sources.ledger_files import OK, choose_files, load_files, validate_files
+from stocktide.operators.cleaning import RAW_TABLE_LAYOUT, RawLayout, require_columns, split_usable
+from stocktide.operators.layout import column
+from stocktide.sources.ledger_files import OK, choose_files, load_files, refused_files, validate_files
 from stocktide.sources.raw_workbooks import load_workbooks
 from stocktide.sources.reports import Report, write_report
 from stocktide.sources.scratch import materialize
@@ -16,14 +19,14 @@ UNUSABLE_TABLE, QUARANTINE_TABLE = "unusable_folders", "quarantine"
 def check_files(files: DataFrame, output: str) -> DataFrame:
     """Validate files without loading them: publish the refused ones, and return every file's status."""
     statuses = materialize(validate_files(files), "file-statuses")
-    write_report({REFUSED_TABLE: _refused(statuses)}, output)
+    write_report({REFUSED_TABLE: refused_files(statuses)}, output)
     return statuses
 
 
 def ingest_files(files: DataFrame, output: str) -> Report:
     """Publish the rows of all valid CSV files and workbooks. One bad date or quantity refuses its whole file."""
     rows, statuses = load_files(files)
-    return write_report({LEDGER_TABLE: rows, REFUSED_TABLE: _refused(statuses)}, output)
+    return write_report({LEDGER_TABLE: rows, REFUSED_TABLE: refused_files(statuses)}, output)
 
 
 def ingest_folders(files: DataFrame, output: str) -> Report:
@@ -31,7 +34,7 @@ def ingest_folders(files: DataFrame, output: str) -> Report:
     rows, statuses = load_files(choose_files(files))
     folders = files.groupBy("folder").agg(F.count("*").alias("n_files"))
     unusable = folders.join(statuses.where(F.col("status") == OK).select("folder").distinct(), "folder", "left_anti")
-    return write_report({LEDGER_TABLE: rows, REFUSED_TABLE: _refused(statuses), UNUSABLE_TABLE: unusable}, output)
+    return write_report({LEDGER_TABLE: rows, REFUSED_TABLE: refused_files(statuses), UNUSABLE_TABLE: unusable}, output)
 
 
 def ingest_workbooks(workbooks: DataFrame, output: str, layout: RawLayout = RawLayout()) -> Report:
@@ -40,12 +43,25 @@ def ingest_workbooks(workbooks: DataFrame, output: str, layout: RawLayout = RawL
     return write_report({LEDGER_TABLE: rows, REFUSED_TABLE: refused}, output)
 
 
-def prepare_ledger(raw: DataFrame, output: str, layout: RawLayout = RAW_TABLE_LAYOUT) -> Report:
-    """Publish a raw ledger as a prepared one, and quarantine the rows that have no material or no readable date."""
+def prepare_ledger(
+    raw: DataFrame,
+    output: str,
+    layout: RawLayout = RAW_TABLE_LAYOUT,
+    class_column: str = "item_class",
+    keep: Sequence[str] = ("site",),
+) -> Report:
+    """Publish a raw ledger as a prepared one, and quarantine the rows that have no material or no readable date.
+
+    The item id becomes `material`, `class_column` becomes `item_class`, and the details in `keep` are carried along.
+    """
     usable, rejected = split_usable(raw, layout)
-    ledger = usable.select(F.monotonically_increasing_id().alias("row_id"), "ts", "material", "qty", "item_class", "site")
+    require_columns(usable, [class_column, *keep])
+    ledger = usable.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        "ts",
+        column(usable.columns[0]).alias("material"),
+        "qty",
+        column(class_column).alias("item_class"),
+        *map(column, keep),
+    )
     return write_report({LEDGER_TABLE: ledger, QUARANTINE_TABLE: rejected}, output)
-
-
-def _refused(statuses: DataFrame) -> DataFrame:
-    return statuses.where(F.col("status") != OK)

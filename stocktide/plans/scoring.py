@@ -1,6 +1,6 @@
 """Keeping fitted models as a table and scoring later days from it, and the pooled model for young materials."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.operators.features import model_features
@@ -28,13 +28,17 @@ def load_models(spark: SparkSession, folder: str) -> DataFrame:
     return read_report(spark, folder, MODEL_TABLE)
 
 
-def run_scoring(ledger: DataFrame, models: DataFrame, output: str, settings: BacktestSettings = BacktestSettings()) -> Report:
+def run_scoring(
+    ledger: DataFrame, models: DataFrame, output: str, settings: BacktestSettings = BacktestSettings()
+) -> Report:
     """Publish predictions for the days from the split date on, and the materials with such days but no model."""
     features = model_features(daily_panel(material_days(ledger)), settings.carry_class, F.lit(settings.split_date))
     residual = (F.col("qty") - F.col("prediction")).alias("residual")
-    scores = score_series(features, models).select("material", "day", F.col("qty").alias("actual_qty"), "prediction", residual)
-    tested = series_eligibility(ledger, settings).where(F.col("test_days") > 0).select("material", "train_days", "test_days")
-    return write_report({SCORES_TABLE: scores, UNSCORED_TABLE: tested.join(models, "material", "left_anti")}, output)
+    actual = F.col("qty").alias("actual_qty")
+    scores = score_series(features, models).select("material", "day", actual, "prediction", residual)
+    tested = series_eligibility(ledger, settings).where(F.col("test_days") > 0)
+    unscored = tested.join(models, "material", "left_anti").select("material", "train_days", "test_days")
+    return write_report({SCORES_TABLE: scores, UNSCORED_TABLE: unscored}, output)
 
 
 def pooled_predictions(daily: DataFrame, settings: BacktestSettings = BacktestSettings(carry_class=True)) -> DataFrame:
@@ -50,5 +54,5 @@ def pooled_predictions(daily: DataFrame, settings: BacktestSettings = BacktestSe
     )
 
 
-def _is_train(settings: BacktestSettings):
+def _is_train(settings: BacktestSettings) -> Column:
     return F.col("day") < F.lit(settings.split_date)

@@ -26,7 +26,7 @@ def augment_history_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provenance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The augmented ledger's real and synthetic rows per site and in all, beside the share that each site should get."""
+    """The augmented ledger's real and synthetic rows per site and in all, beside each site's expected share."""
     raw = raw_requisitions(spark, data_dir)
     weights = sampling.item_weights(raw, resolve_columns(raw.columns).details)
     site_weights = weights.groupBy(*SITE).agg(F.sum("id_weight").alias("weight"))
@@ -39,6 +39,11 @@ def provenance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def synthetic_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's synthetic history beside its real one: rate, variation, weekends, quantity and item mix."""
+    return synthesis.synthetic_fidelity(augment_history(spark, data_dir), SITE, "material")
+
+
 def daily_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's requisitions per day, without gaps, and scaled to the range 0 to 1."""
     days = activity.daily_activity(_cleaned(spark, data_dir), SITE)
@@ -59,7 +64,8 @@ def noise_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_denoisers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one denoising network per site, and return its size and errors."""
-    stored = augment.save_denoisers(augment.ActivityModel(_cleaned(spark, data_dir), SITE), scratch_folder(spark, "models"))
+    model = augment.ActivityModel(_cleaned(spark, data_dir), SITE)
+    stored = augment.save_denoisers(model, scratch_folder(spark, "models"))
     return stored.select(*SITE, "n_windows", "n_pairs", "n_parameters", "epochs", "train_mse", "fresh_mse")
 
 

@@ -3,7 +3,9 @@
 from stocktide.queries.ledgers_sql import CLEAN_RAW_LEDGER
 
 DAILY_TRANSACTION_COUNTS = f"""
-WITH active AS (SELECT site, ts::DATE AS day, count(*) AS n FROM ({CLEAN_RAW_LEDGER}) WHERE ts IS NOT NULL GROUP BY ALL),
+WITH active AS (
+    SELECT site, ts::DATE AS day, count(*) AS n FROM ({CLEAN_RAW_LEDGER}) WHERE ts IS NOT NULL GROUP BY ALL
+),
 calendar AS (
     SELECT site, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM active GROUP BY site
 ),
@@ -18,7 +20,8 @@ FROM counts
 
 COUNT_WINDOWS = f"""
 WITH series AS (
-    SELECT site, min(day) AS first_day, list(scaled ORDER BY day) AS scaled, unnest(range(count(*) - 15))::INT AS window_no
+    SELECT site, min(day) AS first_day, list(scaled ORDER BY day) AS scaled,
+           unnest(range(count(*) - 15))::INT AS window_no
     FROM ({DAILY_TRANSACTION_COUNTS}) GROUP BY site
 )
 SELECT site, first_day + window_no AS start_day, window_no, scaled[window_no + 1:window_no + 15] AS scaled_counts

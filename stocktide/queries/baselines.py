@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.dates import month_label
 from stocktide.functions.policy import safety_stock
 from stocktide.operators import baseline
 from stocktide.operators.metrics import order_metrics, plan_metrics
-from stocktide.operators.profiles import monthly_demand
 from stocktide.operators.series import ledger_last_day, material_days
-from stocktide.operators.stock import monthly_summary, service_attainment
+from stocktide.operators.stock import monthly_summary, service_attainment, with_last_year
 from stocktide.plans.backtest import moving_average_plan
 from stocktide.plans.evaluation import COMPARED_DECIMALS
-from stocktide.settings import ForecastSettings, ServicePolicy
+from stocktide.settings import ServicePolicy
 from stocktide.sources.tables import requisitions
 
 
@@ -50,14 +48,7 @@ def baseline_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """That forecast's monthly totals, beside the real demand of the same month a year earlier."""
-    settings, ledger = ForecastSettings(), requisitions(spark, data_dir)
-    first, end = (F.trunc(F.add_months(F.lit(day), shift), "month") for day, shift in [(settings.start, -12), (settings.end, -11)])
-    year_before = ledger.where((F.col("ts") >= first.cast("timestamp_ntz")) & (F.col("ts") < end.cast("timestamp_ntz")))
-    last_year = monthly_demand(year_before).select(
-        "material", month_label(F.add_months(F.col("month").cast("date"), 12)).alias("month"), F.col("qty").alias("last_year_qty")
-    )
-    months = monthly_summary(baseline.baseline_forecast(material_days(ledger), ledger_last_day(ledger), settings))
-    return months.join(last_year, ["material", "month"], "left").select(*months.columns, "last_year_qty").fillna({"last_year_qty": 0.0})
+    return with_last_year(monthly_summary(baseline_forecast_daily(spark, data_dir)), requisitions(spark, data_dir))
 
 
 def idle_tail_effect(spark: SparkSession, data_dir: str) -> DataFrame:

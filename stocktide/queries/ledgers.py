@@ -29,7 +29,8 @@ def ingest_workbook_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_ledger_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ledger from all store folders, taking a folder's consolidated workbook in place of its extracts."""
-    return ingest.ingest_folders(tables.ledger_files(spark, data_dir), scratch_folder(spark, "report"))[ingest.LEDGER_TABLE]
+    report = ingest.ingest_folders(tables.ledger_files(spark, data_dir), scratch_folder(spark, "report"))
+    return report[ingest.LEDGER_TABLE]
 
 
 def resolve_workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:

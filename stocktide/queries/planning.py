@@ -1,10 +1,14 @@
 """Backtests, forecasts and model evaluations with boosted trees."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.operators.models import input_usage
 from stocktide.operators.recursion import STEP_FIELDS
-from stocktide.operators.series import ledger_last_day, material_days
+from stocktide.operators.series import ledger_last_day, material_days, series_rows
 from stocktide.plans import backtest, chains, evaluation, forecast, scoring
 from stocktide.settings import BacktestSettings, ForecastSettings
 from stocktide.sources.scratch import scratch_folder
@@ -29,7 +33,8 @@ def backtest_carried_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's plan for the ledger that the stores' folders hold."""
-    report = chains.run_from_files(ledger_files(spark, data_dir), scratch_folder(spark, "report"), backtest.run_backtest)
+    files = ledger_files(spark, data_dir)
+    report = chains.run_from_files(files, scratch_folder(spark, "report"), backtest.run_backtest)
     return report[backtest.PLAN_TABLE]
 
 
@@ -44,14 +49,15 @@ def forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_padded_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily forecast with the class carried and idle tails counted, so that dormant materials aren't overstocked."""
+    """The daily forecast with the class carried and idle tails counted, so dormant materials aren't overstocked."""
     ledger, settings = requisitions(spark, data_dir), ForecastSettings(carry_class=True, pad_tail=True)
     return forecast.run_forecast(ledger, scratch_folder(spark, "report"), settings)[forecast.DAILY_TABLE]
 
 
 def forecast_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecast for the ledger that the stores' folders hold."""
-    report = chains.run_from_files(ledger_files(spark, data_dir), scratch_folder(spark, "report"), forecast.run_forecast)
+    files = ledger_files(spark, data_dir)
+    report = chains.run_from_files(files, scratch_folder(spark, "report"), forecast.run_forecast)
     return report[forecast.DAILY_TABLE]
 
 
@@ -105,6 +111,19 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return report[scoring.SCORES_TABLE]
 
 
+def model_input_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the eleven inputs each material's stored model splits on, and how often."""
+    return input_usage(scoring.save_models(requisitions(spark, data_dir), scratch_folder(spark, "models")))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the forecast with carried class and padded tails would have done over the ledger's last 91 days."""
+    ledger, settings = requisitions(spark, data_dir), ForecastSettings(carry_class=True, pad_tail=True)
+    end = series_rows(ledger).select(F.max("ts").cast("date")).first()[0] or settings.end
+    window = replace(settings, start=end - timedelta(days=settings.holdout_days - 1), end=end)
+    return evaluation.forecast_accuracy(ledger, window)
+
+
 def pooled_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for all materials' test days from a single model over all of them."""
     return scoring.pooled_predictions(_daily(spark, data_dir))

@@ -34,7 +34,8 @@ def stream_plan_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily rows and mean quantity. The raw ledger has no arrival time, so it comes in no special order."""
     raw = tables.raw_requisitions(spark, data_dir)
-    return replay(raw, F.hash("site", "requisition_date"), LiveTransactionCounts(spark, scratch_folder(spark, "stream")))
+    job = LiveTransactionCounts(spark, scratch_folder(spark, "stream"))
+    return replay(raw, F.hash("site", "requisition_date"), job)
 
 
 def stream_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:

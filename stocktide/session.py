@@ -2,10 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+# The jobs run under Spark's defaults too. These only save time: a job plans many stages, more than the default
+# cache of generated code holds, and recording the Python call site of every expression doubles the planning time.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(local_cores: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """The session that `spark-submit` configured, or a local one sized for `local_cores`."""
-    builder = SparkSession.builder.appName("stocktide").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("stocktide").config(map=_DEFAULTS)
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")

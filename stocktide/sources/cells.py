@@ -11,7 +11,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal
-from itertools import islice
+from itertools import chain, islice
+from string import digits
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -118,9 +119,11 @@ def sheet_rows(content: bytes) -> Iterator[Record]:
     with ZipFile(io.BytesIO(content)) as archive:
         sheet, strings = _first_sheet(archive)
         shared = [_rich_text(item) for item in _elements(archive, strings, "si")] if strings else []
-        for count, row in enumerate(_elements(archive, sheet, "row")):
-            if count == 0 and row.get("r", "1") != "1":
-                yield [], []
+        rows = _elements(archive, sheet, "row")
+        first = list(islice(rows, 1))
+        if not first or first[0].get("r", "1") != "1":
+            yield [], []
+        for row in chain(first, rows):
             yield _sheet_record(row, shared)
 
 
@@ -159,7 +162,7 @@ def _sheet_record(row: ElementTree.Element, shared: list[str]) -> Record:
     namespace, cells, numeric, position = row.tag.removesuffix("row"), {}, [], -1
     for cell in row.findall(namespace + "c"):
         address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(namespace + "v")
-        position = _column_position(address) if address else position + 1
+        position = _column_position(address.rstrip(digits)) if address else position + 1
         if kind == "inlineStr":
             text = "".join(map(_rich_text, cell.findall(namespace + "is")))
         elif text and kind == "s":
@@ -174,12 +177,12 @@ def _sheet_record(row: ElementTree.Element, shared: list[str]) -> Record:
     return [cells.get(position) for position in range(max(cells, default=-1) + 1)], numeric
 
 
-def _column_position(address: str) -> int:
+def _column_position(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= _MAX_SHEET_COLUMNS:
-        raise ValueError(f"{address} is no cell address")
+        raise ValueError(f"{letters} names no column")
     return number - 1
 
 

@@ -1,7 +1,6 @@
 """A Parquet table that takes upserts."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,14 +58,14 @@ class KeyedTable:
     def _write(self, rows: DataFrame, is_whole: bool, label: str | None) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        with new_version(self.spark, self.folder, is_whole, label) as path:
-            rows.write.parquet(path)
+        with new_version(self.spark, self.folder, is_whole, label) as version:
+            rows = rows.withColumn(_VERSION, F.lit(version.number))
+            rows.write.parquet(version.path)
         self._schema = rows.schema
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         self._schema = self._schema or self.spark.read.parquet(versions[-1].path).schema
-        reader = self.spark.read.schema(self._schema)
-        return reduce(DataFrame.union, (reader.parquet(v.path).withColumn(_VERSION, F.lit(v.number)) for v in versions))
+        return self.spark.read.schema(self._schema).parquet(*(version.path for version in versions))
 
     def _versions(self) -> list[Version]:
         return current_versions(self.spark, self.folder)

@@ -50,9 +50,14 @@ def validate_files(files: DataFrame, headers: Mapping[str, str] = HEADERS) -> Da
 def load_files(files: DataFrame, headers: Mapping[str, str] = HEADERS) -> tuple[DataFrame, DataFrame]:
     """The rows of all valid files, and the status of every CSV file and workbook. Each is decoded once."""
     records = materialize(_typed_records(files, headers), "file-records")
-    refused = records.where(~F.col("readable") | F.col("lacks_column") | F.col("is_bad")).select("file_id").distinct()
-    rows = records.where(F.col("row_no").isNotNull()).join(refused, "file_id", "left_anti")
-    return rows.select(*ORIGIN, "row_no", *HEADERS), _statuses(records)
+    statuses = materialize(_statuses(records), "file-statuses")
+    rows = records.where(F.col("row_no").isNotNull()).join(refused_files(statuses), "file_id", "left_anti")
+    return rows.select(*ORIGIN, "row_no", *HEADERS), statuses
+
+
+def refused_files(statuses: DataFrame) -> DataFrame:
+    """The files that give no rows, with the reason in `status`."""
+    return statuses.where(F.col("status") != OK)
 
 
 def as_ledger(rows: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def resolve_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) ->
         "detail_columns",
     )
     resolved = _resolved_blocks(workbooks, layout).groupBy(*ORIGIN).agg(_status(), F.any_value(roles).alias("roles"))
-    return resolved.withColumn("roles", F.when(F.col("status") == OK, F.col("roles"))).select(*ORIGIN, "status", "roles.*")
+    usable_roles = F.when(F.col("status") == OK, F.col("roles"))
+    return resolved.withColumn("roles", usable_roles).select(*ORIGIN, "status", "roles.*")
 
 
 def load_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +51,8 @@ def load_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> tup
         F.abs(cells.number_cell(F.col("qty_position"))).alias("qty"),
     )
     records = materialize(typed, "workbook-records")
-    refused = records.where(F.col("fault").isNotNull()).groupBy(*ORIGIN).agg(_status())
+    faulty = records.where(F.col("fault").isNotNull())
+    refused = materialize(faulty.groupBy(*ORIGIN).agg(_status()), "refused-workbooks")
     rows = records.where(F.col("row_no").isNotNull()).join(refused, "workbook_id", "left_anti")
     item_id = F.get("details", 0).alias("item_id")
     return rows.select("workbook_id", "row_no", item_id, "detail_columns", "details", "ts", "qty"), refused
@@ -69,9 +71,8 @@ def as_raw_ledger(rows: DataFrame, layout: RawLayout = RawLayout()) -> DataFrame
         raise InputError(f"The workbooks must have rows, and at most {MAX_DETAIL_COLUMNS} different headers.")
     by_header = F.map_from_arrays("detail_columns", "details")
     others = [F.try_element_at(by_header, F.lit(name)).alias(name) for name, position in headers[1:] if position]
-    return rows.select(
-        F.col("item_id").alias(headers[0]["name"]), *others, F.col("ts").alias(layout.date), F.col("qty").alias(layout.qty)
-    )
+    item_id = F.col("item_id").alias(headers[0]["name"])
+    return rows.select(item_id, *others, F.col("ts").alias(layout.date), F.col("qty").alias(layout.qty))
 
 
 def _resolved_blocks(workbooks: DataFrame, layout: RawLayout) -> DataFrame:

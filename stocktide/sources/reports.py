@@ -46,9 +46,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None, file_f
 def write_report(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet", **options) -> Report:
     """Publish named tables together in place of the folder's earlier report, and return the written copies."""
     spark = next(iter(tables.values())).sparkSession
-    with new_version(spark, folder) as path:
+    with new_version(spark, folder) as version:
         return {
-            name: write_table(table, f"{path}/{name}", file_format=file_format, **options)
+            name: write_table(table, f"{version.path}/{name}", file_format=file_format, **options)
             for name, table in tables.items()
         }
 

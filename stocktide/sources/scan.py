@@ -10,7 +10,7 @@ from stocktide.errors import InputError
 from stocktide.operators.cleaning import RAW_TABLE_LAYOUT, RawLayout, parse_dates, parse_numbers, require_columns
 from stocktide.operators.layout import column
 from stocktide.sources.keyed_table import KeyedTable
-from stocktide.sources.ledger_files import HEADERS, OK, as_ledger, load_files
+from stocktide.sources.ledger_files import HEADERS, as_ledger, load_files, refused_files
 from stocktide.sources.raw_workbooks import as_raw_ledger, load_workbooks
 
 
@@ -19,7 +19,8 @@ def scan_directory(spark: SparkSession, *locations: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
     # Spark lists empty files but gives them no row, and an empty delivery has to be refused, not overlooked.
     paths = [(unquote(address).replace(":///", ":/", 1),) for address in found.inputFiles()]
-    empty = spark.createDataFrame(paths, "path string").join(found, "path", "left_anti").withColumn("content", F.lit(b""))
+    listed = spark.createDataFrame(paths, "path string")
+    empty = listed.join(found, "path", "left_anti").withColumn("content", F.lit(b""))
     return found.unionByName(empty, allowMissingColumns=True).select(
         F.col("path").alias("file_id"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
@@ -29,7 +30,9 @@ def scan_directory(spark: SparkSession, *locations: str) -> DataFrame:
     )
 
 
-def scan_ledger(spark: SparkSession, path: str, headers: Mapping[str, str] = HEADERS, multiline: bool = True) -> DataFrame:
+def scan_ledger(
+    spark: SparkSession, path: str, headers: Mapping[str, str] = HEADERS, multiline: bool = True
+) -> DataFrame:
     """A prepared ledger, read strictly by its file ending: an unreadable date or quantity is an error.
 
     A column is taken under its own name if the input has it, else under its name in `headers`.
@@ -37,7 +40,7 @@ def scan_ledger(spark: SparkSession, path: str, headers: Mapping[str, str] = HEA
     """
     if path.endswith(".xlsx"):
         rows, statuses = load_files(scan_directory(spark, path), headers)
-        _refuse(statuses.where(F.col("status") != OK))
+        _refuse(refused_files(statuses))
         return as_ledger(rows)
     stored = KeyedTable(spark, path, ["row_id"])
     table = stored.read() if stored.exists() else _read(spark, path, multiline)

@@ -45,11 +45,11 @@ def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, is_whole: bool = True, label: str | None = None) -> Iterator[str]:
-    """Yield the path to write the next version to, and commit it unless the block raises."""
+def new_version(spark: SparkSession, folder: str, is_whole: bool = True, label: str | None = None) -> Iterator[Version]:
+    """Yield the next version for the block to write, and commit it unless the block raises."""
     number = 1 + max((version.number for version in _all_versions(spark, folder)), default=0)
     path = f"{folder}/v{number:06d}" + ("" if is_whole else ".changes") + (f"-{label}" if label else "")
-    yield path
+    yield Version(number, path, is_whole, label)
     create_marker(spark, f"{path}/{MARKER}")
 
 

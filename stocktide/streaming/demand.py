@@ -55,7 +55,8 @@ class LiveNextStep(LiveTable):
         days = daily_totals(batch)
         if self.table.exists():
             touched = self.table.read().join(series_rows(batch).select("material").distinct(), "material", "left_semi")
-            days = combine_daily_totals(days.unionByName(touched.select("material", F.inline("kept")).drop("item_class")))
+            earlier = touched.select("material", F.inline("kept")).drop("item_class")
+            days = combine_daily_totals(days.unionByName(earlier))
         tails = series_tails(days.withColumn("item_class", F.col("stated.item_class")), WARMUP_DAYS)
         ends = {"next_day": F.date_add("last_day", 1), "n_days": series_days()}
         self.table.upsert(tails.withColumns(ends | tail_inputs(F.col("tail"))).drop("tail"), label)

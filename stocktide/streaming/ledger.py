@@ -32,7 +32,8 @@ class LiveFileLedger(LiveTable):
         consolidated_now = consolidated_folders(statuses)
         extracts = known.where((F.col("status") == OK) & (F.col("file_name") != PREFERRED_FILE))
         withdrawn = extracts.join(consolidated_now, "folder", "left_semi").select("file_id")
-        self.table.upsert(with_removals(choose_files(rows, consolidated_now.union(consolidated_folders(known))), withdrawn))
+        chosen = choose_files(rows, consolidated_now.union(consolidated_folders(known)))
+        self.table.upsert(with_removals(chosen, withdrawn))
         self.statuses.upsert(statuses)
 
     def refused_files(self) -> DataFrame:
@@ -70,11 +71,11 @@ class LiveMonthlyDemand(LiveTable):
             self.table.replace(_months(self.ledger.read()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored, month = self.ledger.read(), month_label(F.col("ts").cast("date"))
+        stored = self.ledger.read()
         changes = materialize(effective_changes(stored, batch), "changes")
-        touched = materialize(touched_places(changes).select("material", month.alias("month")).distinct(), "touched-months")
-        lines = apply_changes(stored, changes).withColumn("month", month).join(touched, list(self.keys), "left_semi")
-        self.table.upsert(with_removals(_months(lines), touched))
+        touched = touched_places(changes).select("material", month_label(F.col("ts")).alias("month")).distinct()
+        months = _months(apply_changes(stored, changes)).join(touched, list(self.keys))
+        self.table.upsert(with_removals(months, touched))
         self.ledger.upsert(changes.drop("previous"))
 
 

@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from stocktide.streaming.live_table import LiveTable
 
+_CUT_ACCURACY = 100
+
 
 def replay(table: DataFrame, arrival: Column, job: LiveTable, deliveries: int = 3) -> DataFrame:
     """Deliver all rows to a new job in the order of `arrival`, which is never null, and return its result.
 
     Each delivery lands as files in the job's `inbox` folder, and the job resumes from its checkpoint to take it.
     """
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = (table.select(F.percentile_approx(arrival, shares)).first()[0] or [])[:-1]
     inbox = f"{job.folder}/inbox"
-    for after, through in pairwise([F.lit(False), *(arrival <= _literal(cut, table, arrival) for cut in cuts), F.lit(True)]):
-        table.where(~after & through).write.mode("append").parquet(inbox)
+    arrived_by = [F.lit(False), *(arrival <= cut for cut in _cuts(table, arrival, deliveries)), F.lit(True)]
+    for earlier, by_now in pairwise(arrived_by):
+        table.where(by_now & ~earlier).write.mode("append").parquet(inbox)
         job.start(table.sparkSession.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
     return job.read()
 
 
-def _literal(value, table: DataFrame, arrival: Column) -> Column:
-    """A value in the type of `arrival`. Going through text keeps time zones away from zone-less times."""
-    return F.lit(str(value)).cast(table.select(arrival).schema[0].dataType)
+def _cuts(table: DataFrame, arrival: Column, deliveries: int) -> list[Column]:
+    """The arrivals between deliveries of about equal size. They are fetched as text, which no time zone can shift."""
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    [ends] = table.select(F.percentile_approx(arrival, shares, _CUT_ACCURACY).cast("array<string>")).first()
+    kind = table.select(arrival).schema[0].dataType
+    return [F.lit(end).cast(kind) for end in (ends or [])[:-1]]

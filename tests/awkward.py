@@ -1,4 +1,4 @@
-"""Small versions of the five tables, full of boundary cases. All values, the broken ones too, are made up for the tests."""
+"""Small versions of the five tables, full of boundary cases. All values, broken ones too, are made up for tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -53,7 +53,7 @@ def requisitions() -> pa.Table:
     for back in range(200):
         ts = at(date(2024, 7, 1) - timedelta(days=back))
         lines += [(ts, 20, 0.1, "C"), (ts, 21, None, None), (ts, 22, -1.0, "A")]
-    lines += [(None, 1, 5.0, "A"), (at(date(2026, 1, 1)), None, 5.0, "A"), (None, None, None, None), (None, 99, 1.0, "B")]
+    lines += [(None, 1, 5.0, "A"), (None, 99, 1.0, "B"), (at(date(2026, 1, 1)), None, 5.0, "A"), (None,) * 4]
     lines += [(datetime(2024, 9, 8, 0, 30, 0, 123456), 1, 1e-7, "B"), *pick.sample(lines, 50)]
     pick.shuffle(lines)
     return _table(LINE, [(row_id - 5, *line, *_remarks(pick)) for row_id, line in enumerate(lines)])
@@ -112,7 +112,7 @@ def ledger_files() -> pa.Table:
         ("lower", "c.csv", header + b"2024-01-05,007,4,C\n2024-03-05,007,9,\n2024-06-05,007,1,c\n"),
         ("lower", "empty.csv", b""),
     ]
-    rows = [(n, folder, name, at(date(2025, 1, n)), content) for n, (folder, name, content) in enumerate(files, start=1)]
+    rows = [(n, folder, name, at(date(2025, 1, n)), data) for n, (folder, name, data) in enumerate(files, start=1)]
     return _table(dict(file_id=WHOLE, folder=TEXT, file_name=TEXT, modified_at=TIME, file_bytes=pa.binary()), rows)
 
 
@@ -139,4 +139,4 @@ def _remarks(pick: random.Random) -> tuple:
 
 
 def _table(types: dict, rows: list[tuple]) -> pa.Table:
-    return pa.table({name: pa.array(values, kind) for (name, kind), values in zip(types.items(), zip(*rows), strict=True)})
+    return pa.table([list(values) for values in zip(*rows)], schema=pa.schema(types))

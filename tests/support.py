@@ -52,6 +52,11 @@ def rows_of(table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in as_arrow(table).columns)), key=_sort_key)
 
 
+def stored_rows(table: DataFrame, *columns: str) -> list[tuple]:
+    """Columns of a Parquet table in the order of its files and of the rows within them."""
+    return [row[2:] for row in rows_of(table.select("_metadata.file_name", "_metadata.row_index", *columns))]
+
+
 def assert_same_rows(actual, expected):
     """The same columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = as_arrow(actual), as_arrow(expected)

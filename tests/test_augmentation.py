@@ -23,7 +23,7 @@ from stocktide.queries.ledgers_sql import CLEAN_RAW_LEDGER
 from stocktide.queries.series_sql import SERIES_CATALOG, SERIES_ELIGIBILITY
 from stocktide.settings import SYNTHETIC, AugmentSettings, DiffusionSettings
 from stocktide.sources.tables import raw_requisitions
-from tests.support import assert_same_rows, rows_of, run_sql, session_settings, sql_value
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings, sql_value, stored_rows
 
 QUICK = AugmentSettings(diffusion=DiffusionSettings(hidden=(16,), max_epochs=3))
 RECORD = "(material, description, material_group, uom, site, item_class)"
@@ -36,7 +36,8 @@ def assert_drawn_in_proportion(drawn: str, weights: str, data_dir: str, **result
         WITH seen AS (SELECT outcome, count(*) AS n FROM ({drawn}) GROUP BY outcome),
         shares AS (SELECT outcome, sum(weight) / sum(sum(weight)) OVER () AS share FROM ({weights}) GROUP BY outcome)
         SELECT bool_and(share IS NOT NULL AND abs(coalesce(n, 0) - share * total) <= 6 * sqrt(share * total) + 6)
-        FROM (SELECT *, sum(n) OVER () AS total FROM seen FULL JOIN shares ON seen.outcome IS NOT DISTINCT FROM shares.outcome)
+        FROM (SELECT *, sum(n) OVER () AS total
+              FROM seen FULL JOIN shares ON seen.outcome IS NOT DISTINCT FROM shares.outcome)
     """
     assert sql_value(verdict, data_dir, **results)
 
@@ -59,9 +60,14 @@ def test_pairs_are_windows_with_scheduled_noise(sample, sample_dir):
 
 def test_denoisers_beat_predicting_zero_on_fresh_pairs(sample, sample_dir):
     models = sample(augmentation.fit_denoisers)
-    sizes = f"SELECT site, count(*) AS n_windows, 10 * count(*) AS n_pairs, 20623 AS n_parameters FROM ({COUNT_WINDOWS}) GROUP BY 1"
+    sizes = f"""
+        SELECT site, count(*) AS n_windows, 10 * count(*) AS n_pairs, 20623 AS n_parameters
+        FROM ({COUNT_WINDOWS}) GROUP BY site
+    """
     assert_same_rows(models.select(["site", "n_windows", "n_pairs", "n_parameters"]), run_sql(sizes, sample_dir))
-    verdict = "SELECT bool_and(epochs <= 500 AND greatest(train_mse, fresh_mse) < 0.6) FROM models WHERE n_windows >= 500"
+    verdict = """
+        SELECT bool_and(epochs <= 500 AND greatest(train_mse, fresh_mse) < 0.6) FROM models WHERE n_windows >= 500
+    """
     assert sql_value(verdict, models=models)
 
 
@@ -75,7 +81,8 @@ def test_sampled_activity_fills_the_planned_days_and_resembles_the_real_one(samp
     expected = f"""
         SELECT days.site, DATE '2020-01-01' + n AS day, n // 15 AS segment_no, scaled_value,
                scaled_value * width + low AS count_value
-        FROM (SELECT site, unnest(range(fill_days))::INT AS n FROM ({BACKFILL_PLAN}) WHERE scope = 'site' AND can_fill) AS days
+        FROM (SELECT site, unnest(range(fill_days))::INT AS n
+              FROM ({BACKFILL_PLAN}) WHERE scope = 'site' AND can_fill) AS days
         JOIN ({real}) AS real ON days.site IS NOT DISTINCT FROM real.site
         LEFT JOIN series ON days.site IS NOT DISTINCT FROM series.site AND series.day = DATE '2020-01-01' + n
     """
@@ -107,7 +114,8 @@ def test_calibration_reflects_negative_values_and_rounds_down(spark):
 
 def test_jitter_raises_three_days_in_ten(sample, sample_dir):
     days = sample(augmentation.jitter_counts)
-    assert_same_rows(days.drop_columns("jittered_rows"), run_sql(CALIBRATED_VOLUME, sample_dir).drop_columns("curve_value"))
+    calibrated = run_sql(CALIBRATED_VOLUME, sample_dir)
+    assert_same_rows(days.drop_columns("jittered_rows"), calibrated.drop_columns("curve_value"))
     verdicts = """
         SELECT bool_and(raised IN (0, 1)) AND abs(sum(raised) - 0.3 * count(*)) <= 3 * sqrt(count(*)) + 1
         FROM (SELECT *, jittered_rows - calibrated_rows AS raised FROM days)
@@ -223,13 +231,27 @@ def test_a_site_s_rows_depend_on_the_seed_but_not_on_partitioning_or_other_sites
 def test_report_is_in_time_order_and_only_sites_with_a_window_get_rows(spark, awkward_dir, output):
     report = augment.run_augmentation(raw_requisitions(spark, awkward_dir), output, replace(QUICK, by=("site",)))
     ledger = report[augment.LEDGER_TABLE]
-    times = [row[-1] or datetime.max for row in rows_of(ledger.select("_metadata.file_name", "_metadata.row_index", "ts"))]
+    times = [ts or datetime.max for (ts,) in stored_rows(ledger, "ts")]
     assert times == sorted(times) and times[-1] == datetime.max
     filled = dict(rows_of(report[augment.TOTALS_TABLE].select("site", F.col("synthetic_rows") > 0)))
     assert filled == {None: True, 1: True, 2: False, 3: True, 4: False, 5: True, 6: False}
     assert rows_of(ledger.where("site = 5").select("qty").distinct()) == [(None,), (1,)]
 
 
+def test_fidelity_compares_rates_weekends_quantities_and_item_mix(spark):
+    friday, sunday = datetime(2024, 1, 5), datetime(2024, 1, 7)
+    real = [(None, 1, friday, 2.0), (None, 1, friday, None), (None, 2, sunday, 4.0), (None, 9, None, 99.0)]
+    made = [(None, 1, datetime(2020, 1, 1), 5.0), (None, None, datetime(2020, 1, 2), 7.0)]
+    augmented = spark.createDataFrame(
+        [(*row, "Actual") for row in real] + [(*row, SYNTHETIC) for row in made],
+        "site int, material int, ts timestamp_ntz, qty double, provenance string",
+    )
+    assert rows_of(synthesis.synthetic_fidelity(augmented, ["site"], "material")) == [
+        pytest.approx((None, "Actual", 3, 1, (2 / 3) ** 0.5, 1 / 3, 3, 0)),
+        pytest.approx((None, SYNTHETIC, 2, 1, 0, 0, 6, 0.5)),
+    ]
+
+
 def test_any_headers_serve_as_details(spark):
     rows = [(f"I{n % 3}", "x", 2.5, datetime(2020, 2, 1 + n), -4) for n in range(20)]
     raw = spark.createDataFrame(rows, "a string, b string, c double, d timestamp_ntz, e int").toDF(
@@ -255,7 +277,8 @@ def test_forecast_from_augmented_history_covers_the_real_materials(sample, sampl
 
 def test_benefit_is_measured_on_the_real_test_days(sample, sample_dir):
     benefit = sample(planning.augmentation_benefit)
-    expected = f"SELECT material, test_days FROM ({SERIES_ELIGIBILITY.replace('FROM requisitions', REAL_LEDGER)}) WHERE can_backtest"
+    eligibility = SERIES_ELIGIBILITY.replace("FROM requisitions", REAL_LEDGER)
+    expected = f"SELECT material, test_days FROM ({eligibility}) WHERE can_backtest"
     assert_same_rows(benefit.select(["material", "test_days"]), run_sql(expected, sample_dir))
     verdict = "SELECT bool_and((winner = 'augmented') = (rmse_gain > 1e-6)) AND bool_or(rmse_gain != 0) FROM benefit"
     assert sql_value(verdict, benefit=benefit)

@@ -72,6 +72,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         ("a.xlsx", workbook_from_xml('<row><c t="s"><v>9</v></c></row>'), "unreadable", None, None),
         ("a.xlsx", workbook_from_xml("<row><c>"), "unreadable", None, None),
         ("a.csv", HEADER.replace(b"Material", b"material") + b"pending,7,1,A\n", "missing_column", None, None),
+        ("a.xlsx", workbook([]), "missing_column", None, None),
         ("a.csv", b"\n" + HEADER, "missing_column", None, None),
         ("a.csv", HEADER + b"pending,7,2d,A\n2024-01-01,7, ,A\n" + GOOD_ROW, "bad_value", 3, 2),
         ("a.csv", HEADER + b"45292,7,1,A\n", "bad_value", 1, 1),

@@ -5,11 +5,10 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from stocktide.errors import InputError
 from stocktide.operators.series import ledger_last_day, material_days
-from stocktide.plans import forecast
+from stocktide.plans import evaluation, forecast
 from stocktide.queries import planning
 from stocktide.queries.series_sql import (
     DAILY_PANEL,
@@ -21,7 +20,7 @@ from stocktide.queries.series_sql import (
 from stocktide.settings import ForecastSettings, Gate, TreeSettings
 from stocktide.sources.reports import read_report
 from stocktide.sources.tables import requisitions
-from tests.support import assert_same_rows, ledger_of, rows_of, run_sql, sql_value, stop_before_commit
+from tests.support import assert_same_rows, ledger_of, rows_of, run_sql, sql_value, stop_before_commit, stored_rows
 
 TREES = TreeSettings(n_trees=20, max_depth=3, max_leaves=6)
 QUICK = ForecastSettings(end=date(2025, 6, 30), validation_trees=TREES, final_trees=TREES)
@@ -34,7 +33,9 @@ def trace_of(ledger, settings):
 def test_each_step_s_inputs_follow_from_the_history_and_the_gated_steps_before_it(sample, sample_dir):
     trace = sample(planning.recursive_forecast_trace)
     expected = f"""
-        WITH joined AS (SELECT material, day, qty FROM ({DAILY_PANEL}) UNION ALL SELECT material, day, forecast_qty FROM trace),
+        WITH joined AS (
+            SELECT material, day, qty FROM ({DAILY_PANEL}) UNION ALL SELECT material, day, forecast_qty FROM trace
+        ),
         inputs AS (
             SELECT material, day, lag(qty, 1) OVER w AS lag_1, lag(qty, 7) OVER w AS lag_7,
                    lag(qty, 14) OVER w AS lag_14, lag(qty, 28) OVER w AS lag_28,
@@ -44,15 +45,17 @@ def test_each_step_s_inputs_follow_from_the_history_and_the_gated_steps_before_i
             FROM joined WINDOW w AS (PARTITION BY material ORDER BY day)
         )
         SELECT material, day, calendar.step_no, calendar.reported, inputs.* EXCLUDE (material, day), prediction,
-               CASE WHEN is_weekend = 1 OR prediction < 0.6 THEN 0 ELSE round_even(prediction, 0) END::BIGINT AS forecast_qty
-        FROM ({FUTURE_CALENDAR}) AS calendar LEFT JOIN inputs USING (material, day) LEFT JOIN trace USING (material, day)
+               if(is_weekend = 1 OR prediction < 0.6, 0, round_even(prediction, 0))::BIGINT AS forecast_qty
+        FROM ({FUTURE_CALENDAR}) AS calendar
+        LEFT JOIN inputs USING (material, day) LEFT JOIN trace USING (material, day)
     """
     assert_same_rows(trace, run_sql(expected, sample_dir, trace=trace))
 
 
 def test_daily_and_monthly_forecast_follow_from_trace_and_validation(sample):
     daily = """
-        SELECT day, material, item_class, forecast_qty, safety_stock FROM trace JOIN errors USING (material) WHERE reported
+        SELECT day, material, item_class, forecast_qty, safety_stock
+        FROM trace JOIN errors USING (material) WHERE reported
     """
     expected = run_sql(daily, trace=sample(planning.recursive_forecast_trace), errors=sample(planning.validation_sigma))
     assert_same_rows(sample(planning.forecast_daily), expected)
@@ -69,7 +72,8 @@ def test_validation_error_is_below_the_holdout_s_own_spread(sample, sample_dir):
         SELECT material, fit_days AS fit_rows, can_validate AS validated, spread AS holdout_std,
                CASE WHEN can_validate THEN sigma ELSE 1 END AS sigma, catalog.item_class, catalog.z,
                ceil(catalog.z * sigma - 1e-9)::BIGINT AS safety_stock
-        FROM ({SERIES_ELIGIBILITY}) JOIN ({SERIES_CATALOG}) AS catalog USING (material) LEFT JOIN errors USING (material)
+        FROM ({SERIES_ELIGIBILITY}) JOIN ({SERIES_CATALOG}) AS catalog USING (material)
+        LEFT JOIN errors USING (material)
         LEFT JOIN (SELECT material, stddev_pop(qty) AS spread FROM ({HOLDOUT_FEATURES}) GROUP BY 1) USING (material)
         WHERE can_forecast
     """
@@ -77,17 +81,20 @@ def test_validation_error_is_below_the_holdout_s_own_spread(sample, sample_dir):
     assert 0.3 <= sql_value("SELECT sum(sigma) / sum(holdout_std) FROM errors WHERE validated", errors=errors) <= 0.99
 
 
-@pytest.mark.parametrize(("query", "low", "high"), [(planning.forecast_daily, 0.3, 8), (planning.forecast_padded_tail, 0.1, 2)])
+@pytest.mark.parametrize(
+    ("query", "low", "high"), [(planning.forecast_daily, 0.3, 8), (planning.forecast_padded_tail, 0.1, 2)]
+)
 def test_forecast_volume_is_in_proportion_to_past_demand(sample, sample_dir, query, low, high):
-    past = f"SELECT avg(mean) FROM (SELECT avg(qty) AS mean FROM ({DAILY_PANEL}) GROUP BY material HAVING count(*) >= 60)"
+    means = f"SELECT avg(qty) AS mean FROM ({DAILY_PANEL}) GROUP BY material HAVING count(*) >= 60"
+    past = f"SELECT avg(mean) FROM ({means})"
     assert low <= sql_value(f"SELECT avg(forecast_qty) / ({past}) FROM days", sample_dir, days=sample(query)) <= high
 
 
 def test_idle_days_are_skipped_or_counted_as_zeros(spark):
     ledger = ledger_of(spark, (1, date(2025, 5, 28), [7] * 60, "A"), (2, date(2025, 5, 21), [7] * 60, "A"))
     first_steps = [
-        rows_of(trace_of(ledger, replace(QUICK, pad_tail=pad)).where("step_no = 1").select("material", "lag_7", "lag_14"))
-        for pad in (False, True)
+        rows_of(trace.where("step_no = 1").select("material", "lag_7", "lag_14"))
+        for trace in (trace_of(ledger, QUICK), trace_of(ledger, replace(QUICK, pad_tail=True)))
     ]
     assert first_steps == [[(1, 7, 7), (2, 7, 7)], [(1, 7, 7), (2, 0, 7)]]
 
@@ -98,11 +105,12 @@ def test_a_plant_that_never_closes_gets_weekend_forecasts(spark):
 
 
 def test_short_series_get_the_default_error_and_shorter_ones_no_forecast(spark, output):
-    series = [(days, date(2025, 5, 28), [4] * days, name) for days, name in [(59, "A"), (60, "a"), (131, "C"), (132, "A")]]
+    classes = {59: "A", 60: "a", 131: "C", 132: "A"}
+    series = [(days, date(2025, 5, 28), [4] * days, name) for days, name in classes.items()]
     forecast.run_forecast(ledger_of(spark, *series), output, QUICK)
     daily = read_report(spark, output, forecast.DAILY_TABLE)
     assert rows_of(daily.select("material", "safety_stock").distinct()) == [(60, 3), (131, 2), (132, 0)]
-    stored_order = [row[2:] for row in rows_of(daily.select("_metadata.file_name", "_metadata.row_index", "material", "day"))]
+    stored_order = stored_rows(daily, "material", "day")
     assert stored_order == sorted(stored_order)
     assert rows_of(read_report(spark, output, forecast.MONTHLY_TABLE))[0] == (60, "A", "2025-06", 21 * 4)
 
@@ -113,6 +121,13 @@ def test_no_report_is_written_when_the_ledger_reaches_past_the_window(spark, out
     assert not Path(output).exists()
 
 
+def test_accuracy_compares_a_past_forecast_with_days_that_it_never_saw(spark):
+    history, june = (1, date(2025, 5, 31), [4] * 140, "A"), (1, date(2025, 6, 3), [4, 10], "C")
+    week = replace(QUICK, start=date(2025, 6, 1), end=date(2025, 6, 7))
+    accuracy = evaluation.forecast_accuracy(ledger_of(spark, history, june, (2, date(2025, 6, 7), [1] * 62, "A")), week)
+    assert rows_of(accuracy) == [pytest.approx((1, "A", 0, 14, 20, ((36 + 3 * 16) / 7) ** 0.5, (6 + 3 * 4) / 7, 6 / 7))]
+
+
 def test_resumed_forecast_equals_the_uninterrupted_one(sample):
     expected = """
         SELECT material, item_class, min(day) AS first_day, max(day) AS last_day, count(*) AS forecast_days,

@@ -93,7 +93,8 @@ def test_month_sine_is_exactly_zero_in_june_and_december(spark):
 
 def test_a_span_that_ends_before_it_starts_has_no_days(spark):
     first, ends = F.lit(date(2024, 2, 28)), [date(2024, 2, 1), date(2024, 2, 28), date(2024, 3, 1), None]
-    assert [len(days) for days in apply(spark, lambda end: dates.days_through(first, end), ends, "date")] == [0, 1, 3, 0]
+    spans = apply(spark, lambda end: dates.days_through(first, end), ends, "date")
+    assert [len(days) for days in spans] == [0, 1, 3, 0]
 
 
 def test_array_deviation_is_exact_for_equal_and_stable_for_large_values(spark):

@@ -71,7 +71,8 @@ def test_plan_uses_unrounded_and_metrics_use_rounded_predictions(spark, last_cla
 def test_quantiles_are_daily_values_of_nearly_the_right_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     fits = " AND ".join(
-        f"bool_or(qty = p{n}) AND avg((qty <= p{n})::INT) >= {n / 100 - 0.005} AND avg((qty < p{n})::INT) <= {n / 100 + 0.005}"
+        f"bool_or(qty = p{n}) AND avg((qty <= p{n})::INT) >= {n / 100 - 0.005}"
+        f" AND avg((qty < p{n})::INT) <= {n / 100 + 0.005}"
         for n in (90, 95, 99)
     )
     verdicts = f"""
@@ -102,7 +103,8 @@ def test_frequent_materials_are_those_above_one_percent(sample, sample_dir):
             FROM raw_requisitions WHERE material IS NOT NULL GROUP BY material
         )
         SELECT bool_and(CASE WHEN est_rows IS NULL THEN n < 0.01 * total ELSE n >= 0.008 * total
-                        AND abs(est_rows - n) <= 0.001 * total AND total_rows = total AND est_share = est_rows / total END)
+                        AND abs(est_rows - n) <= 0.001 * total
+                        AND total_rows = total AND est_share = est_rows / total END)
         FROM exact LEFT JOIN got USING (material)
     """
     assert sql_value(verdict, sample_dir, got=sample(augmentation.approx_frequent_materials))
@@ -110,7 +112,8 @@ def test_frequent_materials_are_those_above_one_percent(sample, sample_dir):
 
 def test_sketches_hold_with_far_more_materials_than_they_track(spark):
     material = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 99 == 1, -2).otherwise(F.col("id"))
-    ledger = spark.range(297_000).select(material.alias("material"), F.lit("2024-01-01").cast("timestamp_ntz").alias("ts"))
+    ts = F.lit("2024-01-01").cast("timestamp_ntz")
+    ledger = spark.range(297_000).select(material.alias("material"), ts.alias("ts"))
     counts = dict(rows_of(frequent_materials(ledger).select("material", "est_rows")))
     assert counts == pytest.approx({-1: 99_000, -2: 3000}, abs=297)
     assert [row[-1] for row in rows_of(active_materials(ledger, []))] == pytest.approx([195_002] * 3, rel=0.05)
