@@ -53,9 +53,14 @@ class _Level(NamedTuple):
         return _Level(*(by_node[wanted] for by_node in self[:-1]), self.rows[wanted.repeat(self.size)])
 
 
-def bin_inputs(x: np.ndarray, max_bins: int) -> Binned:
-    """Give each category a bin, and cut each ordered input into bins of about equally many rows."""
-    bin_rows = max(MIN_BIN_ROWS, len(x) / max_bins)
+def bin_inputs(x: np.ndarray, settings: TreeSettings) -> Binned:
+    """Give each category a bin, and cut each ordered input into bins of about equally many rows.
+
+    An input that leaves its usual value on too few rows to fill a leaf is treated as constant.
+    """
+    unusual = np.array([len(x) - np.unique_counts(column).counts.max() for column in x.T])
+    x = np.where(unusual >= settings.min_leaf_rows, x, 0)
+    bin_rows = max(MIN_BIN_ROWS, len(x) / settings.max_bins)
     bins, thresholds = [x[:, CATEGORY]], [np.arange(x[:, CATEGORY].max() + 1)]
     for column in x.T[CATEGORY + 1 :]:
         values, counts = np.unique(column, return_counts=True)

@@ -76,10 +76,11 @@ def test_a_series_with_nothing_to_split_predicts_its_mean(y):
     assert boosting.predict(forest, x) == pytest.approx(np.full(len(x), y.mean() if len(y) else 0))
 
 
-def test_constant_inputs_give_no_trees():
-    x, y = demand(4)
-    forest = fit(np.zeros_like(x), y)
-    assert len(forest.roots) == 0 and boosting.predict(forest, x[:1]) == pytest.approx(y.mean())
+@pytest.mark.parametrize(("demand_days", "has_trees"), [(19, False), (20, True)])
+def test_inputs_must_vary_on_enough_days_to_fill_a_leaf(demand_days, has_trees):
+    y = 5.0 * (np.arange(400) < demand_days)
+    forest = fit(np.column_stack([y > 0, y]).astype(np.float32), y)
+    assert (len(forest.roots) > 0) == has_trees
 
 
 def test_a_model_is_the_same_alone_and_among_others():
