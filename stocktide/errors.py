@@ -2,4 +2,4 @@
 
 
 class InputError(ValueError):
-    """The input is missing, lacks a needed column, or does not belong to the stored run."""
+    """An input is missing, lacks a needed column or belongs to another run, or a setting is out of range."""

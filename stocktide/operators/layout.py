@@ -2,17 +2,23 @@
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stocktide.session import is_local
 from stocktide.sources.scratch import materialize
 
 EXPANSION_CHUNK = 65_536
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage gets whose cost lies in computing, not in its size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a stage gets whose cost lies in computing, not in its size.
+
+    One machine gets one per core. A cluster may grow while the job runs, so it gets at least its shuffle partitions.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
@@ -52,10 +58,13 @@ def number_in_order(table: DataFrame, order: Sequence[Column | str], name: str)
 def number_runs(table: DataFrame, run: Column, name: str) -> DataFrame:
     """Number rows that lie in ordered runs, such as sorted files, each run whole within one partition.
 
-    Only the run sizes meet in one task; a row's number is its place in its run plus the earlier runs' sizes.
+    A row's number is its place in its run plus the earlier runs' sizes. Only those sizes, one per
+    partition or file, are fetched.
     """
     placed = materialize(table.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}), "numbered")
-    runs = placed.groupBy("_run").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-    shifts = runs.select("_run", (F.sum("size").over(Window.orderBy("_run")) - F.col("last_place")).alias("_shift"))
-    shifted = placed.join(materialize(shifts, "run-shifts"), "_run")
+    sizes = placed.groupBy("_run").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+    runs = sizes.toArrow().sort_by("_run")
+    shift = pc.subtract(pc.cumulative_sum(runs["size"]), runs["last_place"])
+    shifts = runs.select(["_run"]).append_column("_shift", shift)
+    shifted = placed.join(table.sparkSession.createDataFrame(shifts), "_run")
     return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop("_run", "_place", "_shift")

@@ -1,4 +1,4 @@
-"""A Spark session for the command line and the tests."""
+"""Building a Spark session, and telling a local one from a cluster's."""
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,12 @@ def build_session(local_cores: int | None = None, conf: dict[str, str] | None =
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.driver.memory", f"{local_cores}g")
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.config(map=conf or {}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -7,6 +7,8 @@ from itertools import accumulate
 from operator import mul
 from typing import Literal
 
+from stocktide.errors import InputError
+
 # How far back the model inputs look, in days.
 LAGS = (1, 7, 14, 28)
 MEAN_SIZES = (7, 30)
@@ -45,9 +47,9 @@ class TreeSettings:
 
     def __post_init__(self):
         if not 1 < self.power < 2:
-            raise ValueError("power must lie between 1 and 2")
+            raise InputError("The Tweedie power must lie between 1 and 2.")
         if not 1 <= self.max_depth <= 10 or self.max_leaves < 2 or self.min_leaf_rows < 1:
-            raise ValueError("a tree needs a depth of 1 to 10, at least two leaves and at least one row in each")
+            raise InputError("A tree needs a depth of 1 to 10, at least two leaves and at least one row in each.")
 
 
 VALIDATION_TREES = TreeSettings(n_trees=200, max_depth=5, max_leaves=15)
@@ -102,9 +104,9 @@ class ForecastSettings:
 
     def __post_init__(self):
         if self.min_days < 2 * WARMUP_DAYS:
-            raise ValueError(f"min_days must be at least {2 * WARMUP_DAYS}: the warm-up and as many days to learn from")
+            raise InputError(f"A forecast needs at least {2 * WARMUP_DAYS} days: the warm-up and as many again.")
         if self.end < self.start:
-            raise ValueError("the forecast window ends before it starts")
+            raise InputError("The forecast window ends before it starts.")
 
     @property
     def min_validated_days(self) -> int:
@@ -170,6 +172,6 @@ class AugmentSettings:
 
     def __post_init__(self):
         if self.multiplier < 0:
-            raise ValueError("multiplier must not be negative")
+            raise InputError("The multiplier must not be negative.")
         if self.weighting not in ("id", "record") or self.curve not in ("diffusion", "replay"):
-            raise ValueError("weighting is 'id' or 'record', and curve is 'diffusion' or 'replay'")
+            raise InputError("The weighting is 'id' or 'record', and the curve is 'diffusion' or 'replay'.")

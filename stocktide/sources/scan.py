@@ -74,6 +74,9 @@ def scan_raw_ledger(spark: SparkSession, path: str, multiline: bool = True) -> t
 def _read(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     if path.endswith(".csv"):
         return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
+    if not listed or any(address.endswith((".csv", ".xlsx")) for address in listed):
+        raise InputError(f"{path} is no Parquet table. Name CSV files or workbooks by ending, or read them as folders.")
     return spark.read.parquet(path)
 
 

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, so that any dependence on the zone shows."""
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Santiago",
     }
     session = build_session(local_cores=4, conf=conf)
