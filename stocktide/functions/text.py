@@ -24,8 +24,11 @@ def normalize_class(item_class: Column) -> Column:
     return F.upper(strip_space(item_class.cast("string")))
 
 
-def read_timestamp(text: Column) -> Column:
-    """`yyyy-MM-dd`, optionally with `HH:mm:ss` after a space or a T; null for anything else."""
+def read_timestamp(text: Column, date_format: str | None = None) -> Column:
+    """`yyyy-MM-dd`, optionally with `HH:mm:ss` after a space or a T, or the given pattern; null if unreadable."""
+    if date_format:
+        # `try_to_timestamp` would go through the session's zone; the CSV reader parses zone-less times leniently.
+        return F.from_csv(strip_space(text), "ts timestamp_ntz", {"timestampNTZFormat": date_format, "sep": "|"})["ts"]
     return _whole_match(text, _TIMESTAMP).try_cast("timestamp_ntz")
 
 

@@ -10,9 +10,25 @@ from pyspark.sql.types import StringType
 
 from stocktide.errors import InputError
 from stocktide.functions.text import finite, read_number, read_timestamp
-from stocktide.operators.layout import column
+from stocktide.operators.partitioning import column
 
-LEDGER_COLUMNS = ("row_id", "ts", "material", "qty", "item_class")
+VALUE_COLUMNS = ("ts", "material", "qty", "item_class")
+LEDGER_COLUMNS = ("row_id", *VALUE_COLUMNS)
+
+
+@dataclass(frozen=True)
+class LedgerLayout:
+    """The headers of a prepared ledger's columns, and the pattern of its dates if that isn't year-month-day."""
+
+    ts: str = "requisition date"
+    material: str = "Material"
+    qty: str = "x1_Quantity"
+    item_class: str = "x3_Class"
+    date_format: str | None = None
+
+    @property
+    def headers(self) -> dict[str, str]:
+        return {name: getattr(self, name) for name in VALUE_COLUMNS}
 
 
 @dataclass(frozen=True)
@@ -24,6 +40,7 @@ class RawLayout:
     tag: str = "Data Type"
     date_position: int = 6
     qty_position: int = 7
+    date_format: str | None = None
 
 
 # The same ledger stored as a table, where column names have no spaces.
@@ -71,9 +88,9 @@ def resolve_columns(names: Sequence[str], layout: RawLayout = RAW_TABLE_LAYOUT)
     return RawColumns(tuple(name for name in names if name not in (date, qty, tag)), date, qty, tag)
 
 
-def coerce_dates(table: DataFrame, name: str) -> Column:
+def coerce_dates(table: DataFrame, name: str, date_format: str | None = None) -> Column:
     """A column as zone-less times; unreadable text becomes null."""
-    return read_timestamp(column(name)) if _is_text(table, name) else column(name).cast("timestamp_ntz")
+    return read_timestamp(column(name), date_format) if _is_text(table, name) else column(name).cast("timestamp_ntz")
 
 
 def coerce_numbers(table: DataFrame, name: str) -> Column:
@@ -86,9 +103,9 @@ def coerce_quantity(table: DataFrame, name: str) -> Column:
     return F.abs(coerce_numbers(table, name))
 
 
-def parse_dates(table: DataFrame, name: str) -> Column:
+def parse_dates(table: DataFrame, name: str, date_format: str | None = None) -> Column:
     """Like `coerce_dates`, but unreadable text fails the job."""
-    return _strictly(table, name, coerce_dates(table, name))
+    return _strictly(table, name, coerce_dates(table, name, date_format))
 
 
 def parse_numbers(table: DataFrame, name: str) -> Column:
@@ -102,7 +119,7 @@ def clean_ledger(raw: DataFrame, layout: RawLayout = RAW_TABLE_LAYOUT) -> DataFr
     roles = resolve_columns(raw.columns, layout)
     return raw.select(
         *map(column, roles.details),
-        coerce_dates(raw, roles.date).alias("ts"),
+        coerce_dates(raw, roles.date, layout.date_format).alias("ts"),
         coerce_quantity(raw, roles.qty).alias("qty"),
         *([column(roles.tag)] if roles.tag else []),
     )
@@ -112,8 +129,8 @@ def split_usable(raw: DataFrame, layout: RawLayout = RAW_TABLE_LAYOUT) -> tuple[
     """The cleaned rows that belong to a series, and the other rows as they came, with a `reason`."""
     raw = normalize_headers(raw)
     roles = resolve_columns(raw.columns, layout)
-    item_id = column(roles.details[0])
-    reason = F.when(item_id.isNull(), "no_material").when(coerce_dates(raw, roles.date).isNull(), "no_date")
+    item_id, ts = column(roles.details[0]), coerce_dates(raw, roles.date, layout.date_format)
+    reason = F.when(item_id.isNull(), "no_material").when(ts.isNull(), "no_date")
     usable = clean_ledger(raw, layout).where(item_id.isNotNull() & F.col("ts").isNotNull())
     return usable, raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
@@ -123,7 +140,8 @@ def cleaning_losses(raw: DataFrame, keys: Sequence[str], layout: RawLayout = RAW
     raw = normalize_headers(raw)
     roles = resolve_columns(raw.columns, layout)
     distinct = raw.groupBy(*map(column, raw.columns)).agg(F.count("*").alias("_copies"))
-    typed = distinct.withColumns({"_ts": coerce_dates(raw, roles.date), "_qty": coerce_numbers(raw, roles.qty)})
+    ts = coerce_dates(raw, roles.date, layout.date_format)
+    typed = distinct.withColumns({"_ts": ts, "_qty": coerce_numbers(raw, roles.qty)})
     faults = {
         "missing_material": column(roles.details[0]).isNull(),
         "missing_date": column(roles.date).isNull(),

@@ -1,8 +1,9 @@
 """The model's eleven inputs: three from the calendar, the class, four lags and three rolling statistics."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stocktide.functions.arrays import array_mean, array_std, last_values
@@ -15,6 +16,21 @@ HISTORY_INPUTS = (*(f"lag_{lag}" for lag in LAGS), *(f"mean_{size}" for size in
 MODEL_INPUTS = (*CALENDAR_INPUTS, "day_class", *HISTORY_INPUTS)
 
 
+def lag_features(lags: Sequence[int] = LAGS) -> dict[str, Column]:
+    """Columns over a panel: the quantity that many days earlier, null before the series starts."""
+    return {f"lag_{lag}": F.lag("qty", lag).over(_by_day()) for lag in lags}
+
+
+def rolling_mean(sizes: Sequence[int] = MEAN_SIZES) -> dict[str, Column]:
+    """Columns over a panel: the mean of that many previous days, null until they all exist."""
+    return {f"mean_{size}": _over_previous(F.avg("qty"), size) for size in sizes}
+
+
+def rolling_std(size: int = STD_SIZE) -> dict[str, Column]:
+    """A column over a panel: the sample standard deviation of that many previous days, null until they all exist."""
+    return {f"std_{size}": _over_previous(F.stddev_samp("qty"), size)}
+
+
 def model_features(panel: DataFrame, carry_class: bool = False, since: Column | None = None) -> DataFrame:
     """Add `MODEL_INPUTS` to a gap-free panel and drop each series' warm-up days.
 
@@ -27,13 +43,7 @@ def model_features(panel: DataFrame, carry_class: bool = False, since: Column |
         panel = panel.where(F.col("day") >= F.date_sub(since, WARMUP_DAYS))
     if carry_class:
         panel = panel.withColumn("day_class", F.col("carried_class"))
-    by_day = Window.partitionBy("material").orderBy("day")
-    history = [
-        *(F.lag("qty", lag).over(by_day) for lag in LAGS),
-        *(F.avg("qty").over(by_day.rowsBetween(-size, -1)) for size in MEAN_SIZES),
-        F.stddev_samp("qty").over(by_day.rowsBetween(-STD_SIZE, -1)),
-    ]
-    inputs = calendar_inputs(F.col("day")) | dict(zip(HISTORY_INPUTS, history))
+    inputs = calendar_inputs(F.col("day")) | lag_features() | rolling_mean() | rolling_std()
     return panel.withColumns(inputs).where(F.col("day") >= first)
 
 
@@ -67,3 +77,11 @@ def next_step_features(
     inputs = calendar_inputs(F.col("day")) | tail_inputs(F.col("tail"))
     idle_days = (F.datediff("day", "last_day") - 1).alias("idle_days")
     return tails.withColumns(inputs).select("material", "day", idle_days, *MODEL_INPUTS)
+
+
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("material").orderBy("day")
+
+
+def _over_previous(statistic: Column, days: int) -> Column:
+    return F.when(F.col("day_no") > days, statistic.over(_by_day().rowsBetween(-days, -1)))

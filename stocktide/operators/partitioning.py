@@ -3,24 +3,15 @@
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.session import is_local
+from stocktide.session import task_count
 from stocktide.sources.scratch import materialize
 
 EXPANSION_CHUNK = 65_536
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage gets whose cost lies in computing, not in its size.
-
-    One machine gets one per core. A cluster may grow while the job runs, so it gets at least its shuffle partitions.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Partition by key into a fixed number of tasks, which adaptive execution won't merge for being small."""
     return table.repartition(task_count(table.sparkSession), *keys)

@@ -73,7 +73,9 @@ def active_materials(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("material", DISTINCT_SKETCH_BITS).alias("sketch"))
     )
     periods = F.array(month_label(F.col("month")), F.date_format("month", "yyyy"), F.lit("all"))
-    estimate = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(1))
+    # Merged with itself, a sketch estimates from its registers alone, whatever the order in which rows reached it.
+    merged = F.hll_union_agg("sketch")
+    estimate = F.greatest(F.hll_sketch_estimate(F.hll_union(merged, merged)), F.lit(1))
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy(*keys, "period")

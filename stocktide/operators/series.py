@@ -14,7 +14,7 @@ from stocktide.functions.dates import count_days, days_through
 from stocktide.functions.policy import service_factor
 from stocktide.functions.text import finite, normalize_class
 from stocktide.operators.cleaning import require_columns
-from stocktide.operators.layout import spread
+from stocktide.operators.partitioning import spread
 from stocktide.settings import NO_CLASS, WARMUP_DAYS, BacktestSettings, ForecastSettings, ServicePolicy
 
 PANEL_COLUMNS = ("material", "day", "day_no", "qty", "day_class", "carried_class")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators.cleaning import RAW_TABLE_LAYOUT, RawLayout, require_columns, split_usable
-from stocktide.operators.layout import column
+from stocktide.operators.cleaning import RAW_TABLE_LAYOUT, LedgerLayout, RawLayout, require_columns, split_usable
+from stocktide.operators.partitioning import column
 from stocktide.sources.ledger_files import OK, choose_files, load_files, refused_files, validate_files
 from stocktide.sources.raw_workbooks import load_workbooks
 from stocktide.sources.reports import Report, write_report
@@ -16,22 +16,22 @@ LEDGER_TABLE, REFUSED_TABLE = "ledger", "refused_files"
 UNUSABLE_TABLE, QUARANTINE_TABLE = "unusable_folders", "quarantine"
 
 
-def check_files(files: DataFrame, output: str) -> DataFrame:
+def check_files(files: DataFrame, output: str, layout: LedgerLayout = LedgerLayout()) -> DataFrame:
     """Validate files without loading them: publish the refused ones, and return every file's status."""
-    statuses = materialize(validate_files(files), "file-statuses")
+    statuses = materialize(validate_files(files, layout), "file-statuses")
     write_report({REFUSED_TABLE: refused_files(statuses)}, output)
     return statuses
 
 
-def ingest_files(files: DataFrame, output: str) -> Report:
+def ingest_files(files: DataFrame, output: str, layout: LedgerLayout = LedgerLayout()) -> Report:
     """Publish the rows of all valid CSV files and workbooks. One bad date or quantity refuses its whole file."""
-    rows, statuses = load_files(files)
+    rows, statuses = load_files(files, layout)
     return write_report({LEDGER_TABLE: rows, REFUSED_TABLE: refused_files(statuses)}, output)
 
 
-def ingest_folders(files: DataFrame, output: str) -> Report:
+def ingest_folders(files: DataFrame, output: str, layout: LedgerLayout = LedgerLayout()) -> Report:
     """Like `ingest_files` for each folder's chosen files; also lists the folders left without a valid one."""
-    rows, statuses = load_files(choose_files(files))
+    rows, statuses = load_files(choose_files(files), layout)
     folders = files.groupBy("folder").agg(F.count("*").alias("n_files"))
     unusable = folders.join(statuses.where(F.col("status") == OK).select("folder").distinct(), "folder", "left_anti")
     return write_report({LEDGER_TABLE: rows, REFUSED_TABLE: refused_files(statuses), UNUSABLE_TABLE: unusable}, output)

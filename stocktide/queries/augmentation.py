@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stocktide.functions.draws import draw_bits, uniform
 from stocktide.operators import activity, diffusion, profiles, sampling, synthesis
 from stocktide.operators.cleaning import clean_ledger, resolve_columns
-from stocktide.operators.layout import join_on_keys, spread, task_count
+from stocktide.operators.partitioning import join_on_keys, spread
 from stocktide.plans import augment
+from stocktide.session import task_count
 from stocktide.settings import AugmentSettings, DiffusionSettings
 from stocktide.sources.scratch import materialize, scratch_folder
 from stocktide.sources.tables import raw_requisitions

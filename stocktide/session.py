@@ -1,7 +1,12 @@
-"""Building a Spark session, and telling a local one from a cluster's."""
+"""Building a Spark session, and sizing stages for it."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The jobs run under Spark's defaults too. These only save time: a job plans many stages, more than the default
 # cache of generated code holds, and recording the Python call site of every expression doubles the planning time.
 _DEFAULTS = {
@@ -17,7 +22,7 @@ def build_session(local_cores: int | None = None, conf: dict[str, str] | None =
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
+            .config(SHUFFLE_PARTITIONS, local_cores)
             .config("spark.driver.memory", f"{local_cores}g")
             .config("spark.ui.showConsoleProgress", "false")
         )
@@ -27,3 +32,25 @@ def build_session(local_cores: int | None = None, conf: dict[str, str] | None =
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage gets whose cost lies in computing, not in its size.
+
+    One machine gets one per core. A cluster may grow while the job runs, so it gets at least its shuffle partitions.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -96,10 +96,11 @@ def is_numeric_cell(position: Column) -> Column:
     return F.array_contains(F.col("record.numeric"), position)
 
 
-def time_cell(position: Column) -> Column:
+def time_cell(position: Column, date_format: str | None = None) -> Column:
     """The cell as a time, from a workbook's day number or from text."""
     text = text_cell(position)
-    return F.when(is_numeric_cell(position), serial_timestamp(text.try_cast("double"))).otherwise(read_timestamp(text))
+    from_number = F.when(is_numeric_cell(position), serial_timestamp(text.try_cast("double")))
+    return from_number.otherwise(read_timestamp(text, date_format))
 
 
 def header_position(header: Column, name: str) -> Column:

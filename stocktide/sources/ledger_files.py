@@ -3,19 +3,16 @@
 A table of files has `file_id` (unique and sortable), `folder`, `file_name` and `file_bytes`.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators.layout import spread
+from stocktide.operators.cleaning import VALUE_COLUMNS, LedgerLayout
+from stocktide.operators.partitioning import spread
 from stocktide.sources import cells
 from stocktide.sources.scratch import materialize
 
 # The consolidated workbook that stands for its whole folder.
 PREFERRED_FILE = "Ready.xlsx"
-# The ledger's columns and the headers that they have in a file.
-HEADERS = {"ts": "requisition date", "material": "Material", "qty": "x1_Quantity", "item_class": "x3_Class"}
 ORIGIN = ("folder", "file_name", "file_id")
 OK = "ok"
 
@@ -41,18 +38,18 @@ def choose_files(files: DataFrame, consolidated: DataFrame | None = None, prefer
     return files.where(is_csv() | is_workbook()).join(consolidated.toDF("consolidated"), replaced, "left_anti")
 
 
-def validate_files(files: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
+def validate_files(files: DataFrame, layout: LedgerLayout = LedgerLayout()) -> DataFrame:
     """Each file's `status`, `n_rows` and `bad_rows`. Files that are neither CSV nor workbook are not opened."""
     ignored = files.where(~(is_csv() | is_workbook())).select(*ORIGIN, F.lit("ignored").alias("status"))
-    return _statuses(_typed_records(files, headers)).unionByName(ignored, allowMissingColumns=True)
+    return _statuses(_typed_records(files, layout)).unionByName(ignored, allowMissingColumns=True)
 
 
-def load_files(files: DataFrame, headers: Mapping[str, str] = HEADERS) -> tuple[DataFrame, DataFrame]:
+def load_files(files: DataFrame, layout: LedgerLayout = LedgerLayout()) -> tuple[DataFrame, DataFrame]:
     """The rows of all valid files, and the status of every CSV file and workbook. Each is decoded once."""
-    records = materialize(_typed_records(files, headers), "file-records")
+    records = materialize(_typed_records(files, layout), "file-records")
     statuses = materialize(_statuses(records), "file-statuses")
     rows = records.where(F.col("row_no").isNotNull()).join(refused_files(statuses), "file_id", "left_anti")
-    return rows.select(*ORIGIN, "row_no", *HEADERS), statuses
+    return rows.select(*ORIGIN, "row_no", *VALUE_COLUMNS), statuses
 
 
 def refused_files(statuses: DataFrame) -> DataFrame:
@@ -62,17 +59,17 @@ def refused_files(statuses: DataFrame) -> DataFrame:
 
 def as_ledger(rows: DataFrame) -> DataFrame:
     """Loaded rows as a prepared ledger: among equal times, the later file and row is the later one."""
-    return rows.select(F.struct("file_id", "row_no").alias("row_id"), *HEADERS)
+    return rows.select(F.struct("file_id", "row_no").alias("row_id"), *VALUE_COLUMNS)
 
 
-def _typed_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def _typed_records(files: DataFrame, layout: LedgerLayout) -> DataFrame:
     opened = spread(files.where(is_csv() | is_workbook()).select(*ORIGIN, "file_bytes"), "file_id")
-    positions = {f"{name}_at": cells.header_position(F.col("header"), headers[name]) for name in HEADERS}
+    positions = {f"{name}_at": cells.header_position(F.col("header"), text) for name, text in layout.headers.items()}
     blocks = cells.read_blocks(opened, is_csv()).withColumns(positions)
     ts_at, material_at, qty_at, class_at = map(F.col, positions)
     typed = cells.explode_records(blocks).withColumns(
         {
-            "ts": cells.time_cell(ts_at),
+            "ts": cells.time_cell(ts_at, layout.date_format),
             "material": cells.text_cell(material_at),
             "qty": cells.number_cell(qty_at),
             "item_class": cells.text_cell(class_at),
@@ -82,7 +79,7 @@ def _typed_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     bad_time = F.col("ts").isNull() & cells.text_cell(ts_at).isNotNull() & ~cells.is_numeric_cell(ts_at)
     bad_qty = F.col("qty").isNull() & cells.text_cell(qty_at).isNotNull()
     flags = ["readable", lacks_column.alias("lacks_column"), (bad_time | bad_qty).alias("is_bad")]
-    return typed.select(*ORIGIN, "row_no", *HEADERS, *flags)
+    return typed.select(*ORIGIN, "row_no", *VALUE_COLUMNS, *flags)
 
 
 def _statuses(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stocktide.errors import InputError
 from stocktide.functions.text import strip_space
 from stocktide.operators.cleaning import RawLayout
-from stocktide.operators.layout import spread
+from stocktide.operators.partitioning import spread
 from stocktide.sources import cells
 from stocktide.sources.ledger_files import OK
 from stocktide.sources.scratch import materialize
@@ -47,7 +47,7 @@ def load_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> tup
         "row_no",
         "detail_columns",
         F.transform("detail_positions", cells.text_cell).alias("details"),
-        cells.time_cell(F.col("date_position")).alias("ts"),
+        cells.time_cell(F.col("date_position"), layout.date_format).alias("ts"),
         F.abs(cells.number_cell(F.col("qty_position"))).alias("qty"),
     )
     records = materialize(typed, "workbook-records")

@@ -1,16 +1,23 @@
 """Opening a ledger wherever it lies: in store folders, a CSV file, a workbook or a Parquet table."""
 
-from collections.abc import Mapping
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import InputError
-from stocktide.operators.cleaning import RAW_TABLE_LAYOUT, RawLayout, parse_dates, parse_numbers, require_columns
-from stocktide.operators.layout import column
+from stocktide.operators.cleaning import (
+    RAW_TABLE_LAYOUT,
+    LedgerLayout,
+    RawLayout,
+    parse_dates,
+    parse_numbers,
+    require_columns,
+)
+from stocktide.operators.partitioning import column
 from stocktide.sources.keyed_table import KeyedTable
-from stocktide.sources.ledger_files import HEADERS, as_ledger, load_files, refused_files
+from stocktide.sources.ledger_files import as_ledger, is_workbook, load_files, refused_files
 from stocktide.sources.raw_workbooks import as_raw_ledger, load_workbooks
 
 
@@ -30,22 +37,28 @@ def scan_directory(spark: SparkSession, *locations: str) -> DataFrame:
     )
 
 
+def scan_workbooks(spark: SparkSession, *locations: str) -> DataFrame:
+    """A table of the workbooks in and below the locations, each with its path as `workbook_id`."""
+    return scan_directory(spark, *locations).where(is_workbook()).withColumnRenamed("file_id", "workbook_id")
+
+
 def scan_ledger(
-    spark: SparkSession, path: str, headers: Mapping[str, str] = HEADERS, multiline: bool = True
+    spark: SparkSession, path: str, layout: LedgerLayout = LedgerLayout(), multiline: bool = True
 ) -> DataFrame:
     """A prepared ledger, read strictly by its file ending: an unreadable date or quantity is an error.
 
-    A column is taken under its own name if the input has it, else under its name in `headers`.
+    A column is taken under its own name if the input has it, else under its header in `layout`.
     Pass `multiline=False` for CSV files without line breaks inside fields, so that Spark can split them.
     """
     if path.endswith(".xlsx"):
-        rows, statuses = load_files(scan_directory(spark, path), headers)
+        rows, statuses = load_files(scan_directory(spark, path), layout)
         _refuse(refused_files(statuses))
         return as_ledger(rows)
     stored = KeyedTable(spark, path, ["row_id"])
     table = stored.read() if stored.exists() else _read(spark, path, multiline)
-    ts, material, qty, item_class = names = [name if name in table.columns else headers[name] for name in HEADERS]
+    names = [name if name in table.columns else header for name, header in layout.headers.items()]
     require_columns(table, names)
+    ts, material, qty, item_class = names
     if "row_id" in table.columns:
         row_id = F.col("row_id")
     elif {"file_id", "row_no"} <= set(table.columns):
@@ -54,21 +67,26 @@ def scan_ledger(
         row_id = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return table.select(
         row_id.alias("row_id"),
-        parse_dates(table, ts).alias("ts"),
+        parse_dates(table, ts, layout.date_format).alias("ts"),
         column(material).alias("material"),
         parse_numbers(table, qty).alias("qty"),
         column(item_class).cast("string").alias("item_class"),
     )
 
 
-def scan_raw_ledger(spark: SparkSession, path: str, multiline: bool = True) -> tuple[DataFrame, RawLayout]:
+def scan_raw_ledger(
+    spark: SparkSession, path: str, date_format: str | None = None, multiline: bool = True
+) -> tuple[DataFrame, RawLayout]:
     """A raw ledger, read by its file ending, and the layout in which to look for its columns."""
+    layout = RawLayout(date_format=date_format)
     if path.endswith(".xlsx"):
-        rows, refused = load_workbooks(scan_directory(spark, path).withColumnRenamed("file_id", "workbook_id"))
+        rows, refused = load_workbooks(scan_workbooks(spark, path), layout)
         _refuse(refused)
-        return as_raw_ledger(rows), RawLayout()
+        return as_raw_ledger(rows, layout), layout
     table = _read(spark, path, multiline)
-    return table, RAW_TABLE_LAYOUT if RAW_TABLE_LAYOUT.date in table.columns else RawLayout()
+    if RAW_TABLE_LAYOUT.date in table.columns:
+        layout = replace(RAW_TABLE_LAYOUT, date_format=date_format)
+    return table, layout
 
 
 def _read(spark: SparkSession, path: str, multiline: bool) -> DataFrame:

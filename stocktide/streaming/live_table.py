@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stocktide.session import SHUFFLE_PARTITIONS, session_settings, task_count
 from stocktide.sources.keyed_table import KeyedTable
 
 
@@ -24,7 +25,9 @@ class LiveTable:
         """Process what has arrived and then stop, or keep going at an interval such as "5 minutes"."""
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        # A stream keeps the number of state partitions that it first starts with, and commits each in every batch.
+        with session_settings(stream.sparkSession, {SHUFFLE_PARTITIONS: task_count(stream.sparkSession)}):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations, whose changed rows make up each batch."""

@@ -81,18 +81,6 @@ def at(day: date, hour: int = 9) -> datetime:
     return datetime.combine(day, time(hour))
 
 
-@contextmanager
-def session_settings(spark, settings: dict):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stop_before_commit(commits_before: int = 0):
     """Expect the enclosed job to die with a version's files written but not committed, after that many commits."""

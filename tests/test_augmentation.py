@@ -21,9 +21,10 @@ from stocktide.queries.augmentation_sql import (
 )
 from stocktide.queries.ledgers_sql import CLEAN_RAW_LEDGER
 from stocktide.queries.series_sql import SERIES_CATALOG, SERIES_ELIGIBILITY
+from stocktide.session import session_settings
 from stocktide.settings import SYNTHETIC, AugmentSettings, DiffusionSettings
 from stocktide.sources.tables import raw_requisitions
-from tests.support import assert_same_rows, rows_of, run_sql, session_settings, sql_value, stored_rows
+from tests.support import assert_same_rows, rows_of, run_sql, sql_value, stored_rows
 
 QUICK = AugmentSettings(diffusion=DiffusionSettings(hidden=(16,), max_epochs=3))
 RECORD = "(material, description, material_group, uom, site, item_class)"

@@ -30,6 +30,12 @@ def test_dates_are_read_in_one_format_only(spark):
     assert set(apply(spark, text.read_timestamp, BAD_DATES)) == {None}
 
 
+def test_dates_in_a_given_pattern(spark):
+    texts = [" 08/09/2024 00:30", "17/03/2023", "30/02/2023", "2023-03-17", "17/03/2023 later", "", None]
+    times = apply(spark, lambda value: text.read_timestamp(value, "dd/MM/yyyy[ HH:mm]"), texts)
+    assert times == [datetime(2024, 9, 8, 0, 30), datetime(2023, 3, 17), *[None] * 5]
+
+
 def test_numbers_must_be_finite_decimals(spark):
     assert apply(spark, text.read_number, ["-3", " +2.5\t", "1E2", ".5", "5."]) == [-3, 2.5, 100, 0.5, 5]
     unreadable = ["x", "NaN", "Infinity", "-1e999", "1,200", "3-", "2d", "๑๒", "", None, "1" * 50_000 + "x"]

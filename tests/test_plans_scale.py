@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.operators import layout, synthesis
+from stocktide.operators import partitioning, synthesis
 from stocktide.operators.series import ledger_last_day, material_days
 from stocktide.plans import augment, backtest, evaluation, forecast
 from stocktide.queries import baselines, series
+from stocktide.session import session_settings
 from stocktide.settings import AugmentSettings
 from stocktide.sources.tables import raw_requisitions, requisitions
-from tests.support import rows_of, session_settings
+from tests.support import rows_of
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -65,8 +66,9 @@ def test_augmentation_has_only_equi_joins_and_forces_no_broadcast(spark, small_d
 
 
 def test_one_huge_count_is_expanded_by_many_tasks(spark):
-    count = 40 * layout.EXPANSION_CHUNK + 1
-    rows = layout.expand_counts(spark.createDataFrame([(1, count), (2, 0)], "key int, n long"), ["key"], "n", "number")
+    count = 40 * partitioning.EXPANSION_CHUNK + 1
+    counts = spark.createDataFrame([(1, count), (2, 0)], "key int, n long")
+    rows = partitioning.expand_counts(counts, ["key"], "n", "number")
     assert tuple(rows.agg(F.count("*"), F.sum("number")).first()) == (count, count * (count + 1) // 2)
     assert largest_share(rows) < 0.5
 
@@ -79,6 +81,6 @@ def test_sorting_splits_a_crowd_of_identical_undated_rows(spark):
 
 def test_rows_are_numbered_in_order_across_partitions(spark):
     with session_settings(spark, NO_MERGING):
-        numbered = layout.number_in_order(spark.range(1000), [F.desc("id")], "place")
+        numbered = partitioning.number_in_order(spark.range(1000), [F.desc("id")], "place")
         assert rows_of(numbered) == [(n, 1000 - n) for n in range(1000)]
         assert largest_share(numbered) < 0.5

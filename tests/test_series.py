@@ -38,6 +38,17 @@ def test_only_days_after_the_warm_up_have_inputs(spark):
     ]
 
 
+def test_lags_and_rolling_statistics_of_any_length_wait_for_their_days(spark):
+    columns = features.lag_features([3]) | features.rolling_mean([2]) | features.rolling_std(3)
+    panel = panel_of(ledger_of(spark, (1, date(2024, 1, 4), [1, 3, 5, 0], "A")))
+    assert rows_of(panel.withColumns(columns).select("day_no", *columns)) == [
+        (1, None, None, None),
+        (2, None, None, None),
+        (3, None, 2, None),
+        (4, 1, 4, 2),
+    ]
+
+
 def test_a_quantity_never_changes_the_inputs_of_its_own_or_earlier_days(spark):
     def inputs(quantities):
         table = features.model_features(panel_of(ledger_of(spark, (1, date(2024, 3, 1), quantities, "A"))))
@@ -117,3 +128,11 @@ def test_sketches_hold_with_far_more_materials_than_they_track(spark):
     counts = dict(rows_of(frequent_materials(ledger).select("material", "est_rows")))
     assert counts == pytest.approx({-1: 99_000, -2: 3000}, abs=297)
     assert [row[-1] for row in rows_of(active_materials(ledger, []))] == pytest.approx([195_002] * 3, rel=0.05)
+
+
+@pytest.mark.parametrize("n_materials", [1000, 1536, 1537, 20_000])
+def test_repeated_and_reordered_rows_leave_the_distinct_estimate_as_it_is(spark, n_materials):
+    ts = F.lit("2024-01-01").cast("timestamp_ntz")
+    once = spark.range(n_materials, numPartitions=1).select(F.col("id").alias("material"), ts.alias("ts"))
+    ledgers = [once, once.union(once).repartition(3), once.sortWithinPartitions(F.desc("material"))]
+    assert len({row[-1] for ledger in ledgers for row in rows_of(active_materials(ledger, []))}) == 1
