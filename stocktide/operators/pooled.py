@@ -1,7 +1,13 @@
-"""One Tweedie regression over all materials, for those too young to have a model of their own."""
+"""One log-linear Tweedie regression over all materials, for those too young to have a model of their own.
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+MLlib's generalised linear regression takes full steps only, and diverges on a single mistyped quantity.
+This fit is Newton's method with step halving. Each pass is one distributed sum over all training rows.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,53 +16,86 @@ from stocktide.functions.text import normalize_class
 from stocktide.operators.features import HISTORY_INPUTS
 from stocktide.settings import MEAN_SIZES, ServicePolicy
 
-RIDGE = 1e-4  # Keeps the fit defined when a term is constant or a weekday never has demand.
-LEVEL_FLOOR = 0.05  # Added to the recent mean so that a month without demand has a logarithm.
-MAX_LOG_PREDICTION = 700.0  # The largest exponent that a double can hold, roughly.
+LEVEL_INPUT = f"mean_{max(MEAN_SIZES)}"
+LEVEL_FLOOR = 0.05  # Added to the recent mean, so that a month without demand has a logarithm.
+RIDGE = 1.0  # Keeps the fit defined when a term is constant or a weekday never has demand.
+MAX_PASSES = 60
+STEP_TOLERANCE = 1e-3
+MAX_LOG_PREDICTION = 300.0  # Far above any quantity, and far enough below overflow to add up.
 
 
 def fit_pooled_model(train: DataFrame, power: float = 1.1, policy: ServicePolicy = ServicePolicy()) -> Column:
-    """Fit a log-linear Tweedie model to feature rows; return its prediction as an expression over the same inputs.
-
-    Each pass of the fit is one distributed aggregation, whose result has the size of the terms squared.
-    """
+    """Fit the model to feature rows; return its prediction as an expression over the same inputs."""
     terms = _terms(policy)
-    names = [f"term_{number}" for number in range(len(terms))]
-    rows = train.select(not_negative(F.col("qty")), _log_level(), *terms).toDF("label", "offset", *names)
-    examples = VectorAssembler(inputCols=names, outputCol="features").transform(rows).drop(*names).persist()
+    examples = train.select(
+        not_negative(F.col("qty")).alias("target"),
+        _level().alias("level"),
+        *(term.alias(f"term_{number}") for number, term in enumerate(terms)),
+    ).persist()
     try:
-        if examples.where(F.col("label") > 0).isEmpty():
+        [ratio] = examples.agg(F.sum("target") / F.sum("level")).first()
+        if not ratio:
             return F.lit(0.0)
-        regression = GeneralizedLinearRegression(
-            family="tweedie", variancePower=power, linkPower=0.0, offsetCol="offset", regParam=RIDGE, tol=1e-3
-        )
-        model = regression.fit(examples)
+        weights = _minimise(examples, np.array([np.log(ratio)] + [0.0] * (len(terms) - 1)), power)
     finally:
         examples.unpersist()
-    log_prediction = sum((term * float(weight) for term, weight in zip(terms, model.coefficients)), _log_level())
-    return F.exp(F.least(log_prediction + model.intercept, F.lit(MAX_LOG_PREDICTION)))
+    log_prediction = sum((term * weight for term, weight in zip(terms, weights.tolist())), F.log(_level()))
+    return F.exp(F.least(log_prediction, F.lit(MAX_LOG_PREDICTION)))
 
 
 def _level() -> Column:
-    return not_negative(F.col(f"mean_{max(MEAN_SIZES)}")) + LEVEL_FLOOR
-
-
-def _log_level() -> Column:
-    return F.log(_level())
+    return not_negative(F.col(LEVEL_INPUT)) + LEVEL_FLOOR
 
 
 def _terms(policy: ServicePolicy) -> list[Column]:
-    """The inputs, with quantities taken relative to the recent mean so that large and small materials are alike."""
-    history = [name for name in HISTORY_INPUTS if name != f"mean_{max(MEAN_SIZES)}"]
+    """A constant, then the inputs. Quantities are relative to the level, so large and small materials are alike."""
     flags = [
         *(F.col("day_of_week") == weekday for weekday in range(1, 6)),
         F.col("is_weekend") == 1,
         *(normalize_class(F.col("day_class")) == name for name in policy.factors),
     ]
     return [
-        _log_level(),
+        F.lit(1.0),
+        F.log(_level()),
         F.log1p(_level()),
         F.col("month_sin"),
-        *(F.log1p(not_negative(F.col(name)) / _level()) for name in history),
+        *(F.log1p(not_negative(F.col(name)) / _level()) for name in HISTORY_INPUTS if name != LEVEL_INPUT),
         *(flag.cast("double") for flag in flags),
     ]
+
+
+def _minimise(examples: DataFrame, weights: np.ndarray, power: float) -> np.ndarray:
+    loss, step = _loss_and_step(examples, weights, power)
+    for _ in range(MAX_PASSES):
+        if np.abs(step).max() < STEP_TOLERANCE:
+            break
+        new_loss, next_step = _loss_and_step(examples, weights + step, power)
+        if new_loss <= loss:
+            weights, loss, step = weights + step, new_loss, next_step
+        else:
+            step = step / 2
+    return weights
+
+
+def _loss_and_step(examples: DataFrame, weights: np.ndarray, power: float) -> tuple[float, np.ndarray]:
+    """The penalised loss and the Newton step. Each task contributes one loss, gradient and Hessian matrix."""
+    size = len(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size * size)
+        for batch in batches:
+            target, level, *terms = (values.to_numpy() for values in batch.columns)
+            x = np.array(terms)
+            score = np.clip(np.log(level) + weights @ x, -MAX_LOG_PREDICTION, MAX_LOG_PREDICTION)
+            seen, expected = target * np.exp((1 - power) * score), np.exp((2 - power) * score)
+            loss = seen.sum() / (power - 1) + expected.sum() / (2 - power)
+            hessian = (x * ((power - 1) * seen + (2 - power) * expected)) @ x.T
+            sums += np.concatenate([[loss], x @ (expected - seen), hessian.ravel()])
+        yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
+
+    parts = examples.mapInArrow(add_up, "position bigint, value double")
+    sums = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow().sort_by("position")["value"]
+    [loss], gradient, hessian = np.split(sums.to_numpy(), [1, 1 + size])
+    ridge = RIDGE * (np.arange(size) > 0)
+    step, *_ = np.linalg.lstsq(hessian.reshape(size, size) + np.diag(ridge), -gradient - ridge * weights)
+    return loss + ridge @ weights**2 / 2, step
