@@ -45,10 +45,5 @@ def serial_timestamp(days: Column) -> Column:
     return F.lit(_SERIAL_EPOCH).cast("timestamp_ntz") + F.when(in_range, seconds).cast("interval second")
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < _INFINITY, number)
-
-
 def _whole_match(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, rf"\A{_SPACE}*+({pattern}){_SPACE}*+\z", 1), F.lit(""))

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import count_days, elapsed_days
+from stocktide.functions.numbers import WHOLE_NUMBER, whole_quotient
 from stocktide.operators.series import densify_calendar
 from stocktide.settings import AugmentSettings
 
-WHOLE_NUMBER = "decimal(38, 0)"
-
 
 def daily_activity(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Row counts, quantity sums and time bounds per group and day. Undated rows form a row with a null day."""
@@ -90,10 +89,5 @@ def backfill_plan(profile: DataFrame, settings: AugmentSettings = AugmentSetting
     )
 
 
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """Exact division of whole numbers, without the remainder."""
-    return F.call_function("div", dividend, divisor)
-
-
 def _count_range() -> Column:
     return F.greatest(F.col("max_rows") - F.col("min_rows"), F.lit(1))

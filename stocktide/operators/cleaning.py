@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stocktide.errors import InputError
-from stocktide.functions.text import finite, read_number, read_timestamp
+from stocktide.functions.numbers import finite
+from stocktide.functions.text import read_number, read_timestamp
 from stocktide.operators.partitioning import column
 
 VALUE_COLUMNS = ("ts", "material", "qty", "item_class")

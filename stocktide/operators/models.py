@@ -102,7 +102,8 @@ def fit_series_models(train: DataFrame, settings: TreeSettings) -> DataFrame:
 
 def score_series(features: DataFrame, models: DataFrame) -> DataFrame:
     """Predict each feature row with its own material's model from a model table; other materials drop out."""
-    series = pack_series(features, test=F.lit(True)).join(models.select("material", "model"), "material")
+    # The planner takes an array for a single value, so it would broadcast either side long after it is too large.
+    series = pack_series(features, test=F.lit(True)).join(models.select("material", "model").hint("merge"), "material")
     return score_test_days(series).select("material", F.inline("scored"))
 
 

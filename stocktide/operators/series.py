@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import count_days, days_through
+from stocktide.functions.numbers import finite
 from stocktide.functions.policy import service_factor
-from stocktide.functions.text import finite, normalize_class
+from stocktide.functions.text import normalize_class
 from stocktide.operators.cleaning import require_columns
 from stocktide.operators.partitioning import spread
 from stocktide.settings import NO_CLASS, WARMUP_DAYS, BacktestSettings, ForecastSettings, ServicePolicy

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.errors import InputError
 from stocktide.operators.features import model_features
 from stocktide.operators.models import fit_series_models, score_series
 from stocktide.operators.pooled import fit_pooled_model
@@ -19,7 +20,8 @@ _MODEL_FILE_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024}
 def save_models(ledger: DataFrame, output: str, settings: BacktestSettings = BacktestSettings()) -> DataFrame:
     """Fit the backtest's models, publish them as a model table and return the stored copy."""
     panel = daily_panel(material_days(ledger)).where(can_backtest(settings) & _is_train(settings))
-    models = fit_series_models(model_features(panel, settings.carry_class), settings.trees)
+    fitted = fit_series_models(model_features(panel, settings.carry_class), settings.trees)
+    models = fitted.withColumn("settings", F.col("settings").withField("carry_class", F.lit(settings.carry_class)))
     return write_report({MODEL_TABLE: models}, output, **_MODEL_FILE_OPTIONS)[MODEL_TABLE]
 
 
@@ -32,6 +34,8 @@ def run_scoring(
     ledger: DataFrame, models: DataFrame, output: str, settings: BacktestSettings = BacktestSettings()
 ) -> Report:
     """Publish predictions for the days from the split date on, and the materials with such days but no model."""
+    if not models.where(F.col("settings.carry_class") != settings.carry_class).isEmpty():
+        raise InputError(f"The models were fitted with carry_class={not settings.carry_class}; use the same here.")
     features = model_features(daily_panel(material_days(ledger)), settings.carry_class, F.lit(settings.split_date))
     residual = (F.col("qty") - F.col("prediction")).alias("residual")
     actual = F.col("qty").alias("actual_qty")

@@ -32,9 +32,15 @@ def small_dir():
 
 
 @pytest.fixture(scope="session")
-def sample(spark, sample_dir):
-    """Run a query on the sample tables, once per test session."""
-    return functools.cache(lambda query: query(spark, sample_dir).toArrow())
+def answer(spark):
+    """Run a query on a data folder, once per test session."""
+    return functools.cache(lambda query, data_dir: query(spark, data_dir).toArrow())
+
+
+@pytest.fixture(scope="session")
+def sample(answer, sample_dir):
+    """A query's answer on the sample tables."""
+    return lambda query: answer(query, sample_dir)
 
 
 @pytest.fixture(scope="session")

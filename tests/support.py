@@ -57,11 +57,14 @@ def stored_rows(table: DataFrame, *columns: str) -> list[tuple]:
     return [row[2:] for row in rows_of(table.select("_metadata.file_name", "_metadata.row_index", *columns))]
 
 
+def column_types(table: pa.Table) -> list[tuple[str, str]]:
+    return [(f.name, from_arrow_type(f.type, prefer_timestamp_ntz=True).simpleString()) for f in table.schema]
+
+
 def assert_same_rows(actual, expected):
     """The same columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = as_arrow(actual), as_arrow(expected)
-    assert actual.column_names == expected.column_names
-    assert _type_names(actual) == _type_names(expected)
+    assert column_types(actual) == column_types(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or _close(got, wanted), f"{got} != {wanted}"
@@ -152,10 +155,6 @@ def workbook_from_xml(rows: str, strings: str = "") -> bytes:
     return content.getvalue()
 
 
-def _type_names(table: pa.Table) -> list[str]:
-    return [from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString() for kind in table.schema.types]
-
-
 def _sort_key(value):
     if isinstance(value, (tuple, list)):
         return (1, [_sort_key(item) for item in value])

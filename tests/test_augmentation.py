@@ -161,6 +161,14 @@ def test_evenly_spaced_draws_hit_each_record_exactly_as_often_as_it_weighs(spark
         assert set(rows_of(drawn.groupBy("site", "name").count())) == set(records)
 
 
+def test_weights_may_add_up_to_more_than_a_long_holds(spark):
+    records = [(1, f"item {n}", 2**62) for n in range(4)] + [(1, "rare", 1)]
+    slots = spark.range(400).withColumn("site", F.lit(1))
+    population = spark.createDataFrame(records, "site int, name string, weight long")
+    drawn = sampling.sample_weighted(slots, population, ["site"], (F.col("id") + 0.5) / 400)
+    assert rows_of(drawn.groupBy("name").count()) == [(f"item {n}", 100) for n in range(4)]
+
+
 @pytest.mark.parametrize(
     ("query", "scope"), [(augmentation.augment_history, "ledger"), (augmentation.augment_history_by_site, "site")]
 )

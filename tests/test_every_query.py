@@ -8,6 +8,7 @@ import pytest
 
 from stocktide.errors import InputError
 from stocktide.queries import augmentation, baselines, ledgers, planning, series, streams
+from tests.support import column_types
 
 QUERIES = [
     function
@@ -21,17 +22,16 @@ PASS_QUANTITIES_THROUGH = (ledgers.write_sorted_ledger, ledgers.merge_ledger_upd
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, query):
-    result = query(spark, awkward_dir)
-    rows = result.toArrow()
+def test_query_copes_with_awkward_and_empty_tables(answer, awkward_dir, empty_dir, query):
+    rows = answer(query, awkward_dir)
     assert rows.num_rows > 0
     if query not in PASS_QUANTITIES_THROUGH:
         doubles = [column for column in rows.columns if pa.types.is_floating(column.type)]
         assert all(pc.all(pc.is_finite(column), min_count=0).as_py() for column in doubles)
     if query in NEED_A_FILE:
         with pytest.raises(InputError):
-            query(spark, empty_dir)
+            answer(query, empty_dir)
     else:
-        empty = query(spark, empty_dir)
-        assert empty.dtypes == result.dtypes
-        assert empty.toArrow().num_rows == (query in HAVE_A_GRAND_TOTAL)
+        empty = answer(query, empty_dir)
+        assert column_types(empty) == column_types(rows)
+        assert empty.num_rows == (query in HAVE_A_GRAND_TOTAL)

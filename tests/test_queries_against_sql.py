@@ -55,8 +55,8 @@ PAIRS = [
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize(("query", "sql"), PAIRS, ids=[query.__name__ for query, _ in PAIRS])
-def test_query_agrees_with_its_sql(spark, request, folder, query, sql):
+def test_query_agrees_with_its_sql(answer, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     expected = run_sql(sql, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(answer(query, data_dir), expected)
