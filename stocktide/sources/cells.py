@@ -1,69 +1,48 @@
-"""Splitting CSV files and workbooks into rows of text cells, in parallel over files.
+"""Splitting a table of CSV files and workbooks into rows of text cells, in parallel.
 
 This is all that Python does with a file. Headers, types and validity are worked out in Spark.
 """
 
-import csv
-import io
-import math
-import posixpath
-import re
-import zlib
 from collections.abc import Iterator
-from decimal import Decimal
-from itertools import chain, islice
-from string import digits
-from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from itertools import count, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stocktide.functions.text import read_number, read_timestamp, serial_timestamp
+from stocktide.operators.partitioning import spread
+from stocktide.sources.formats import DAMAGE, csv_pieces, csv_rows, sheet_rows
 
 BLOCK_ROWS = 4096
+PIECE_ROWS = 4 * BLOCK_ROWS
+LONG_CSV_BYTES = 1024 * 1024
+_PIECE_COLUMNS = ("file_bytes", "is_csv", "rows_before")
 _BLOCK_COLUMNS = """
     readable boolean, header array<string>, rows_before bigint,
     records array<struct<cells: array<string>, numeric: array<int>>>
 """
-_MAX_SHEET_COLUMNS = 16_384
-_ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
-# What a damaged, encrypted or mislabelled file can raise on its way through zip, XML, UTF-8 and CSV.
-_DAMAGE = (
-    BadZipFile,
-    zlib.error,
-    csv.Error,
-    ElementTree.ParseError,
-    ArithmeticError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
-# A row's cells, None where empty, and the positions of those that a workbook stores as numbers.
-Record = tuple[list[str | None], list[int]]
-
-
-def read_blocks(files: DataFrame, is_csv: Column) -> DataFrame:
+
+
+def read_blocks(files: DataFrame, file_id: str, is_csv: Column | None = None) -> DataFrame:
     """Replace `file_bytes` by blocks of non-blank records, each block with the file's first row as `header`.
 
-    Every file gives at least one block. If it is empty or damaged, its last block is not `readable`.
-    Blocks keep a task's memory flat however many rows a file has.
+    Files are workbooks unless `is_csv` holds. Every file gives at least one block, and an empty or
+    damaged one gives a block that is not `readable`. A sheet has at most a million rows, but a CSV
+    file has no limit, so a long one is cut into pieces that different tasks decode.
     """
     kept = files.drop("file_bytes").schema
     schema = StructType([*kept, *StructType.fromDDL(_BLOCK_COLUMNS)])
     arrow_schema, names = to_arrow_schema(schema), kept.names
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_rows = [], 0
         for batch in batches:
-            for file, content, as_csv in zip(batch.select(names).to_pylist(), batch["file_bytes"], batch["is_csv"]):
-                for block in _blocks((csv_rows if as_csv.as_py() else sheet_rows)(content.as_py())):
+            for file, *piece in zip(batch.select(names).to_pylist(), *batch.select(_PIECE_COLUMNS).columns):
+                for block in _blocks(*(value.as_py() for value in piece)):
                     pending.append(file | block)
                     n_rows += 1 + len(block["records"])
                     if n_rows >= BLOCK_ROWS:
@@ -72,7 +51,11 @@ def read_blocks(files: DataFrame, is_csv: Column) -> DataFrame:
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return files.withColumn("is_csv", is_csv).mapInArrow(split, schema)
+    pieces = files.withColumns({"is_csv": F.lit(False), "rows_before": F.lit(0).cast("long")})
+    if is_csv is not None:
+        pieces = pieces.withColumn("is_csv", is_csv)
+        pieces = pieces.mapInArrow(_cut_long_csv, pieces.schema)
+    return spread(pieces, file_id, "rows_before").mapInArrow(decode, schema)
 
 
 def explode_records(blocks: DataFrame) -> DataFrame:
@@ -108,87 +91,25 @@ def header_position(header: Column, name: str) -> Column:
     return (F.nullifzero(F.array_position(header, name)) - 1).cast("int")
 
 
-def csv_rows(content: bytes) -> Iterator[Record]:
-    """The records of a UTF-8 CSV file."""
-    csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    for cells in csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), strict=True):
-        yield [cell or None for cell in cells], []
-
+def _cut_long_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        is_long = pc.and_(batch["is_csv"], pc.greater(pc.binary_length(batch["file_bytes"]), LONG_CSV_BYTES))
+        yield batch.filter(pc.invert(is_long))
+        for file in batch.filter(is_long).to_pylist():
+            for rows_before, content in csv_pieces(file["file_bytes"], PIECE_ROWS):
+                piece = file | {"file_bytes": content, "rows_before": rows_before}
+                yield pa.RecordBatch.from_pylist([piece], batch.schema)
 
-def sheet_rows(content: bytes) -> Iterator[Record]:
-    """The rows of a workbook's first sheet in tab order, starting with row 1 even if that is blank."""
-    with ZipFile(io.BytesIO(content)) as archive:
-        sheet, strings = _first_sheet(archive)
-        shared = [_rich_text(item) for item in _elements(archive, strings, "si")] if strings else []
-        rows = _elements(archive, sheet, "row")
-        first = list(islice(rows, 1))
-        if not first or first[0].get("r", "1") != "1":
-            yield [], []
-        for row in chain(first, rows):
-            yield _sheet_record(row, shared)
 
-
-def _blocks(rows: Iterator[Record]) -> Iterator[dict]:
+def _blocks(content: bytes, is_csv: bool, first: int) -> Iterator[dict]:
+    rows = csv_rows(content) if is_csv else sheet_rows(content)
     try:
         [(header, _)] = islice(rows, 1)
-        filled, rows_before = (row for row in rows if any(row[0])), 0
-        while (records := list(islice(filled, BLOCK_ROWS))) or not rows_before:
+        filled = (row for row in rows if any(row[0]))
+        for rows_before in count(first, BLOCK_ROWS):
+            records = list(islice(filled, BLOCK_ROWS))
             yield {"readable": True, "header": header, "rows_before": rows_before, "records": records}
-            rows_before += BLOCK_ROWS
-    except _DAMAGE:
+            if len(records) < BLOCK_ROWS:
+                return
+    except DAMAGE:
         yield {"readable": False, "records": []}
-
-
-def _first_sheet(archive: ZipFile) -> tuple[str, str | None]:
-    """The archive members that hold the first sheet and the shared strings."""
-    links = {}
-    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
-        member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = member
-    sheets = _elements(archive, "xl/workbook.xml", "sheet")
-    link_ids = [value for sheet in sheets for name, value in sheet.items() if name.endswith("}id")]
-    return links[link_ids[0]], links.get("sharedStrings")
-
-
-def _elements(archive: ZipFile, member: str, name: str) -> Iterator[ElementTree.Element]:
-    ending = "}" + name
-    with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
-
-
-def _sheet_record(row: ElementTree.Element, shared: list[str]) -> Record:
-    namespace, cells, numeric, position = row.tag.removesuffix("row"), {}, [], -1
-    for cell in row.findall(namespace + "c"):
-        address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(namespace + "v")
-        position = _column_position(address.rstrip(digits)) if address else position + 1
-        if kind == "inlineStr":
-            text = "".join(map(_rich_text, cell.findall(namespace + "is")))
-        elif text and kind == "s":
-            text = shared[int(text)]
-        elif text and kind == "b":
-            text = "TRUE" if text == "1" else "FALSE"
-        elif text and kind == "n" and math.isfinite(number := float(text)):
-            numeric.append(position)
-            text = str(round(Decimal(text))) if number.is_integer() else text
-        if text:
-            cells[position] = text
-    return [cells.get(position) for position in range(max(cells, default=-1) + 1)], numeric
-
-
-def _column_position(letters: str) -> int:
-    number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    if not 1 <= number <= _MAX_SHEET_COLUMNS:
-        raise ValueError(f"{letters} names no column")
-    return number - 1
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    """Plain text and formatted runs joined, without phonetic guides."""
-    pieces = (piece for child in item for piece in (child if child.tag.endswith("}r") else [child]))
-    text = "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)

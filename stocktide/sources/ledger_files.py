@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators.cleaning import VALUE_COLUMNS, LedgerLayout
-from stocktide.operators.partitioning import spread
 from stocktide.sources import cells
 from stocktide.sources.scratch import materialize
 
@@ -63,9 +62,9 @@ def as_ledger(rows: DataFrame) -> DataFrame:
 
 
 def _typed_records(files: DataFrame, layout: LedgerLayout) -> DataFrame:
-    opened = spread(files.where(is_csv() | is_workbook()).select(*ORIGIN, "file_bytes"), "file_id")
+    opened = files.where(is_csv() | is_workbook()).select(*ORIGIN, "file_bytes")
     positions = {f"{name}_at": cells.header_position(F.col("header"), text) for name, text in layout.headers.items()}
-    blocks = cells.read_blocks(opened, is_csv()).withColumns(positions)
+    blocks = cells.read_blocks(opened, "file_id", is_csv()).withColumns(positions)
     ts_at, material_at, qty_at, class_at = map(F.col, positions)
     typed = cells.explode_records(blocks).withColumns(
         {

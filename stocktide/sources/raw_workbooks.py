@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stocktide.errors import InputError
 from stocktide.functions.text import strip_space
 from stocktide.operators.cleaning import RawLayout
-from stocktide.operators.partitioning import spread
 from stocktide.sources import cells
 from stocktide.sources.ledger_files import OK
 from stocktide.sources.scratch import materialize
@@ -90,7 +89,7 @@ def _resolved_blocks(workbooks: DataFrame, layout: RawLayout) -> DataFrame:
     )
     details = F.transform(header, lambda name, at: F.when((at != date_at) & (at != qty_at) & (name != layout.tag), at))
     return (
-        cells.read_blocks(spread(workbooks.select(*ORIGIN, "file_bytes"), "workbook_id"), is_csv=F.lit(False))
+        cells.read_blocks(workbooks.select(*ORIGIN, "file_bytes"), "workbook_id")
         .withColumn("header", F.transform(header, lambda name: F.coalesce(strip_space(name), F.lit(""))))
         .withColumns(positions)
         .withColumns({"fault": fault, "detail_positions": F.array_compact(details)})

@@ -5,7 +5,7 @@ import io
 from datetime import datetime
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from stocktide.operators.cleaning import RawLayout, clean_ledger, normalize_head
 from stocktide.operators.series import daily_demand
 from stocktide.plans import backtest, chains, forecast, ingest
 from stocktide.queries import ledgers, planning
-from stocktide.sources import cells
+from stocktide.sources import cells, formats
 from stocktide.sources.ledger_files import load_files, validate_files
 from stocktide.sources.reports import read_report
 from stocktide.sources.scan import scan_directory, scan_ledger, scan_raw_ledger
@@ -40,13 +40,29 @@ def as_csv(rows, encoding="utf-8", **dialect):
 
 
 @given(GRIDS, st.booleans())
+@settings(deadline=None)
 def test_cells_survive_both_file_formats(grid, variant):
     def filled(rows):
         return [{at: cell for at, cell in enumerate(row) if cell} for row in rows]
 
     as_text = as_csv(grid, "utf-8-sig" if variant else "utf-8", lineterminator="\r\n" if variant else "\n")
-    assert filled(row for row, _ in cells.csv_rows(as_text)) == filled(grid)
-    assert filled(row for row, _ in cells.sheet_rows(workbook(grid, shared=variant))) == filled(grid)
+    assert filled(row for row, _ in formats.csv_rows(as_text)) == filled(grid)
+    assert filled(row for row, _ in formats.sheet_rows(workbook(grid, shared=variant))) == filled(grid)
+
+
+@given(st.lists(st.sampled_from([b"a", b",", b'"', b'""', b"\n", b"\r", b"\nb\n", b"\xef\xbb\xbf", b"\xff"])))
+@settings(max_examples=2000, deadline=None)
+def test_the_pieces_of_any_csv_file_hold_its_records_or_its_damage(fragments):
+    def numbered_records(pieces):
+        try:
+            files = [(first, [row for row, _ in formats.csv_rows(content)]) for first, content in pieces]
+        except formats.DAMAGE:
+            return "damaged"
+        records = [record for first, rows in files for record in enumerate(filter(any, rows[1:]), first)]
+        return {repr(rows[:1]) for _, rows in files}, records
+
+    content = b"".join(fragments)
+    assert numbered_records(formats.csv_pieces(content, 2)) == numbered_records([(0, content)])
 
 
 def test_sheet_cells_of_every_kind():
@@ -55,7 +71,7 @@ def test_sheet_cells_of_every_kind():
         <c t="str"><f>A1</f><v>sum</v></c><c t="e"><v>#N/A</v></c><c r="AA1"><v>-0.25</v></c></row>
     """
     strings = "<si><r><rPr/><t>two</t></r><r><t>_x000D_runs</t></r><rPh><t>reading aid</t></rPh></si>"
-    assert list(cells.sheet_rows(workbook_from_xml(row, strings))) == [
+    assert list(formats.sheet_rows(workbook_from_xml(row, strings))) == [
         (["two\rruns", "4000117591", "TRUE", None, "sum", "#N/A", *[None] * 20, "-0.25"], [1, 26])
     ]
 
@@ -67,6 +83,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         ("a.csv", b"", "unreadable", None, None),
         ("a.csv", HEADER + b"2024-01-01,\xff,1,A\n", "unreadable", None, None),
         ("a.csv", HEADER + many_rows + b'2024-01-01,"cut off', "unreadable", None, None),
+        ("a.csv", HEADER + 10 * many_rows + b"\xff\n" + many_rows, "unreadable", None, None),
         ("a.xlsx", HEADER, "unreadable", None, None),
         ("a.xlsx", workbook([FILE_HEADER])[:-30], "unreadable", None, None),
         ("a.xlsx", workbook_from_xml('<row><c t="s"><v>9</v></c></row>'), "unreadable", None, None),
@@ -87,8 +104,8 @@ def test_each_file_gets_the_first_status_that_applies(spark):
     assert rows_of(statuses) == [(number, *case[2:]) for number, case in enumerate(cases)]
 
 
-def test_rows_are_numbered_through_a_long_file(spark):
-    count = 2 * cells.BLOCK_ROWS + 5
+@pytest.mark.parametrize("count", [2 * cells.BLOCK_ROWS + 5, 4 * cells.PIECE_ROWS + 5], ids=["blocks", "pieces"])
+def test_rows_are_numbered_through_a_long_file(spark, count):
     content = HEADER + b"".join(b"2024-01-01,7,%d,A\n\n" % (n + 1) for n in range(count))
     rows, _ = load_files(files_of(spark, ("a.csv", content)))
     assert rows_of(rows.select("row_no", "qty")) == [(n + 1, n + 1) for n in range(count)]

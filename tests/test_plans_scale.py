@@ -11,6 +11,7 @@ from stocktide.plans import augment, backtest, evaluation, forecast
 from stocktide.queries import baselines, series
 from stocktide.session import session_settings
 from stocktide.settings import AugmentSettings
+from stocktide.sources import cells
 from stocktide.sources.tables import raw_requisitions, requisitions
 from tests.support import rows_of
 
@@ -73,6 +74,11 @@ def test_one_huge_count_is_expanded_by_many_tasks(spark):
     assert largest_share(rows) < 0.5
 
 
+def test_one_long_csv_file_is_decoded_by_many_tasks(spark):
+    files = spark.createDataFrame([(1, b"1,2,3,4\n" * 20 * cells.PIECE_ROWS)], "file_id long, file_bytes binary")
+    assert largest_share(cells.read_blocks(files, "file_id", is_csv=F.lit(True))) < 0.5
+
+
 def test_sorting_splits_a_crowd_of_identical_undated_rows(spark):
     undated = spark.range(8000, numPartitions=8).select(F.lit(None).cast("timestamp_ntz").alias("ts"))
     with session_settings(spark, NO_MERGING):
