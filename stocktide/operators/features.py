@@ -23,7 +23,7 @@ def lag_features(lags: Sequence[int] = LAGS) -> dict[str, Column]:
 
 def rolling_mean(sizes: Sequence[int] = MEAN_SIZES) -> dict[str, Column]:
     """Columns over a panel: the mean of that many previous days, null until they all exist."""
-    return {f"mean_{size}": _over_previous(F.avg("qty"), size) for size in sizes}
+    return {f"mean_{size}": _over_previous(F.sum("qty"), size) / size for size in sizes}
 
 
 def rolling_std(size: int = STD_SIZE) -> dict[str, Column]:

@@ -1,5 +1,8 @@
 """Every query with an exact result agrees with its SQL, on the sample tables and on deliberately awkward ones."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from stocktide.queries import (
@@ -60,3 +63,22 @@ def test_query_agrees_with_its_sql(answer, request, folder, query, sql):
     expected = run_sql(sql, data_dir)
     assert expected.num_rows > 0
     assert_same_rows(answer(query, data_dir), expected)
+
+
+@pytest.mark.parametrize("days", [-400, 100, 222, 300], ids=["long before", "inside", "on the last day", "after"])
+def test_forecasts_agree_wherever_the_ledger_ends_against_the_window(spark, awkward_dir, output, days):
+    shutil.copytree(awkward_dir, output)
+    moved = run_sql(f"SELECT * REPLACE (ts + INTERVAL ({days}) DAY AS ts) FROM requisitions", awkward_dir)
+    pq.write_table(moved, f"{output}/requisitions.parquet")
+    for query in (series.future_calendar, baselines.baseline_forecast_monthly, baselines.idle_tail_effect):
+        assert_same_rows(query(spark, output), run_sql(dict(PAIRS)[query], output))
+
+
+def test_nothing_is_filled_for_a_ledger_that_starts_before_the_start_date(spark, awkward_dir, output):
+    shutil.copytree(awkward_dir, output)
+    earlier = "SELECT * REPLACE (replace(requisition_date, '2020-', '2016-') AS requisition_date) FROM raw_requisitions"
+    raw = run_sql(earlier, awkward_dir)
+    pq.write_table(raw, f"{output}/raw_requisitions.parquet")
+    assert_same_rows(augmentation.backfill_plan(spark, output), run_sql(augmentation_sql.BACKFILL_PLAN, output))
+    assert augmentation.sample_weighted_items(spark, output).isEmpty()
+    assert augmentation.augment_history(spark, output).count() == raw.num_rows
