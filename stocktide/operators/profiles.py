@@ -17,11 +17,10 @@ DISTINCT_SKETCH_BITS = 14  # A standard error of 0.8 percent, in at most 16 KB p
 TRACKED_ITEMS = 10_000  # Counts are off by at most about 0.02 percent of all rows.
 
 
-def monthly_demand(ledger: DataFrame, *others: Column) -> DataFrame:
-    """Per material and month: `n_rows`, any further aggregates, and `qty`."""
+def monthly_demand(ledger: DataFrame) -> DataFrame:
+    """The summed `qty` per material and month."""
     months = series_rows(ledger).groupBy("material", F.trunc(F.col("ts").cast("date"), "month").alias("month"))
-    totals = months.agg(F.count("*").alias("n_rows"), *others, total_quantity().alias("qty"))
-    return totals.withColumn("month", month_label(F.col("month")))
+    return months.agg(total_quantity().alias("qty")).withColumn("month", month_label(F.col("month")))
 
 
 def demand_intermittency(daily: DataFrame, ledger_end: Column) -> DataFrame:

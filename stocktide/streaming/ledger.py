@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.dates import month_label
-from stocktide.operators.profiles import monthly_demand
 from stocktide.operators.series import total_quantity
-from stocktide.operators.updates import apply_changes, effective_changes, touched_places
+from stocktide.operators.updates import add_balances, effective_changes, line_movements, monthly_balances
 from stocktide.plans.upkeep import stored_ledger
-from stocktide.sources.keyed_table import KeyedTable, with_removals
+from stocktide.sources.keyed_table import REMOVED, KeyedTable, with_removals
 from stocktide.sources.ledger_files import OK, PREFERRED_FILE, choose_files, consolidated_folders, load_files
 from stocktide.sources.scratch import materialize
 from stocktide.streaming.live_table import LiveTable
@@ -58,8 +56,8 @@ class LiveFileLedger(LiveTable):
 class LiveMonthlyDemand(LiveTable):
     """Monthly demand per material, over a stored ledger that starts as `export` and takes a stream of updates.
 
-    The months that a batch touches are summed afresh, so no rounding error builds up. They are committed
-    before the ledger: after a stop in between, the batch finds the same changes and writes the same months.
+    A batch adds its lines to their months and withdraws their earlier versions. The months are committed
+    first, under the batch's label, so after a stop only the ledger's part of that batch is done again.
     """
 
     keys = ("material", "month")
@@ -68,16 +66,16 @@ class LiveMonthlyDemand(LiveTable):
         super().__init__(spark, folder)
         self.ledger = stored_ledger(spark, f"{folder}/ledger", export)
         if not self.table.exists():
-            self.table.replace(_months(self.ledger.read()))
+            self.table.replace(monthly_balances(self.ledger.read().withColumn("sign", F.lit(1))))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.ledger.read()
-        changes = materialize(effective_changes(stored, batch), "changes")
-        touched = touched_places(changes).select("material", month_label(F.col("ts")).alias("month")).distinct()
-        months = _months(apply_changes(stored, changes)).join(touched, list(self.keys))
-        self.table.upsert(with_removals(months, touched))
+        changes, label = materialize(effective_changes(self.ledger.read(), batch), "changes"), f"batch-{batch_id}"
+        if self.table.last_label() != label:
+            moved = monthly_balances(line_movements(changes))
+            months = add_balances(moved.unionByName(self.table.read().join(moved, list(self.keys), "left_semi")))
+            self.table.upsert(months.withColumn(REMOVED, F.col("n_rows") == 0), label)
         self.ledger.upsert(changes.drop("previous"))
 
-
-def _months(lines: DataFrame) -> DataFrame:
-    return monthly_demand(lines, F.count("update_id").alias("updated_rows"))
+    def read(self) -> DataFrame:
+        qty = (F.col("exact_qty") + F.col("other_qty")).alias("qty")
+        return self.table.read().select(*self.keys, "n_rows", "updated_rows", qty)
