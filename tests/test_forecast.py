@@ -90,6 +90,17 @@ def test_forecast_volume_is_in_proportion_to_past_demand(sample, sample_dir, que
     assert low <= sql_value(f"SELECT avg(forecast_qty) / ({past}) FROM days", sample_dir, days=sample(query)) <= high
 
 
+def test_with_the_class_carried_stock_follows_the_last_known_class(sample, sample_dir):
+    verdicts = f"""
+        SELECT count(day) = 214 AND count(DISTINCT safety_stock) = 1
+               AND bool_and(days.item_class = known_class AND (forecast_qty = 0 OR isodow(day) <= 5)
+                            AND (n_days >= 132 OR safety_stock = ceil(known_z)))
+        FROM (SELECT * FROM ({SERIES_CATALOG}) WHERE n_days >= 60) FULL JOIN days USING (material)
+        GROUP BY material
+    """
+    assert set(rows_of(run_sql(verdicts, sample_dir, days=sample(planning.forecast_padded_tail)))) == {(True,)}
+
+
 def test_idle_days_are_skipped_or_counted_as_zeros(spark):
     ledger = ledger_of(spark, (1, date(2025, 5, 28), [7] * 60, "A"), (2, date(2025, 5, 21), [7] * 60, "A"))
     first_steps = [
