@@ -8,27 +8,28 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    system, path = _open(spark, folder)
+    system, path = open_path(spark, folder)
     return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _open(spark, location)
+    system, path = open_path(spark, location)
     return system.exists(path)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is there already."""
-    system, path = _open(spark, location)
+    system, path = open_path(spark, location)
     system.create(path, False).close()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute address with its scheme."""
-    system, path = _open(spark, location)
+    system, path = open_path(spark, location)
     return system.makeQualified(path).toString()
 
 
-def _open(spark: SparkSession, location: str):
+def open_path(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,17 +2,26 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.session import is_local
+from stocktide.session import is_local, session_settings
+from stocktide.sources.folders import open_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that led to it, so executors may free their disks at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Materializer = Callable[[DataFrame, str], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder inside the cluster's checkpoint folder."""
-    return f"{_checkpoint_root(spark)}/stocktide/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_checkpoint_root(spark)}/stocktide/{spark.sparkContext.applicationId}/{_unique(purpose)}"
 
 
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
@@ -20,17 +29,37 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
 
     The copy outlives any executor, later reads prune its columns, and the planner knows its real size.
     """
-    path = scratch_folder(table.sparkSession, purpose)
-    table.write.parquet(path)
+    return _written(table, scratch_folder(table.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """Yield a `materialize` whose tables are removed when the block ends.
+
+    They lie in a folder of their own that is made for this block, and only that folder is removed.
+    """
+    folder = scratch_folder(spark, "temporary")
+    try:
+        yield lambda table, purpose: _written(table, f"{folder}/{_unique(purpose)}")
+    finally:
+        system, path = open_path(spark, folder)
+        system.delete(path, True)
+
+
+def _written(table: DataFrame, path: str) -> DataFrame:
+    with session_settings(table.sparkSession, _FREE_SHUFFLES):
+        table.write.parquet(path, compression="zstd")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def _unique(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stocktide-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
