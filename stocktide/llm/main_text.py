@@ -3,7 +3,8 @@
 Running text has many characters per tag and few links. Each element gets such a density, and the article is where the
 densities of an element's children add up highest. The lowest density on the path from there to the body is the
 threshold that other parts of the page must reach. Since a reader's comment is as dense as an article, elements that
-declare themselves to be something else are left out before anything is measured.
+declare themselves to be something else are left out before anything is measured, and text under the page's title is
+preferred to any other.
 """
 
 import math
@@ -32,9 +33,11 @@ _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _PARAGRAPHS = HEADINGS | frozenset("blockquote p pre".split())
+_CONTAINERS = BLOCKS - _PARAGRAPHS
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LINK_LIST_SHARE = 0.7
+_LONGEST_TAGLINE = 200
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -65,8 +68,10 @@ def article_text(html: str) -> str:
     measures = _measure(elements, furniture)
     _add_densities(measures, max(whole[elements[0]].link_chars, 1) / max(whole[elements[0]].chars, 1))
 
-    containers = (element for element, own in measures.items() if own.has_lines and element.tag in BLOCKS - _PARAGRAPHS)
-    densest = max(containers, key=lambda element: measures[element].density_sum, default=elements[0])
+    titled = [element for element in measures if _is_titled_text(element, measures)]
+    scope = max(titled, key=lambda element: (element.tag == "article", measures[element].chars), default=elements[0])
+    containers = (e for e in _under(scope, measures) if measures[e].has_lines and e.tag in _CONTAINERS)
+    densest = max(containers, key=lambda element: measures[element].density_sum, default=scope)
     threshold = min(measures[element].density for element in _path_to_body(densest))
     article = _whole_article(densest, measures)
     link_lists = {element for element, own in measures.items() if _is_link_list(element, own, threshold)}
@@ -156,7 +161,7 @@ def _is_furniture(element: Element, own: _Measure, page: _Measure) -> bool:
 
 def _is_link_list(element: Element, own: _Measure, threshold: float) -> bool:
     is_mostly_links = own.links > 1 and own.link_chars > _LINK_LIST_SHARE * own.chars
-    return is_mostly_links and own.density < threshold and element.tag in BLOCKS - _PARAGRAPHS
+    return is_mostly_links and own.density < threshold and element.tag in _CONTAINERS
 
 
 def _path_to_body(element: Element | None) -> Iterator[Element]:
@@ -165,22 +170,37 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _under(top: Element, measures: dict[Element, _Measure]) -> list[Element]:
+    """An element and all measured ones below it, in page order."""
+    found = {top: None}
+    for element in measures:
+        if element.parent in found:
+            found[element] = None
+    return list(found)
+
+
+def _has_title_and_paragraphs(element: Element, measures: dict[Element, _Measure]) -> bool:
+    return measures[element].has_title and {"h1", "p"} <= {child.tag for child in element.children if child in measures}
+
+
+def _is_titled_text(element: Element, measures: dict[Element, _Measure]) -> bool:
+    """Whether an element holds the page's title with its text, and not just the site's name with a tagline."""
+    own = measures[element]
+    return own.chars > _LONGEST_TAGLINE and (
+        own.has_title and _declares_article(element) or _has_title_and_paragraphs(element, measures)
+    )
+
+
 def _whole_article(densest: Element, measures: dict[Element, _Measure]) -> Element:
     """The element that the densest one is the main part of, or the short article that it is merely the frame of."""
     if measures[densest].in_article:
         densest = next(filter(_declares_article, _path_to_body(densest)))
-    if densest.tag == "article":
-        return densest
-    below = {densest}
-    for element in measures:
-        if element.parent in below:
-            below.add(element)
-    framed = [element for element in measures if element in below and _is_article_in(element, densest, measures)]
+    framed = [element for element in _under(densest, measures) if _is_article_in(element, densest, measures)]
     if framed:
         return max(framed, key=lambda element: (element.tag == "article", measures[element].chars))
-    while densest.parent and densest.parent.parent and not _declares_article(densest):
+    while densest.parent and densest.parent.parent:
         beside = (child for child in densest.parent.children if child is not densest and child in measures)
-        if not all(child.tag in _PARAGRAPHS or measures[child].has_title or not measures[child].chars for child in beside):
+        if any(measures[e].chars and not (e.tag in _PARAGRAPHS or measures[e].has_title) for e in beside):
             break
         densest = densest.parent
     return densest
@@ -188,10 +208,9 @@ def _whole_article(densest: Element, measures: dict[Element, _Measure]) -> Eleme
 
 def _is_article_in(element: Element, frame: Element, measures: dict[Element, _Measure]) -> bool:
     """Whether an element is marked as an article, or has the page's title directly above its own paragraphs."""
-    own = measures[element]
     if _declares_article(element):
-        return own.has_title or 3 * own.chars > measures[frame].chars
-    return own.has_title and {"h1", "p"} <= {child.tag for child in element.children if child in measures}
+        return measures[element].has_title or 3 * measures[element].chars > measures[frame].chars
+    return _has_title_and_paragraphs(element, measures)
 
 
 def _with_continuations(article: Element, measures: dict[Element, _Measure], threshold: float) -> list[Element]:
