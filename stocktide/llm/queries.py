@@ -13,7 +13,7 @@ from stocktide.errors import InputError
 from stocktide.llm.embedding_dedup import near_duplicate_vectors
 from stocktide.llm.main_text import extract_main_text
 from stocktide.llm.mixing import Mix, cycled_weights, plan_mix, words_taken
-from stocktide.llm.piece_model import PieceModel, load_piece_model
+from stocktide.llm.piece_model import load_piece_model
 from stocktide.llm.pieces import decode_pieces, encode_pieces
 from stocktide.llm.quality import QualityModel, fit_quality_model, score_quality
 from stocktide.llm.repeats import cut_repeats
@@ -60,7 +60,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    model = piece_model(tokenizer_dir)
+    model = load_piece_model(piece_model_path(tokenizer_dir))
     documents = read_table(spark, data_dir, "documents")
     text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
     return encode_pieces(documents.select("doc_id", "text", text_hash), model).select(
@@ -103,9 +103,9 @@ def weighted_mix(documents: DataFrame) -> Mix:
     return plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS), share=1.0, max_epochs=3)
 
 
-def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+def piece_model_path(tokenizer_dir: str | None = None) -> str:
     """The SentencePiece model in a folder, by default the one that the environment variable TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise InputError(f"Name the folder that holds {PIECE_MODEL_FILE}, or set TOKENIZER_DIR.")
-    return load_piece_model(os.path.join(folder, PIECE_MODEL_FILE))
+    return os.path.join(folder, PIECE_MODEL_FILE)
