@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.llm.mixing import mixed_documents
+from stocktide.llm.piece_model import load_piece_model
 from stocktide.llm.pieces import encode_pieces
 from stocktide.llm.quality import keep_good
-from stocktide.llm.queries import piece_model, quality_model, read_table, weighted_mix
+from stocktide.llm.queries import piece_model_path, quality_model, read_table, weighted_mix
 from stocktide.llm.repeats import remove_repeats
 from stocktide.llm.simhash import drop_near_duplicates
 from stocktide.sources.scratch import materialize, temporary_tables
@@ -37,7 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids."""
-    return encode_pieces(docs, piece_model()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = encode_pieces(docs, load_piece_model(piece_model_path()))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
