@@ -41,7 +41,7 @@ def fit_forests(inputs: list[np.ndarray], targets: list[np.ndarray], settings: T
         return forests
     for group in np.array_split(varied, 1 + (len(varied) - 1) // LOCKSTEP_SERIES):
         binned = [bin_inputs(inputs[i], settings) for i in group]
-        # The loss is scale-free. Single precision hides the order in which a day's quantities were added.
+        # The loss is scale-free, so each series is fitted relative to its mean.
         relative = np.concatenate([targets[i] / forests[i].mean for i in group], dtype=np.float32)
         for i, series, *trees in zip(group, binned, *_boost(Grower(binned, settings), relative, settings)):
             forests[i] = _flatten(forests[i].mean, series, *trees)

@@ -54,12 +54,7 @@ class _Level(NamedTuple):
 
 
 def bin_inputs(x: np.ndarray, settings: TreeSettings) -> Binned:
-    """Give each category a bin, and cut each ordered input into bins of about equally many rows.
-
-    An input that leaves its usual value on too few rows to fill a leaf is treated as constant.
-    """
-    unusual = np.array([len(x) - np.unique_counts(column).counts.max() for column in x.T])
-    x = np.where(unusual >= settings.min_leaf_rows, x, 0)
+    """Give each category a bin, and cut each ordered input into bins of about equally many rows."""
     bin_rows = max(MIN_BIN_ROWS, len(x) / settings.max_bins)
     bins, thresholds = [x[:, CATEGORY]], [np.arange(x[:, CATEGORY].max() + 1)]
     for column in x.T[CATEGORY + 1 :]:
@@ -84,6 +79,7 @@ class Grower:
         self.feature = padded([series.feature for series in binned])
         self.runs = padded([series.runs for series in binned])
         self.root_cells = _cells(self.bins, self.n_rows, self.n_bins)
+        self.root_left_rows = self._left_rows(self.root_cells, np.arange(len(binned)))
 
     def grow(self, pulls: np.ndarray, min_hessian: np.ndarray) -> Trees:
         """Grow level by level to the full depth, then cut back to what best-first growth would have kept."""
@@ -91,12 +87,11 @@ class Grower:
         gains, cuts, totals = (np.zeros((len(series), 2 << depth), kind) for kind in ("f4", self.bins.dtype, "i8"))
         leaf, root_totals = np.empty(len(pulls), np.intp), np.add.reduceat(pulls, starts(self.n_rows))
         level = _Level(series, np.ones_like(series), self.n_rows, root_totals, np.arange(len(pulls)))
-        left_sums = self._left_sums(self.root_cells, pulls, series)
+        left_sums, left_rows = self._left_sums(self.root_cells, pulls, series), self.root_left_rows
         for levels_left in reversed(range(depth)):
-            # A side's number of rows is estimated from its share of the hessian.
-            least = level.total.view(PULL)["hessian"] * (min_rows - 0.5) / level.size
-            width, least = self.n_bins[level.series], np.maximum(least, min_hessian[level.series])
-            cut, gain, left_total = _best_splits(left_sums, level.total, least, width)
+            width = self.n_bins[level.series]
+            fills_leaves = np.minimum(left_rows, level.size.astype(np.int32).repeat(width) - left_rows) >= min_rows
+            cut, gain, left_total = _best_splits(left_sums, fills_leaves, level.total, min_hessian[level.series], width)
             gains[level.series, level.place], cuts[level.series, level.place] = gain, cut
 
             children = self._children(level, cut, left_total)
@@ -111,7 +106,9 @@ class Grower:
             rows = children.rows[: n_small.sum()]
             cells = _cells(self.bins.take(rows, axis=0), n_small, width)
             left_sums = _halves(left_sums, self._left_sums(cells, pulls.take(rows), level.series))
-            level, left_sums = children.only(grows), left_sums[grows.repeat(self.n_bins[children.series])]
+            left_rows = _halves(left_rows, self._left_rows(cells, level.series))
+            open_bins = grows.repeat(self.n_bins[children.series])
+            level, left_sums, left_rows = children.only(grows), left_sums[open_bins], left_rows[open_bins]
         split = _best_first(gains, self.settings.max_leaves)
         return Trees(split, cuts, totals.view(PULL), _kept_ancestors(split).take(leaf))
 
@@ -138,8 +135,17 @@ class Grower:
         runs = self.runs[series].ravel()
         histogram = np.zeros(1 + runs.sum(), np.int64)
         np.add.at(histogram, cells, pulls.repeat(self.bins.shape[1]))
-        running = histogram.cumsum()
-        return running[1:] - running.take(starts(runs)).repeat(runs)
+        return _within_runs(histogram.cumsum(), runs)
+
+    def _left_rows(self, cells: np.ndarray, series: np.ndarray) -> np.ndarray:
+        """Per node and bin, the number of rows that a split at this bin sends left."""
+        runs = self.runs[series].ravel()
+        return _within_runs(np.bincount(cells, minlength=1 + runs.sum()).cumsum().astype(np.int32), runs)
+
+
+def _within_runs(running: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """A running sum over a whole histogram, started anew at each run of bins."""
+    return running[1:] - running.take(starts(runs)).repeat(runs)
 
 
 def _cells(bins: np.ndarray, size: np.ndarray, width: np.ndarray) -> np.ndarray:
@@ -149,8 +155,10 @@ def _cells(bins: np.ndarray, size: np.ndarray, width: np.ndarray) -> np.ndarray:
     return cells
 
 
-def _best_splits(left_sums: np.ndarray, total: np.ndarray, least: np.ndarray, width: np.ndarray) -> list[np.ndarray]:
-    """Each node's best bin among those that leave `least` hessian on both sides, with its gain and left sum.
+def _best_splits(
+    left_sums: np.ndarray, allowed: np.ndarray, total: np.ndarray, least: np.ndarray, width: np.ndarray
+) -> list[np.ndarray]:
+    """Each node's best bin among the allowed that leave `least` hessian on both sides, with its gain and left sum.
 
     The gain of a split is (G_left - H_left G / H)^2 H / (H_left H_right).
     """
@@ -161,7 +169,7 @@ def _best_splits(left_sums: np.ndarray, total: np.ndarray, least: np.ndarray, wi
     gain = left["gradient"].astype(np.float32)
     gain -= left_hessian * (node["gradient"].astype(np.float32) / hessian).repeat(width)
     gain *= gain
-    gain *= np.minimum(left_hessian, right_hessian) > least.astype(np.float32).repeat(width)
+    gain *= allowed & (np.minimum(left_hessian, right_hessian) > least.astype(np.float32).repeat(width))
     gain /= left_hessian * right_hessian + 1
     first_bins = starts(width)
     best = np.maximum.reduceat(gain, first_bins)
