@@ -1,0 +1,60 @@
+"""Noisy copies of windows, made inside the task that trains on them.
+
+They are the rows of `operators.diffusion.noise_sequences`: Spark hashes a window's identity, and the same chain of
+XXH64 steps goes on here with the replica and the position.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from stocktide.learners.denoising import Pairs
+from stocktide.settings import DiffusionSettings
+
+# The five primes of XXH64, and the seed with which Spark starts it.
+_P1, _P2, _P3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_P4, _P5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+_SPARK_SEED = 42
+
+
+class Windows(NamedTuple):
+    """A group's windows, each with the random bits from which its replicas draw their step and their noise."""
+
+    values: np.ndarray
+    step_bits: np.ndarray
+    noise_bits: np.ndarray
+
+
+def noisy_copies(windows: Windows, replicas: range, settings: DiffusionSettings) -> Pairs:
+    """The model inputs and the noise of the given replicas of each window, replica by replica."""
+    replica, position = np.array(replicas)[:, None], np.arange(1, settings.window + 1)
+    step = (_uniform(_hash_int(replica, windows.step_bits)) * settings.steps).astype(int)[..., None]
+    bits = _hash_long(_hash_int(replica, windows.noise_bits))[..., None]
+    radius, turn = _uniform(_hash_int(position, bits)), _uniform(_hash_int(-position, bits))
+    noise, signal = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * turn), np.array(settings.signal_shares)[step]
+    inputs = np.dstack([np.sqrt(signal) * windows.values + np.sqrt(1 - signal) * noise, step / settings.steps])
+    return np.vstack(inputs, dtype=np.float32), np.vstack(noise, dtype=np.float32)
+
+
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    return ((bits >> 12) + 0.5) / 2.0**52
+
+
+def _hash_int(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    mixed = (seeds + (_P5 + 4)) ^ (values.astype(np.uint32).astype(np.uint64) * _P1)
+    return _avalanche(_rotate(mixed, 23) * _P2 + _P3)
+
+
+def _hash_long(values: np.ndarray) -> np.ndarray:
+    mixed = (_rotate(values * _P2, 31) * _P1) ^ (_SPARK_SEED + _P5 + 8)
+    return _avalanche(_rotate(mixed, 27) * _P1 + _P4)
+
+
+def _rotate(bits: np.ndarray, by: int) -> np.ndarray:
+    return bits << by | bits >> (64 - by)
+
+
+def _avalanche(bits: np.ndarray) -> np.ndarray:
+    bits = (bits ^ bits >> 33) * _P2
+    bits = (bits ^ bits >> 29) * _P3
+    return bits ^ bits >> 32

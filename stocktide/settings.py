@@ -118,8 +118,8 @@ class ForecastSettings:
 class DiffusionSettings:
     """The noise schedule and the network that learns to undo it.
 
-    Training stops once `patience` epochs in a row each lower the mean squared error by less than
-    `tolerance`. The noise to predict has variance 1, so the tolerance is a share of it.
+    Training stops once `patience` epochs in a row each lower the loss, half the mean squared
+    error, by less than `tolerance`.
     """
 
     window: int = 15
@@ -132,7 +132,7 @@ class DiffusionSettings:
     batch_size: int = 200
     learning_rate: float = 0.001
     weight_penalty: float = 0.0001
-    tolerance: float = 0.001
+    tolerance: float = 0.0001
     patience: int = 10
 
     @property

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from stocktide.learners import boosting, denoising
-from stocktide.settings import DiffusionSettings, TreeSettings
+from stocktide.settings import BACKTEST_TREES, DiffusionSettings, TreeSettings
 
 SMALL_TREES = TreeSettings(n_trees=40, max_depth=4, max_leaves=7)
 
@@ -40,8 +40,7 @@ def plain_boosting(x, y, settings):
                     for value in np.unique(column):
                         left = rows & ((column == value) if feature == 0 else (column <= value))
                         sides = [left, rows & ~left]
-                        estimated_rows = min(hessian[side].sum() for side in sides) / hessian[rows].mean()
-                        if rows.sum() >= 2 * settings.min_leaf_rows and round(estimated_rows) >= settings.min_leaf_rows:
+                        if min(side.sum() for side in sides) >= settings.min_leaf_rows:
                             fits = [gradient[part].sum() ** 2 / hessian[part].sum() for part in (*sides, rows)]
                             options.append((fits[0] + fits[1] - fits[2], number, sides))
             if not options:
@@ -76,11 +75,20 @@ def test_a_series_with_nothing_to_split_predicts_its_mean(y):
     assert boosting.predict(forest, x) == pytest.approx(np.full(len(x), y.mean() if len(y) else 0))
 
 
-@pytest.mark.parametrize(("demand_days", "has_trees"), [(19, False), (20, True)])
-def test_inputs_must_vary_on_enough_days_to_fill_a_leaf(demand_days, has_trees):
-    y = 5.0 * (np.arange(400) < demand_days)
-    forest = fit(np.column_stack([y > 0, y]).astype(np.float32), y)
-    assert (len(forest.roots) > 0) == has_trees
+@pytest.mark.parametrize("demand_share", [0.02, 0.2, 1])
+def test_every_leaf_holds_its_minimum_of_real_rows(demand_share):
+    x, y = demand(4)
+    forest = fit(x, y * (np.random.default_rng(0).random(len(y)) < demand_share), BACKTEST_TREES)
+    assert len(forest.roots) > 0
+    for root in forest.roots:
+        pending = [(root, x)]
+        while pending:
+            node, rows = pending.pop()
+            assert len(rows) >= BACKTEST_TREES.min_leaf_rows
+            if forest.child[node] != node:
+                seen, threshold = rows[:, forest.feature[node]], forest.threshold[node]
+                left = seen <= threshold if forest.feature[node] else seen == threshold
+                pending += [(forest.child[node], rows[left]), (forest.child[node] + 1, rows[~left])]
 
 
 def test_a_model_is_the_same_alone_and_among_others():
@@ -124,11 +132,12 @@ def test_gradient_matches_finite_differences():
 def test_training_stops_at_the_epoch_limit_or_when_it_stalls():
     settings, random = DiffusionSettings(window=2, hidden=(8,)), np.random.default_rng(0)
     x, y = random.normal(size=(300, 3)).astype(np.float32), random.normal(size=(300, 2)).astype(np.float32)
-    assert denoising.fit_network(x, y, replace(settings, max_epochs=3), seed=1)[1] == 3
-    assert settings.patience < denoising.fit_network(x, y, settings, seed=1)[1] < settings.max_epochs
+    assert denoising.fit_network(lambda _: (x, y), 1, replace(settings, max_epochs=3), seed=1)[1] == 3
+    assert settings.patience < denoising.fit_network(lambda _: (x, y), 1, settings, seed=1)[1] < settings.max_epochs
 
 
-def test_reverse_diffusion_with_a_network_that_finds_no_noise_has_the_known_variance():
+def test_reverse_diffusion_with_a_network_that_finds_no_noise_has_the_known_variance(monkeypatch):
+    monkeypatch.setattr(denoising, "_PLAUSIBLE", (-np.inf, np.inf))
     settings, variance = DiffusionSettings(), 1.0
     for step in reversed(range(settings.steps)):
         variance = variance / (1 - settings.betas[step]) + (settings.betas[step] if step else 0)
