@@ -1,46 +1,59 @@
 """One log-linear Tweedie regression over all materials, for those too young to have a model of their own.
 
 MLlib's generalised linear regression takes full steps only, and diverges on a single mistyped quantity.
-This fit is Newton's method with step halving. Each pass is one distributed sum over all training rows.
+This fit is Newton's method with a line search. Each pass is one distributed sum over all training rows,
+and tries several lengths of the step.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.errors import InputError
 from stocktide.functions.policy import not_negative
 from stocktide.functions.text import normalize_class
 from stocktide.operators.features import HISTORY_INPUTS
 from stocktide.settings import MEAN_SIZES, ServicePolicy
+from stocktide.sources.scratch import temporary_tables
 
 LEVEL_INPUT = f"mean_{max(MEAN_SIZES)}"
 LEVEL_FLOOR = 0.05  # Added to the recent mean, so that a month without demand has a logarithm.
 RIDGE = 1.0  # Keeps the fit defined when a term is constant or a weekday never has demand.
-MAX_PASSES = 60
+MAX_PASSES = 200
 STEP_TOLERANCE = 1e-3
-MAX_LOG_PREDICTION = 300.0  # Far above any quantity, and far enough below overflow to add up.
+STEP_LENGTHS = (2, 1, 1 / 2, 1 / 8)
+
+
+class _Trial(NamedTuple):
+    """Weights with their penalised loss and the Newton step from them."""
+
+    weights: np.ndarray
+    loss: float
+    step: np.ndarray
 
 
 def fit_pooled_model(train: DataFrame, power: float = 1.1, policy: ServicePolicy = ServicePolicy()) -> Column:
-    """Fit the model to feature rows; return its prediction as an expression over the same inputs."""
+    """Fit the model to feature rows; return its prediction as an expression over the same inputs.
+
+    The fit runs until it has converged, and raises an error if it cannot.
+    """
     terms = _terms(policy)
     examples = train.select(
         not_negative(F.col("qty")).alias("target"),
         _level().alias("level"),
         *(term.alias(f"term_{number}") for number, term in enumerate(terms)),
-    ).persist()
-    try:
+    )
+    with temporary_tables(train.sparkSession) as temporary:
+        examples = temporary(examples, "examples")
         [ratio] = examples.agg(F.sum("target") / F.sum("level")).first()
         if not ratio:
             return F.lit(0.0)
         weights = _minimise(examples, np.array([np.log(ratio)] + [0.0] * (len(terms) - 1)), power)
-    finally:
-        examples.unpersist()
-    log_prediction = sum((term * weight for term, weight in zip(terms, weights.tolist())), F.log(_level()))
-    return F.exp(F.least(log_prediction, F.lit(MAX_LOG_PREDICTION)))
+    return F.exp(sum((term * weight for term, weight in zip(terms, weights.tolist())), F.log(_level())))
 
 
 def _level() -> Column:
@@ -65,37 +78,39 @@ def _terms(policy: ServicePolicy) -> list[Column]:
 
 
 def _minimise(examples: DataFrame, weights: np.ndarray, power: float) -> np.ndarray:
-    loss, step = _loss_and_step(examples, weights, power)
-    for _ in range(MAX_PASSES):
-        if np.abs(step).max() < STEP_TOLERANCE:
-            break
-        new_loss, next_step = _loss_and_step(examples, weights + step, power)
-        if new_loss <= loss:
-            weights, loss, step = weights + step, new_loss, next_step
-        else:
-            step = step / 2
-    return weights
-
-
-def _loss_and_step(examples: DataFrame, weights: np.ndarray, power: float) -> tuple[float, np.ndarray]:
-    """The penalised loss and the Newton step. Each task contributes one loss, gradient and Hessian matrix."""
-    size = len(weights)
+    best = _best_trial(examples, [weights], power)
+    for _ in range(MAX_PASSES if np.isfinite(best.loss) else 0):
+        if np.abs(best.step).max() < STEP_TOLERANCE:
+            return best.weights
+        trial = _best_trial(examples, [best.weights + length * best.step for length in STEP_LENGTHS], power)
+        best = trial if trial.loss < best.loss else best._replace(step=best.step * min(STEP_LENGTHS) ** 2)
+    raise InputError("The pooled model does not converge; look for mistyped quantities.")
+
+
+def _best_trial(examples: DataFrame, candidates: list[np.ndarray], power: float) -> _Trial:
+    """The candidate with the lowest loss. Each task contributes one loss, gradient and Hessian matrix for each."""
+    size = len(candidates[0])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size * size)
+        sums = np.zeros((len(candidates), 1 + size + size * size))
         for batch in batches:
             target, level, *terms = (values.to_numpy() for values in batch.columns)
             x = np.array(terms)
-            score = np.clip(np.log(level) + weights @ x, -MAX_LOG_PREDICTION, MAX_LOG_PREDICTION)
-            seen, expected = target * np.exp((1 - power) * score), np.exp((2 - power) * score)
-            loss = seen.sum() / (power - 1) + expected.sum() / (2 - power)
-            hessian = (x * ((power - 1) * seen + (2 - power) * expected)) @ x.T
-            sums += np.concatenate([[loss], x @ (expected - seen), hessian.ravel()])
-        yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
+            with np.errstate(over="ignore", invalid="ignore"):
+                for total, score in zip(sums, np.log(level) + candidates @ x):
+                    seen, expected = target * np.exp((1 - power) * score), np.exp((2 - power) * score)
+                    loss = seen.sum() / (power - 1) + expected.sum() / (2 - power)
+                    hessian = (x * ((power - 1) * seen + (2 - power) * expected)) @ x.T
+                    total += np.concatenate([[loss], x @ (expected - seen), hessian.ravel()])
+        yield pa.record_batch({"position": np.arange(sums.size), "value": sums.ravel()})
+
+    def trial(weights: np.ndarray, sums: np.ndarray) -> _Trial:
+        if not np.isfinite(sums).all():
+            return _Trial(weights, np.inf, np.zeros(size))
+        ([loss], gradient, hessian), ridge = np.split(sums, [1, 1 + size]), RIDGE * (np.arange(size) > 0)
+        step, *_ = np.linalg.lstsq(hessian.reshape(size, size) + np.diag(ridge), -gradient - ridge * weights)
+        return _Trial(weights, loss + ridge @ weights**2 / 2, step)
 
     parts = examples.mapInArrow(add_up, "position bigint, value double")
-    sums = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow().sort_by("position")["value"]
-    [loss], gradient, hessian = np.split(sums.to_numpy(), [1, 1 + size])
-    ridge = RIDGE * (np.arange(size) > 0)
-    step, *_ = np.linalg.lstsq(hessian.reshape(size, size) + np.diag(ridge), -gradient - ridge * weights)
-    return loss + ridge @ weights**2 / 2, step
+    totals = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow().sort_by("position")["value"]
+    return min(map(trial, candidates, np.split(totals.to_numpy(), len(candidates))), key=lambda tried: tried.loss)
