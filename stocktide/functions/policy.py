@@ -1,4 +1,7 @@
-"""The rules that turn predictions and their error into whole quantities to stock."""
+"""The rules that turn predictions and their error into whole quantities to stock.
+
+The rules that round apply to rows with a `material`, which they name if a quantity is too large to count.
+"""
 
 from collections.abc import Mapping
 
@@ -25,9 +28,14 @@ def not_negative(value: Column) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
+def whole_quantity(value: Column) -> Column:
+    """A whole number as a long."""
+    return _countable(value).cast("long")
+
+
 def round_prediction(prediction: Column) -> Column:
     """A prediction as a whole quantity: clipped at 0 and rounded half to even."""
-    return F.rint(not_negative(prediction)).cast("long")
+    return whole_quantity(F.rint(not_negative(prediction)))
 
 
 def is_closed(day: Column, gate: Gate = Gate()) -> Column:
@@ -52,7 +60,12 @@ def recommended_plan(prediction: Column, z: Column, sigma: Column) -> Column:
 
 def _round_up(value: Column) -> Column:
     """Round up, without letting floating-point noise above a whole number add a unit."""
-    return F.ceil(value - _WHOLE_TOLERANCE)
+    return F.ceil(_countable(value) - _WHOLE_TOLERANCE)
+
+
+def _countable(value: Column) -> Column:
+    complaint = F.format_string("Material %s needs more than can be counted; look for a mistyped quantity.", "material")
+    return F.when(F.abs(value) >= 2.0**63, F.raise_error(complaint)).otherwise(value)
 
 
 def _lookup(key: Column, table: Mapping[str, float], default: float) -> Column:

@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
-_TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_FRACTION = r"(?:\.[0-9]{1,9})?"
 _NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INFINITY = float("inf")
 
@@ -24,12 +26,21 @@ def normalize_class(item_class: Column) -> Column:
     return F.upper(strip_space(item_class.cast("string")))
 
 
-def read_timestamp(text: Column, date_format: str | None = None) -> Column:
-    """`yyyy-MM-dd`, optionally with `HH:mm:ss` after a space or a T, or the given pattern; null if unreadable."""
+def read_timestamp(text: Column, date_format: str | None = None, fractions: bool = False) -> Column:
+    """`yyyy-MM-dd`, optionally with `HH:mm:ss` after a space or a T, or the given pattern; null if unreadable.
+
+    With `fractions`, the seconds may have up to nine decimals, of which six are kept.
+    """
     if date_format:
         # `try_to_timestamp` would go through the session's zone; the CSV reader parses zone-less times leniently.
-        return F.from_csv(strip_space(text), "ts timestamp_ntz", {"timestampNTZFormat": date_format, "sep": "|"})["ts"]
-    return _whole_match(text, _TIMESTAMP).try_cast("timestamp_ntz")
+        options = {"timestampNTZFormat": date_format, "escape": '"'}
+        return F.from_csv(quoted(strip_space(text)), "ts timestamp_ntz", options)["ts"]
+    return _whole_match(text, f"{_DATE}(?:[ T]{_TIME}{_FRACTION if fractions else ''})?").try_cast("timestamp_ntz")
+
+
+def quoted(text: Column) -> Column:
+    """A text as one quoted CSV field, whatever it holds."""
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
 def read_number(text: Column) -> Column:

@@ -89,9 +89,16 @@ def resolve_columns(names: Sequence[str], layout: RawLayout = RAW_TABLE_LAYOUT)
     return RawColumns(tuple(name for name in names if name not in (date, qty, tag)), date, qty, tag)
 
 
-def coerce_dates(table: DataFrame, name: str, date_format: str | None = None) -> Column:
+def raw_columns(raw: DataFrame, layout: RawLayout = RAW_TABLE_LAYOUT) -> RawColumns:
+    """The roles of a raw ledger's columns, under their names without padding."""
+    return resolve_columns(normalize_headers(raw).columns, layout)
+
+
+def coerce_dates(table: DataFrame, name: str, date_format: str | None = None, fractions: bool = False) -> Column:
     """A column as zone-less times; unreadable text becomes null."""
-    return read_timestamp(column(name), date_format) if _is_text(table, name) else column(name).cast("timestamp_ntz")
+    if _is_text(table, name):
+        return read_timestamp(column(name), date_format, fractions)
+    return column(name).cast("timestamp_ntz")
 
 
 def coerce_numbers(table: DataFrame, name: str) -> Column:
@@ -105,8 +112,8 @@ def coerce_quantity(table: DataFrame, name: str) -> Column:
 
 
 def parse_dates(table: DataFrame, name: str, date_format: str | None = None) -> Column:
-    """Like `coerce_dates`, but unreadable text fails the job."""
-    return _strictly(table, name, coerce_dates(table, name, date_format))
+    """Like `coerce_dates`, but unreadable text fails the job, and seconds may have the fraction that exports write."""
+    return _strictly(table, name, coerce_dates(table, name, date_format, fractions=True))
 
 
 def parse_numbers(table: DataFrame, name: str) -> Column:
@@ -114,6 +121,11 @@ def parse_numbers(table: DataFrame, name: str) -> Column:
     return _strictly(table, name, coerce_numbers(table, name))
 
 
+def parse_line_numbers(table: DataFrame, name: str) -> Column:
+    """A column of line numbers as whole numbers if it is text, where line 10 would sort before line 9."""
+    return _strictly(table, name, column(name).try_cast("long")) if _is_text(table, name) else column(name)
+
+
 def clean_ledger(raw: DataFrame, layout: RawLayout = RAW_TABLE_LAYOUT) -> DataFrame:
     """Every raw row as its details, `ts`, `qty` and its earlier tag, if the ledger has one."""
     raw = normalize_headers(raw)

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stocktide.functions import arrays, dates, draws, policy, text
@@ -14,8 +15,8 @@ from tests.awkward import BAD_DATES
 
 
 def apply(spark, function, values, kind="string"):
-    table = spark.createDataFrame(list(enumerate(values)), f"position int, value {kind}")
-    return table.orderBy("position").select(function(F.col("value"))).toArrow().column(0).to_pylist()
+    table = spark.createDataFrame(list(enumerate(values)), f"material int, value {kind}")
+    return table.orderBy("material").select(function(F.col("value"))).toArrow().column(0).to_pylist()
 
 
 def test_dates_are_read_in_one_format_only(spark):
@@ -32,8 +33,16 @@ def test_dates_are_read_in_one_format_only(spark):
 
 def test_dates_in_a_given_pattern(spark):
     texts = [" 08/09/2024 00:30", "17/03/2023", "30/02/2023", "2023-03-17", "17/03/2023 later", "", None]
+    texts += ["17/03/2023|junk", "17/03/2023,", '"17/03/2023"', "17/03/2023\njunk", '17/03/2023",x']
     times = apply(spark, lambda value: text.read_timestamp(value, "dd/MM/yyyy[ HH:mm]"), texts)
-    assert times == [datetime(2024, 9, 8, 0, 30), datetime(2023, 3, 17), *[None] * 5]
+    assert times == [datetime(2024, 9, 8, 0, 30), datetime(2023, 3, 17), *[None] * 10]
+
+
+def test_fractions_of_a_second_are_read_only_on_request(spark):
+    texts = [f"2024-01-02 03:04:05{rest}" for rest in (".5", ".500000000", ".1234569", ".", ".1234567890", ".5x")]
+    times = apply(spark, lambda value: text.read_timestamp(value, fractions=True), [*texts, "2024-01-02.5"])
+    assert [time and time.microsecond for time in times] == [500_000, 500_000, 123_456, None, None, None, None]
+    assert set(apply(spark, text.read_timestamp, texts)) == {None}
 
 
 def test_numbers_must_be_finite_decimals(spark):
@@ -71,6 +80,11 @@ def test_predictions_round_half_to_even(spark):
     assert apply(spark, policy.round_prediction, [0.5, 2.5, -0.7, 3.5, None], "double") == [0, 2, 0, 4, None]
 
 
+def test_a_quantity_too_large_to_count_names_its_material(spark):
+    with pytest.raises(PySparkException, match="Material 1 "):
+        apply(spark, policy.round_prediction, [3.0, 1e20], "double")
+
+
 @pytest.mark.parametrize(
     ("day", "gate", "expected"),
     [
