@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.cleaning import RAW_TABLE_LAYOUT, LedgerLayout, RawLayout, require_columns, split_usable
 from stocktide.operators.partitioning import column
-from stocktide.sources.ledger_files import OK, choose_files, load_files, refused_files, validate_files
-from stocktide.sources.raw_workbooks import load_workbooks
+from stocktide.sources.ledger_files import OK, audit_file_dates, choose_files, load_files, refused_files, validate_files
+from stocktide.sources.raw_workbooks import audit_workbook_dates, load_workbooks
 from stocktide.sources.reports import Report, write_report
 from stocktide.sources.scratch import materialize
 
 LEDGER_TABLE, REFUSED_TABLE = "ledger", "refused_files"
 UNUSABLE_TABLE, QUARANTINE_TABLE = "unusable_folders", "quarantine"
+DATES_TABLE, SHIFTED_TABLE = "workbook_dates", "workbooks_from_1904"
 
 
 def check_files(files: DataFrame, output: str, layout: LedgerLayout = LedgerLayout()) -> DataFrame:
@@ -23,6 +24,24 @@ def check_files(files: DataFrame, output: str, layout: LedgerLayout = LedgerLayo
     return statuses
 
 
+def audit_dates(
+    files: DataFrame,
+    workbooks: DataFrame,
+    output: str,
+    layout: LedgerLayout = LedgerLayout(),
+    raw_layout: RawLayout = RawLayout(),
+) -> Report:
+    """Publish the date system and range of each accepted workbook of the prepared and of the raw ledger.
+
+    A second table lists those saved with the 1904 date system, whose numeric dates load 1,462 days early.
+    """
+    prepared = audit_file_dates(files, layout).select(F.lit("ledger_files").alias("source"), "*")
+    raw = audit_workbook_dates(workbooks, raw_layout).select(F.lit("raw_workbooks"), "*")
+    audited = materialize(prepared.union(raw), "workbook-dates")
+    shifted = audited.where("date_system = 1904").select("file_name", "source", "file_id", "early_rows")
+    return write_report({DATES_TABLE: audited, SHIFTED_TABLE: shifted.orderBy(*shifted.columns)}, output)
+
+
 def ingest_files(files: DataFrame, output: str, layout: LedgerLayout = LedgerLayout()) -> Report:
     """Publish the rows of all valid CSV files and workbooks. One bad date or quantity refuses its whole file."""
     rows, statuses = load_files(files, layout)

@@ -7,7 +7,7 @@ from stocktide.operators.cleaning import clean_ledger, cleaning_losses
 from stocktide.plans import ingest, upkeep
 from stocktide.sources import tables
 from stocktide.sources.ledger_files import is_csv, is_workbook
-from stocktide.sources.raw_workbooks import resolve_workbooks
+from stocktide.sources.raw_workbooks import LAYOUT_COLUMNS, resolve_workbooks
 from stocktide.sources.scratch import scratch_folder
 
 
@@ -41,7 +41,13 @@ def resolve_workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the usable raw workbooks, with its details and a leniently read date and quantity."""
     report = ingest.ingest_workbooks(tables.raw_workbooks(spark, data_dir), scratch_folder(spark, "report"))
-    return report[ingest.LEDGER_TABLE].drop("detail_columns")
+    return report[ingest.LEDGER_TABLE].drop(*LAYOUT_COLUMNS)
+
+
+def audit_workbook_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted workbook's date system and date range, and how many of its dates load four years early."""
+    files, workbooks = tables.ledger_files(spark, data_dir), tables.raw_workbooks(spark, data_dir)
+    return ingest.audit_dates(files, workbooks, scratch_folder(spark, "report"))[ingest.DATES_TABLE].drop("file_name")
 
 
 def clean_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

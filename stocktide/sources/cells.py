@@ -15,14 +15,14 @@ from pyspark.sql.types import StructType
 
 from stocktide.functions.text import read_number, read_timestamp, serial_timestamp
 from stocktide.operators.partitioning import spread
-from stocktide.sources.formats import DAMAGE, csv_pieces, csv_rows, sheet_rows
+from stocktide.sources.formats import csv_pieces, csv_rows, date_system, sheet_rows
 
 BLOCK_ROWS = 4096
 PIECE_ROWS = 4 * BLOCK_ROWS
 LONG_CSV_BYTES = 1024 * 1024
 _PIECE_COLUMNS = ("file_bytes", "is_csv", "rows_before")
 _BLOCK_COLUMNS = """
-    readable boolean, header array<string>, rows_before bigint,
+    readable boolean, date_system int, header array<string>, rows_before bigint,
     records array<struct<cells: array<string>, numeric: array<int>>>
 """
 
@@ -86,6 +86,24 @@ def time_cell(position: Column, date_format: str | None = None) -> Column:
     return from_number.otherwise(read_timestamp(text, date_format))
 
 
+def date_figures() -> list[Column]:
+    """Aggregates over a workbook's records with `row_no`, `ts`, `is_numeric_date` and `date_system`.
+
+    Day numbers are always read from 1899, so those of a workbook that counts from 1904 are its `early_rows`.
+    """
+    system = F.max("date_system")
+    numeric = F.count_if(F.col("ts").isNotNull() & F.col("is_numeric_date"))
+    return [
+        system.alias("date_system"),
+        F.count("row_no").alias("n_rows"),
+        numeric.alias("numeric_dates"),
+        (F.count("ts") - numeric).alias("text_dates"),
+        F.when(system == 1904, numeric).otherwise(0).alias("early_rows"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    ]
+
+
 def header_position(header: Column, name: str) -> Column:
     """Where a header first occurs, counted from 0; null if it does not."""
     return (F.nullifzero(F.array_position(header, name)) - 1).cast("int")
@@ -105,11 +123,15 @@ def _blocks(content: bytes, is_csv: bool, first: int) -> Iterator[dict]:
     rows = csv_rows(content) if is_csv else sheet_rows(content)
     try:
         [(header, _)] = islice(rows, 1)
+        described = {"readable": True, "date_system": None if is_csv else date_system(content), "header": header}
         filled = (row for row in rows if any(row[0]))
         for rows_before in count(first, BLOCK_ROWS):
             records = list(islice(filled, BLOCK_ROWS))
-            yield {"readable": True, "header": header, "rows_before": rows_before, "records": records}
+            yield described | {"rows_before": rows_before, "records": records}
             if len(records) < BLOCK_ROWS:
                 return
-    except DAMAGE:
+    except MemoryError:
+        raise
+    except Exception:
+        # Only the file's own bytes are read here, and each codec in zip, XML and CSV has its own errors for damage.
         yield {"readable": False, "records": []}

@@ -5,29 +5,15 @@ import io
 import math
 import posixpath
 import re
-import zlib
 from collections.abc import Iterator
 from decimal import Decimal
 from itertools import chain, count, islice, tee
 from string import digits
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZipFile
 
 _MAX_SHEET_COLUMNS = 16_384
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
-# What a damaged, encrypted or mislabelled file can raise on its way through zip, XML, UTF-8 and CSV.
-DAMAGE = (
-    BadZipFile,
-    zlib.error,
-    csv.Error,
-    ElementTree.ParseError,
-    ArithmeticError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
 
 # A row's cells, None where empty, and the positions of those that a workbook stores as numbers.
 Record = tuple[list[str | None], list[int]]
@@ -70,6 +56,13 @@ def sheet_rows(content: bytes) -> Iterator[Record]:
             yield _sheet_record(row, shared)
 
 
+def date_system(content: bytes) -> int:
+    """The year from which a workbook says that it counts days: 1904 if that flag is on, otherwise 1900."""
+    with ZipFile(io.BytesIO(content)) as archive:
+        flags = [settings.get("date1904") for settings in _elements(archive, "xl/workbook.xml", "workbookPr")]
+    return 1904 if {"1", "true"} & set(flags) else 1900
+
+
 def _csv_lines(content: bytes, errors: str) -> Iterator[str]:
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
     return io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors, newline="")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.cleaning import VALUE_COLUMNS, LedgerLayout
 from stocktide.sources import cells
-from stocktide.sources.scratch import materialize
+from stocktide.sources.scratch import Materializer, materialize
 
 # The consolidated workbook that stands for its whole folder.
 PREFERRED_FILE = "Ready.xlsx"
@@ -43,10 +43,19 @@ def validate_files(files: DataFrame, layout: LedgerLayout = LedgerLayout()) -> D
     return _statuses(_typed_records(files, layout)).unionByName(ignored, allowMissingColumns=True)
 
 
-def load_files(files: DataFrame, layout: LedgerLayout = LedgerLayout()) -> tuple[DataFrame, DataFrame]:
+def audit_file_dates(files: DataFrame, layout: LedgerLayout = LedgerLayout()) -> DataFrame:
+    """The `date_figures` of each valid workbook."""
+    workbooks = _typed_records(files.where(is_workbook()), layout).groupBy("file_id", "file_name")
+    is_valid = F.bool_and(F.col("readable") & ~F.col("lacks_column") & ~F.col("is_bad"))
+    return workbooks.agg(is_valid.alias("is_valid"), *cells.date_figures()).where("is_valid").drop("is_valid")
+
+
+def load_files(
+    files: DataFrame, layout: LedgerLayout = LedgerLayout(), store: Materializer = materialize
+) -> tuple[DataFrame, DataFrame]:
     """The rows of all valid files, and the status of every CSV file and workbook. Each is decoded once."""
-    records = materialize(_typed_records(files, layout), "file-records")
-    statuses = materialize(_statuses(records), "file-statuses")
+    records = store(_typed_records(files, layout), "file-records")
+    statuses = store(_statuses(records), "file-statuses")
     rows = records.where(F.col("row_no").isNotNull()).join(refused_files(statuses), "file_id", "left_anti")
     return rows.select(*ORIGIN, "row_no", *VALUE_COLUMNS), statuses
 
@@ -78,7 +87,8 @@ def _typed_records(files: DataFrame, layout: LedgerLayout) -> DataFrame:
     bad_time = F.col("ts").isNull() & cells.text_cell(ts_at).isNotNull() & ~cells.is_numeric_cell(ts_at)
     bad_qty = F.col("qty").isNull() & cells.text_cell(qty_at).isNotNull()
     flags = ["readable", lacks_column.alias("lacks_column"), (bad_time | bad_qty).alias("is_bad")]
-    return typed.select(*ORIGIN, "row_no", *VALUE_COLUMNS, *flags)
+    dating = ["date_system", cells.is_numeric_cell(ts_at).alias("is_numeric_date")]
+    return typed.select(*ORIGIN, "row_no", *VALUE_COLUMNS, *flags, *dating)
 
 
 def _statuses(records: DataFrame) -> DataFrame:

@@ -14,20 +14,14 @@ from stocktide.sources.ledger_files import OK
 from stocktide.sources.scratch import materialize
 
 ORIGIN = ("workbook_id", "file_name")
+LAYOUT_COLUMNS = ("detail_columns", "date_column", "qty_column")
 MAX_DETAIL_COLUMNS = 1000
 
 
 def resolve_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> DataFrame:
     """Each workbook's `status` and, if that is ok, which columns hold the id, date, quantity and details."""
-    header = F.col("header")
-    roles = F.struct(
-        F.get(header, 0).alias("id_column"),
-        F.get(header, "date_position").alias("date_column"),
-        F.get(header, "qty_position").alias("qty_column"),
-        "date_position",
-        "qty_position",
-        "detail_columns",
-    )
+    id_column = F.get("header", 0).alias("id_column")
+    roles = F.struct(id_column, "date_column", "qty_column", "date_position", "qty_position", "detail_columns")
     resolved = _resolved_blocks(workbooks, layout).groupBy(*ORIGIN).agg(_status(), F.any_value(roles).alias("roles"))
     usable_roles = F.when(F.col("status") == OK, F.col("roles"))
     return resolved.withColumn("roles", usable_roles).select(*ORIGIN, "status", "roles.*")
@@ -36,25 +30,21 @@ def resolve_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) ->
 def load_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> tuple[DataFrame, DataFrame]:
     """The rows of all usable workbooks, and the refused workbooks with their status. Each is decoded once.
 
-    `details` holds a row's detail cells in sheet order and `detail_columns` their headers.
+    `details` holds a row's detail cells in sheet order, and `LAYOUT_COLUMNS` its workbook's headers.
     Unreadable dates and quantities become null.
     """
-    typed = cells.explode_records(_resolved_blocks(workbooks, layout)).select(
-        *ORIGIN,
-        "readable",
-        "fault",
-        "row_no",
-        "detail_columns",
-        F.transform("detail_positions", cells.text_cell).alias("details"),
-        cells.time_cell(F.col("date_position"), layout.date_format).alias("ts"),
-        F.abs(cells.number_cell(F.col("qty_position"))).alias("qty"),
-    )
-    records = materialize(typed, "workbook-records")
+    records = materialize(_typed_records(workbooks, layout), "workbook-records")
     faulty = records.where(F.col("fault").isNotNull())
     refused = materialize(faulty.groupBy(*ORIGIN).agg(_status()), "refused-workbooks")
     rows = records.where(F.col("row_no").isNotNull()).join(refused, "workbook_id", "left_anti")
     item_id = F.get("details", 0).alias("item_id")
-    return rows.select("workbook_id", "row_no", item_id, "detail_columns", "details", "ts", "qty"), refused
+    return rows.select("workbook_id", "row_no", item_id, "details", "ts", "qty", *LAYOUT_COLUMNS), refused
+
+
+def audit_workbook_dates(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> DataFrame:
+    """The `date_figures` of each usable workbook."""
+    audited = _typed_records(workbooks, layout).groupBy(*ORIGIN).agg(_status(), *cells.date_figures())
+    return audited.where(F.col("status") == OK).drop("status")
 
 
 def as_raw_ledger(rows: DataFrame, layout: RawLayout = RawLayout()) -> DataFrame:
@@ -74,6 +64,21 @@ def as_raw_ledger(rows: DataFrame, layout: RawLayout = RawLayout()) -> DataFrame
     return rows.select(item_id, *others, F.col("ts").alias(layout.date), F.col("qty").alias(layout.qty))
 
 
+def _typed_records(workbooks: DataFrame, layout: RawLayout) -> DataFrame:
+    return cells.explode_records(_resolved_blocks(workbooks, layout)).select(
+        *ORIGIN,
+        "readable",
+        "fault",
+        "date_system",
+        "row_no",
+        *LAYOUT_COLUMNS,
+        F.transform("detail_positions", cells.text_cell).alias("details"),
+        cells.time_cell(F.col("date_position"), layout.date_format).alias("ts"),
+        cells.is_numeric_cell(F.col("date_position")).alias("is_numeric_date"),
+        F.abs(cells.number_cell(F.col("qty_position"))).alias("qty"),
+    )
+
+
 def _resolved_blocks(workbooks: DataFrame, layout: RawLayout) -> DataFrame:
     """Blocks of records with the positions of their columns and, where the header is unusable, its `fault`."""
     header, date_at, qty_at = F.col("header"), F.col("date_position"), F.col("qty_position")
@@ -92,6 +97,7 @@ def _resolved_blocks(workbooks: DataFrame, layout: RawLayout) -> DataFrame:
         cells.read_blocks(workbooks.select(*ORIGIN, "file_bytes"), "workbook_id")
         .withColumn("header", F.transform(header, lambda name: F.coalesce(strip_space(name), F.lit(""))))
         .withColumns(positions)
+        .withColumns({"date_column": F.get(header, date_at), "qty_column": F.get(header, qty_at)})
         .withColumns({"fault": fault, "detail_positions": F.array_compact(details)})
         .withColumn("detail_columns", F.transform("detail_positions", lambda at: F.get(header, at)))
     )

@@ -1,7 +1,6 @@
 """Opening a ledger wherever it lies: in store folders, a CSV file, a workbook or a Parquet table."""
 
 from dataclasses import replace
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from stocktide.operators.cleaning import (
     LedgerLayout,
     RawLayout,
     parse_dates,
+    parse_line_numbers,
     parse_numbers,
     require_columns,
 )
@@ -20,14 +20,16 @@ from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.ledger_files import as_ledger, is_workbook, load_files, refused_files
 from stocktide.sources.raw_workbooks import as_raw_ledger, load_workbooks
 
+# A line that is a whole CSV record: no quoted field is still open at its end.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+_WHOLE_RECORD = rf"\A\x{{FEFF}}?+{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+
 
 def scan_directory(spark: SparkSession, *locations: str) -> DataFrame:
     """A table of all files in and below the locations, each with its path as `file_id`."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
     # Spark lists empty files but gives them no row, and an empty delivery has to be refused, not overlooked.
-    paths = [(unquote(address).replace(":///", ":/", 1),) for address in found.inputFiles()]
-    listed = spark.createDataFrame(paths, "path string")
-    empty = listed.join(found, "path", "left_anti").withColumn("content", F.lit(b""))
+    empty = _listed_paths(found).join(found, "path", "left_anti").withColumn("content", F.lit(b""))
     return found.unionByName(empty, allowMissingColumns=True).select(
         F.col("path").alias("file_id"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
@@ -43,12 +45,12 @@ def scan_workbooks(spark: SparkSession, *locations: str) -> DataFrame:
 
 
 def scan_ledger(
-    spark: SparkSession, path: str, layout: LedgerLayout = LedgerLayout(), multiline: bool = True
+    spark: SparkSession, path: str, layout: LedgerLayout = LedgerLayout(), multiline: bool | None = None
 ) -> DataFrame:
     """A prepared ledger, read strictly by its file ending: an unreadable date or quantity is an error.
 
     A column is taken under its own name if the input has it, else under its header in `layout`.
-    Pass `multiline=False` for CSV files without line breaks inside fields, so that Spark can split them.
+    CSV files are split among tasks unless a field holds a line break; `multiline` saves the pass that finds that out.
     """
     if path.endswith(".xlsx"):
         rows, statuses = load_files(scan_directory(spark, path), layout)
@@ -60,7 +62,7 @@ def scan_ledger(
     require_columns(table, names)
     ts, material, qty, item_class = names
     if "row_id" in table.columns:
-        row_id = F.col("row_id")
+        row_id = parse_line_numbers(table, "row_id")
     elif {"file_id", "row_no"} <= set(table.columns):
         row_id = F.struct("file_id", "row_no")
     else:
@@ -75,7 +77,7 @@ def scan_ledger(
 
 
 def scan_raw_ledger(
-    spark: SparkSession, path: str, date_format: str | None = None, multiline: bool = True
+    spark: SparkSession, path: str, date_format: str | None = None, multiline: bool | None = None
 ) -> tuple[DataFrame, RawLayout]:
     """A raw ledger, read by its file ending, and the layout in which to look for its columns."""
     layout = RawLayout(date_format=date_format)
@@ -89,15 +91,27 @@ def scan_raw_ledger(
     return table, layout
 
 
-def _read(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame:
     if path.endswith(".csv"):
+        if multiline is None:
+            line = F.col("value")
+            multiline = not spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
         return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
-    if not listed or any(address.endswith((".csv", ".xlsx")) for address in listed):
+    listed = _listed_paths(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path))
+    if listed.isEmpty() or not listed.where(F.col("path").rlike(r"\.(csv|xlsx)\z")).isEmpty():
         raise InputError(f"{path} is no Parquet table. Name CSV files or workbooks by ending, or read them as folders.")
     return spark.read.parquet(path)
 
 
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a table. The list stays in the JVM, which has it already."""
+    spark = files.sparkSession
+    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(addresses, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    decoded = F.url_decode(F.replace(F.col("value"), F.lit("+"), F.lit("%2B")))
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"))
+
+
 def _refuse(refused: DataFrame) -> None:
     first = refused.first()
     if first:
