@@ -25,6 +25,11 @@ def month_label(day: Column) -> Column:
     return F.date_format(day.cast("date"), "yyyy-MM")
 
 
+def quarter_number(day: Column) -> Column:
+    """The quarter as a number such as 20251."""
+    return F.year(day) * 10 + F.quarter(day)
+
+
 def count_days(first: Column, last: Column) -> Column:
     """Days from `first` through `last`, both included; 0 if `last` is earlier."""
     return F.greatest(F.datediff(last, first) + 1, F.lit(0)).cast("long")

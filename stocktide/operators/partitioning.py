@@ -24,6 +24,16 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def join_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], identity: str, how: str = "inner") -> DataFrame:
+    """`join_on_keys` for rows of which one key may hold most. They are spread by their `identity` column.
+
+    A key's facts are copied only for the salts that its rows use, so rare keys cost nothing extra.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(identity), F.lit(task_count(rows.sparkSession))))
+    copies = join_on_keys(salted.select(*keys, "_salt").distinct(), facts, keys)
+    return join_on_keys(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks, as a file's header may."""
     return F.col("`" + name.replace("`", "``") + "`")

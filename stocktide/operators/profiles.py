@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from stocktide.functions.dates import month_label
 from stocktide.functions.policy import service_level
 from stocktide.functions.text import normalize_class
-from stocktide.operators.series import series_days, series_rows, total_quantity
+from stocktide.operators.series import series_days, series_rows
+from stocktide.operators.totals import exact_totals
 from stocktide.settings import ServicePolicy
 
 QUANTILE_ACCURACY = 1000  # Ranks are off by at most a thousandth of the days.
@@ -19,8 +20,8 @@ TRACKED_ITEMS = 10_000  # Counts are off by at most about 0.02 percent of all ro
 
 def monthly_demand(ledger: DataFrame) -> DataFrame:
     """The summed `qty` per material and month."""
-    months = series_rows(ledger).groupBy("material", F.trunc(F.col("ts").cast("date"), "month").alias("month"))
-    return months.agg(total_quantity().alias("qty")).withColumn("month", month_label(F.col("month")))
+    rows = series_rows(ledger).withColumn("month", F.trunc(F.col("ts").cast("date"), "month"))
+    return exact_totals(rows, ["material", "month"]).withColumn("month", month_label(F.col("month"))).drop("bands")
 
 
 def demand_intermittency(daily: DataFrame, ledger_end: Column) -> DataFrame:

@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import count_days, days_through
-from stocktide.functions.numbers import finite
 from stocktide.functions.policy import service_factor
 from stocktide.functions.text import normalize_class
 from stocktide.operators.cleaning import require_columns
 from stocktide.operators.partitioning import spread
+from stocktide.operators.totals import add_totals, exact_totals
 from stocktide.settings import NO_CLASS, WARMUP_DAYS, BacktestSettings, ForecastSettings, ServicePolicy
 
 PANEL_COLUMNS = ("material", "day", "day_no", "qty", "day_class", "carried_class")
+DAILY_COLUMNS = ("material", "day", "qty", "n_rows", "stated.item_class")
 
 
 def series_rows(ledger: DataFrame) -> DataFrame:
@@ -26,41 +27,37 @@ def series_rows(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("material").isNotNull() & F.col("ts").isNotNull())
 
 
-def total_quantity() -> Column:
-    """The sum of `qty`, to which null, NaN and infinite values add nothing."""
-    return F.coalesce(F.sum(finite(F.col("qty").cast("double"))), F.lit(0.0))
-
-
 def ledger_last_day(ledger: DataFrame) -> Column:
     """The last day of any series, as a scalar subquery."""
     return series_rows(ledger).select(F.max("ts").cast("date")).scalar()
 
 
-def daily_totals(ledger: DataFrame) -> DataFrame:
-    """Per material and day: `qty`, `n_rows` and `stated`, the day's last class with its place in the ledger."""
+def daily_totals(ledger: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """The `exact_totals` per material and day, with `n_rows` and `stated`: the day's last class and its place."""
     stated = F.when(F.col("item_class").isNotNull(), F.struct("ts", "row_id", "item_class"))
-    return (
-        series_rows(ledger)
-        .groupBy("material", F.col("ts").cast("date").alias("day"))
-        .agg(total_quantity().alias("qty"), F.count("*").alias("n_rows"), F.max(stated).alias("stated"))
-    )
+    rows = series_rows(ledger).withColumns({"day": F.col("ts").cast("date"), "n_rows": F.lit(1), "stated": stated})
+    return exact_totals(rows, ["material", "day"], spread_by, n_rows=F.sum, stated=F.max)
 
 
 def combine_daily_totals(totals: DataFrame) -> DataFrame:
     """Merge the `daily_totals` of separate parts of a ledger into those of the whole."""
-    merged = [F.sum("qty").alias("qty"), F.sum("n_rows").alias("n_rows"), F.max("stated").alias("stated")]
-    return totals.groupBy("material", "day").agg(*merged)
+    return add_totals(totals, ["material", "day"], n_rows=F.sum, stated=F.max)
 
 
 def daily_demand(ledger: DataFrame) -> DataFrame:
     """Per material and day with requisitions: `qty`, `n_rows` and the last stated `item_class`, as written."""
-    return daily_totals(ledger).select("material", "day", "qty", "n_rows", "stated.item_class")
+    return daily_totals(ledger).select(*DAILY_COLUMNS)
+
 
+def material_days(ledger: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The `daily_demand` of a checked ledger, partitioned by material for all the per-series steps that follow.
 
-def material_days(ledger: DataFrame) -> DataFrame:
-    """The `daily_demand` of a checked ledger, partitioned by material for all the per-series steps that follow."""
+    `only` lists distinct materials to keep. They are joined to the days, where no material is a hot key.
+    """
     require_columns(ledger)
-    return spread(daily_demand(ledger), "material")
+    if only is None:
+        return daily_totals(ledger, spread_by="material").select(*DAILY_COLUMNS)
+    return spread(daily_demand(ledger).join(only.select("material"), "material", "left_semi"), "material")
 
 
 def densify_calendar(daily: DataFrame, keys: Sequence[str], idle: Mapping[str, object]) -> DataFrame:

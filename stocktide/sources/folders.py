@@ -3,6 +3,8 @@
 They go through Hadoop, so they reach whatever store the session can: HDFS, an object store or a local disk.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,19 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file, failing if it is there already."""
+    system, path = open_path(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = open_path(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute address with its scheme."""
     system, path = open_path(spark, location)

@@ -1,29 +1,42 @@
-"""A Parquet table that takes upserts."""
+"""A partitioned Parquet table that takes upserts."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.errors import InputError
-from stocktide.sources.versions import Version, current_versions, new_version
+from stocktide.sources.folders import list_names, read_text, write_text
+from stocktide.sources.versions import CHANGES, PARTS, WHOLE, Version, current_versions, new_version, superseded_paths
 
 REMOVED = "_removed"
-_VERSION = "_version"
+HASHED_PARTS = 8
+_VERSION, _PART, _SCHEMA_FILE = "_version", "_part", "_schema.json"
 
 
 class KeyedTable:
     """Rows that are replaced key by key; a key may have one row or many.
 
-    An upsert writes only its own rows, as a new version of the folder, so it costs what the change
-    costs and is seen whole or not at all. Reading drops the rows whose key has a newer version.
-    After `max_changes` upserts the table is written whole again, which keeps reads cheap.
+    An upsert writes only its own rows, as a new version of the folder, so it is seen whole or not at all.
+    Reading drops the rows whose key has a newer version. After `max_changes` upserts, the partitions that
+    they touched are written whole again, which keeps reads cheap. So an upsert costs what the change costs.
+
+    `partition` maps the keys to a whole number, by default a hash, and must stay the same for a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+        max_changes: int = 16,
+    ):
         self.spark, self.folder, self.keys, self.max_changes = spark, folder, list(keys), max_changes
-        self._schema: StructType | None = None
+        partition = F.pmod(F.xxhash64(*keys), F.lit(HASHED_PARTS)) if partition is None else partition
+        self._partition = F.coalesce(partition, F.lit(0))
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -35,37 +48,73 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        versions = self._versions()
-        if not versions:
-            raise InputError(f"There is no stored table in {self.folder}.")
-        rows = self._scan(versions).where(~F.col(REMOVED))
-        if len(versions) > 1:
-            newest = self._scan(versions[1:]).groupBy(*self.keys).agg(F.max(_VERSION).alias("newest"))
-            same_key = [rows[key].eqNullSafe(newest[key]) for key in self.keys]
-            rows = rows.join(newest, [*same_key, rows[_VERSION] < newest["newest"]], "left_anti")
-        return rows.drop(REMOVED, _VERSION)
+        return self._read(*self._partition_folders())
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those partitions in which some keys lie."""
+        wanted = {f"{_PART}={number}" for [number] in keys.select(self._partition).distinct().collect()}
+        return self._read(*(_named(folders, wanted) for folders in self._partition_folders()))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, True, label)
+        self._write(rows, WHOLE, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace all rows of the keys in `rows`. A row whose `REMOVED` column is true only clears its key."""
-        self._write(rows, False, label)
-        if len(self._versions()) > self.max_changes:
-            self.replace(self.read(), label)
-
-    def _write(self, rows: DataFrame, is_whole: bool, label: str | None) -> None:
+        self._write(rows, CHANGES if self.exists() else WHOLE, label)
+        if [version.kind for version in self._versions()[-self.max_changes :]] == [CHANGES] * self.max_changes:
+            settled, changed = self._partition_folders()
+            current = self._read(_named(settled, set(map(_name, changed))), changed)
+            # The changed keys go along as removals, so that a partition left without rows still replaces the old one.
+            self._write(with_removals(current, self._scan(changed).select(*self.keys).distinct()), PARTS, label)
+
+    def superseded_paths(self) -> list[str]:
+        """The versions and partitions that new readers no longer need, for a retention job to remove."""
+        needed = {folder for folders in self._partition_folders() for folder in folders}
+        paths = superseded_paths(self.spark, self.folder)
+        for version in self._versions()[:-1]:
+            folders = self._folders_of(version)
+            is_spent = version.kind != WHOLE and needed.isdisjoint(folders)
+            paths += [version.path] if is_spent else [folder for folder in folders if folder not in needed]
+        return paths
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        with new_version(self.spark, self.folder, is_whole, label) as version:
+        with new_version(self.spark, self.folder, kind, label) as version:
             rows = rows.withColumn(_VERSION, F.lit(version.number))
-            rows.write.parquet(version.path)
-        self._schema = rows.schema
+            placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+            placed.write.partitionBy(_PART).parquet(version.path)
+            # A version without rows has no Parquet file to tell the columns.
+            write_text(self.spark, f"{version.path}/{_SCHEMA_FILE}", rows.schema.json())
+
+    def _read(self, settled: list[str], changed: list[str]) -> DataFrame:
+        rows = self._scan(settled + changed).where(~F.col(REMOVED))
+        if changed:
+            newest = self._scan(changed).groupBy(*self.keys).agg(F.max(_VERSION).alias("newest"))
+            same_key = [rows[key].eqNullSafe(newest[key]) for key in self.keys]
+            rows = rows.join(newest, [*same_key, rows[_VERSION] < newest["newest"]], "left_anti")
+        return rows.drop(REMOVED, _VERSION)
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        self._schema = self._schema or self.spark.read.parquet(versions[-1].path).schema
-        return self.spark.read.schema(self._schema).parquet(*(version.path for version in versions))
+    def _scan(self, folders: list[str]) -> DataFrame:
+        versions = self._versions()
+        if not versions:
+            raise InputError(f"There is no stored table in {self.folder}.")
+        schema = StructType.fromJson(json.loads(read_text(self.spark, f"{versions[-1].path}/{_SCHEMA_FILE}")))
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _partition_folders(self) -> tuple[list[str], list[str]]:
+        """Where each partition was last written whole, and the partitions of all upserts since."""
+        settled, changed = {}, []
+        for version in self._versions():
+            if version.kind == CHANGES:
+                changed.append(version)
+            else:
+                settled, changed = settled | {_name(folder): folder for folder in self._folders_of(version)}, []
+        return list(settled.values()), [folder for version in changed for folder in self._folders_of(version)]
+
+    def _folders_of(self, version: Version) -> list[str]:
+        return [f"{version.path}/{name}" for name in list_names(self.spark, version.path) if name.startswith(_PART)]
 
     def _versions(self) -> list[Version]:
         return current_versions(self.spark, self.folder)
@@ -75,3 +124,11 @@ def with_removals(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """An upsert that clears `keys` and writes `rows`; a key may be in both."""
     removals = keys.withColumn(REMOVED, F.lit(True))
     return rows.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
+
+
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
+def _named(folders: Iterable[str], names: set[str]) -> list[str]:
+    return [folder for folder in folders if _name(folder) in names]

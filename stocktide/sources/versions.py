@@ -15,7 +15,10 @@ from pyspark.sql import SparkSession
 from stocktide.sources.folders import create_marker, exists, list_names
 
 MARKER = "_COMMITTED"
-_NAME = re.compile(r"v(?P<number>[0-9]{6,})(?P<changes>\.changes)?(?:-(?P<label>.+))?")
+
+# What a version replaces, as the ending of its name: everything, the partitions that it has, or the keys that it has.
+WHOLE, PARTS, CHANGES = "", ".parts", ".changes"
+_NAME = re.compile(r"v(?P<number>[0-9]{6,})(?P<kind>\.parts|\.changes|)(?:-(?P<label>.+))?")
 
 
 class Version(NamedTuple):
@@ -23,7 +26,7 @@ class Version(NamedTuple):
 
     number: int
     path: str
-    is_whole: bool
+    kind: str
     label: str | None
 
 
@@ -33,7 +36,7 @@ def current_versions(spark: SparkSession, folder: str) -> list[Version]:
     for version in reversed(_all_versions(spark, folder)):
         if exists(spark, f"{version.path}/{MARKER}"):
             current.append(version)
-            if version.is_whole:
+            if version.kind == WHOLE:
                 break
     return current[::-1]
 
@@ -45,14 +48,14 @@ def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, is_whole: bool = True, label: str | None = None) -> Iterator[Version]:
+def new_version(spark: SparkSession, folder: str, kind: str = WHOLE, label: str | None = None) -> Iterator[Version]:
     """Yield the next version for the block to write, and commit it unless the block raises."""
     number = 1 + max((version.number for version in _all_versions(spark, folder)), default=0)
-    path = f"{folder}/v{number:06d}" + ("" if is_whole else ".changes") + (f"-{label}" if label else "")
-    yield Version(number, path, is_whole, label)
+    path = f"{folder}/v{number:06d}{kind}" + (f"-{label}" if label else "")
+    yield Version(number, path, kind, label)
     create_marker(spark, f"{path}/{MARKER}")
 
 
 def _all_versions(spark: SparkSession, folder: str) -> list[Version]:
     matches = filter(None, map(_NAME.fullmatch, list_names(spark, folder)))
-    return sorted(Version(int(m["number"]), f"{folder}/{m[0]}", not m["changes"], m["label"]) for m in matches)
+    return sorted(Version(int(m["number"]), f"{folder}/{m[0]}", m["kind"], m["label"]) for m in matches)

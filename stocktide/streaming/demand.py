@@ -1,60 +1,73 @@
-"""Live views of arriving requisitions. Each sums a batch by day before it is shuffled."""
+"""Live views of arriving requisitions. Each sums a batch by day, and adds that to the stored totals just once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.operators.activity import daily_activity
+from stocktide.functions.dates import quarter_number
 from stocktide.operators.cleaning import clean_ledger
 from stocktide.operators.features import HISTORY_INPUTS, tail_inputs
-from stocktide.operators.series import (
-    combine_daily_totals,
-    daily_demand,
-    daily_totals,
-    series_days,
-    series_rows,
-    series_tails,
-    total_quantity,
-)
+from stocktide.operators.series import DAILY_COLUMNS, combine_daily_totals, daily_totals, series_days, series_tails
+from stocktide.operators.totals import add_totals, exact_totals
 from stocktide.settings import WARMUP_DAYS
-from stocktide.sources.keyed_table import REMOVED
-from stocktide.streaming.live_table import LiveTable
+from stocktide.sources.keyed_table import REMOVED, KeyedTable
+from stocktide.sources.scratch import Materializer
+from stocktide.streaming.live_table import LiveTable, added_to_stored
 
 
-class LiveDailyDemand(LiveTable):
+class _LiveDays(LiveTable):
+    """A table keyed by day. Most rows of a batch are recent, so it reads and compacts few partitions."""
+
+    def partition(self) -> Column:
+        return quarter_number(F.col("day"))
+
+
+class LiveDailyDemand(_LiveDays):
     """Each material's quantity, row count and last stated class per day."""
 
     keys = ("material", "day")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return daily_demand(stream)
+    def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
+        if self.table.last_label() != label:
+            days = temporary(daily_totals(batch), "days")
+            self.table.upsert(added_to_stored(self.table, days, combine_daily_totals), label)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*DAILY_COLUMNS)
 
 
-class LiveTransactionCounts(LiveTable):
+class LiveTransactionCounts(_LiveDays):
     """Each site's rows and mean quantity per day, from the raw ledger. Undated rows count under a null day."""
 
     keys = ("site", "day")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        mean_qty = F.try_divide("total_qty", "n_quantities").alias("mean_qty")
-        return daily_activity(clean_ledger(stream), ["site"]).select(*self.keys, "n_rows", "n_quantities", mean_qty)
+    def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
+        if self.table.last_label() != label:
+            counts = {"n_rows": F.lit(1), "n_quantities": F.col("qty").isNotNull().cast("int")}
+            rows = clean_ledger(batch).withColumns(counts | {"day": F.col("ts").cast("date")})
+            sums = dict.fromkeys(counts, F.sum)
+            days = temporary(exact_totals(rows, self.keys, **sums), "days")
+            updated = added_to_stored(self.table, days, lambda both: add_totals(both, self.keys, **sums))
+            self.table.upsert(updated, label)
+
+    def read(self) -> DataFrame:
+        mean_qty = F.try_divide("qty", "n_quantities").alias("mean_qty")
+        return self.table.read().select(*self.keys, "n_rows", "n_quantities", mean_qty)
 
 
 class LiveNextStep(LiveTable):
     """Each material's lag and rolling inputs for the day after its last one.
 
-    The table is its own state: a material keeps its first day and its last thirty, so the state
-    does not grow with time. Batches are added to it, so each is labelled and never applied twice.
+    A material keeps its first day and its last thirty, so the table does not grow with time.
     """
 
     keys = ("material",)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+    def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
         if self.table.last_label() == label:
             return
         days = daily_totals(batch)
         if self.table.exists():
-            touched = self.table.read().join(series_rows(batch).select("material").distinct(), "material", "left_semi")
+            touched = self.table.read_around(batch).join(batch.select("material").distinct(), "material", "left_semi")
             earlier = touched.select("material", F.inline("kept")).drop("item_class")
             days = combine_daily_totals(days.unionByName(earlier))
         tails = series_tails(days.withColumn("item_class", F.col("stated.item_class")), WARMUP_DAYS)
@@ -65,28 +78,29 @@ class LiveNextStep(LiveTable):
         return self.table.read().select("material", "next_day", "n_days", "day_class", *HISTORY_INPUTS)
 
 
-class LivePlanBreaches(LiveTable):
-    """The planned days whose demand so far is above the recommended quantity."""
+class LivePlanBreaches(_LiveDays):
+    """The planned days whose demand so far is above the recommended quantity.
+
+    A second table holds the totals of the planned days, and of no others. It is committed last, so after a stop
+    in between, the batch finds the same totals and writes the same breaches.
+    """
 
     keys = ("material", "day")
 
     def __init__(self, spark: SparkSession, folder: str, plan: DataFrame):
         super().__init__(spark, folder)
         self.plan = plan.select(*self.keys, "item_class", "recommended_qty")
+        self.totals = KeyedTable(spark, f"{folder}/totals", self.keys, self.partition())
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            series_rows(stream)
-            .groupBy("material", F.col("ts").cast("date").alias("day"))
-            .agg(
-                total_quantity().alias("actual_qty"),
-                F.count("*").alias("n_rows"),
-                F.bool_or(F.col("qty") < 0).alias("has_return"),
-            )
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        excess = F.col("actual_qty") - F.col("recommended_qty")
-        days = self.plan.join(batch, list(self.keys)).withColumns({"excess_qty": excess, REMOVED: excess <= 0})
-        # Only a return can bring a day back within plan, so other days within plan need no removal.
-        self.table.upsert(days.where(~F.col(REMOVED) | F.col("has_return")).drop("has_return"))
+    def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
+        if self.totals.last_label() == label:
+            return
+        keys, excess = list(self.keys), F.col("actual_qty") - F.col("recommended_qty")
+        planned = temporary(daily_totals(batch).join(self.plan, keys, "left_semi"), "planned-days")
+        totals = temporary(added_to_stored(self.totals, planned, combine_daily_totals), "totals")
+        days = self.plan.join(totals.select(*keys, F.col("qty").alias("actual_qty"), "n_rows"), keys)
+        days = days.withColumns({"excess_qty": excess, REMOVED: excess <= 0})
+        # Only a net return can bring a day back within plan, so other days within plan need no removal.
+        lapsed = days.where(REMOVED).join(planned.where("qty < 0"), keys, "left_semi")
+        self.table.upsert(days.where(~F.col(REMOVED)).unionByName(lapsed))
+        self.totals.upsert(totals, label)

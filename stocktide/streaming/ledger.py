@@ -1,15 +1,15 @@
 """Live ledgers: one that files land in, and one that corrections are applied to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.operators.series import total_quantity
-from stocktide.operators.updates import add_balances, effective_changes, line_movements, monthly_balances
-from stocktide.plans.upkeep import stored_ledger
+from stocktide.operators.totals import add_totals, exact_totals
+from stocktide.operators.updates import add_balances, line_movements, monthly_balances
+from stocktide.plans.upkeep import pending_changes, stored_ledger
 from stocktide.sources.keyed_table import REMOVED, KeyedTable, with_removals
 from stocktide.sources.ledger_files import OK, PREFERRED_FILE, choose_files, consolidated_folders, load_files
-from stocktide.sources.scratch import materialize
-from stocktide.streaming.live_table import LiveTable
+from stocktide.sources.scratch import Materializer
+from stocktide.streaming.live_table import LiveTable, added_to_stored
 
 
 class LiveFileLedger(LiveTable):
@@ -24,8 +24,8 @@ class LiveFileLedger(LiveTable):
         super().__init__(spark, folder)
         self.statuses = KeyedTable(spark, f"{folder}/files", self.keys)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows, statuses = load_files(batch)
+    def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
+        rows, statuses = load_files(batch, store=temporary)
         known = self.statuses.read() if self.statuses.exists() else statuses.limit(0)
         consolidated_now = consolidated_folders(statuses)
         extracts = known.where((F.col("status") == OK) & (F.col("file_name") != PREFERRED_FILE))
@@ -40,17 +40,11 @@ class LiveFileLedger(LiveTable):
 
     def summary(self) -> DataFrame:
         """The stored ledger's files, rows, quantity and time span per folder and material."""
-        return (
-            self.read()
-            .groupBy("folder", "material")
-            .agg(
-                F.count_distinct("file_id").alias("n_files"),
-                F.count("*").alias("n_rows"),
-                total_quantity().alias("qty"),
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-            )
-        )
+        merges = {"n_rows": F.sum, "first_ts": F.min, "last_ts": F.max}
+        rows = self.read().withColumns({"n_rows": F.lit(1), "first_ts": F.col("ts"), "last_ts": F.col("ts")})
+        by_file = exact_totals(rows, ["folder", "material", "file_id"], **merges).withColumn("n_files", F.lit(1))
+        totals = add_totals(by_file, ["folder", "material"], n_files=F.sum, **merges)
+        return totals.select("folder", "material", "n_files", "n_rows", "qty", "first_ts", "last_ts")
 
 
 class LiveMonthlyDemand(LiveTable):
@@ -68,14 +62,15 @@ class LiveMonthlyDemand(LiveTable):
         if not self.table.exists():
             self.table.replace(monthly_balances(self.ledger.read().withColumn("sign", F.lit(1))))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes, label = materialize(effective_changes(self.ledger.read(), batch), "changes"), f"batch-{batch_id}"
+    def partition(self) -> Column:
+        return F.substring_index("month", "-", 1).cast("int")
+
+    def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
+        changes = temporary(pending_changes(self.ledger, batch), "changes")
         if self.table.last_label() != label:
-            moved = monthly_balances(line_movements(changes))
-            months = add_balances(moved.unionByName(self.table.read().join(moved, list(self.keys), "left_semi")))
+            months = added_to_stored(self.table, monthly_balances(line_movements(changes)), add_balances)
             self.table.upsert(months.withColumn(REMOVED, F.col("n_rows") == 0), label)
         self.ledger.upsert(changes.drop("previous"))
 
     def read(self) -> DataFrame:
-        qty = (F.col("exact_qty") + F.col("other_qty")).alias("qty")
-        return self.table.read().select(*self.keys, "n_rows", "updated_rows", qty)
+        return self.table.read().select(*self.keys, "n_rows", "updated_rows", "qty")

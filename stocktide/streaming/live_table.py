@@ -1,42 +1,61 @@
 """What all streaming jobs share: a stream goes in, and a keyed table is kept current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktide.session import SHUFFLE_PARTITIONS, session_settings, task_count
 from stocktide.sources.keyed_table import KeyedTable
+from stocktide.sources.scratch import Materializer, temporary_tables
 
 
-class LiveTable:
+class LiveTable(ABC):
     """A stored table that a stream upserts into after each batch.
 
+    The table is the job's only state, so no executor holds any, however long the history grows. There is
+    no watermark either, because a requisition that arrives a year late still has to count.
+
     The folder holds the table and the stream's checkpoint, so a job that is started on it again goes
-    on where it stopped. Spark may then deliver the last batch a second time; `apply` must bear that.
-    There is no watermark, because a requisition that arrives a year late still has to count.
+    on where it stopped. Spark may then deliver the last batch a second time; `update` must bear that.
     """
 
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.keys)
+        self.table = KeyedTable(spark, f"{folder}/table", self.keys, self.partition())
+
+    def partition(self) -> Column | None:
+        """How the table is partitioned, if not by a hash of its keys."""
+        return None
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and then stop, or keep going at an interval such as "5 minutes"."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = stream.writeStream.foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # A stream keeps the number of state partitions that it first starts with, and commits each in every batch.
         with session_settings(stream.sparkSession, {SHUFFLE_PARTITIONS: task_count(stream.sparkSession)}):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations, whose changed rows make up each batch."""
-        return stream
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with one batch."""
-        self.table.upsert(batch)
+        """Bring the table up to date with one batch, leaving no scratch table behind."""
+        with temporary_tables(self.table.spark) as temporary:
+            self.update(batch, f"batch-{batch_id}", temporary)
+
+    @abstractmethod
+    def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
+        """The work of one batch. A write that must not happen twice is made under `label`."""
 
     def read(self) -> DataFrame:
         """The current result."""
         return self.table.read()
+
+
+def added_to_stored(table: KeyedTable, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A batch's totals combined with those that the table holds for the same keys."""
+    if not table.exists():
+        return totals
+    stored = table.read_around(totals)
+    earlier = stored.join(totals, [stored[key].eqNullSafe(totals[key]) for key in table.keys], "left_semi")
+    return combine(totals.unionByName(earlier))

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import zipfile
 from datetime import datetime
 
 import pytest
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 from stocktide.errors import InputError
 from stocktide.operators.cleaning import RawLayout, clean_ledger, normalize_headers, resolve_columns
 from stocktide.operators.series import daily_demand
-from stocktide.plans import backtest, chains, forecast, ingest
+from stocktide.plans import backtest, chains, forecast, ingest, upkeep
 from stocktide.queries import ledgers, planning
+from stocktide.session import session_settings
 from stocktide.sources import cells, formats
 from stocktide.sources.ledger_files import load_files, validate_files
+from stocktide.sources.raw_workbooks import LAYOUT_COLUMNS
 from stocktide.sources.reports import read_report
 from stocktide.sources.scan import scan_directory, scan_ledger, scan_raw_ledger
 from stocktide.sources.tables import ledger_files, raw_workbooks, requisitions
 from tests.awkward import RAW_HEADER
-from tests.support import FILE_HEADER, assert_same_rows, rows_of, workbook, workbook_from_xml
+from tests.support import FILE_HEADER, LEDGER_SCHEMA, assert_same_rows, resaved, rows_of, workbook, workbook_from_xml
 
 HEADER = ",".join(FILE_HEADER).encode() + b"\n"
 GOOD_ROW = b"2024-01-01,7,1,A\n"
@@ -56,7 +59,7 @@ def test_the_pieces_of_any_csv_file_hold_its_records_or_its_damage(fragments):
     def numbered_records(pieces):
         try:
             files = [(first, [row for row, _ in formats.csv_rows(content)]) for first, content in pieces]
-        except formats.DAMAGE:
+        except (csv.Error, UnicodeError):
             return "damaged"
         records = [record for first, rows in files for record in enumerate(filter(any, rows[1:]), first)]
         return {repr(rows[:1]) for _, rows in files}, records
@@ -104,6 +107,34 @@ def test_each_file_gets_the_first_status_that_applies(spark):
     assert rows_of(statuses) == [(number, *case[2:]) for number, case in enumerate(cases)]
 
 
+def test_a_flipped_byte_anywhere_in_a_workbook_never_stops_the_others(spark):
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    sound = [resaved(workbook([FILE_HEADER, [45292, 7, 1, "A"]]), method) for method in methods]
+    flipped = [book[:at] + bytes([book[at] ^ 0x21]) + book[at + 1 :] for book in sound for at in range(len(book))]
+    files = files_of(spark, *(("a.xlsx", book) for book in sound + flipped))
+    statuses = dict(rows_of(validate_files(files).select("file_id", "status")))
+    assert len(statuses) == len(sound + flipped) and [statuses[number] for number in range(4)] == ["ok"] * 4
+    assert list(statuses.values()).count("unreadable") > len(flipped) / 2
+
+
+def test_the_date_audit_reports_the_flag_and_changes_no_date(spark, output):
+    prepared = workbook([FILE_HEADER, [45292, 7, 1, "A"], ["2024-03-01", 7, 1, "A"], [None, 7, 1, "A"]])
+    books = [prepared, *(resaved(prepared, date1904=flag) for flag in ("0", "1")), workbook([FILE_HEADER]), b"damaged"]
+    raw = resaved(workbook([RAW_HEADER, [*[1] * 6, 45292, 1], [*[1] * 6, "pending", 1]]), date1904="true")
+    workbooks = files_of(spark, ("raw.xlsx", raw), ("b.xlsx", prepared)).withColumnRenamed("file_id", "workbook_id")
+    files = files_of(spark, *(("a.xlsx", book) for book in books), ("a.csv", HEADER))
+    report = ingest.audit_dates(files, workbooks, output)
+    january, march = datetime(2024, 1, 1), datetime(2024, 3, 1)
+    assert rows_of(report[ingest.DATES_TABLE].drop("file_name")) == [
+        *(("ledger_files", number, 1900, 3, 1, 1, 0, january, march) for number in (0, 1)),
+        ("ledger_files", 2, 1904, 3, 1, 1, 1, january, march),
+        ("ledger_files", 3, 1900, 0, 0, 0, 0, None, None),
+        ("raw_workbooks", 0, 1904, 2, 1, 0, 1, january, january),
+    ]
+    shifted = [("a.xlsx", "ledger_files", 2, 1), ("raw.xlsx", "raw_workbooks", 0, 1)]
+    assert rows_of(report[ingest.SHIFTED_TABLE]) == shifted
+
+
 @pytest.mark.parametrize("count", [2 * cells.BLOCK_ROWS + 5, 4 * cells.PIECE_ROWS + 5], ids=["blocks", "pieces"])
 def test_rows_are_numbered_through_a_long_file(spark, count):
     content = HEADER + b"".join(b"2024-01-01,7,%d,A\n\n" % (n + 1) for n in range(count))
@@ -190,7 +221,7 @@ def test_raw_workbook_roles_are_found_by_header_or_position(spark, awkward_dir):
 def test_raw_workbook_rows_stay_when_their_values_are_unreadable(spark, awkward_dir, output):
     report = ingest.ingest_workbooks(raw_workbooks(spark, awkward_dir), output)
     details = ["4000000001", " valve ", None, "EA", "1.5", "A"]
-    assert rows_of(report[ingest.LEDGER_TABLE].drop("detail_columns")) == [
+    assert rows_of(report[ingest.LEDGER_TABLE].drop(*LAYOUT_COLUMNS)) == [
         (1, 1, "4000000001", details, datetime(2024, 1, 1, 6), 3),
         (1, 2, None, [None, "x", None, None, None, None], None, None),
         (2, 1, "I1", ["I1"], datetime(2024, 1, 2), 2),
@@ -229,6 +260,19 @@ def test_a_single_file_keeps_its_row_order_and_is_read_strictly(spark, tmp_path,
         scan_ledger(spark, str(path)).collect()
 
 
+def test_a_large_csv_file_is_split_among_tasks_by_default(spark, tmp_path):
+    (tmp_path / "ledger.csv").write_bytes(HEADER + (GOOD_ROW + b'2024-01-01,5" pipe,1,"a,""b"\n') * 5000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        tasks = rows_of(scan_ledger(spark, f"{tmp_path}/ledger.csv").groupBy(F.spark_partition_id()).count())
+    assert len(tasks) > 4 and sum(count for _, count in tasks) == 10_000
+
+
+def test_an_exported_ledger_loads_back_as_planning_input(spark, output):
+    lines = [(9, datetime(2024, 1, 1, 0, 0, 0, 120), 7, -0.1, ' a,"\n'), (10, None, None, None, None)]
+    path = upkeep.export_planning_input(spark.createDataFrame(lines, LEDGER_SCHEMA), output)
+    assert rows_of(scan_ledger(spark, path)) == [(*lines[0][:2], "7", *lines[0][3:]), lines[1]]
+
+
 def test_raw_workbooks_on_disk_line_up_by_header(spark, tmp_path):
     roles = ["requisition date", "#Requisition"]
     (tmp_path / "a.xlsx").write_bytes(workbook([["Item", "Plant", *roles], [1, "north", 45292, -2]]))
