@@ -41,21 +41,36 @@ def fit_model(rows: Column, settings: TreeSettings) -> Column:
     """The model of an array of feature rows. Negative quantities, which are net returns, train as 0."""
 
     def fit_trees(series: pa.Array) -> pa.Array:
-        classes = [pc.unique(days.values.field("day_class")).sort() for days in series]
-        inputs = [_input_matrix(days.values, known) for days, known in zip(series, classes)]
-        targets = per_row(series, np.maximum(series.flatten().field("qty").to_numpy(), 0))
-        forests = boosting.fit_forests(inputs, targets, settings)
-        fields = [
-            pa.array([forest.mean for forest in forests], pa.float64()),
-            pa.array([forest.depth for forest in forests], pa.int32()),
-            *(as_lists([getattr(forest, name) for forest in forests]) for name in _NODE_ARRAYS),
-            pa.array([known.to_pylist() for known in classes], pa.list_(pa.string())),
-        ]
-        return pa.StructArray.from_arrays(fields, ["mean", "depth", *_NODE_ARRAYS, "classes"])
+        return fitted_models(series, settings)
 
     return costly_udf(fit_trees, MODEL_TYPE)(rows)
 
 
+def fit_and_predict(train: Column, test: Column, settings: TreeSettings) -> Column:
+    """`predict(fit_model(train), test)` for a model that is not kept, and so never leaves the Python worker."""
+
+    def fit_and_score(earlier: pa.Array, later: pa.Array) -> pa.Array:
+        models = fitted_models(earlier, settings)
+        return as_lists([_predictions(model, days.values) for model, days in zip(models, later)])
+
+    return costly_udf(fit_and_score, "array<double>")(train, test)
+
+
+def fitted_models(series: pa.Array, settings: TreeSettings) -> pa.StructArray:
+    """Within a task: the model of each list of feature rows."""
+    classes = [pc.unique(days.values.field("day_class")).sort() for days in series]
+    inputs = [_input_matrix(days.values, known) for days, known in zip(series, classes)]
+    targets = per_row(series, np.maximum(series.flatten().field("qty").to_numpy(), 0))
+    forests = boosting.fit_forests(inputs, targets, settings)
+    fields = [
+        pa.array([forest.mean for forest in forests], pa.float64()),
+        pa.array([forest.depth for forest in forests], pa.int32()),
+        *(as_lists([getattr(forest, name) for forest in forests]) for name in _NODE_ARRAYS),
+        pa.array([known.to_pylist() for known in classes], pa.list_(pa.string())),
+    ]
+    return pa.StructArray.from_arrays(fields, ["mean", "depth", *_NODE_ARRAYS, "classes"])
+
+
 def first_trees(model: Column, count: int) -> Column:
     """The model as it was after that many trees."""
     return model.withField("roots", F.slice(model["roots"], 1, count))
@@ -70,11 +85,10 @@ def predict(model: Column, rows: Column) -> Column:
     return costly_udf(predict_days, "array<double>")(model, rows)
 
 
-def score_test_days(series: DataFrame, *kept: str) -> DataFrame:
-    """Replace each row's `model` and `test` days by `scored`, an array of `day, qty, day_class, prediction`."""
-    predicted = series.withColumn("prediction", predict(F.col("model"), F.col("test")))
+def score_test_days(series: DataFrame, predictions: Column, *kept: str) -> DataFrame:
+    """Zip each row's `test` days and their `predictions` into `scored`: `day, qty, day_class, prediction`."""
     scored = F.arrays_zip("test.day", "test.qty", "test.day_class", "prediction")
-    return predicted.select("material", *kept, scored.alias("scored"))
+    return series.withColumn("prediction", predictions).select("material", *kept, scored.alias("scored"))
 
 
 def fit_series_models(train: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -104,7 +118,7 @@ def score_series(features: DataFrame, models: DataFrame) -> DataFrame:
     """Predict each feature row with its own material's model from a model table; other materials drop out."""
     # The planner takes an array for a single value, so it would broadcast either side long after it is too large.
     series = pack_series(features, test=F.lit(True)).join(models.select("material", "model").hint("merge"), "material")
-    return score_test_days(series).select("material", F.inline("scored"))
+    return score_test_days(series, predict(F.col("model"), F.col("test"))).select("material", F.inline("scored"))
 
 
 def input_usage(models: DataFrame) -> DataFrame:

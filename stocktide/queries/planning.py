@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from stocktide.operators.models import input_usage
 from stocktide.operators.recursion import STEP_FIELDS
 from stocktide.operators.series import ledger_last_day, material_days, series_rows
-from stocktide.plans import backtest, chains, evaluation, forecast, scoring
+from stocktide.plans import backtest, chains, evaluation, forecast, replanning, scoring, upkeep
 from stocktide.settings import BacktestSettings, ForecastSettings
 from stocktide.sources.scratch import scratch_folder
-from stocktide.sources.tables import ledger_files, raw_requisitions, requisitions
+from stocktide.sources.tables import ledger_files, raw_requisitions, requisition_updates, requisitions
 
 
 def backtest_daily_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,13 @@ def forecast_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each material's monthly forecast and safety stock change when the corrections are merged into the ledger."""
+    ledger = upkeep.stored_ledger(spark, scratch_folder(spark, "ledger"), requisitions(spark, data_dir))
+    report = replanning.refresh_forecast(ledger, requisition_updates(spark, data_dir), scratch_folder(spark, "report"))
+    return report[replanning.CHANGES_TABLE]
+
+
 def validation_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's model error on its last 91 days, and the safety stock that follows."""
     return forecast.validation_sigma(_daily(spark, data_dir))

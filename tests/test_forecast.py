@@ -1,14 +1,15 @@
 """The recursive forecast: every step's arithmetic, the safety stock, and stopping and resuming."""
 
+import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from stocktide.errors import InputError
 from stocktide.operators.series import ledger_last_day, material_days
-from stocktide.plans import evaluation, forecast
+from stocktide.plans import backtest, evaluation, forecast, replanning, upkeep
 from stocktide.queries import planning
 from stocktide.queries.series_sql import (
     DAILY_PANEL,
@@ -17,10 +18,21 @@ from stocktide.queries.series_sql import (
     SERIES_CATALOG,
     SERIES_ELIGIBILITY,
 )
-from stocktide.settings import ForecastSettings, Gate, TreeSettings
+from stocktide.session import SHUFFLE_PARTITIONS, session_settings
+from stocktide.settings import BacktestSettings, ForecastSettings, Gate, TreeSettings
 from stocktide.sources.reports import read_report
-from stocktide.sources.tables import requisitions
-from tests.support import assert_same_rows, ledger_of, rows_of, run_sql, sql_value, stop_before_commit, stored_rows
+from stocktide.sources.tables import requisition_updates, requisitions
+from tests.support import (
+    LEDGER_SCHEMA,
+    assert_same_rows,
+    at,
+    ledger_of,
+    rows_of,
+    run_sql,
+    sql_value,
+    stop_before_commit,
+    stored_rows,
+)
 
 TREES = TreeSettings(n_trees=20, max_depth=3, max_leaves=6)
 QUICK = ForecastSettings(end=date(2025, 6, 30), validation_trees=TREES, final_trees=TREES)
@@ -139,6 +151,65 @@ def test_accuracy_compares_a_past_forecast_with_days_that_it_never_saw(spark):
     assert rows_of(accuracy) == [pytest.approx((1, "A", 0, 14, 20, ((36 + 3 * 16) / 7) ** 0.5, (6 + 3 * 4) / 7, 6 / 7))]
 
 
+def test_the_accuracy_query_judges_the_ledger_s_last_91_days(spark, output):
+    ledger = ledger_of(spark, (1, date(2025, 5, 31), [4] * 140 + [1000] + [6] * 90, "A"))
+    ledger.write.parquet(f"{output}/requisitions.parquet")
+    totals = planning.forecast_accuracy(spark, output).select("actual_total", "forecast_total")
+    assert rows_of(totals) == [(1000 + 6 * 90, 4 * 5 * 13)]
+
+
+def test_results_do_not_depend_on_the_order_of_the_rows(spark, output):
+    pick, lines = random.Random(0), []
+    for material in range(3):
+        for back in range(500):
+            [day] = pick.choices([(pick.randint(1, 9),), (0.1, 0.2, -0.3), (0.7, 0.1, -0.8), ()], [30, 4, 4, 62])
+            lines += [(at(date(2025, 5, 28) - timedelta(days=back)), material, float(qty), "A") for qty in day]
+    lines, results = [(row_id, *line) for row_id, line in enumerate(lines)], []
+    for partitions in (1, 7):
+        ledger = spark.createDataFrame(pick.sample(lines, len(lines)), LEDGER_SCHEMA).repartition(partitions)
+        daily = material_days(ledger)
+        tables = [
+            daily,
+            backtest.backtest_plan(daily, BacktestSettings(trees=TREES)),
+            forecast.validation_sigma(daily, QUICK),
+            forecast.forecast_daily(daily, ledger_last_day(ledger), QUICK),
+        ]
+        with session_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+            results.append(list(map(rows_of, tables)))
+            forecast.resume_forecast(ledger, output, QUICK, parts=2, stop_after=1)
+    assert results[0] == results[1] and all(row[2] == int(row[2]) for row in results[0][0])
+    assert rows_of(forecast.stored_forecast(spark, output).read()) == results[0][-1]
+
+
+def test_a_stopped_refresh_ends_with_the_forecast_of_the_merged_ledger(spark, awkward_dir, output):
+    original, updates = requisitions(spark, awkward_dir), requisition_updates(spark, awkward_dir)
+    ledger = upkeep.stored_ledger(spark, f"{output}/ledger", original)
+    replanning.start_forecast(ledger, output, QUICK)
+    before = read_report(spark, output, forecast.MONTHLY_TABLE)
+    with stop_before_commit(1):
+        replanning.refresh_forecast(ledger, updates, output, QUICK)
+    report = replanning.refresh_forecast(ledger, updates, output, QUICK)
+    fresh = rows_of(forecast.forecast_daily(material_days(ledger.read()), ledger_last_day(ledger.read()), QUICK))
+    assert rows_of(report[forecast.DAILY_TABLE]) == fresh
+
+    expected = """
+        SELECT material, month, later.item_class, material IN (
+                   SELECT material FROM requisitions SEMI JOIN requisition_updates USING (row_id) WHERE material NOTNULL
+                   UNION SELECT material FROM merged WHERE outcome <> 'kept' AND material NOTNULL) AS touched,
+               earlier.forecast_qty AS previous_qty, later.forecast_qty,
+               coalesce(later.forecast_qty, 0) - coalesce(earlier.forecast_qty, 0) AS change_qty
+        FROM earlier FULL JOIN later USING (material, month)
+    """
+    tables = {"earlier": before, "later": report[forecast.MONTHLY_TABLE], "merged": ledger.read()}
+    changes = report[replanning.CHANGES_TABLE]
+    assert_same_rows(changes.drop("previous_stock", "safety_stock"), run_sql(expected, awkward_dir, **tables))
+    untouched = changes.where("NOT touched")
+    assert rows_of(untouched.selectExpr("previous_stock = safety_stock").distinct()) == [(True,)]
+    refitted = spark.read.parquet(str(max(Path(output, "models").iterdir())))
+    assert refitted.join(untouched, "material").isEmpty()
+    assert rows_of(replanning.refresh_forecast(ledger, updates, output, QUICK)[forecast.DAILY_TABLE]) == fresh
+
+
 def test_resumed_forecast_equals_the_uninterrupted_one(sample):
     expected = """
         SELECT material, item_class, min(day) AS first_day, max(day) AS last_day, count(*) AS forecast_days,
