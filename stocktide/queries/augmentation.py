@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.draws import draw_bits, uniform
+from stocktide.functions.draws import large_number
 from stocktide.operators import activity, diffusion, profiles, sampling, synthesis
 from stocktide.operators.cleaning import clean_ledger, resolve_columns
-from stocktide.operators.partitioning import join_on_keys, spread
-from stocktide.plans import augment
-from stocktide.session import task_count
+from stocktide.operators.partitioning import expand_counts, join_on_keys, spread
+from stocktide.plans import augment, chains
 from stocktide.settings import AugmentSettings, DiffusionSettings
 from stocktide.sources.scratch import materialize, scratch_folder
-from stocktide.sources.tables import raw_requisitions
+from stocktide.sources.tables import raw_requisitions, raw_workbooks
 
 SITE = ("site",)
 
@@ -26,6 +25,12 @@ def augment_history_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, AugmentSettings(by=SITE))
 
 
+def augment_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all raw workbooks as one ledger with synthetic history, each row in a real workbook's layout."""
+    report = chains.augment_workbooks(raw_workbooks(spark, data_dir), scratch_folder(spark, "report"))
+    return report[augment.LEDGER_TABLE]
+
+
 def provenance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The augmented ledger's real and synthetic rows per site and in all, beside each site's expected share."""
     raw = raw_requisitions(spark, data_dir)
@@ -95,7 +100,8 @@ def expand_synthetic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated volumes as single tagged rows, with quantities around the whole ledger's mean."""
     model = _replayed(spark, data_dir)
     mean_qty = activity.ledger_profile(model.activity).select("mean_qty").scalar()
-    return synthesis.synthetic_rows(model.volumes().withColumn("mean_qty", mean_qty), SITE, "calibrated_rows")
+    volumes = model.volumes().select(*SITE, "day", "calibrated_rows", mean_qty.alias("mean_qty"))
+    return synthesis.synthetic_rows(volumes, SITE, "calibrated_rows")
 
 
 def item_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +115,13 @@ def sample_weighted_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One drawn record for every planned synthetic row, under each of the two weightings."""
     raw, settings = raw_requisitions(spark, data_dir), AugmentSettings()
     details, weightings = resolve_columns(raw.columns).details, ["id", "record"]
-    plan = activity.backfill_plan(activity.ledger_profile(activity.daily_activity(clean_ledger(raw), ())), settings)
-    numbers = spark.range(1, (plan.first()["target_rows"] or 0) + 1, numPartitions=task_count(spark))
-    slots = numbers.select(F.explode(F.lit(weightings)).alias("weighting"), F.col("id").alias("draw_no"))
     weights = F.map_from_arrays(F.lit(weightings), F.array(*(f"{name}_weight" for name in weightings)))
-    population = sampling.item_weights(raw, details).select(*details, F.explode(weights).alias("weighting", "weight"))
-    draw = uniform(draw_bits(settings.seed, "item", *slots.columns))
-    return sampling.sample_weighted(slots, population, ["weighting"], draw)
+    records = sampling.item_weights(raw, details).select(*details, F.explode(weights).alias("weighting", "weight"))
+    population = sampling.Population(records, ["weighting"])
+    plan = activity.backfill_plan(activity.ledger_profile(activity.daily_activity(clean_ledger(raw), ())), settings)
+    orders = population.with_line(plan.select(F.explode(F.lit(weightings)).alias("weighting"), "target_rows"))
+    slots = expand_counts(orders, ["weighting"], "target_rows", "draw_no")
+    return population.sample_weighted(slots, large_number(settings.seed, "item", "weighting", "draw_no"))
 
 
 def approx_frequent_materials(spark: SparkSession, data_dir: str) -> DataFrame:

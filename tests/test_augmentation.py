@@ -1,17 +1,20 @@
 """The random stages of the augmentation: their distributions, their laws and their repeatability."""
 
+import csv
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stocktide.errors import InputError
-from stocktide.operators import sampling, synthesis
+from stocktide.learners.noise import noisy_copies
+from stocktide.operators import diffusion, sampling, synthesis
 from stocktide.operators.cleaning import RawLayout, clean_ledger
-from stocktide.plans import augment
-from stocktide.queries import augmentation, planning
+from stocktide.plans import augment, chains, ingest
+from stocktide.queries import augmentation, ledgers, planning
 from stocktide.queries.augmentation_sql import (
     BACKFILL_PLAN,
     CALIBRATED_VOLUME,
@@ -23,8 +26,9 @@ from stocktide.queries.ledgers_sql import CLEAN_RAW_LEDGER
 from stocktide.queries.series_sql import SERIES_CATALOG, SERIES_ELIGIBILITY
 from stocktide.session import session_settings
 from stocktide.settings import SYNTHETIC, AugmentSettings, DiffusionSettings
+from stocktide.sources.reports import report_path
 from stocktide.sources.tables import raw_requisitions
-from tests.support import assert_same_rows, rows_of, run_sql, sql_value, stored_rows
+from tests.support import assert_same_rows, rows_of, run_sql, sql_value, stored_rows, workbook
 
 QUICK = AugmentSettings(diffusion=DiffusionSettings(hidden=(16,), max_epochs=3))
 RECORD = "(material, description, material_group, uom, site, item_class)"
@@ -43,6 +47,11 @@ def assert_drawn_in_proportion(drawn: str, weights: str, data_dir: str, **result
     assert sql_value(verdict, data_dir, **results)
 
 
+def sampled(slots, records, draw):
+    population = sampling.Population(records, ["site"])
+    return population.sample_weighted(population.with_line(slots), draw)
+
+
 def test_pairs_are_windows_with_scheduled_noise(sample, sample_dir):
     joined = f"""
         SELECT replica, noise_step, model_input, noise, scaled_counts FROM pairs FULL JOIN ({COUNT_WINDOWS}) AS windows
@@ -59,6 +68,30 @@ def test_pairs_are_windows_with_scheduled_noise(sample, sample_dir):
     assert len(np.unique(noise)) == noise.size
 
 
+def test_a_task_makes_the_same_pairs_as_spark(spark, awkward_dir):
+    windows, settings = augmentation.count_windows(spark, awkward_dir).where("site IS NULL"), AugmentSettings()
+    pairs = diffusion.noise_sequences(windows, ["site"]).orderBy("replica", "start_day").toArrow()
+    seeded = diffusion.with_draw_bits(windows, ["site"], settings.seed)
+    held = diffusion.as_windows(seeded.orderBy("start_day").toArrow())
+    for name, made in zip(("model_input", "noise"), noisy_copies(held, range(1, 11), settings.diffusion)):
+        assert made == pytest.approx(np.array(pairs[name].to_pylist()), abs=1e-6)
+
+
+def test_a_sparse_site_s_samples_stay_near_its_range(spark):
+    days = [(1, datetime(2022 + n // 12, 1 + n % 12, 1 + n % 27), 1.0) for n in range(0, 30, 2)]
+    cleaned = spark.createDataFrame(days, "site int, ts timestamp_ntz, qty double")
+    values = augment.ActivityModel(cleaned, ["site"]).sampled_series().toArrow()["scaled_value"].to_numpy()
+    assert len(values) == 731 and np.abs(values).max() < 5
+
+
+def test_a_mistyped_year_is_learnt_in_blocks_without_dropping_a_day(spark):
+    days = [(1, datetime(1972, 1, 1), 1.0), (1, datetime(2022, 1, 1), 1.0)]
+    cleaned = spark.createDataFrame(days, "site int, ts timestamp_ntz, qty double")
+    model = augment.ActivityModel(cleaned, ["site"], QUICK).denoisers().first()
+    assert model.n_windows == (date(2022, 1, 1) - date(1972, 1, 1)).days + 1 - 15 > 4 * diffusion.WINDOWS_PER_BLOCK
+    assert model.fresh_mse < 0.6
+
+
 def test_denoisers_beat_predicting_zero_on_fresh_pairs(sample, sample_dir):
     models = sample(augmentation.fit_denoisers)
     sizes = f"""
@@ -157,7 +190,7 @@ def test_evenly_spaced_draws_hit_each_record_exactly_as_often_as_it_weighs(spark
     population = spark.createDataFrame([*records, (7, "elsewhere", 9)], "site int, name string, weight long")
     slots = spark.range(total).withColumn("site", F.lit(None).cast("int"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        drawn = sampling.sample_weighted(slots, population, ["site"], (F.col("id") + 0.5) / total)
+        drawn = sampled(slots, population, F.col("id") + 7 * total)
         assert set(rows_of(drawn.groupBy("site", "name").count())) == set(records)
 
 
@@ -165,10 +198,19 @@ def test_weights_may_add_up_to_more_than_a_long_holds(spark):
     records = [(1, f"item {n}", 2**62) for n in range(4)] + [(1, "rare", 1)]
     slots = spark.range(400).withColumn("site", F.lit(1))
     population = spark.createDataFrame(records, "site int, name string, weight long")
-    drawn = sampling.sample_weighted(slots, population, ["site"], (F.col("id") + 0.5) / 400)
+    drawn = sampled(slots, population, (2 * F.col("id") + 1).cast("decimal(38, 0)") * (2**64 // 800))
     assert rows_of(drawn.groupBy("name").count()) == [(f"item {n}", 100) for n in range(4)]
 
 
+def test_a_light_record_beside_huge_ones_gets_exactly_its_points(spark):
+    records = [(1, f"item {n}", 2**62) for n in range(4)] + [(1, "rare", 3)]
+    slots = spark.range(500).withColumn("site", F.lit(1))
+    population = spark.createDataFrame(records, "site int, name string, weight long")
+    around_borders = F.least(F.expr("(id % 5)::decimal(38, 0)") * 2**62 + F.expr("id div 5"), F.expr(f"{2**64 + 2}BD"))
+    drawn = sampled(slots.withColumn("point", around_borders).dropDuplicates(["point"]), population, F.col("point"))
+    assert drawn.where("name = 'rare'").count() == 3
+
+
 @pytest.mark.parametrize(
     ("query", "scope"), [(augmentation.augment_history, "ledger"), (augmentation.augment_history_by_site, "site")]
 )
@@ -273,6 +315,47 @@ def test_any_headers_serve_as_details(spark):
         augment.augment_history(raw, replace(QUICK, by=("plant",)), RawLayout())
 
 
+def test_the_input_s_own_headers_can_be_kept(spark, output):
+    rows = [(f"I{n % 3}", "x", datetime(2020, 2, 1 + n), -4) for n in range(20)]
+    headers, settings = ["qty", "provenance", "requisition date", "#Requisition"], replace(QUICK, curve="replay")
+    raw = spark.createDataFrame(rows, "a string, b string, c timestamp_ntz, d int").toDF(*headers)
+    report = augment.run_augmentation(raw, output, settings, RawLayout(), keep_headers=True)
+    assert report[augment.LEDGER_TABLE].columns == [*headers, "Data Type"]
+    assert report[augment.TOTALS_TABLE].first().actual_rows == 20
+    with pytest.raises(InputError, match="keep the input's headers"):
+        augment.run_augmentation(raw, output, settings, RawLayout())
+
+
+def test_workbooks_are_written_back_layout_by_layout_in_time_order(spark, output):
+    layouts = [["Item", "ts", "qty", "requisition date", "#Requisition"], [*"abcdef", "Posted", "Amount"]]
+    first = [layouts[0], [1, None, "x", "pending", 1], *([1, 'a,"\n', None, 43_900 - n, 2] for n in range(20))]
+    books = [workbook(first), workbook([layouts[1], *([*[2] * 6, 43_890, 2] for _ in range(9))]), b"damaged"]
+    table = spark.createDataFrame(list(enumerate(books)), "workbook_id long, file_bytes binary")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = chains.augment_workbooks(table.withColumn("file_name", F.lit("a.xlsx")), output, QUICK)
+    assert rows_of(report[ingest.REFUSED_TABLE]) == [(2, "a.xlsx", "unreadable")]
+    written = report[chains.LAYOUTS_TABLE].orderBy(F.desc("actual_rows")).collect()
+    assert [(row.headers[:-1], row.actual_rows) for row in written] == list(zip(layouts, (21, 9)))
+    for layout, details in zip(written, ({("1", 'a,"\n', ""), ("1", "", "x")}, {("2",) * 6})):
+        folder = Path(report_path(spark, output), chains.BY_LAYOUT_FOLDER, f"layout={layout.layout}")
+        files = [list(csv.reader(path.read_text().splitlines(True))) for path in sorted(folder.glob("part-*"))]
+        rows = [row for file in files for row in file[1:]]
+        assert all(file[0] == layout.headers for file in files) and len(rows) == layout.total_rows
+        assert [row[-3] or "last" for row in rows] == sorted(row[-3] or "last" for row in rows)
+        assert {tuple(row[:-3]) for row in rows if row[-1] == SYNTHETIC} == details
+
+
+def test_augmented_workbooks_keep_every_real_row_and_draw_records_by_their_item(sample, sample_dir):
+    ledger, loaded = sample(augmentation.augment_from_workbooks), sample(ledgers.ingest_raw_workbooks)
+    real = "FROM ledger WHERE provenance = 'Actual'"
+    kept = run_sql(f"SELECT item_id, details, ts, qty {real}", ledger=ledger)
+    assert_same_rows(kept, loaded.drop_columns(["workbook_id", "row_no"]))
+    record = "(item_id, detail_columns, details, date_column, qty_column)::VARCHAR AS outcome"
+    weights = f"SELECT DISTINCT {record}, if(item_id IS NULL, 1, count(*) OVER (PARTITION BY item_id)) AS weight {real}"
+    drawn = f"SELECT {record} FROM ledger WHERE provenance = '{SYNTHETIC}'"
+    assert_drawn_in_proportion(drawn, weights, sample_dir, ledger=ledger)
+
+
 def test_forecast_from_augmented_history_covers_the_real_materials(sample, sample_dir):
     verdicts = f"""
         SELECT CASE WHEN count(day) = 0 THEN n_days < 60 ELSE count(DISTINCT day) = 214 AND count(*) = 214

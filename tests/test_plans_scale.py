@@ -16,6 +16,7 @@ from stocktide.sources.tables import raw_requisitions, requisitions
 from tests.support import rows_of
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+BY_ONE_KEY = r"Exchange hashpartitioning\((coalesce\([^()]*\), isnull\([^()]*\)|[\w#]+), \d+\)"
 
 
 @pytest.fixture
@@ -36,18 +37,27 @@ def largest_share(table):
     return max(sizes) / sum(sizes)
 
 
+def nodes_between(plan, upper, lower):
+    """The lines of a plan from each node that matches `upper` down to the first one below it that matches `lower`."""
+    lines = plan.splitlines()
+    for start in (number for number, line in enumerate(lines) if re.search(upper, line)):
+        end = next(number for number in range(start + 1, len(lines)) if re.search(lower, lines[number]))
+        yield "\n".join(lines[start : end + 1])
+
+
 def test_backtest_is_two_shuffles_and_one_fit_over_five_columns(spark, small_dir, plan_of):
     plan = plan_of(backtest.backtest_plan(material_days(requisitions(spark, small_dir))))
-    assert (plan.count("Exchange "), plan.count("fit_trees("), plan.count("predict_days(")) == (2, 1, 1)
+    assert (plan.count("Exchange "), plan.count("ArrowEvalPython"), plan.count("fit_and_score(")) == (2, 1, 1)
     assert "Join" not in plan and "partial_sum" in plan
     assert re.search(r"FileScan parquet \[row_id#\w+,ts#\w+,material#\w+,qty#\w+,item_class#\w+\]", plan)
     assert "PushedFilters: [IsNotNull(material), IsNotNull(ts)]" in plan
 
 
-def test_forecast_fits_twice_and_steps_once_without_a_join(spark, small_dir, plan_of):
+def test_forecast_validates_refits_and_steps_in_one_python_stage_without_a_join(spark, small_dir, plan_of):
     ledger = requisitions(spark, small_dir)
     plan = plan_of(forecast.forecast_daily(material_days(ledger), ledger_last_day(ledger)))
-    assert (plan.count("Exchange hashpartitioning"), plan.count("fit_trees("), plan.count("step_forward(")) == (2, 2, 1)
+    steps = ["Exchange hashpartitioning", "ArrowEvalPython", "fit_and_score(", "fit_and_step("]
+    assert [plan.count(step) for step in steps] == [2, 1, 1, 1]
     assert "Join" not in plan
 
 
@@ -64,6 +74,15 @@ def test_features_and_baselines_need_neither_python_nor_a_join(spark, small_dir,
 def test_augmentation_has_only_equi_joins_and_forces_no_broadcast(spark, small_dir, plan_of, by):
     plan = plan_of(augment.augment_history(raw_requisitions(spark, small_dir), AugmentSettings(by=by)))
     assert not re.search("Cartesian|Broadcast", plan) and plan.count("fit_network(") == 1
+    by_group_alone = list(nodes_between(plan, BY_ONE_KEY, "Exchange|FileScan"))
+    assert by_group_alone and not any("row_no" in stage for stage in by_group_alone)
+
+
+def test_materials_are_picked_out_only_after_the_daily_sum(spark, small_dir, plan_of):
+    plan = plan_of(material_days(requisitions(spark, small_dir), only=spark.range(5).toDF("material")))
+    stages = nodes_between(plan, "Exchange", "Exchange|FileScan|Range")
+    [from_ledger] = [stage for stage in stages if "FileScan" in stage]
+    assert "partial_sum" in from_ledger and re.search(r"hashpartitioning\(material#\w+, day#", from_ledger)
 
 
 def test_one_huge_count_is_expanded_by_many_tasks(spark):
