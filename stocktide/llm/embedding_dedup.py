@@ -4,8 +4,8 @@ Each pass sorts the vectors by the concatenated signs of random projections and
 is compared with itself and the next. Where vectors with the same leading signs fill more windows, all those windows are
 compared with each other too, so a dense group loses nothing to the window's size and still never meets in one task.
 
-Pairs are counted where they are verified and are not listed. A pair belongs to the first pass in which its leading signs
-agree. Only the rare pair that is found without ever agreeing is written out, to be counted once across the passes.
+Pairs are counted where they are verified and are not listed. A pair belongs to the first pass in which its leading
+signs agree. Only the rare pair that is found without ever agreeing is written out, to be counted once across passes.
 """
 
 import math
@@ -87,8 +87,8 @@ def near_duplicate_vectors(
     roots = connected_components(found.where("node > root"))
     labels = distinct.join(degrees, "node", "left").join(roots, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
-    labelled = rows.join(labels, "vector", "left")
-    labelled = labelled.select("vec_id", n_links.alias("n_links"), F.coalesce("root", "node", "vec_id").alias("component_id"))
+    component_id = F.coalesce("root", "node", "vec_id").alias("component_id")
+    labelled = rows.join(labels, "vector", "left").select("vec_id", n_links.alias("n_links"), component_id)
     return labelled.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
@@ -98,7 +98,8 @@ def _pair_windows(vectors: DataFrame, count: int, passes: Passes, size: int) ->
     placed = number_in_order(keys, ["pass_no", "key", "node"], "place")
     placed = placed.withColumn("window", whole_quotient((F.col("place") - 1) % count, F.lit(size)))
     members = placed.select("pass_no", "window", "node").join(vectors, "node").repartition("pass_no", "window")
-    members = members.groupBy("pass_no", "window").agg(F.collect_list(F.struct("node", "copies", "vector")).alias("left"))
+    member = F.struct("node", "copies", "vector")
+    members = members.groupBy("pass_no", "window").agg(F.collect_list(member).alias("left"))
 
     leading = F.shiftright("key", KEY_BITS - passes.leading_bits)
     ends = placed.groupBy("pass_no", "window").agg(F.min(leading).alias("first"), F.max(leading).alias("last"))

@@ -117,8 +117,8 @@ def _index_templates(spark: SparkSession, templates: Sequence[tuple[str, str]])
     """Each term's `idf`, the templates' unit vectors by term, and the `idf` of a term that no template has."""
     licenses, texts = map(list, zip(*templates))
     numbers = spark.range(len(templates), numPartitions=1).select(F.col("id").cast("int").alias("template"))
-    table = numbers.withColumns({"license": F.get(F.lit(licenses), "template"), "passage": F.get(F.lit(texts), "template")})
-    terms = materialize(_count_terms(table, ["template", "license"]), "templates")
+    wordings = {"license": F.get(F.lit(licenses), "template"), "passage": F.get(F.lit(texts), "template")}
+    terms = materialize(_count_terms(numbers.withColumns(wordings), ["template", "license"]), "templates")
 
     def idf(users: Column) -> Column:
         return F.log((len(set(licenses)) + 2) / (users + 1))
@@ -158,5 +158,5 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
     )
     lanes = granted.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1))))
     found = join_on_keys(upward, lanes, ["repository", "ancestor", "lane"])
-    nearest = found.groupBy(*place).agg(F.max(F.struct("depth", "license", "similarity", "path", "salts")).alias("above"))
-    return nearest.select(*place, F.explode("above.salts").alias("salt"), F.col("above").dropFields("salts").alias("above"))
+    nearest = F.max(F.struct("depth", "license", "similarity", "path")).alias("above")
+    return found.groupBy(*place, "salts").agg(nearest).select(*place, F.explode("salts").alias("salt"), "above")

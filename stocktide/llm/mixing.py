@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.numbers import whole_quotient
-from stocktide.operators.partitioning import column, expand_counts, join_on_keys
+from stocktide.operators.partitioning import column, expand_counts, join_on_keys, join_salted
 from stocktide.sources.scratch import materialize
 
 _SPACE = r"\x20\x09-\x0D"
@@ -68,9 +68,7 @@ def plan_mix(
 def words_taken(mix: Mix) -> DataFrame:
     """`doc_id, size, source_size, target, taken, source` for each document; `taken` counts repeats."""
     taken = mix.schedule.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    salted = mix.sizes.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_RUNS)))
-    targets = join_on_keys(salted.select("source", "salt").distinct(), mix.sources, ["source"])
-    joined = join_on_keys(salted, targets, ["source", "salt"]).join(taken, "doc_id", "left").fillna({"taken": 0})
+    joined = join_salted(mix.sizes, mix.sources, ["source"], "doc_id").join(taken, "doc_id", "left").fillna({"taken": 0})
     return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -158,7 +156,8 @@ def _cut_blocks(sizes: DataFrame, sources: DataFrame, max_epochs: int, block_wor
     drawn = copies.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
     in_runs = drawn.withColumn("run", F.col("epoch") * _RUNS + F.pmod("draw", F.lit(_RUNS)))
     offsets = join_on_keys(_run_offsets(in_runs, ["source"], F.col("size")), sources, ["source"])
-    placed = _sum_before(in_runs, ["source"], ["draw", "doc_id"], F.col("size"), "start", offsets.where("offset < words"))
+    needed = offsets.where("offset < words")
+    placed = _sum_before(in_runs, ["source"], ["draw", "doc_id"], F.col("size"), "start", needed)
 
     start, end = F.col("start"), F.least(F.col("start") + F.col("size"), F.col("words"))
     reached = F.sequence(whole_quotient(start, F.lit(block_words)), whole_quotient(end - 1, F.lit(block_words)))
@@ -183,7 +182,7 @@ def _sum_before(
     name: str,
     offsets: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the sum of `value` over the key's earlier rows, by `run` and then `order`, in the runs that have `offsets`."""
+    """Add the sum of `value` over the key's earlier rows, by `run` and then `order`, in the runs of `offsets`."""
     offsets = _run_offsets(table, keys, value) if offsets is None else offsets
     within = Window.partitionBy(*keys, "run").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     joined = join_on_keys(table, offsets, [*keys, "run"])

@@ -21,7 +21,9 @@ FROM reached GROUP BY vec_id
 """
 
 NEAREST_BY_INNER_PRODUCT = f"""
-WITH vectors AS MATERIALIZED (SELECT vec_id, list_transform(vector, x -> floor(64 * x)) AS vector FROM ({_COMPLETE_VECTORS})),
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, list_transform(vector, x -> floor(64 * x)) AS vector FROM ({_COMPLETE_VECTORS})
+),
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q, vectors c WHERE q.vec_id % 20 = 0 AND q.vec_id <> c.vec_id

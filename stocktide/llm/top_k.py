@@ -11,6 +11,7 @@ finished queries leave.
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,15 @@ _PAIRS_AT_ONCE = 8192
 _SLACK = 1e-9
 
 
+class _Block(NamedTuple):
+    """Vectors in a task. The product of a query's and a candidate's row of `bounding` is at least their score."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+    bounding: np.ndarray
+
+
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, block_size: int = 4096) -> DataFrame:
     """`query_id, rank, vec_id, score`: each query's `k` best candidates, or all if there are fewer.
 
@@ -53,7 +63,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, b
         block_count, width = blocks.agg(F.count("*"), F.max("width")).first()
         width = max(width or 0, 1)
         search = partial(_search_blocks, k, *_singular_directions(blocks, width))
-        best, first = _best_of(blocks.limit(0).mapInArrow(search, schema), k), 0
+        best, first = _best_of(candidates.sparkSession.createDataFrame([], schema), k), 0
         while first < block_count:
             stop = min(block_count, max(1, first * _WAVE_GROWTH))
             wave = blocks.where(F.col("block").between(first, stop - 1))
@@ -62,13 +72,15 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, b
             unfinished = waiting.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", "floor"))
             unfinished = unfinished.where(F.col("length") * (longest * (1 + _SLACK)) >= F.col("floor"))
             found = _meet(unfinished, wave, first, stop, width).mapInArrow(search, schema)
-            best, first = materialize(_best_of(found.unionByName(best.drop("rank")), k), "best"), stop
-        return best if block_count else materialize(best, "best")
+            store = temporary if stop < block_count else materialize
+            best, first = store(_best_of(found.unionByName(best.drop("rank")), k), "best"), stop
+    return best
 
 
 def _usable(table: DataFrame, score_type: str) -> DataFrame:
     complete = table.where(F.col("vec_id").isNotNull() & is_complete("embedding"))
-    vectors = complete.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{score_type}>").alias("vector"))
+    vector = F.col("embedding").cast(f"array<{score_type}>").alias("vector")
+    vectors = complete.select(F.col("vec_id").cast("long"), vector)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     limit = 2.0**63 if score_type == "long" else np.finfo(np.float64).max
     return vectors.distinct().withColumn("length", F.sqrt(square)).where(F.col("length") < limit**0.5 * (1 - _SLACK))
@@ -123,30 +135,33 @@ def _best_of(found: DataFrame, k: int) -> DataFrame:
 def _search_blocks(
     k: int, directions: np.ndarray, leading: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def unpack(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
-        """A block's first field, ids and vectors, and rows whose products with each other are the upper bounds."""
-        first_field, ids, vectors = block.values.flatten()
-        vectors = as_matrix(vectors, len(directions))
+    def unpack(members: pa.StructArray) -> _Block:
+        vectors = as_matrix(members.field("vector"), len(directions))
         rotated = vectors @ directions
         lengths, remainders = np.linalg.norm(rotated, axis=1), np.linalg.norm(rotated[:, leading:], axis=1)
         bounding = np.column_stack([rotated[:, :leading], remainders, lengths * _SLACK**0.5])
-        return first_field.to_numpy().copy(), ids.to_numpy(), vectors, lengths, bounding
+        return _Block(members.field("vec_id").to_numpy(), vectors, lengths, bounding)
 
     for batch in batches:
-        for query_block, candidate_block in zip(*batch.columns):
-            floors, query_ids, queries, query_lengths, query_bounding = unpack(query_block)
-            _, ids, candidates, lengths, bounding = unpack(candidate_block)
-            best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, candidates.dtype)
-            for start in range(0, len(ids), _TILE):
-                active = np.flatnonzero(query_lengths * lengths[start] * (1 + _SLACK) >= floors)
-                if not len(active):
-                    break
-                row, offset = np.nonzero(query_bounding[active] @ bounding[start : start + _TILE].T >= floors[active, None])
-                query, candidate = active[row], start + offset
-                scores = _exact_scores(queries, query, candidates, candidate)
-                counts = (scores >= floors[query]) & (query_ids[query] != ids[candidate])
-                best = _keep_best(k, floors, *map(np.append, best, (query[counts], ids[candidate[counts]], scores[counts])))
-            yield pa.record_batch({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
+        for queries, candidates in zip(*batch.columns):
+            floors = queries.values.field("floor").to_numpy().copy()
+            yield _search(unpack(queries.values), unpack(candidates.values), floors, k)
+
+
+def _search(queries: _Block, candidates: _Block, floors: np.ndarray, k: int) -> pa.RecordBatch:
+    """Each query's `k` best among those candidates, sorted by descending length, that reach its floor."""
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, candidates.vectors.dtype)
+    for start in range(0, len(candidates.ids), _TILE):
+        active = np.flatnonzero(queries.lengths * candidates.lengths[start] * (1 + _SLACK) >= floors)
+        if not len(active):
+            break
+        bounds = queries.bounding[active] @ candidates.bounding[start : start + _TILE].T
+        row, offset = np.nonzero(bounds >= floors[active, None])
+        query, candidate = active[row], start + offset
+        ids, scores = candidates.ids[candidate], _exact_scores(queries.vectors, query, candidates.vectors, candidate)
+        counts = (scores >= floors[query]) & (queries.ids[query] != ids)
+        best = _keep_best(k, floors, *map(np.append, best, (query[counts], ids[counts], scores[counts])))
+    return pa.record_batch({"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2]})
 
 
 def _exact_scores(queries: np.ndarray, query: np.ndarray, candidates: np.ndarray, candidate: np.ndarray) -> np.ndarray:

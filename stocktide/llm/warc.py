@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from stocktide.llm.batches import bundles, rows, values
 from stocktide.llm.dom import Element, block_text, parse_html
 from stocktide.llm.warc_format import (
-    Message,
     digest,
     digest_matches,
     entity,
@@ -172,7 +171,7 @@ def _linked_record(warc_type: str, content: str, source: dict, sibling_id: str |
 
 
 def _describe_page(elements: list[Element]) -> dict:
-    titles = (" ".join(element.children[0].split()) for element in elements if element.tag == "title" and element.children)
+    titles = (" ".join(text.split()) for element in elements if element.tag == "title" for text in element.children)
     links = [
         {"tag": element.tag, "url": url, "text": block_text([element])}
         for element in elements

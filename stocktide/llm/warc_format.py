@@ -38,7 +38,8 @@ def parse_message(data: bytes) -> Message:
     gap = _BLANK_LINE.search(data)
     first_line, *lines = re.split(r"\r?\n", re.sub(r"\r?\n[ \t]+", " ", data[: gap.start()].decode(errors="replace")))
     fields = (line.partition(":") for line in lines)
-    return Message(first_line, [(name.strip(), value.strip()) for name, colon, value in fields if colon], data[gap.end() :])
+    headers = [(name.strip(), value.strip()) for name, colon, value in fields if colon]
+    return Message(first_line, headers, data[gap.end() :])
 
 
 def parse_record(data: bytes) -> Message:

@@ -103,4 +103,5 @@ def test_the_step_visits_every_point(slots):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_a_corpus_without_words_gives_nothing(spark, rows):
-    assert [(row.target, row.taken) for row in words_taken(mix_of(frame(spark, rows, SCHEMA))).collect()] == [(0, 0)] * len(rows)
+    found = words_taken(mix_of(frame(spark, rows, SCHEMA))).collect()
+    assert [(row.target, row.taken) for row in found] == [(0, 0)] * len(rows)

@@ -47,7 +47,8 @@ def test_held_out_documents_are_classified_well(sample, sample_dir):
 
 def test_pages_give_the_text_of_their_article_element(sample, sample_dir):
     def article(page):
-        blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split(r"</?(?:p|h1|br)>", inside.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     found = {row["page_id"]: row["text"] for row in sample(queries.page_texts).to_pylist()}
@@ -85,7 +86,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     words = [sum(len(row.text.split()) for row in rows) for rows in (shortened, mixed)]
     assert abs(words[0] - words[1]) <= 10 and len({row.doc_id for row in mixed}) < min(len(mixed), len(shortened))
     library = sentencepiece.SentencePieceProcessor(model_file=queries.piece_model_path())
-    assert sorted((row.doc_id, row.token_ids) for row in encoded) == sorted((row.doc_id, library.encode(row.text)) for row in mixed)
+    expected = sorted((row.doc_id, library.encode(row.text)) for row in mixed)
+    assert sorted((row.doc_id, row.token_ids) for row in encoded) == expected
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(encoded)
 
 

@@ -81,7 +81,8 @@ def test_anchors_too_common_for_one_shard_lose_nothing(spark, many_small_tasks):
         return "".join(draw.choices("ab", k=draw.randint(3, 12)))
 
     texts = dict(enumerate([noise() + "the hot line" + noise() for _ in range(300)] + ["one and the same text"] * 150))
-    assert as_cuts(cut_repeats(frame(spark, texts.items()), window=18, shard_bytes=1500).collect()) == plain_cuts(texts, 18)
+    found = cut_repeats(frame(spark, texts.items()), window=18, shard_bytes=1500).collect()
+    assert as_cuts(found) == plain_cuts(texts, 18)
 
 
 def test_removal_keeps_other_columns_and_whole_characters(spark):

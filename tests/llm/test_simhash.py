@@ -19,8 +19,8 @@ def plain_fingerprint(text):
 
 
 def close_groups(fingerprints, distance):
-    pairs = combinations(fingerprints, 2)
-    return components(fingerprints, (p for p in pairs if (fingerprints[p[0]] ^ fingerprints[p[1]]).bit_count() <= distance))
+    pairs = combinations(fingerprints.items(), 2)
+    return components(fingerprints, ((a, b) for (a, x), (b, y) in pairs if (x ^ y).bit_count() <= distance))
 
 
 def signed(number):

@@ -36,7 +36,8 @@ def plain_top(vectors, query_ids, k):
 def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
     vectors = clustered_vectors()
     alone = [*UNUSABLE, (-5, []), (-6, [0.0] * 16), (-7, [0.0] * 16)]
-    found = near_duplicate_vectors(frame(spark, [*enumerate(vectors.tolist()), *alone, (None, [1.0])], DOUBLES), window=16)
+    rows = [*enumerate(vectors.tolist()), *alone, (None, [1.0])]
+    found = near_duplicate_vectors(frame(spark, rows, DOUBLES), window=16)
     links = plain_links(vectors)
     roots = components(range(len(vectors)), np.argwhere(links).tolist())
     expected = [(i, links[i].sum(), root, i == root) for i, root in roots.items()] + [(i, 0, i, True) for i, _ in alone]
@@ -45,7 +46,8 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
 
 def test_few_passes_count_no_pair_twice_and_keep_their_recall(spark):
     vectors = clustered_vectors()
-    found = near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), DOUBLES), window=16, miss_rate=0.1).collect()
+    table = frame(spark, enumerate(vectors.tolist()), DOUBLES)
+    found = near_duplicate_vectors(table, window=16, miss_rate=0.1).collect()
     degrees = plain_links(vectors).sum(axis=1)
     assert all(row.n_links <= degrees[row.vec_id] for row in found)
     assert sum(row.n_links for row in found) >= 0.9 * degrees.sum()
@@ -66,7 +68,8 @@ def test_the_miss_rate_holds_at_any_size(vectors):
 def test_the_search_is_exact_with_ties_and_uneven_lengths(spark):
     draw = np.random.default_rng(2)
     matrix = draw.integers(-3, 4, (400, 6)) * [9, 4, 2, 1, 1, 1] * draw.choice([1, 1, 1, 20], (400, 1))
-    vectors = dict(enumerate([*matrix.tolist(), *[matrix[3].tolist()] * 30, [0] * 6, [], [5, 5], [2**31 + 1, 1], [2**31 + 1]]))
+    odd = [[0] * 6, [], [5, 5], [2**31 + 1, 1], [2**31 + 1]]
+    vectors = dict(enumerate([*matrix.tolist(), *[matrix[3].tolist()] * 30, *odd]))
     rows = [*vectors.items(), (3, vectors[3]), (None, [1]), (-1, None), (-2, [1, None]), (-3, [2**62])]
     table, query_ids = frame(spark, rows, LONGS), [*range(0, 430, 7), *range(430, 435)]
     found = top_inner_products(table.where(table.vec_id.isin([*query_ids, -1, -2, -3])), table, k=12, block_size=10)
@@ -76,9 +79,10 @@ def test_the_search_is_exact_with_ties_and_uneven_lengths(spark):
 def test_doubles_are_searched_across_tiles_and_few_candidates_are_all_returned(spark):
     vectors = dict(enumerate((np.random.default_rng(3).integers(-64, 64, (700, 8)) / 16).tolist()))
     table = frame(spark, [*vectors.items(), *UNUSABLE], DOUBLES)
-    assert sorted(top_inner_products(table.where("vec_id < 9"), table, k=5).collect()) == sorted(plain_top(vectors, range(9), 5))
-    few = table.where("vec_id < 3")
-    assert sorted(top_inner_products(few, few).collect()) == sorted(plain_top({i: vectors[i] for i in range(3)}, range(3), 20))
+    found = top_inner_products(table.where("vec_id < 9"), table, k=5).collect()
+    assert sorted(found) == sorted(plain_top(vectors, range(9), 5))
+    few, vectors = table.where("vec_id < 3"), {i: vectors[i] for i in range(3)}
+    assert sorted(top_inner_products(few, few).collect()) == sorted(plain_top(vectors, range(3), 20))
 
 
 def test_quantizing_rounds_down(spark):
