@@ -68,7 +68,8 @@ def plan_mix(
 def words_taken(mix: Mix) -> DataFrame:
     """`doc_id, size, source_size, target, taken, source` for each document; `taken` counts repeats."""
     taken = mix.schedule.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    joined = join_salted(mix.sizes, mix.sources, ["source"], "doc_id").join(taken, "doc_id", "left").fillna({"taken": 0})
+    with_targets = join_salted(mix.sizes, mix.sources, ["source"], "doc_id")
+    joined = with_targets.join(taken, "doc_id", "left").fillna({"taken": 0})
     return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
