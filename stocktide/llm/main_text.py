@@ -33,6 +33,7 @@ _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _PARAGRAPHS = HEADINGS | frozenset("blockquote p pre".split())
+_ARTICLE_PARTS = _PARAGRAPHS | {"figure", "section"}
 _CONTAINERS = BLOCKS - _PARAGRAPHS
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -69,9 +70,8 @@ def article_text(html: str) -> str:
     _add_densities(measures, max(whole[elements[0]].link_chars, 1) / max(whole[elements[0]].chars, 1))
 
     titled = [element for element in measures if _is_titled_text(element, measures)]
-    scope = max(titled, key=lambda element: (element.tag == "article", measures[element].chars), default=elements[0])
-    containers = (e for e in _under(scope, measures) if measures[e].has_lines and e.tag in _CONTAINERS)
-    densest = max(containers, key=lambda element: measures[element].density_sum, default=scope)
+    scope = max(titled, key=lambda e: (e.tag == "article", e.tag != "main", measures[e].chars), default=elements[0])
+    densest = max(_containers(scope, measures), key=lambda element: measures[element].density_sum)
     threshold = min(measures[element].density for element in _path_to_body(densest))
     article = _whole_article(densest, measures)
     link_lists = {element for element, own in measures.items() if _is_link_list(element, own, threshold)}
@@ -80,7 +80,11 @@ def article_text(html: str) -> str:
 
 @dataclass(slots=True)
 class _Measure:
-    """What lies under an element. `own_chars` are those of its own text, outside any child."""
+    """What lies under an element.
+
+    `own_chars` are those of its own text, outside any child. `text_sum` is the part of `density_sum` that comes from
+    paragraphs and not from boxes of them.
+    """
 
     in_article: bool
     own_chars: int
@@ -93,6 +97,7 @@ class _Measure:
     has_article: bool = False
     density: float = 0.0
     density_sum: float = 0.0
+    text_sum: float = 0.0
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
@@ -131,9 +136,11 @@ def _add_densities(measures: dict[Element, _Measure], page_link_share: float) ->
     """An element's own text counts among its children, as one without tags."""
     for element, own in measures.items():
         own.density = composite_density(own.chars, own.tags, own.link_chars, own.links, page_link_share)
-        own.density_sum = composite_density(own.own_chars, 0, 0, 0, page_link_share)
+        own.density_sum = own.text_sum = composite_density(own.own_chars, 0, 0, 0, page_link_share)
         if element.parent:
             measures[element.parent].density_sum += own.density
+            is_box = own.has_lines and own.tags > 1 and element.tag not in _ARTICLE_PARTS
+            measures[element.parent].text_sum += 0 if is_box else own.density
 
 
 def _declares_article(element: Element) -> bool:
@@ -145,7 +152,7 @@ def _is_furniture(element: Element, own: _Measure, page: _Measure) -> bool:
     attributes = element.attributes() if element.markup else {}
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return True
-    if own.has_article:
+    if own.has_article or element.parent and element.parent.tag in ("code", "pre"):
         return False
     if element.tag in _FURNITURE_TAGS - {"form"} or attributes.get("role") in _FURNITURE_ROLES:
         return True
@@ -179,50 +186,70 @@ def _under(top: Element, measures: dict[Element, _Measure]) -> list[Element]:
     return list(found)
 
 
-def _has_title_and_paragraphs(element: Element, measures: dict[Element, _Measure]) -> bool:
-    return measures[element].has_title and {"h1", "p"} <= {child.tag for child in element.children if child in measures}
+def _containers(top: Element, measures: dict[Element, _Measure]) -> list[Element]:
+    """An element and those below it that could be a whole article."""
+    return [e for e in _under(top, measures) if e is top or measures[e].has_lines and e.tag in _CONTAINERS]
+
+
+def _paragraphs_under_title(element: Element, measures: dict[Element, _Measure]) -> int:
+    """How many paragraphs an element has as children, if the page's title is one of its children too."""
+    tags = [child.tag for child in element.children if child in measures] if measures[element].has_title else []
+    return tags.count("p") if "h1" in tags else 0
 
 
 def _is_titled_text(element: Element, measures: dict[Element, _Measure]) -> bool:
-    """Whether an element holds the page's title with its text, and not just the site's name with a tagline."""
+    """Whether an element holds the page's title with its text, and not just with a tagline or a summary."""
     own = measures[element]
-    return own.chars > _LONGEST_TAGLINE and (
-        own.has_title and _declares_article(element) or _has_title_and_paragraphs(element, measures)
-    )
+    is_marked = own.has_title and _declares_article(element)
+    return is_marked or own.chars > _LONGEST_TAGLINE and _paragraphs_under_title(element, measures) > 1
 
 
 def _whole_article(densest: Element, measures: dict[Element, _Measure]) -> Element:
     """The element that the densest one is the main part of, or the short article that it is merely the frame of."""
-    if measures[densest].in_article:
-        densest = next(filter(_declares_article, _path_to_body(densest)))
-    framed = [element for element in _under(densest, measures) if _is_article_in(element, densest, measures)]
-    if framed:
+    frame = next(filter(_declares_article, _path_to_body(densest)), None)
+    if frame and frame.tag == "article":
+        return frame
+    if framed := [element for element in _under(densest, measures)[1:] if _is_article_in(element, densest, measures)]:
         return max(framed, key=lambda element: (element.tag == "article", measures[element].chars))
+    if not densest.parent or not any(child in measures and child.tag in HEADINGS for child in densest.children):
+        densest = max(_containers(densest, measures), key=lambda element: measures[element].text_sum)
     while densest.parent and densest.parent.parent:
         beside = (child for child in densest.parent.children if child is not densest and child in measures)
-        if any(measures[e].chars and not (e.tag in _PARAGRAPHS or measures[e].has_title) for e in beside):
+        if not all(_belongs_with(element, measures[element], densest) for element in beside):
             break
         densest = densest.parent
-    return densest
+    return frame if frame and measures[frame].has_title and not measures[densest].has_title else densest
+
+
+def _belongs_with(element: Element, own: _Measure, part: Element) -> bool:
+    """Whether a sibling of part of the article is its title or more of its text."""
+    if not own.chars or own.has_title or element.tag in _ARTICLE_PARTS:
+        return True
+    return _is_alike(element, part) and 5 * own.link_chars < own.chars
+
+
+def _is_alike(element: Element, other: Element) -> bool:
+    name = element.tag == other.tag and element.attributes().get("class")
+    return bool(name) and name == other.attributes().get("class")
 
 
 def _is_article_in(element: Element, frame: Element, measures: dict[Element, _Measure]) -> bool:
-    """Whether an element is marked as an article, or has the page's title directly above its own paragraphs."""
+    """Whether an element is marked as an article, or is the titled text of a body that has little else."""
+    own, rest = measures[element], measures[frame].chars - measures[element].chars
     if _declares_article(element):
-        return measures[element].has_title or 3 * measures[element].chars > measures[frame].chars
-    return _has_title_and_paragraphs(element, measures)
+        return own.has_title or rest < 2 * own.chars
+    is_titled = not frame.parent and _paragraphs_under_title(element, measures) > 0
+    return is_titled and rest < max(2 * own.chars, _LONGEST_TAGLINE)
 
 
 def _with_continuations(article: Element, measures: dict[Element, _Measure], threshold: float) -> list[Element]:
     """The article and the untitled elements of the same class whose whole path to the body reaches the threshold."""
-    kind = article.tag, article.attributes().get("class")
     parts, passable = [], {None}
     for element, own in measures.items():
         if element is article:
             parts.append(element)
         elif element.parent in passable and own.density >= threshold:
-            is_alike = kind[1] and not own.has_title and (element.tag, element.attributes().get("class")) == kind
-            if is_alike and element not in _path_to_body(article):
+            if _is_alike(element, article) and not own.has_title and element not in _path_to_body(article):
                 parts.append(element)
             else:
                 passable.add(element)
