@@ -3,10 +3,10 @@
 A word's substrings up to the longest piece are joined to the piece table. The matches are the edges of its lattice,
 and a Viterbi fold keeps the best edge into each position and then walks back from the word's end.
 
-In a unigram model the best path has the highest sum of scores. The scores of a BPE model are merge ranks, whose sum
-means nothing. There, a step from one piece to the next is allowed only if merging their characters would end in just
-these two pieces. Exactly one path consists of such steps, and it is the BPE encoding (Berglund and van der Merwe,
-"Formalizing BPE Tokenization", 2023).
+In a unigram model the best edge ends the path with the highest sum of scores. The scores of a BPE model are merge
+ranks, whose sum means nothing. There, a longer edge is better if its merge would happen: if its right half is the best
+edge so far, and its left half is not taken first by a merge further left. Every prefix of a BPE encoding is the
+encoding of its own text (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023), so this is exact.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.piece_model import PieceModel, lone_history
+from stocktide.llm.piece_model import LONE_TAIL, PieceModel
 from stocktide.session import task_count
 
 SHORT_WORD_BYTES = 48
@@ -37,9 +37,10 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     tasks = max(task_count(words.sparkSession), characters // _CHARACTERS_PER_TASK)
     edges = _edges(words.withColumn("key", word_key("word")).repartition(tasks, "key"), model)
     lattices = edges.groupBy("key", "n").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    choose = _allowed_edges if model.merges_pairs else _likeliest_edges
-    path = _walk_back(F.col("edges"), choose(F.col("edges"), model.longest_piece))
-    ids = F.flatten(F.transform(path, lambda number: _ids_of(F.col("edges")[number], model)))
+    relax = _relax_by_merges if model.merges_pairs else _relax_by_scores
+    last_edges = _scan(F.col("edges"), relax, model.longest_piece)
+    path = F.reverse(_scan(F.reverse(last_edges), _walk_back, memory=0))
+    ids = F.flatten(F.transform(path, lambda edge: _ids_of(edge, model)))
     return lattices.select("key", "n", ids.alias("ids"))
 
 
@@ -55,77 +56,66 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
         F.substring("word", skipped + 1, _CHUNK + longest).alias("chunk"),
         F.sequence(F.col("done") + 1, F.least(F.col("done") + _CHUNK, length)).alias("ends"),
     )
-    end, start = F.col("end"), F.col("start")
+    end, size = F.col("end"), F.col("size")
     spans = chunks.withColumn("end", F.explode("ends"))
-    spans = spans.withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
-    substrings = spans.withColumn("piece", F.substring("chunk", start - F.col("skipped") + 1, end - start))
+    spans = spans.withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
+    substrings = spans.withColumn("piece", F.substring("chunk", end - size - F.col("skipped") + 1, size))
 
     # The piece table is the model file's vocabulary, so its size does not depend on the corpus.
     matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece", "left")
     if model.merges_pairs:
-        weights = ["rank", *(F.coalesce(side, F.lit(lone_history())).alias(side) for side in ("heads", "tails"))]
+        weights = ["rank", "right_size", "right_formed", F.coalesce("tails", F.lit(LONE_TAIL)).alias("tails")]
     else:
         weights = [F.coalesce("score", F.lit(model.unknown_score)).alias("score")]
     unknown = F.when(F.col("id").isNull(), F.col("piece")).alias("unknown")
-    edges = matched.where(F.col("id").isNotNull() | (end - start == 1))
-    return edges.select("key", "n", F.struct("end", "start", "id", unknown, *weights).alias("edge"))
+    edges = matched.where(F.col("id").isNotNull() | (size == 1))
+    return edges.select("key", "n", F.struct("end", "size", "id", unknown, *weights).alias("edge"))
 
 
-def _likeliest_edges(edges: Column, longest: int) -> Column:
-    """For each position, the number of the last edge on the highest-scoring path to it. Ties go to the longer piece."""
+def _relax_by_scores(state: Column, edge: Column) -> Column:
+    """Offer an edge to its position. The scores in the state are those of whole paths.
 
-    def relax(best: Column, number: Column) -> Column:
-        edge, latest = edges[number], F.try_element_at(best, F.lit(-1))
-        is_rival = F.coalesce(edges[latest["edge"]]["end"] == edge["end"], F.lit(False))
-        before = F.element_at(best, edge["start"] - edge["end"] - is_rival.cast("int"))
-        score = F.when(edge["start"] == 0, 0.0).otherwise(before["score"]) + edge["score"]
-        entry = F.array(F.struct(number.alias("edge"), score.cast("float").alias("score")))
-        replaced = F.concat(F.slice(best, 1, F.size(best) - 1), entry)
-        return F.when(~is_rival, F.concat(best, entry)).when(score > latest["score"], replaced).otherwise(best)
-
-    return _scan(_numbers(edges), "struct<edge: int, score: float>", relax, longest + 1)["edge"]
+    Like SentencePiece, this keeps sums in single precision and gives ties to the longer piece.
+    """
+    before = F.when(_opens(state, edge), state["best"]).otherwise(F.try_element_at(state["settled"], -edge["size"]))
+    score = F.coalesce(before["score"].cast("float"), F.lit(0)) + edge["score"]
+    return _offer(state, edge.withField("score", score), score.cast("float") >= state["best"]["score"])
 
 
-def _allowed_edges(edges: Column, longest: int) -> Column:
-    """For each position, the number of the last edge on the one path of allowed steps to it.
+def _relax_by_merges(state: Column, edge: Column) -> Column:
+    """Offer an edge to its position. A settled edge is the last piece that merging makes of the text up to its end.
 
-    The edges into a position come longest first, so the single character is right if no other was.
+    The edge's left half must be a tail of the piece before its right half, must still be there when that is formed, and
+    must wait for a later merge than this one. Of equal ranks, the leftmost is merged first.
     """
+    tails = F.element_at(state["settled"], -edge["right_size"])["tails"]
+    gone, waits_for = (F.get(tails, (edge["size"] - edge["right_size"]) * 2 - back) for back in (2, 1))
+    extends_best = edge["right_size"] == state["best"]["size"]
+    return _offer(state, edge, extends_best & (edge["rank"] < waits_for) & (edge["right_formed"] < gone))
 
-    def relax(chosen: Column, number: Column) -> Column:
-        edge = edges[number]
-        before = F.element_at(chosen, edge["start"] - edge["end"])
-        between = F.slice(edges, before + 2, number - before - 1)
-        is_allowed = ~F.exists(between, lambda other: _merges_across(other, edges[before], edge))
-        is_open = (number == 0) | (edges[F.element_at(chosen, -1)]["end"] < edge["end"])
-        is_chosen = is_open & ((edge["end"] - edge["start"] == 1) | (edge["start"] == 0) | is_allowed)
-        return F.when(is_chosen, F.concat(chosen, F.array(number))).otherwise(chosen)
 
-    return _scan(_numbers(edges), "int", relax, longest)
+def _opens(state: Column, edge: Column) -> Column:
+    return edge["end"] > state["best"]["end"]
 
 
-def _merges_across(other: Column, left: Column, right: Column) -> Column:
-    """Whether `other` would be merged from the end of `left` and the start of `right` before these are complete.
+def _offer(state: Column, edge: Column, is_better: Column) -> Column:
+    """The edges into a position come shortest first: a single character opens it, and the others compete with that."""
+    opened = F.when(_opens(state, edge), _advance(state, edge))
+    return opened.when(is_better, _state(state["settled"], edge)).otherwise(state)
 
-    That happens if its two halves exist at the same time, and it comes before a merge that each of them waits for.
-    Of equal ranks, the leftmost is merged first.
-    """
-    border = right["start"]
-    tail_formed, tail_gone, tail_waits = (F.get(left["tails"], (border - other["start"]) * 3 - k) for k in (3, 2, 1))
-    head_formed, head_gone, head_waits = (F.get(right["heads"], (other["end"] - border) * 3 - k) for k in (3, 2, 1))
-    straddles = (other["start"] < border) & (other["end"] > border) & (other["start"] >= left["start"])
-    comes_first = (other["rank"] <= head_waits) & (other["rank"] < tail_waits)
-    return straddles & comes_first & (tail_formed <= head_gone) & (head_formed < tail_gone)
 
+def _walk_back(state: Column, edge: Column) -> Column:
+    """Go on from the word's end with an edge if it leads to where the path has come."""
+    leads_there = state["best"]["end"] - state["best"]["size"] == edge["end"]
+    return F.when(leads_there, _advance(state, edge)).otherwise(state)
 
-def _walk_back(edges: Column, last_edges: Column) -> Column:
-    """The numbers of the edges on the path to the word's end, in reading order."""
 
-    def follow(path: Column, number: Column) -> Column:
-        is_next = (F.size(path) == 0) | (edges[F.element_at(path, -1)]["start"] == edges[number]["end"])
-        return F.when(is_next, F.concat(path, F.array(number))).otherwise(path)
+def _state(settled: Column, best: Column) -> Column:
+    return F.struct(settled.alias("settled"), best.alias("best"))
 
-    return F.reverse(_scan(F.reverse(last_edges), "int", follow, 1))
+
+def _advance(state: Column, edge: Column) -> Column:
+    return _state(F.array_append(state["settled"], state["best"]), edge)
 
 
 def _ids_of(edge: Column, model: PieceModel) -> Column:
@@ -137,22 +127,25 @@ def _ids_of(edge: Column, model: PieceModel) -> Column:
     return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(fallback)
 
 
-def _numbers(edges: Column) -> Column:
-    return F.sequence(F.lit(0), F.size(edges) - 1)
-
+def _scan(edges: Column, step: Callable[[Column, Column], Column], memory: int) -> Column:
+    """The edges that a fold settles on, starting from the first. Its `step` reads only the last `memory` of them."""
 
-def _scan(items: Column, entry_type: str, step: Callable[[Column, Column], Column], memory: int) -> Column:
-    """Fold `items` into an array of entries with a `step` that reads and changes only the last `memory` of them."""
-    nothing = F.array().cast(f"array<{entry_type}>")
+    def fold_all(items: Column) -> Column:
+        def fold_chunk(state: Column, first: Column) -> Column:
+            settled, forgotten = state["settled"], F.greatest(F.size(state["settled"]) - memory, F.lit(0))
+            return F.aggregate(
+                F.slice(items, first, _CHUNK),
+                _state(F.slice(settled, forgotten + 1, memory), state["best"]),
+                step,
+                lambda after: _state(F.concat(F.slice(settled, 1, forgotten), after["settled"]), after["best"]),
+            )
 
-    def fold_all(evaluated: Column) -> Column:
-        def fold_chunk(entries: Column, first: Column) -> Column:
-            settled = F.greatest(F.size(entries) - memory, F.lit(0))
-            recent = F.aggregate(F.slice(evaluated, first, _CHUNK), F.slice(entries, settled + 1, memory), step)
-            return F.concat(F.slice(entries, 1, settled), recent)
+        def finish(state: Column) -> Column:
+            return F.array_append(state["settled"], state["best"])
 
-        by_chunks = F.aggregate(F.sequence(F.lit(1), F.size(evaluated), F.lit(_CHUNK)), nothing, fold_chunk)
-        return F.when(F.size(evaluated) <= _CHUNK, F.aggregate(evaluated, nothing, step)).otherwise(by_chunks)
+        start = _state(F.slice(items, 1, 0), items[0])
+        by_chunks = F.aggregate(F.sequence(F.lit(1), F.size(items), F.lit(_CHUNK)), start, fold_chunk, finish)
+        return F.when(F.size(items) <= _CHUNK, F.aggregate(items, start, step, finish)).otherwise(by_chunks)
 
-    # Passing the items through a lambda has them computed once, however often the folds refer to them.
-    return F.transform(F.array(items), fold_all)[0]
+    # Passing the edges through a lambda has them computed once, however often the folds refer to them.
+    return F.transform(F.array(edges), fold_all)[0]

@@ -7,6 +7,7 @@ from enum import IntEnum
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ SPACE_MARK = "▁"
 _NEVER = 2**31 - 1
 _UNKNOWN_PENALTY = 10.0
 
+# The tails of a single character: only itself, which nothing within it ever merges.
+LONE_TAIL = [_NEVER, _NEVER]
+
 
 class _Kind(IntEnum):
     NORMAL = 1
@@ -28,6 +32,19 @@ class _Kind(IntEnum):
     BYTE = 6
 
 
+class _History(NamedTuple):
+    """How a piece's characters merge. The time of a merge is the highest rank that has been merged until then.
+
+    The last merge takes a right half of `right_size`, there since the time `right_formed`. On the way, the last symbol
+    grows. For each of its lengths, `tails` has two numbers: the time at which it is merged into a longer one, and the
+    highest rank that is merged while it exists, or -1 if it never does.
+    """
+
+    right_size: int
+    right_formed: int
+    tails: list[int]
+
+
 @dataclass(frozen=True, eq=False)
 class TextRules:
     """What tasks need of a model: how to normalise and split text, and how each id is spelt.
@@ -54,7 +71,7 @@ class TextRules:
 
 @dataclass(frozen=True, eq=False)
 class PieceModel:
-    """`pieces` has `piece, id`, and `score` in a unigram model or `rank, heads, tails` in one that merges pairs."""
+    """`pieces` has `piece, id`, and `score` in a unigram model or `rank` and a `_History` in a BPE model."""
 
     pieces: pa.Table
     merges_pairs: bool
@@ -116,46 +133,30 @@ def _joinable_bytes(pieces: list[str]) -> np.ndarray:
 
 
 def _with_merge_histories(pieces: pa.Table) -> pa.Table:
-    """The pieces that merging can produce, with their rank in the order of merging and their `_merge_history`."""
+    """The pieces that merging can produce, with their rank in the order of merging and their history."""
     texts = pieces["piece"].to_pylist()
     ranks = dict(zip(texts, np.unique(-pieces["score"].to_numpy(), return_inverse=True)[1].tolist()))
     rows = [
-        {"piece": text, "id": number, "rank": ranks[text], "heads": history[0], "tails": history[1]}
+        {"piece": text, "id": number, "rank": ranks[text]} | history._asdict()
         for text, number in zip(texts, pieces["id"].to_pylist())
         if (history := _merge_history(text, ranks))
     ]
-    integers = pa.list_(pa.int32())
-    schema = {"piece": pa.string(), "id": pa.int32(), "rank": pa.int32(), "heads": integers, "tails": integers}
-    return pa.Table.from_pylist(rows, pa.schema(schema))
-
-
-def lone_history() -> list[int]:
-    """The history of a single character: it is there from the start, and nothing within it ever merges."""
-    return [-1, _NEVER, _NEVER]
+    numbers = dict.fromkeys(["id", "rank", "right_size", "right_formed"], pa.int32())
+    return pa.Table.from_pylist(rows, pa.schema({"piece": pa.string(), **numbers, "tails": pa.list_(pa.int32())}))
 
 
-def _merge_history(piece: str, ranks: dict[str, int]) -> list[list[int]] | None:
-    """How the first and how the last symbol grow while a piece's characters merge; None if they never become one.
-
-    Each of the two lists has three numbers for each length of that symbol: when it is formed, when it is merged into a
-    longer one, and the highest rank that is merged while it exists, or -1 if it never does. The time of a merge is the
-    highest rank merged so far.
-    """
-    symbols, time = list(piece), -1
-    histories = [[[-1, _NEVER, -1] for _ in piece] for _ in ("first", "last")]
+def _merge_history(piece: str, ranks: dict[str, int]) -> _History | None:
+    """None if the piece's characters never become one symbol."""
+    symbols, formed, right_half = list(piece), [-1] * len(piece), (0, -1)
+    gone, waits_for = [_NEVER] * len(piece), [-1] * (len(piece) - 1) + [_NEVER]
     while len(symbols) > 1:
         rank, at = min((ranks.get(left + right, _NEVER), at) for at, (left, right) in enumerate(pairwise(symbols)))
         if rank == _NEVER:
             return None
-        before, time = (symbols[0], symbols[-1]), max(time, rank)
-        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        for history, old, new in zip(histories, before, (symbols[0], symbols[-1])):
-            history[len(old) - 1][2] = max(history[len(old) - 1][2], rank)
-            if old != new:
-                history[len(old) - 1][1] = history[len(new) - 1][0] = time
-    for history in histories:
-        history[-1][2] = _NEVER
-    return [[number for entry in history for number in entry] for history in histories]
+        right_half, tail = (len(symbols[-1]), formed[-1]), len(symbols[-1]) - 1
+        gone[tail], waits_for[tail] = max(rank, *formed), max(rank, waits_for[tail])
+        symbols[at : at + 2], formed[at : at + 2] = [symbols[at] + symbols[at + 1]], [max(rank, *formed[at : at + 2])]
+    return _History(*right_half, [number for pair in zip(gone, waits_for) for number in pair])
 
 
 def _fields(message: bytes) -> dict[int, list]:

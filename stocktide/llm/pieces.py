@@ -8,6 +8,7 @@ other words are joined to the documents that use them, so no word is a hot key a
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from stocktide.llm.batches import offsets_of, utf8, values
 from stocktide.llm.piece_lattice import SHORT_WORD_BYTES, segment_words, word_key
@@ -26,18 +27,23 @@ from stocktide.sources.scratch import materialize, temporary_tables
 
 SHARED_WORDS = 1 << 19
 
-_SLICE_SIZE = 1 << 22
+_SLICE_SIZE = 1 << 21
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel, shared_words: int = SHARED_WORDS) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model: PieceModel, verify: bool = False, shared_words: int = SHARED_WORDS
+) -> DataFrame:
     """Each row of `documents` with `token_ids`, the ids that SentencePiece gives its `text`, in place of that text.
 
-    At most `shared_words` short words are broadcast; the number has no effect on the result. Null and empty texts have
-    no ids, and bytes that are not UTF-8 count as U+FFFD. Repeated rows stay, whatever their `doc_id`, and an earlier
-    column `token_ids` is replaced.
+    With `verify`, the ids are decoded on the spot, and `round_trips` tells whether that gives the text again. At most
+    `shared_words` short words are broadcast; the number has no effect on the result.
+
+    Null and empty texts have no ids, and bytes that are not UTF-8 count as U+FFFD. Repeated rows stay, whatever their
+    `doc_id`, and earlier columns with the names of the new ones are replaced.
     """
     spark, rules = documents.sparkSession, model.rules
-    others = [column(name) for name in documents.columns if name not in ("text", "token_ids")]
+    added = StructType.fromDDL("token_ids array<int>" + (", round_trips boolean" if verify else ""))
+    others = [column(name) for name in documents.drop("text", *added.names).columns]
     # Rows that share an owner by chance only share a list of words, which does no harm.
     keyed = documents.select(
         F.xxhash64("doc_id", "text").alias("owner"),
@@ -51,11 +57,11 @@ def encode_pieces(documents: DataFrame, model: PieceModel, shared_words: int = S
         is_shared = _among_most_frequent(lexicon, shared_words)
         shared = spark.sparkContext.broadcast(lexicon.where(is_shared).select("key", "ids").toArrow().combine_chunks())
         uses = keyed.select("owner", "text").mapInArrow(partial(_list_rare, rules, shared), "owner long, word string")
-        answers = uses.join(lexicon.where(~is_shared), word_key("word") == F.col("key"))
+        answers = uses.join(lexicon.where(~is_shared), word_key("word") == F.col("key")).repartition("owner")
         rare = materialize(answers.groupBy("owner").agg(F.collect_set(F.struct("word", "ids")).alias("rare")), "rare")
     joined = keyed.withColumn("text", _compressed("text")).join(rare, "owner", "left").drop("owner")
-    schema = StructType([keyed.schema["others"]]).add("token_ids", ArrayType(IntegerType()))
-    return joined.mapInArrow(partial(_assemble, rules, shared), schema).select("others.*", "token_ids")
+    schema = StructType([keyed.schema["others"], *added])
+    return joined.mapInArrow(partial(_assemble, rules, shared, verify), schema).select("others.*", *added.names)
 
 
 def decode_pieces(token_ids: Column | str, model: PieceModel) -> Column:
@@ -139,19 +145,26 @@ def _list_rare(rules: TextRules, shared: Broadcast, batches: Iterator[pa.RecordB
         yield pa.record_batch({"owner": batch["owner"].take(row), "word": words.dictionary.take(number)})
 
 
-def _assemble(rules: TextRules, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    rules: TextRules, shared: Broadcast, verify: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
     for whole in batches:
         for part in _slices([zstandard.frame_content_size(text) for text in values(whole["text"])]):
             batch = whole[part]
-            words, offsets = _split_words(rules, map(unpack, values(batch["text"])))
-            used = shared.value.filter(pc.is_in(shared.value["key"], words.dictionary))
-            rare_words, rare_ids = batch["rare"].flatten().flatten()
-            entry = pc.index_in(words.dictionary, pa.concat_arrays([*used["key"].chunks, rare_words]))
-            known_ids = pa.concat_arrays([*used["ids"].cast(rare_ids.type).chunks, rare_ids])
-            by_word = known_ids.take(entry).take(words.indices)
-            ids = _join_unknown(by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[offsets], rules.unknown_id)
-            yield pa.record_batch({"others": batch["others"], "token_ids": ids})
+            texts = list(map(unpack, values(batch["text"])))
+            ids = _look_up(rules, texts, shared.value, batch["rare"].flatten())
+            checks = {"round_trips": list(map(eq, _spell(rules, ids), texts))} if verify else {}
+            yield pa.record_batch({"others": batch["others"], "token_ids": ids, **checks})
+
+
+def _look_up(rules: TextRules, texts: list[bytes], shared: pa.Table, rare: pa.StructArray) -> pa.ListArray:
+    (words, offsets), (rare_words, rare_ids) = _split_words(rules, texts), rare.flatten()
+    used = shared.filter(pc.is_in(shared["key"], words.dictionary))
+    entry = pc.index_in(words.dictionary, pa.concat_arrays([*used["key"].chunks, rare_words]))
+    known_ids = pa.concat_arrays([*used["ids"].cast(rare_ids.type).chunks, rare_ids])
+    by_word = known_ids.take(entry).take(words.indices)
+    return _join_unknown(by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[offsets], rules.unknown_id)
 
 
 def _join_unknown(ids: np.ndarray, offsets: np.ndarray, unknown_id: int) -> pa.ListArray:

@@ -14,7 +14,7 @@ from stocktide.llm.embedding_dedup import near_duplicate_vectors
 from stocktide.llm.main_text import extract_main_text
 from stocktide.llm.mixing import Mix, cycled_weights, plan_mix, words_taken
 from stocktide.llm.piece_model import load_piece_model
-from stocktide.llm.pieces import decode_pieces, encode_pieces
+from stocktide.llm.pieces import encode_pieces
 from stocktide.llm.quality import QualityModel, fit_quality_model, score_quality
 from stocktide.llm.repeats import cut_repeats
 from stocktide.llm.simhash import simhash_groups
@@ -61,14 +61,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     model = load_piece_model(piece_model_path(tokenizer_dir))
-    documents = read_table(spark, data_dir, "documents")
-    text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
-    return encode_pieces(documents.select("doc_id", "text", text_hash), model).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64(decode_pieces("token_ids", model)) == F.col("text_hash")).alias("round_trips"),
-    )
+    encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model, verify=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def made_up_model(folder, model_type, trims_spaces=False):
     draw = random.Random(model_type)
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("abc▁", repeat=size) if draw.random() < 0.5]
     entries = [field(1, b"<unk>") + field(3, 2), field(1, b"<s>") + field(3, 3)]
-    entries += [field(1, piece.encode()) + b"\x15" + struct.pack("<f", -draw.randint(1, 30) / 4) for piece in [*"abc▁", *longer]]
+    for piece in [*"abc▁", *longer]:
+        entries.append(field(1, piece.encode()) + b"\x15" + struct.pack("<f", -draw.randint(1, 30) / 4))
     specs = field(2, field(3, model_type)) + field(3, field(1, b"identity") + field(4, int(trims_spaces)))
     path = folder / "made_up.model"
     path.write_bytes(b"".join(field(1, entry) for entry in entries) + specs)
@@ -35,19 +36,22 @@ def made_up_model(folder, model_type, trims_spaces=False):
 
 def assert_same_as_the_library(spark, path, texts, **options):
     model, library = load_piece_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
-    documents = frame(spark, [(number % 7 or None, text, text) for number, text in enumerate(texts)], "doc_id long, text string, copy string")
-    encoded = encode_pieces(documents, model, **options)
+    rows = [(number % 7 or None, text, text) for number, text in enumerate(texts)]
+    documents = frame(spark, rows, "doc_id long, text string, copy string")
+    encoded = encode_pieces(documents, model, verify=True, **options)
     found = encoded.withColumn("decoded", decode_pieces("token_ids", model)).collect()
     assert sorted(row.copy or "" for row in found) == sorted(text or "" for text in texts)
     for row in found:
         assert row.token_ids == library.encode(row.copy or ""), row.copy
         assert row.decoded == library.decode(row.token_ids) and row.owner == "extra"
+        assert row.round_trips == (row.decoded == (row.copy or ""))
     return found
 
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark):
     draw = random.Random(1)
-    odd = [None, "", " ", "  two  spaces  ", "\ttab\r\nline);\r\n", "\x00", "<s> <0x41> </s>", "12345.67", "😀 𠀀 ไทย 日本語"]
+    odd = [None, "", " ", "  two  spaces  ", "\ttab\r\nline);\r\n", "\x00", "<s> <0x41> </s>"]
+    odd += ["12345.67", "😀 𠀀 ไทย 日本語"]
     long = [" " * 1500, "a" * 30_000, "=-" * 900, prose(1, 700).replace(" ", ""), prose(2, 30_000)]
     english = ["Internationalization of the tokenizer's preprocessing: def __init__(self): return x**2"] * 8
     letters = ["".join(draw.choices("etaoinshr  .", k=300)) for _ in range(40)]
