@@ -81,7 +81,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     text = F.col("document.text")
     spaced_words = F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
     cut = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(spaced_words, 1, F.col("taken").cast("int")), ""))
-    used = whole.dropDuplicates(["doc_id"]).join(materialize(uses, "uses"), "doc_id")
+    used = whole.join(materialize(uses, "uses"), "doc_id").dropDuplicates(["doc_id", "epoch"])
     return used.select(F.col("document").withField("text", cut.otherwise(text)).alias("document")).select("document.*")
 
 
