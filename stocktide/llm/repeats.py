@@ -60,7 +60,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, shard_bytes: int
             outcomes.append(temporary(grouped.mapInArrow(search, _OUTCOME_SCHEMA), "repeats"))
             pieces = outcomes[-1].where(F.col("key").isNotNull())
         found = reduce(DataFrame.union, outcomes).where(F.col("key").isNull())
-        return materialize(_merge_spans(found), "spans")
+        # Lists of spans pack so well that the planner would broadcast many times what the files' size suggests.
+        return materialize(_merge_spans(found), "spans").hint("merge")
 
 
 def cut_repeats(documents: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -78,7 +79,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, shard_bytes: int
     A character that a cut splits goes as a whole. A document goes if the cuts leave nothing of it; those without
     repeats stay as they are, null and empty ones included.
     """
-    spans = repeated_spans(documents, window, shard_bytes).alias("repeats")
+    spans = repeated_spans(documents, window, shard_bytes)
     whole = documents.select("doc_id", F.struct(*map(column, documents.columns)).alias("document"))
     text = F.col("document.text")
     cut = _without_spans(utf8(F.when(F.col("spans").isNotNull(), text)), F.col("spans"), whole_characters=True)
