@@ -1,6 +1,7 @@
 """Helpers that keep a task's working set small, whatever the size of the Arrow batches it is sent."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import TypeVar
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 
+_CONVERTED_BYTES = 1 << 20
+
 
 def utf8(text: Column | str) -> Column:
     """A text's UTF-8 bytes; none for null."""
@@ -17,12 +20,13 @@ def utf8(text: Column | str) -> Column:
 
 
 def values(array: pa.Array) -> Iterator:
-    """An array's values as Python objects, made one at a time."""
-    return (scalar.as_py() for scalar in array)
+    """An array's values as Python objects, made about a megabyte at a time."""
+    step = max(1, len(array) * _CONVERTED_BYTES // max(array.nbytes, 1))
+    return chain.from_iterable(array.slice(first, step).to_pylist() for first in range(0, len(array), step))
 
 
 def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of all batches as tuples, made one at a time."""
+    """The rows of all batches as tuples."""
     for batch in batches:
         yield from zip(*map(values, batch.columns))
 

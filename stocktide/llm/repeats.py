@@ -15,6 +15,7 @@ Hashes only route text. They never decide that two strings are equal, so the res
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import chain, groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,14 @@ SHARD_BYTES = 1 << 20
 
 _SCAN_BYTES = 1 << 16
 _STRETCHES_PER_PASSAGE = 32
-_GROUPS_PER_SHARD = 4
+_GROUPS_PER_SHARD = 8
 
 # A row with content is a piece that is still in doubt. A row without is a span that has been found to repeat.
 _OUTCOME_SCHEMA = "doc_id long, start long, end long, key long, content binary"
 
+# Pieces that belong in one shard, each with whether it is sure to meet all its equals there.
+_Group = dict[Piece, bool]
+
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """`doc_id, spans` for those rows of `doc_id, text` that repeat something.
@@ -50,8 +54,9 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, shard_bytes: int
     """
     if not 0 < window <= shard_bytes // (4 * _GROUPS_PER_SHARD):
         raise InputError(f"A window of {window} bytes needs to be positive and fit many times into a shard.")
-    texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    anchor_lengths = chain([_first_anchor(window), window - window // 6], repeat(window))
+    identified = documents.where(F.col("doc_id").isNotNull())
+    texts = identified.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    anchor_lengths = chain([_first_anchor(window), _long_anchor(window)], repeat(window))
     with temporary_tables(documents.sparkSession) as temporary:
         pieces, outcomes = temporary(_doubtful_passages(texts, window), "passages"), []
         while not outcomes or not pieces.isEmpty():
@@ -68,9 +73,12 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW, shard_bytes: int = S
     """`doc_id, n_bytes, spans, kept` for each row: its `repeated_spans`, if any, and the bytes outside of them."""
     texts = documents.select("doc_id", utf8("text").alias("text"))
     marked = texts.join(repeated_spans(documents, window, shard_bytes), "doc_id", "left")
-    spans = F.coalesce("spans", F.array())
-    kept = _without_spans(F.col("text"), spans, whole_characters=False)
-    return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
+    return marked.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        _without_spans(F.col("text"), F.col("spans"), whole_characters=False).alias("kept"),
+    )
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -98,11 +106,17 @@ def _first_anchor(window: int) -> int:
     return min(32, -(-window // 3))
 
 
+def _long_anchor(window: int) -> int:
+    """Longer than most of the lines that unrelated documents share."""
+    return window - window // 10
+
+
 def _doubtful_passages(texts: DataFrame, window: int) -> DataFrame:
     """The text of all windows whose anchor occurs more than once in the corpus."""
     anchors = texts.mapInArrow(partial(_list_anchors, window), "key long, doc_id long, start int")
-    # A sum or a minimum over one row is that row, so lone anchors come out with their place and need no join.
-    counted = anchors.groupBy("key").agg(*(F.min(name).alias(name) for name in ("doc_id", "start")), F.count("*").alias("n"))
+    # The minimum over one row is that row, so lone anchors come out with their place and need no join.
+    place = [F.min(name).alias(name) for name in ("doc_id", "start")]
+    counted = anchors.groupBy("key").agg(*place, F.count("*").alias("n"))
     lone = counted.where("n = 1").select("doc_id", "start").repartition("doc_id")
     lone = lone.groupBy("doc_id").agg(F.collect_list("start").alias("lone_starts"))
     marked = texts.join(lone, "doc_id", "left").withColumn("lone_starts", F.coalesce("lone_starts", F.array()))
@@ -188,10 +202,11 @@ def _search_shards(
     window: int, shard_bytes: int, next_anchor: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pack whole groups into shards, and report each shard's repeats and the stretches that stay in doubt."""
-    by_group = groupby(rows(batches), lambda row: row[0])
+    by_group = groupby(rows(batches), itemgetter(0))
     groups = ({Piece(*piece): is_complete for _, is_complete, *piece in members} for _, members in by_group)
     undecided = (group for group in groups if len(group) > 1 or not all(group.values()))
-    for bundle in bundles(undecided, lambda group: sum(len(piece.content) for piece in group), shard_bytes):
+    sifted = (group for some in bundles(undecided, _size, _SCAN_BYTES) for group in _without_strangers(some, window))
+    for bundle in bundles(sifted, _size, shard_bytes):
         pieces, is_complete = zip(*sorted(member for group in bundle for member in group.items()))
         shard = Shard(pieces, window)
         repeated = shard.repeated_windows()
@@ -199,6 +214,22 @@ def _search_shards(
         yield _outcome(shard, *shard.stretches(shard.windows(np.logical_not(is_complete)) & ~repeated, next_anchor))
 
 
+def _size(group: _Group) -> int:
+    return sum(len(piece.content) for piece in group)
+
+
+def _without_strangers(groups: list[_Group], window: int) -> Iterator[_Group]:
+    """Spare the suffix array those pieces of complete groups that share their anchor, but no long one, with another."""
+    pieces = [piece for group in groups for piece in group]
+    shard = Shard(pieces, window)
+    firsts, _, keys = shard.stretches(shard.windows(), _long_anchor(window))
+    _, key_numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    may_repeat = iter(np.bincount(shard.pieces_at(firsts[counts[key_numbers] > 1]), minlength=len(pieces)).tolist())
+    for group in groups:
+        if kept := {piece: is_complete for piece, is_complete in group.items() if next(may_repeat) or not is_complete}:
+            yield kept
+
+
 def _outcome(shard: Shard, firsts: np.ndarray, stops: np.ndarray, keys: np.ndarray | None = None) -> pa.RecordBatch:
     """Rows for runs of windows: pieces if they have keys, otherwise spans."""
     (doc_ids, starts), ends = shard.origins(firsts), stops + shard.window - 1

@@ -73,9 +73,13 @@ class Shard:
         firsts, stops = runs(windows[: len(least)], least[1:] == least[:-1])
         return Stretches(firsts, stops, hashes[least[firsts] & _LOW_HALF].view(np.int64))
 
+    def pieces_at(self, positions: np.ndarray) -> np.ndarray:
+        """The number of the piece in which each position lies."""
+        return np.searchsorted(self._offsets, positions, side="right") - 1
+
     def origins(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document of each position, and the offset in that document."""
-        piece = np.searchsorted(self._offsets, positions, side="right") - 1
+        piece = self.pieces_at(positions)
         return self._doc_ids[piece], self._starts[piece] + positions - self._offsets[piece]
 
 
