@@ -14,8 +14,7 @@ Hashes only route text. They never decide that two strings are equal, so the res
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import chain, groupby, repeat
-from operator import itemgetter
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stocktide.errors import InputError
 from stocktide.llm.batches import bundles, offsets_of, rows, utf8, values
-from stocktide.llm.shards import Piece, Shard, Stretches, runs
+from stocktide.llm.shards import Piece, Shard, Stretches, content_offsets, runs
 from stocktide.operators.partitioning import column, spread
 from stocktide.sources.scratch import Materializer, materialize, temporary_tables
 
@@ -38,9 +37,6 @@ _GROUPS_PER_SHARD = 8
 # A row with content is a piece that is still in doubt. A row without is a span that has been found to repeat.
 _OUTCOME_SCHEMA = "doc_id long, start long, end long, key long, content binary"
 
-# Pieces that belong in one shard, each with whether it is sure to meet all its equals there.
-_Group = dict[Piece, bool]
-
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """`doc_id, spans` for those rows of `doc_id, text` that repeat something.
@@ -167,7 +163,7 @@ def _split(doc_id: int, text: bytes, window: int) -> Iterator[Piece]:
 def _list_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (piece for doc_id, text in rows(batches) for piece in _split(doc_id, text, window))
     for bundle in bundles(pieces, lambda piece: len(piece.content), _SCAN_BYTES):
-        shard = Shard(bundle, window)
+        shard = Shard.of(bundle, window)
         stretches = shard.stretches(shard.windows(), _first_anchor(window))
         doc_ids, starts = shard.origins(stretches.firsts)
         yield pa.record_batch({"key": stretches.keys, "doc_id": doc_ids, "start": starts.astype(np.int32)})
@@ -176,7 +172,7 @@ def _list_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bundle in bundles(_with_lone_starts(window, batches), lambda item: len(item[0].content), _SCAN_BYTES):
         pieces, lone_starts = zip(*bundle)
-        shard = Shard(pieces, window)
+        shard = Shard.of(pieces, window)
         is_lone = np.zeros(len(shard.data), bool)
         for offset, starts in zip(offsets_of([len(piece.content) for piece in pieces]), lone_starts):
             is_lone[offset + starts] = True
@@ -202,32 +198,58 @@ def _search_shards(
     window: int, shard_bytes: int, next_anchor: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pack whole groups into shards, and report each shard's repeats and the stretches that stay in doubt."""
-    by_group = groupby(rows(batches), itemgetter(0))
-    groups = ({Piece(*piece): is_complete for _, is_complete, *piece in members} for _, members in by_group)
-    undecided = (group for group in groups if len(group) > 1 or not all(group.values()))
-    sifted = (group for some in bundles(undecided, _size, _SCAN_BYTES) for group in _without_strangers(some, window))
-    for bundle in bundles(sifted, _size, shard_bytes):
-        pieces, is_complete = zip(*sorted(member for group in bundle for member in group.items()))
-        shard = Shard(pieces, window)
-        repeated = shard.repeated_windows()
-        yield _outcome(shard, *runs(repeated))
-        yield _outcome(shard, *shard.stretches(shard.windows(np.logical_not(is_complete)) & ~repeated, next_anchor))
-
-
-def _size(group: _Group) -> int:
-    return sum(len(piece.content) for piece in group)
-
-
-def _without_strangers(groups: list[_Group], window: int) -> Iterator[_Group]:
-    """Spare the suffix array those pieces of complete groups that share their anchor, but no long one, with another."""
-    pieces = [piece for group in groups for piece in group]
-    shard = Shard(pieces, window)
+    sifted = (_sift(groups, window) for groups in _whole_groups(batches, min(shard_bytes, 2 * _SCAN_BYTES)))
+    for bundle in bundles(sifted, lambda parts: parts[0].nbytes + parts[1].nbytes, shard_bytes):
+        suspects, strangers = map(pa.concat_batches, zip(*bundle))
+        if len(strangers):
+            shard = Shard(strangers, window)
+            yield _outcome(shard, *shard.stretches(shard.windows(), next_anchor))
+        if len(suspects):
+            suspects = _in_corpus_order(suspects)
+            shard, is_open = Shard(suspects, window), ~_is_complete(suspects)
+            repeated = shard.repeated_windows()
+            yield _outcome(shard, *runs(repeated))
+            if is_open.any():
+                yield _outcome(shard, *shard.stretches(shard.windows(is_open) & ~repeated, next_anchor))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Pieces that come sorted by group, cut anew between groups into batches of about `size` bytes."""
+    rest = []
+    for batch in batches:
+        pieces = pa.concat_batches([*rest, batch])
+        heads = np.append(0, 1 + np.flatnonzero(np.diff(pieces["group"].to_numpy())))
+        cuts = heads[np.unique(content_offsets(pieces)[heads] // size, return_index=True)[1]].tolist()
+        yield from (pieces[first:stop] for first, stop in pairwise(cuts))
+        rest = [pieces[cuts[-1] :]]
+    yield from rest
+
+
+def _sift(pieces: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The pieces in which a long anchor recurs here, and those others that may still repeat something elsewhere."""
+    pieces = pieces.filter(_recurs(pieces["group"].to_numpy()) | ~_is_complete(pieces))
+    if not len(pieces):
+        return pieces, pieces
+    shard, is_suspect = Shard(pieces, window), np.zeros(len(pieces), bool)
     firsts, _, keys = shard.stretches(shard.windows(), _long_anchor(window))
-    _, key_numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    may_repeat = iter(np.bincount(shard.pieces_at(firsts[counts[key_numbers] > 1]), minlength=len(pieces)).tolist())
-    for group in groups:
-        if kept := {piece: is_complete for piece, is_complete in group.items() if next(may_repeat) or not is_complete}:
-            yield kept
+    is_suspect[shard.pieces_at(firsts[_recurs(keys)])] = True
+    return pieces.filter(is_suspect), pieces.filter(~is_suspect & ~_is_complete(pieces))
+
+
+def _recurs(keys: np.ndarray) -> np.ndarray:
+    _, numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[numbers] > 1
+
+
+def _is_complete(pieces: pa.RecordBatch) -> np.ndarray:
+    return pieces["is_complete"].to_numpy(zero_copy_only=False)
+
+
+def _in_corpus_order(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """The pieces by document and start, those of repeated rows only once."""
+    ordered = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    moves_on = (np.diff(ordered["doc_id"].to_numpy()) != 0) | (np.diff(ordered["start"].to_numpy()) != 0)
+    return ordered.filter(np.append(True, moves_on))
 
 
 def _outcome(shard: Shard, firsts: np.ndarray, stops: np.ndarray, keys: np.ndarray | None = None) -> pa.RecordBatch:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from stocktide.llm.batches import offsets_of
 from stocktide.llm.suffix_array import permuted_common_prefixes, suffix_array, words_at
@@ -34,15 +36,22 @@ class Stretches(NamedTuple):
 
 
 class Shard:
-    """One or more pieces, none shorter than `window`. Arrays about windows have an entry for each position."""
+    """One or more rows with the fields of `Piece`, none shorter than `window`.
 
-    def __init__(self, pieces: Sequence[Piece], window: int):
-        doc_ids, starts, contents = zip(*pieces)
-        self.window, self.data = window, b"".join(contents)
-        self._doc_ids, self._starts = np.array(doc_ids), np.array(starts)
-        self._offsets = offsets_of([len(content) for content in contents])
+    Arrays about windows have an entry for each position.
+    """
 
-    def windows(self, of_piece: Sequence[bool] | bool = True) -> np.ndarray:
+    def __init__(self, pieces: pa.RecordBatch, window: int):
+        all_contents = pa.ListArray.from_arrays([0, len(pieces)], pieces["content"])
+        self.window, self.data = window, pc.binary_join(all_contents, b"")[0].as_py()
+        self._doc_ids, self._starts = pieces["doc_id"].to_numpy(), pieces["start"].to_numpy()
+        self._offsets = content_offsets(pieces)
+
+    @classmethod
+    def of(cls, pieces: Sequence[Piece], window: int) -> "Shard":
+        return cls(pa.record_batch(dict(zip(Piece._fields, zip(*pieces)))), window)
+
+    def windows(self, of_piece: np.ndarray | bool = True) -> np.ndarray:
         """Where a window starts that lies within one piece, for all pieces or the marked ones."""
         sizes = np.diff(self._offsets)
         counts = np.column_stack([sizes - (self.window - 1), np.full_like(sizes, self.window - 1)])
@@ -83,6 +92,11 @@ class Shard:
         return self._doc_ids[piece], self._starts[piece] + positions - self._offsets[piece]
 
 
+def content_offsets(pieces: pa.RecordBatch) -> np.ndarray:
+    """Where each piece starts when they are laid end to end, and where the last one ends."""
+    return offsets_of(pc.binary_length(pieces["content"]).to_numpy())
+
+
 def runs(marked: np.ndarray, may_continue: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of marked positions. A run also ends at `i` unless `may_continue[i]`."""
     joined = marked[:-1] & marked[1:] & may_continue

@@ -31,13 +31,14 @@ def permuted_common_prefixes(data: bytes, order: np.ndarray) -> np.ndarray:
     byte_before = np.concatenate([[-1], np.frombuffer(data, np.uint8)[:-1], [-2]], dtype=np.int16)
     irreducible = np.flatnonzero(byte_before[: len(data)] != byte_before[previous])
     match_ends = np.zeros(len(data), np.int64)
-    match_ends[irreducible] = irreducible + _common_lengths(data, irreducible, previous[irreducible])
+    limits = len(data) - np.maximum(irreducible, previous[irreducible])
+    match_ends[irreducible] = irreducible + _common_lengths(data, irreducible, previous[irreducible], limits)
     return np.maximum.accumulate(match_ends) - np.arange(len(data))
 
 
 def words_at(data: bytes) -> np.ndarray:
     """The eight bytes from each position of `data` and from its end, as little-endian numbers padded with zeros."""
-    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1).copy()
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
 
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -55,20 +56,20 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one. A run of equal symbols takes the class of its last."""
-    run_ends = np.flatnonzero(np.append(symbols[:-1] != symbols[1:], True))
-    rises = np.append(symbols[:-1] < symbols[1:], True)
-    return np.repeat(rises[run_ends], np.diff(run_ends, prepend=-1))
+    is_smaller, ties = np.append(symbols[:-1] < symbols[1:], True), np.flatnonzero(symbols[:-1] == symbols[1:])
+    last_ties = np.flatnonzero(np.diff(ties, append=-1) != 1)
+    is_smaller[ties] = np.repeat(is_smaller[ties[last_ties] + 1], np.diff(last_ties, prepend=-1))
+    return is_smaller
 
 
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Number the substrings between leftmost-smaller positions by their sorted `order`; equal ones share a number."""
+    symbols = symbols.astype(np.min_scalar_type(symbols.max()))
     starts, lengths = leftmost[order], np.append(np.diff(leftmost) + 1, 1)[order]
     alike = np.flatnonzero((np.diff(lengths) == 0) & (np.diff(symbols[starts]) == 0)) + 1
-    bounds = offsets_of(lengths[alike])
-    own = np.arange(bounds[-1]) + np.repeat(starts[alike] - bounds[:-1], lengths[alike])
-    before = own + np.repeat(starts[alike - 1] - starts[alike], lengths[alike])
+    own, before, size = (part * symbols.itemsize for part in (starts[alike], starts[alike - 1], lengths[alike]))
     is_new = np.ones(len(order), bool)
-    is_new[alike] = np.logical_or.reduceat(symbols[own] != symbols[before], bounds[:-1])
+    is_new[alike] = _common_lengths(symbols.tobytes(), own, before, size) < size
     names = np.empty(len(order), np.int32)
     names[order] = np.cumsum(is_new) - 1
     return names
@@ -146,19 +147,16 @@ def _sorted_by(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.
     return packed >> 32, packed & 0xFFFFFFFF
 
 
-def _common_lengths(data: bytes, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many bytes match from each pair of positions, compared in strides that double while a pair matches."""
-    words, limits = words_at(data), len(data) - np.maximum(left, right)
+def _common_lengths(data: bytes, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many bytes, up to its limit, match from each pair of positions. The stride doubles while a pair matches."""
+    words = words_at(data)
     lengths = _equal_low_bytes(words[left] ^ words[right])
-    running, matched = np.flatnonzero(lengths == 8), 8
+    running, matched = np.flatnonzero((lengths == 8) & (limits > 8)), 8
     while len(running):
-        steps = np.arange(matched, 2 * matched, 8)
-        own, other = (words.take(side[running, None] + steps, mode="clip") for side in (left, right))
-        differs = own != other
-        differs[:, -1] = True
-        pair, first = np.arange(len(running)), differs.argmax(axis=1)
-        lengths[running] = steps[first] + _equal_low_bytes(own[pair, first] ^ other[pair, first])
-        matched *= 2
+        steps = np.arange(matched, 2 * matched, 8)[:, None]
+        own, other = (words[np.minimum(side[running] + steps, len(data))] for side in (left, right))
+        equal, matched = _equal_low_bytes(own ^ other), 2 * matched
+        lengths[running] = np.where(equal == 8, matched, steps + equal).min(axis=0)
         running = running[(lengths[running] == matched) & (limits[running] > matched)]
     return np.minimum(lengths, limits)
 

@@ -54,7 +54,7 @@ def test_a_shard_large_enough_for_long_waves_is_sorted():
 @settings(deadline=None)
 @given(st.lists(few_letters.filter(lambda data: len(data) >= 6), min_size=1, max_size=4), st.integers(1, 6))
 def test_equal_windows_get_equal_anchors(contents, anchor_bytes):
-    shard = Shard([Piece(number, 0, content) for number, content in enumerate(contents)], window=6)
+    shard = Shard.of([Piece(number, 0, content) for number, content in enumerate(contents)], window=6)
     keys, count = {}, 0
     for first, stop, key in zip(*shard.stretches(shard.windows(), anchor_bytes)):
         windows = {shard.data[start : start + 6] for start in range(first, stop)}
