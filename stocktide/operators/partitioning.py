@@ -10,6 +10,7 @@ from stocktide.session import task_count
 from stocktide.sources.scratch import materialize
 
 EXPANSION_CHUNK = 65_536
+TASKS_PER_SMALL_FILE = 16
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
@@ -17,6 +18,12 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(task_count(table.sparkSession), *keys)
 
 
+def in_few_files(table: DataFrame) -> DataFrame:
+    """Deal out a result that is far smaller than the job's input anew, so that not every task writes a tiny file."""
+    spark = table.sparkSession
+    return table.repartition(max(spark.sparkContext.defaultParallelism, task_count(spark) // TASKS_PER_SMALL_FILE))
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other. The keys are taken from the left side."""
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
