@@ -2,11 +2,11 @@
 
 _COMPLETE_VECTORS = """
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 """
 
 EMBEDDING_DUPLICATES = f"""
-WITH RECURSIVE vectors AS MATERIALIZED ({_COMPLETE_VECTORS} AND len(list_filter(embedding, x -> x <> 0)) > 0),
+WITH RECURSIVE vectors AS MATERIALIZED ({_COMPLETE_VECTORS} AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
 links AS MATERIALIZED (
     SELECT a.vec_id, b.vec_id AS other FROM vectors a, vectors b
     WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.95
@@ -22,7 +22,7 @@ FROM reached GROUP BY vec_id
 
 NEAREST_BY_INNER_PRODUCT = f"""
 WITH vectors AS MATERIALIZED (
-    SELECT vec_id, list_transform(vector, x -> floor(64 * x)) AS vector FROM ({_COMPLETE_VECTORS})
+    SELECT vec_id, list_transform(vector, lambda x: floor(64 * x)) AS vector FROM ({_COMPLETE_VECTORS})
 ),
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
