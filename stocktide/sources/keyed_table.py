@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.errors import InputError
+from stocktide.session import task_count
 from stocktide.sources.folders import list_names, read_text, write_text
 from stocktide.sources.versions import CHANGES, PARTS, WHOLE, Version, current_versions, new_version, superseded_paths
 
 REMOVED = "_removed"
-HASHED_PARTS = 8
-_VERSION, _PART, _SCHEMA_FILE = "_version", "_part", "_schema.json"
+_VERSION, _PART, _LAYOUT_FILE = "_version", "_part", "_layout.json"
 
 
 class KeyedTable:
@@ -23,7 +23,8 @@ class KeyedTable:
     Reading drops the rows whose key has a newer version. After `max_changes` upserts, the partitions that
     they touched are written whole again, which keeps reads cheap. So an upsert costs what the change costs.
 
-    `partition` maps the keys to a whole number, by default a hash, and must stay the same for a folder.
+    `partition` maps the keys to a whole number, and must stay the same for a folder. By default the keys are
+    hashed into as many partitions as the session that first wrote the table had tasks.
     """
 
     def __init__(
@@ -35,8 +36,7 @@ class KeyedTable:
         max_changes: int = 16,
     ):
         self.spark, self.folder, self.keys, self.max_changes = spark, folder, list(keys), max_changes
-        partition = F.pmod(F.xxhash64(*keys), F.lit(HASHED_PARTS)) if partition is None else partition
-        self._partition = F.coalesce(partition, F.lit(0))
+        self.partition = partition
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -52,7 +52,7 @@ class KeyedTable:
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of just those partitions in which some keys lie."""
-        wanted = {f"{_PART}={number}" for [number] in keys.select(self._partition).distinct().collect()}
+        wanted = {f"{_PART}={number}" for [number] in keys.select(self._partition_number()).distinct().collect()}
         return self._read(*(_named(folders, wanted) for folders in self._partition_folders()))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -83,10 +83,11 @@ class KeyedTable:
             rows = rows.withColumn(REMOVED, F.lit(False))
         with new_version(self.spark, self.folder, kind, label) as version:
             rows = rows.withColumn(_VERSION, F.lit(version.number))
-            placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+            placed = rows.withColumn(_PART, self._partition_number()).hint("rebalance", _PART)
             placed.write.partitionBy(_PART).parquet(version.path)
             # A version without rows has no Parquet file to tell the columns.
-            write_text(self.spark, f"{version.path}/{_SCHEMA_FILE}", rows.schema.json())
+            layout = {"schema": rows.schema.jsonValue(), "hashed_parts": self._hashed_parts()}
+            write_text(self.spark, f"{version.path}/{_LAYOUT_FILE}", json.dumps(layout))
 
     def _read(self, settled: list[str], changed: list[str]) -> DataFrame:
         rows = self._scan(settled + changed).where(~F.col(REMOVED))
@@ -97,11 +98,21 @@ class KeyedTable:
         return rows.drop(REMOVED, _VERSION)
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._layout()["schema"])).parquet(*folders)
+
+    def _layout(self) -> dict:
         versions = self._versions()
         if not versions:
             raise InputError(f"There is no stored table in {self.folder}.")
-        schema = StructType.fromJson(json.loads(read_text(self.spark, f"{versions[-1].path}/{_SCHEMA_FILE}")))
-        return self.spark.read.schema(schema).parquet(*folders)
+        return json.loads(read_text(self.spark, f"{versions[-1].path}/{_LAYOUT_FILE}"))
+
+    def _hashed_parts(self) -> int:
+        return self._layout()["hashed_parts"] if self.exists() else task_count(self.spark)
+
+    def _partition_number(self) -> Column:
+        if self.partition is None:
+            return F.pmod(F.xxhash64(*self.keys), F.lit(self._hashed_parts()))
+        return F.coalesce(self.partition, F.lit(0))
 
     def _partition_folders(self) -> tuple[list[str], list[str]]:
         """Where each partition was last written whole, and the partitions of all upserts since."""
