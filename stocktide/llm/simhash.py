@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stocktide.llm.batches import utf8, values
 from stocktide.llm.components import connected_components
 from stocktide.llm.gray_index import LEAF_SIZE, close_fingerprints
+from stocktide.operators.partitioning import join_salted
 from stocktide.sources.scratch import materialize, temporary_tables
 
 HASH_SEED = 42
@@ -35,7 +36,7 @@ def simhash_groups(
     with temporary_tables(documents.sparkSession) as temporary:
         roots = connected_components(close_fingerprints(distinct, max_distance, leaf_size, temporary))
     labels = distinct.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node"))
-    return hashed.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_salted(hashed, labels, ["fingerprint"], "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
