@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.batches import bundles
+from stocktide.operators.partitioning import in_few_files
 from stocktide.sources.scratch import materialize
 
 LINK_SCHEMA = "node long, root long"
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     while True:
         by_node = links.select("node", "root").repartition("node").sortWithinPartitions("node")
-        stars = materialize(by_node.mapInArrow(_merge_links, LINK_SCHEMA), "stars")
+        stars = materialize(in_few_files(by_node.mapInArrow(_merge_links, LINK_SCHEMA)), "stars")
         if _is_settled(stars):
             return stars
         above = stars.groupBy(F.col("node").alias("parent")).agg(F.min("root").alias("grandparent"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.numbers import whole_quotient
-from stocktide.operators.partitioning import column, expand_counts, join_on_keys, join_salted
+from stocktide.operators.partitioning import column, expand_counts, in_few_files, join_on_keys, join_salted
 from stocktide.sources.scratch import materialize
 
 _SPACE = r"\x20\x09-\x0D"
@@ -56,7 +56,8 @@ def plan_mix(
     and are never taken. Repeated rows count once, and rows without a `doc_id` are left out. Reruns agree.
     """
     identified = documents.where(F.col("doc_id").isNotNull())
-    sizes = materialize(identified.select("doc_id", "source", word_count("text").alias("size")).distinct(), "sizes")
+    sizes = identified.select("doc_id", "source", word_count("text").alias("size")).distinct()
+    sizes = materialize(in_few_files(sizes), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = join_on_keys(totals, weights.select("source", "weight"), ["source"], "left").fillna({"weight": 0})
     sources = _set_targets(materialize(weighted, "sources"), share, max_epochs)
@@ -81,7 +82,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     text = F.col("document.text")
     spaced_words = F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
     cut = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(spaced_words, 1, F.col("taken").cast("int")), ""))
-    used = whole.join(materialize(uses, "uses"), "doc_id").dropDuplicates(["doc_id", "epoch"])
+    used = whole.join(materialize(in_few_files(uses), "uses"), "doc_id").dropDuplicates(["doc_id", "epoch"])
     return used.select(F.col("document").withField("text", cut.otherwise(text)).alias("document")).select("document.*")
 
 

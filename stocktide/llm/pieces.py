@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from stocktide.llm.batches import offsets_of, utf8, values
 from stocktide.llm.piece_lattice import SHORT_WORD_BYTES, segment_words, word_key
 from stocktide.llm.piece_model import PieceModel, TextRules
-from stocktide.operators.partitioning import column
+from stocktide.operators.partitioning import column, in_few_files
 from stocktide.sources.scratch import materialize, temporary_tables
 
 SHARED_WORDS = 1 << 19
@@ -52,13 +52,14 @@ def encode_pieces(
     )
     with temporary_tables(spark) as temporary:
         counts = keyed.select("text").mapInArrow(partial(_count_words, rules), "word string, n long")
-        words = temporary(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
-        lexicon = temporary(segment_words(words, model), "lexicon")
+        words = temporary(in_few_files(counts.groupBy("word").agg(F.sum("n").alias("n"))), "words")
+        lexicon = temporary(in_few_files(segment_words(words, model)), "lexicon")
         is_shared = _among_most_frequent(lexicon, shared_words)
         shared = spark.sparkContext.broadcast(lexicon.where(is_shared).select("key", "ids").toArrow().combine_chunks())
         uses = keyed.select("owner", "text").mapInArrow(partial(_list_rare, rules, shared), "owner long, word string")
         answers = uses.join(lexicon.where(~is_shared), word_key("word") == F.col("key")).repartition("owner")
-        rare = materialize(answers.groupBy("owner").agg(F.collect_set(F.struct("word", "ids")).alias("rare")), "rare")
+        by_owner = answers.groupBy("owner").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
+        rare = materialize(in_few_files(by_owner), "rare")
     joined = keyed.withColumn("text", _compressed("text")).join(rare, "owner", "left").drop("owner")
     schema = StructType([keyed.schema["others"], *added])
     return joined.mapInArrow(partial(_assemble, rules, shared, verify), schema).select("others.*", *added.names)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stocktide.errors import InputError
 from stocktide.llm.batches import bundles, offsets_of, rows, utf8, values
 from stocktide.llm.shards import Piece, Shard, Stretches, content_offsets, runs
-from stocktide.operators.partitioning import column, spread
+from stocktide.operators.partitioning import column, in_few_files, spread
 from stocktide.sources.scratch import Materializer, materialize, temporary_tables
 
 WINDOW = 100
@@ -58,11 +58,12 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, shard_bytes: int
         while not outcomes or not pieces.isEmpty():
             grouped = _group_pieces(pieces, shard_bytes // _GROUPS_PER_SHARD, bool(outcomes), temporary)
             search = partial(_search_shards, window, shard_bytes, next(anchor_lengths))
-            outcomes.append(temporary(grouped.mapInArrow(search, _OUTCOME_SCHEMA), "repeats"))
+            outcome = grouped.mapInArrow(search, _OUTCOME_SCHEMA)
+            outcomes.append(temporary(in_few_files(outcome) if outcomes else outcome, "repeats"))
             pieces = outcomes[-1].where(F.col("key").isNotNull())
         found = reduce(DataFrame.union, outcomes).where(F.col("key").isNull())
         # Lists of spans pack so well that the planner would broadcast many times what the files' size suggests.
-        return materialize(_merge_spans(found), "spans").hint("merge")
+        return materialize(in_few_files(_merge_spans(found)), "spans").hint("merge")
 
 
 def cut_repeats(documents: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> DataFrame:
