@@ -6,12 +6,21 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 
 _CONVERTED_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python workers 8 MB at a time, unless the session has its own limit.
+
+    Spark's default suits narrow rows. With whole texts, each task holds several copies of 64 MB outside the heap.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "8m"))
 
 
 def utf8(text: Column | str) -> Column:

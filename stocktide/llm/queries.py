@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import InputError
+from stocktide.llm.batches import use_small_batches
 from stocktide.llm.embedding_dedup import near_duplicate_vectors
 from stocktide.llm.main_text import extract_main_text
 from stocktide.llm.mixing import Mix, cycled_weights, plan_mix, words_taken
@@ -60,6 +61,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
+    use_small_batches(spark)
     model = load_piece_model(piece_model_path(tokenizer_dir))
     encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model, verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
