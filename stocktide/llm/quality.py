@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.llm.batches import utf8, values
@@ -77,28 +77,15 @@ def keep_good(documents: DataFrame, model: QualityModel, min_score: float = 0.5)
 
 
 def _sample_texts(documents: DataFrame, labels: DataFrame, rows: int, budget: int) -> list[list[bytes]]:
-    """The sampled texts of each class. They are chosen by id and size, so that no other text is ever shuffled."""
-    known = labels.where(F.col("quality").isin(BAD, GOOD)).select("doc_id", "quality")
-    sized = documents.select("doc_id", F.length(utf8("text")).alias("size")).join(known, "doc_id").distinct()
-    shuffled = [F.xxhash64("doc_id"), "doc_id", "size"]
-    chosen = [
-        list(_within_budget(sized.where(F.col("quality") == quality).orderBy(*shuffled).take(rows), budget))
-        for quality in (BAD, GOOD)
-    ]
-    if not any(chosen):
-        return [[], []]
-    wanted = pa.Table.from_pylist([{"doc_id": doc_id, "size": size} for doc_id, size in chosen[BAD] + chosen[GOOD]])
-    texts = documents.select("doc_id", utf8("text").alias("text")).withColumn("size", F.length("text"))
-    fetched = texts.join(F.broadcast(documents.sparkSession.createDataFrame(wanted)), ["doc_id", "size"], "left_semi")
-    by_key = {(row[0], row[1]): bytes(row[2]) for row in fetched.groupBy("doc_id", "size").agg(F.min("text")).collect()}
-    return [[by_key[key] for key in keys] for keys in chosen]
-
-
-def _within_budget(candidates: Iterable, budget: int) -> Iterator[tuple[int, int]]:
-    for candidate in candidates:
-        if candidate.size <= budget:
-            budget -= candidate.size
-            yield candidate.doc_id, candidate.size
+    """The sampled texts of each class. Ids are drawn first, so only those texts are read further, and only once."""
+    known = labels.select("doc_id", "quality").join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
+    shuffled = [F.xxhash64("doc_id"), "doc_id"]
+    bad, good = (known.where(F.col("quality") == quality).orderBy(*shuffled).limit(rows) for quality in (BAD, GOOD))
+    drawn = documents.select("doc_id", utf8("text").alias("text")).join(F.broadcast(bad.union(good)), "doc_id")
+    fitting = drawn.where(F.length("text") <= budget).distinct()
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("quality").orderBy(*shuffled, "text"))
+    sample = fitting.select(so_far.alias("so_far"), "text", "quality").where(F.col("so_far") <= budget).collect()
+    return [[bytes(row.text) for row in sorted(sample) if row.quality == quality] for quality in (BAD, GOOD)]
 
 
 def _segments(text: bytes) -> Iterator[bytes]:
@@ -106,7 +93,13 @@ def _segments(text: bytes) -> Iterator[bytes]:
 
 
 def _train_dictionaries(samples: Sequence[list[bytes]], size: int) -> tuple[bytes, bytes]:
-    """One dictionary per class, both of one size so that the class with more text has no advantage."""
+    """One dictionary per class, both of one size so that the class with more text has no advantage.
+
+    Lines that both classes have, such as boilerplate, are left out: they would favour whichever dictionary took them.
+    """
+    lines = [[text.splitlines(keepends=True) for text in texts] for texts in samples]
+    shared = set.intersection(*({line.strip() for text in texts for line in text} for texts in lines))
+    samples = [[b"".join(line for line in text if line.strip() not in shared) for text in texts] for texts in lines]
     size = min(len(_train_dictionary(texts, size)) for texts in samples)
     return _train_dictionary(samples[BAD], size), _train_dictionary(samples[GOOD], size)
 

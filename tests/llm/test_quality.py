@@ -52,6 +52,12 @@ def test_the_sample_keeps_to_its_bounds(spark):
     assert all(0 < len(dictionary) <= 3000 for dictionary in small.dictionaries)
 
 
+def test_boilerplate_of_both_classes_enters_neither_dictionary(spark):
+    documents = frame(spark, [(doc_id, f"Subscribe today!\n{made_up_text(doc_id)}") for doc_id in range(100)])
+    fitted = fit_quality_model(documents, corpus(spark, range(100))[1])
+    assert not any(b"Subscribe" in dictionary for dictionary in fitted.dictionaries)
+
+
 def test_missing_labels_and_classes_give_defined_scores(spark):
     documents = frame(spark, [(1, prose(1, 2000)), (2, None), (3, ""), (4, "a" * 9000)])
 
