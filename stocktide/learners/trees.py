@@ -90,7 +90,8 @@ class Grower:
         left_sums, left_rows = self._left_sums(self.root_cells, pulls, series), self.root_left_rows
         for levels_left in reversed(range(depth)):
             width = self.n_bins[level.series]
-            fills_leaves = np.minimum(left_rows, level.size.astype(np.int32).repeat(width) - left_rows) >= min_rows
+            right_rows = level.size.astype(left_rows.dtype).repeat(width) - left_rows
+            fills_leaves = np.minimum(left_rows, right_rows) >= min_rows
             cut, gain, left_total = _best_splits(left_sums, fills_leaves, level.total, min_hessian[level.series], width)
             gains[level.series, level.place], cuts[level.series, level.place] = gain, cut
 
@@ -140,7 +141,10 @@ class Grower:
     def _left_rows(self, cells: np.ndarray, series: np.ndarray) -> np.ndarray:
         """Per node and bin, the number of rows that a split at this bin sends left."""
         runs = self.runs[series].ravel()
-        return _within_runs(np.bincount(cells, minlength=1 + runs.sum()).cumsum().astype(np.int32), runs)
+        histogram = np.zeros(1 + runs.sum(), np.min_scalar_type(self.n_rows.max()))
+        np.add.at(histogram, cells, histogram.dtype.type(1))
+        # The running count may wrap around, but no difference within one node does.
+        return _within_runs(histogram.cumsum(dtype=histogram.dtype), runs)
 
 
 def _within_runs(running: np.ndarray, runs: np.ndarray) -> np.ndarray:
