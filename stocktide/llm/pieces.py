@@ -59,7 +59,7 @@ def encode_pieces(
         uses = keyed.select("owner", "text").mapInArrow(partial(_list_rare, rules, shared), "owner long, word string")
         answers = uses.join(lexicon.where(~is_shared), word_key("word") == F.col("key")).repartition("owner")
         by_owner = answers.groupBy("owner").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
-        rare = materialize(in_few_files(by_owner), "rare")
+        rare = materialize(by_owner, "rare")
     joined = keyed.withColumn("text", _compressed("text")).join(rare, "owner", "left").drop("owner")
     schema = StructType([keyed.schema["others"], *added])
     return joined.mapInArrow(partial(_assemble, rules, shared, verify), schema).select("others.*", *added.names)
