@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocktide.llm.batches import offsets_of, utf8, values
+from stocktide.llm.batches import bundles, offsets_of, utf8, values
 from stocktide.llm.piece_lattice import SHORT_WORD_BYTES, segment_words, word_key
 from stocktide.llm.piece_model import PieceModel, TextRules
 from stocktide.operators.partitioning import column, in_few_files
@@ -28,6 +28,7 @@ from stocktide.sources.scratch import materialize, temporary_tables
 SHARED_WORDS = 1 << 19
 
 _SLICE_SIZE = 1 << 21
+_COUNTS_AT_ONCE = 1 << 19
 
 
 def encode_pieces(
@@ -129,9 +130,13 @@ def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_words(rules: TextRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _text_slices(batches):
+    def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, _ = _split_words(rules, values(batch["text"]))
-        yield pa.record_batch({"word": words.dictionary, "n": np.bincount(words.indices)})
+        return pa.record_batch({"word": words.dictionary, "n": np.bincount(words.indices)})
+
+    for counts in bundles(map(counted, _text_slices(batches)), len, _COUNTS_AT_ONCE):
+        summed = pa.Table.from_batches(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        yield from summed.rename_columns({"n_sum": "n"}).select(["word", "n"]).to_batches()
 
 
 def _list_rare(rules: TextRules, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
