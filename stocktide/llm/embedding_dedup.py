@@ -23,7 +23,7 @@ from stocktide.errors import InputError
 from stocktide.functions.numbers import whole_quotient
 from stocktide.llm.components import connected_components, spanning_stars
 from stocktide.llm.vectors import as_matrix, is_complete
-from stocktide.operators.partitioning import number_in_order
+from stocktide.operators.partitioning import join_salted, number_in_order
 from stocktide.sources.scratch import materialize
 
 KEY_BITS = 48
@@ -88,7 +88,8 @@ def near_duplicate_vectors(
     labels = distinct.join(degrees, "node", "left").join(roots, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     component_id = F.coalesce("root", "node", "vec_id").alias("component_id")
-    labelled = rows.join(labels, "vector", "left").select("vec_id", n_links.alias("n_links"), component_id)
+    labelled = join_salted(rows, labels, ["vector"], "vec_id", "left")
+    labelled = labelled.select("vec_id", n_links.alias("n_links"), component_id)
     return labelled.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 

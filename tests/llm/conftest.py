@@ -12,3 +12,11 @@ def many_small_tasks(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Join by shuffling into several tasks, as when no side is small enough to broadcast."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield

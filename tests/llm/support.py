@@ -1,6 +1,7 @@
 """Made-up texts and plain versions of what the corpus operators compute."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -43,5 +44,11 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
     return {node: min(group) for node, group in groups.items()}
 
 
+def largest_share(table: DataFrame) -> float:
+    """The share of a table's rows that its fullest partition holds."""
+    sizes = Counter(table.withColumn("partition", F.spark_partition_id()).toArrow()["partition"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,7 @@ import pytest
 from stocktide.llm.embedding_dedup import Passes, near_duplicate_vectors
 from stocktide.llm.top_k import top_inner_products
 from stocktide.llm.vectors import quantize
-from tests.llm.support import components, frame
+from tests.llm.support import components, frame, largest_share
 
 DOUBLES, LONGS = "vec_id long, embedding array<double>", "vec_id long, embedding array<long>"
 UNUSABLE = [(-1, None), (-2, [1.0, None]), (-3, [math.nan, 1.0]), (-4, [math.inf, 1.0])]
@@ -59,6 +59,12 @@ def test_scale_length_and_repeated_rows_do_not_keep_vectors_apart(spark):
     assert sorted(found) == [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 0, 3, True)]
 
 
+def test_a_crowd_of_copies_is_labelled_by_many_tasks(spark, shuffled_joins):
+    found = near_duplicate_vectors(frame(spark, [(number, [1.0, 2.0]) for number in range(2000)], DOUBLES))
+    assert sorted(found.collect()) == [(number, 1999, 0, number == 0) for number in range(2000)]
+    assert largest_share(found) < 0.8
+
+
 @pytest.mark.parametrize("vectors", [0, 10**3, 10**10])
 def test_the_miss_rate_holds_at_any_size(vectors):
     passes = Passes.plan(vectors, 64, threshold=0.95, window=256, miss_rate=0.01, seed=1)
