@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.llm.license_templates import TEMPLATES
-from stocktide.operators.partitioning import join_on_keys, spread
+from stocktide.operators.partitioning import join_on_keys, join_salted, spread
 from stocktide.sources.scratch import materialize, temporary_tables
 
 UNRECOGNISED = "NOASSERTION"
@@ -109,7 +109,8 @@ def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min
         distinct = spread(passages.select("key", "passage").distinct(), "key")
         matches = match_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
         ranking = F.struct("earliness", "evidence", "similarity", "license")
-        best = passages.join(temporary(matches, "matches"), "key").groupBy("file").agg(F.max(ranking).alias("best"))
+        matched = join_salted(passages, temporary(matches, "matches"), ["key"], "file")
+        best = matched.groupBy("file").agg(F.max(ranking).alias("best"))
         return materialize(best.select("file", "best.license", "best.similarity"), "licenses")
 
 
