@@ -2,7 +2,8 @@
 
 Texts are split into words wherever no piece can span two characters, and each distinct word of the corpus is segmented
 once, in `piece_lattice`. The ids of the most frequent words, a bounded number, then go to every task. Those of all
-other words are joined to the documents that use them, so no word is a hot key and no word occurrence is a shuffled row.
+other words are joined to the documents that use them, salted where a long word is frequent. So no word is a hot key,
+and no word occurrence is a shuffled row.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,7 @@ from stocktide.llm.batches import bundles, offsets_of, utf8, values
 from stocktide.llm.piece_lattice import SHORT_WORD_BYTES, segment_words, word_key
 from stocktide.llm.piece_model import PieceModel, TextRules
 from stocktide.operators.partitioning import column, in_few_files
+from stocktide.session import task_count
 from stocktide.sources.scratch import materialize, temporary_tables
 
 SHARED_WORDS = 1 << 19
@@ -58,7 +60,7 @@ def encode_pieces(
         is_shared = _among_most_frequent(lexicon, shared_words)
         shared = spark.sparkContext.broadcast(lexicon.where(is_shared).select("key", "ids").toArrow().combine_chunks())
         uses = keyed.select("owner", "text").mapInArrow(partial(_list_rare, rules, shared), "owner long, word string")
-        answers = uses.join(lexicon.where(~is_shared), word_key("word") == F.col("key")).repartition("owner")
+        answers = attach_ids(uses, lexicon.where(~is_shared)).repartition("owner")
         by_owner = answers.groupBy("owner").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
         rare = materialize(by_owner, "rare")
     joined = keyed.withColumn("text", _compressed("text")).join(rare, "owner", "left").drop("owner")
@@ -83,6 +85,21 @@ def decode_pieces(token_ids: Column | str, model: PieceModel) -> Column:
     return F.make_valid_utf8(spelt(ids).cast("string"))
 
 
+def attach_ids(uses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """`owner, word, ids` for each row of `owner, word`, from a lexicon of `key, n, ids`.
+
+    A word is split over as many salts as its `n` occurrences would fill tasks.
+    """
+    per_task = (lexicon.agg(F.sum("n")).first()[0] or 0) // task_count(uses.sparkSession) + 1
+    parted = lexicon.withColumn("parts", F.ceil(F.col("n") / per_task))
+    # Fewer words than there are tasks can have more than one task's share.
+    crowded = F.broadcast(parted.where("parts > 1").select("key", "parts"))
+    keyed = uses.withColumn("key", word_key("word")).join(crowded, "key", "left")
+    salted = keyed.withColumn("salt", F.coalesce(F.pmod("owner", "parts"), F.lit(0)))
+    copies = parted.select("key", "ids", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("salt"))
+    return salted.join(copies, ["key", "salt"]).select("owner", "word", "ids")
+
+
 def _among_most_frequent(lexicon: DataFrame, limit: int) -> Column:
     """A condition that holds for the most frequent short words, and for no more than `limit` of them."""
     is_short, magnitude = F.octet_length("key") <= SHORT_WORD_BYTES, F.floor(4 * F.log2("n"))
