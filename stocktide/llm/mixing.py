@@ -80,12 +80,32 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     uses = uses.join(mix.sizes.select("doc_id", "size"), "doc_id")
     whole = documents.select("doc_id", F.struct(*map(column, documents.columns)).alias("document"))
     text = F.col("document.text")
-    spaced_words = F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
-    cut = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(spaced_words, 1, F.col("taken").cast("int")), ""))
+    cut = F.when(F.col("taken") < F.col("size"), _excerpt(_spaced_words(text), F.lit(0), F.col("taken")))
     used = whole.join(materialize(in_few_files(uses), "uses"), "doc_id").dropDuplicates(["doc_id", "epoch"])
     return used.select(F.col("document").withField("text", cut.otherwise(text)).alias("document")).select("document.*")
 
 
+def mixed_blocks(documents: DataFrame, mix: Mix) -> DataFrame:
+    """`slot, source, n_words, parts`: the mix as a trainer reads it, one row per block, to be taken by rising `slot`.
+
+    `parts` lists the block's `doc_id, text` in order. A document that goes on in a later block is cut after a word, and
+    its parts of one epoch add up to the text taken, white space included. Repeated rows count once.
+    """
+    cut = F.struct("slot", "source", "place", "first_word", "n_words")
+    cuts = materialize(mix.schedule.groupBy("doc_id").agg(F.collect_list(cut).alias("cuts")), "cuts")
+    texts = documents.select("doc_id", "text").join(cuts, "doc_id").dropDuplicates(["doc_id"])
+
+    def cut_up(words: Column) -> Column:
+        return F.transform("cuts", lambda cut: cut.withField("text", _excerpt(words, cut.first_word, cut.n_words)))
+
+    # Passing the words through a lambda has a text split once, however many blocks it reaches into.
+    parts = texts.select("doc_id", F.inline(F.transform(F.array(_spaced_words(F.col("text"))), cut_up)[0]))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "text")))
+    return parts.groupBy("slot", "source").agg(
+        F.sum("n_words").alias("n_words"), F.transform(in_order, lambda part: part.dropFields("place")).alias("parts")
+    )
+
+
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source, weight`: the weights of `cycle`, over and over, for the sources in code point order with null last."""
     ranked = _sum_over_sources(documents.select("source").distinct(), F.lit(1), "rank")
@@ -116,6 +136,15 @@ def golden_step(slots: int) -> int:
     return min((step for step in nearest if math.gcd(step, slots) == 1), key=sum_of_terms)
 
 
+def _spaced_words(text: Column) -> Column:
+    """A text's words, each with the white space before it. The last one also has the white space after it."""
+    return F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}]++[^{_SPACE}])")
+
+
+def _excerpt(spaced_words: Column, first_word: Column, n_words: Column) -> Column:
+    return F.array_join(F.slice(spaced_words, first_word.cast("int") + 1, n_words.cast("int")), "")
+
+
 def _set_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Share the words by weight, again and again without the sources that are full, until no further one is."""
     limit, weight = F.col("source_size") * max_epochs, F.col("weight")

@@ -1,10 +1,10 @@
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from stocktide.llm.mixing import cycled_weights, golden_step, mixed_documents, plan_mix, words_taken
+from stocktide.llm.mixing import cycled_weights, golden_step, mixed_blocks, mixed_documents, plan_mix, words_taken
 from tests.llm.support import frame, plan_of, prose
 
 SCHEMA = "doc_id long, source string, text string"
@@ -96,6 +96,20 @@ def test_mixed_documents_hold_exactly_the_words_taken(documents, mix, schedule):
     assert set(taken.values()) == {0}
 
 
+def test_blocks_hold_the_scheduled_words_and_add_up_to_the_texts(documents, mix, schedule):
+    blocks, texts = mixed_blocks(documents, mix), {doc_id: text for doc_id, _, text in ROWS}
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(blocks))
+    parts = [(block, part) for block in sorted(blocks.collect()) for part in block.parts]
+    read = defaultdict(str)
+    for (block, part), row in zip(parts, schedule, strict=True):
+        assert (block.slot, block.source, part.doc_id) == (row.slot, row.source, row.doc_id)
+        assert part.text.encode().split() == texts[row.doc_id].encode().split()[row.first_word :][: row.n_words]
+        assert block.n_words == sum(len(other.text.encode().split()) for other in block.parts)
+        read[row.doc_id, row.epoch] += part.text
+    whole = mixed_documents(documents, mix).select("doc_id", "text").collect()
+    assert sorted((doc_id, text) for (doc_id, _), text in read.items()) == sorted(whole)
+
+
 @pytest.mark.parametrize("slots", [1, 2, 6, 89, 30_030, 10**12])
 def test_the_step_visits_every_point(slots):
     assert math.gcd(golden_step(slots), slots) == 1
@@ -103,5 +117,7 @@ def test_the_step_visits_every_point(slots):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_a_corpus_without_words_gives_nothing(spark, rows):
-    found = words_taken(mix_of(frame(spark, rows, SCHEMA))).collect()
-    assert [(row.target, row.taken) for row in found] == [(0, 0)] * len(rows)
+    documents = frame(spark, rows, SCHEMA)
+    mix = mix_of(documents)
+    assert [(row.target, row.taken) for row in words_taken(mix).collect()] == [(0, 0)] * len(rows)
+    assert mixed_blocks(documents, mix).collect() == []
