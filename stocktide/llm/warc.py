@@ -4,11 +4,8 @@ They correspond to the WAT and WET files of public crawls. Each names its respon
 is derived from that response, so a rerun or a retried task writes the same bytes.
 """
 
-import gzip
-import io
 import json
 import uuid
-import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -19,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from stocktide.llm.batches import bundles, rows, values
 from stocktide.llm.dom import Element, block_text, parse_html
+from stocktide.llm.warc_files import split_file
 from stocktide.llm.warc_format import (
     digest,
     digest_matches,
@@ -27,7 +25,6 @@ from stocktide.llm.warc_format import (
     format_record,
     parse_message,
     parse_record,
-    split_records,
 )
 
 _DERIVED = pa.schema(
@@ -80,12 +77,13 @@ def derive_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """`path, record` for each record of the WARC files under `path`, which may be plain or gzipped.
 
-    A task holds one packed file and unpacks it record by record. Where a file is damaged, a null record ends it.
+    A task holds one packed file and unpacks it record by record. A damaged stretch gives one null record, and
+    reading goes on with the next record that can be found.
     """
 
     def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, content in rows(batches):
-            for bundle in bundles(_records_of(content), lambda record: len(record or b""), _BATCH_BYTES):
+            for bundle in bundles(split_file(content), lambda record: len(record or b""), _BATCH_BYTES):
                 yield pa.record_batch({"path": [name] * len(bundle), "record": pa.array(bundle, pa.binary())})
 
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
@@ -100,14 +98,6 @@ def write_archives(derived: DataFrame, path: str) -> None:
     records.write.partitionBy("warc_type").text(path, compression="gzip", lineSep="\n")
 
 
-def _records_of(content: bytes) -> Iterator[bytes | None]:
-    stream = io.BytesIO(content)
-    try:
-        yield from split_records(gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream)
-    except (ValueError, EOFError, OSError, zlib.error):
-        yield None
-
-
 def _derive(data: bytes) -> Iterator[dict]:
     try:
         source = parse_record(data)

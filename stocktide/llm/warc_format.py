@@ -5,8 +5,7 @@ import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 
@@ -45,12 +44,20 @@ def parse_message(data: bytes) -> Message:
 def parse_record(data: bytes) -> Message:
     """A record, with exactly its block as the body. Raises ValueError if it is none or is cut short."""
     record = parse_message(data)
-    length = _block_length(record)
+    length = block_length(record)
     if len(record.body) < length:
         raise ValueError("the block is cut short")
     return record._replace(body=record.body[:length])
 
 
+def block_length(record: Message) -> int:
+    """The length that a record states for its block. Raises ValueError if it is no record or states none."""
+    length = record.header("Content-Length") or ""
+    if not record.first_line.startswith("WARC/") or not re.fullmatch("[0-9]{1,10}", length):
+        raise ValueError("there is no WARC header with a length")
+    return int(length)
+
+
 def format_record(headers: dict[str, str | None], block: bytes) -> bytes:
     """A record with those headers that have a value, followed by its length."""
     fields = headers | {"Content-Length": str(len(block))}
@@ -58,19 +65,6 @@ def format_record(headers: dict[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + RECORD_END + block + RECORD_END
 
 
-def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of an unpacked file, one by one. Raises ValueError where something else is met."""
-    while line := stream.readline():
-        if line.strip():
-            lines = [line]
-            while lines[-1].strip():
-                lines.append(stream.readline())
-            head = b"".join(lines)
-            length = _block_length(parse_message(head))
-            block = stream.read(length)
-            yield head + block + RECORD_END * (len(block) == length)
-
-
 def digest(data: bytes) -> str:
     """The labelled digest that archives customarily carry: SHA-1 in base 32."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -125,10 +119,3 @@ def _unpacked(data: bytes, encoding: str) -> bytes:
     if not unpacker.eof:
         raise ValueError("the packed body is cut short or too large")
     return unpacked
-
-
-def _block_length(record: Message) -> int:
-    length = record.header("Content-Length") or ""
-    if not record.first_line.startswith("WARC/") or not re.fullmatch("[0-9]{1,10}", length):
-        raise ValueError("there is no WARC header with a length")
-    return int(length)
