@@ -3,12 +3,13 @@
 Running text has many characters per tag and few links. Each element gets such a density, and the article is where the
 densities of an element's children add up highest. The lowest density on the path from there to the body is the
 threshold that other parts of the page must reach. Since a reader's comment is as dense as an article, elements that
-declare themselves to be something else are left out before anything is measured, and text under the page's title is
-preferred to any other.
+declare themselves to be something else are left out first, and so are signed boxes that follow a titled text. The
+search then covers all that is left of the body.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -67,15 +68,18 @@ def article_text(html: str) -> str:
     whole = _measure(elements, set())
     furniture = {element for element in whole if _is_furniture(element, whole[element], whole[elements[0]])}
     measures = _measure(elements, furniture)
+    for find in (_teasers, _comments):
+        if found := find(measures):
+            furniture |= found
+            measures = _measure(elements, furniture)
     _add_densities(measures, max(whole[elements[0]].link_chars, 1) / max(whole[elements[0]].chars, 1))
 
-    titled = [element for element in measures if _is_titled_text(element, measures)]
-    scope = max(titled, key=lambda e: (e.tag == "article", e.tag != "main", measures[e].chars), default=elements[0])
-    densest = max(_containers(scope, measures), key=lambda element: measures[element].density_sum)
+    densest = max(_containers(elements[0], measures), key=lambda element: measures[element].density_sum)
     threshold = min(measures[element].density for element in _path_to_body(densest))
     article = _whole_article(densest, measures)
     link_lists = {element for element, own in measures.items() if _is_link_list(element, own, threshold)}
-    return block_text(_with_continuations(article, measures, threshold), furniture | link_lists - {article})
+    parts = _with_title(_with_continuations(article, measures, threshold), measures)
+    return block_text(parts, furniture | link_lists - {article})
 
 
 @dataclass(slots=True)
@@ -99,6 +103,10 @@ class _Measure:
     density_sum: float = 0.0
     text_sum: float = 0.0
 
+    @property
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
     """Characters per tag, times a factor that grows as links make up less of the characters and of the tags."""
@@ -166,6 +174,55 @@ def _is_furniture(element: Element, own: _Measure, page: _Measure) -> bool:
     return not is_wrapper and (is_page_header or element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS))
 
 
+def _teasers(measures: dict[Element, _Measure]) -> set[Element]:
+    """Furniture that was spared for the article in it, although most of the page's text lies elsewhere."""
+    page = next(iter(measures.values()))
+    return {
+        element
+        for element, own in measures.items()
+        if own.has_article
+        and page.plain_chars - own.plain_chars > max(own.plain_chars, _LONGEST_TAGLINE)
+        and (element.tag in _FURNITURE_TAGS - {"form"} or element.attributes().get("role") in _FURNITURE_ROLES)
+    }
+
+
+def _comments(measures: dict[Element, _Measure]) -> set[Element]:
+    """The blocks after the titled text that hold little but signed boxes, two or more side by side."""
+    titled = _titled_text(measures)
+    if not titled or "header" in titled.tag + titled.attributes().get("class", ""):
+        return set()
+    order = list(measures)
+    later = order[order.index(titled) + measures[titled].tags + 1 :]
+    signed = {element for element in later if _is_signed(element, measures)}
+    side_by_side, signed_chars = Counter(element.parent for element in signed), Counter()
+    for element in reversed(later):
+        if element in signed and side_by_side[element.parent] > 1:
+            signed_chars[element] = measures[element].plain_chars
+        signed_chars[element.parent] += signed_chars[element]
+    above = set(_path_to_body(titled))
+    blocks = (element for element in later if element.parent in above and not measures[element].has_title)
+    return {e for e in blocks if signed_chars[e] and measures[e].plain_chars - signed_chars[e] <= _LONGEST_TAGLINE}
+
+
+def _is_signed(element: Element, measures: dict[Element, _Measure]) -> bool:
+    """Whether a box opens with a short label, such as a name or a date, that is no heading or paragraph."""
+    own = measures[element]
+    label = _opening(element, measures) if own.has_lines and element.tag not in _ARTICLE_PARTS else None
+    if not label or label.tag in _ARTICLE_PARTS:
+        return False
+    return measures[label].chars < min(own.chars / 2, _LONGEST_TAGLINE)
+
+
+def _opening(element: Element, measures: dict[Element, _Measure]) -> Element | None:
+    """The first child element that has text."""
+    return next((child for child in element.children if child in measures and measures[child].chars), None)
+
+
+def _opening_heading(element: Element, measures: dict[Element, _Measure]) -> str | None:
+    first = _opening(element, measures)
+    return first.tag if first and first.tag in HEADINGS else None
+
+
 def _is_link_list(element: Element, own: _Measure, threshold: float) -> bool:
     is_mostly_links = own.links > 1 and own.link_chars > _LINK_LIST_SHARE * own.chars
     return is_mostly_links and own.density < threshold and element.tag in _CONTAINERS
@@ -204,23 +261,37 @@ def _is_titled_text(element: Element, measures: dict[Element, _Measure]) -> bool
     return is_marked or own.chars > _LONGEST_TAGLINE and _paragraphs_under_title(element, measures) > 1
 
 
+def _titled_text(measures: dict[Element, _Measure]) -> Element | None:
+    titled = (element for element in measures if _is_titled_text(element, measures))
+    return max(titled, key=lambda e: (e.tag == "article" or not _declares_article(e), measures[e].chars), default=None)
+
+
 def _whole_article(densest: Element, measures: dict[Element, _Measure]) -> Element:
     """The element that the densest one is the main part of, or the short article that it is merely the frame of."""
     frame = next(filter(_declares_article, _path_to_body(densest)), None)
     if frame and frame.tag == "article":
         return frame
-    if framed := [element for element in _under(densest, measures)[1:] if _is_article_in(element, densest, measures)]:
+    framed = [element for element in _under(densest, measures)[1:] if _is_article_in(element, densest, measures)]
+    if framed and _paragraph_chars(densest, measures) <= _LONGEST_TAGLINE:
         return max(framed, key=lambda element: (element.tag == "article", measures[element].chars))
     if not densest.parent or not any(child in measures and child.tag in HEADINGS for child in densest.children):
         densest = max(_containers(densest, measures), key=lambda element: measures[element].text_sum)
     while densest.parent and densest.parent.parent:
         beside = (child for child in densest.parent.children if child is not densest and child in measures)
-        if not all(_belongs_with(element, measures[element], densest) for element in beside):
+        heading = _opening_heading(densest, measures)
+        others = (element for element in beside if not heading or _opening_heading(element, measures) != heading)
+        if not all(_belongs_with(element, measures[element], densest) for element in others):
             break
         densest = densest.parent
     return frame if frame and measures[frame].has_title and not measures[densest].has_title else densest
 
 
+def _paragraph_chars(element: Element, measures: dict[Element, _Measure]) -> int:
+    """The length of an element's own text and of the paragraphs that are its children."""
+    paragraphs = (child for child in element.children if child in measures and child.tag in _PARAGRAPHS)
+    return measures[element].own_chars + sum(measures[child].plain_chars for child in paragraphs)
+
+
 def _belongs_with(element: Element, own: _Measure, part: Element) -> bool:
     """Whether a sibling of part of the article is its title or more of its text."""
     if not own.chars or own.has_title or element.tag in _ARTICLE_PARTS:
@@ -237,20 +308,52 @@ def _is_article_in(element: Element, frame: Element, measures: dict[Element, _Me
     """Whether an element is marked as an article, or is the titled text of a body that has little else."""
     own, rest = measures[element], measures[frame].chars - measures[element].chars
     if _declares_article(element):
-        return own.has_title or rest < 2 * own.chars
+        return rest < max(2 * own.chars, _LONGEST_TAGLINE * own.has_title)
     is_titled = not frame.parent and _paragraphs_under_title(element, measures) > 0
     return is_titled and rest < max(2 * own.chars, _LONGEST_TAGLINE)
 
 
 def _with_continuations(article: Element, measures: dict[Element, _Measure], threshold: float) -> list[Element]:
-    """The article and the untitled elements of the same class whose whole path to the body reaches the threshold."""
-    parts, passable = [], {None}
+    """The article and the other blocks of text whose whole path to the body reaches the threshold.
+
+    Running text that shares a marked frame with the article is kept at any density.
+    """
+    parts, above = [], set(_path_to_body(article.parent))
+    passable = set(above)
     for element, own in measures.items():
         if element is article:
             parts.append(element)
-        elif element.parent in passable and own.density >= threshold:
-            if _is_alike(element, article) and not own.has_title and element not in _path_to_body(article):
+        elif element.parent in passable and element not in above:
+            is_dense = own.density >= threshold
+            is_framed = element.parent in above and measures[element.parent].in_article
+            is_sequel = is_dense and not own.has_title and _is_alike(element, article)
+            if is_sequel or (is_dense or is_framed) and _is_running_text(element, measures):
                 parts.append(element)
-            else:
+            elif is_dense and not _is_side_note(element, measures):
                 passable.add(element)
     return parts
+
+
+def _is_running_text(element: Element, measures: dict[Element, _Measure]) -> bool:
+    own = measures[element]
+    return own.chars > _LONGEST_TAGLINE and 5 * own.link_chars < own.chars and not _is_side_note(element, measures)
+
+
+def _is_side_note(element: Element, measures: dict[Element, _Measure]) -> bool:
+    """Whether a box outside any marked article is a single paragraph under a minor heading of its own."""
+    if measures[element].in_article or _opening_heading(element, measures) in (None, "h1", "h2"):
+        return False
+    return [child.tag for child in element.children if child in measures and measures[child].chars][1:] == ["p"]
+
+
+def _with_title(parts: list[Element], measures: dict[Element, _Measure]) -> list[Element]:
+    """The parts in page order, with the titled text or a title beside them if they have no title themselves."""
+    if any(measures[part].has_title for part in parts):
+        return parts
+    beside = parts[0].parent.children if parts[0].parent else ()
+    title = _titled_text(measures) or next((e for e in beside if e in measures and measures[e].has_title), None)
+    chosen, covered = {title, *parts}, set()
+    for element in measures:
+        if element in chosen or element.parent in covered:
+            covered.add(element)
+    return [element for element in measures if element in chosen and element.parent not in covered]
