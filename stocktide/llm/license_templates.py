@@ -1,5 +1,7 @@
 """The wordings that licence scans compare with, by SPDX identifier."""
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # The names under which notices cite each licence.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "AGPLv3"],
@@ -80,7 +82,7 @@ STANDARD_TEXTS = {
     ],
     "LGPL-2.1": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
     "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
-    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
+    RESERVED: ["All rights reserved."],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
@@ -105,6 +107,12 @@ TEMPLATES: list[tuple[str, str]] = [
     *((spdx, text) for spdx, texts in STANDARD_TEXTS.items() for text in texts),
     *((spdx, _GNU_HEADER.format(*words)) for spdx, words in _GNU_VARIANTS.items()),
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
+    *(
+        (spdx, notice.format(f"the GNU {kind} Public License v{number}"))
+        for spdx, (kind, version) in _GNU_VARIANTS.items()
+        for number in sorted({version, spdx.partition("-")[2]})
+        for notice in _NOTICES
+    ),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, f"SPDX-License-Identifier: {spdx}-{reach}") for spdx in _GNU_VARIANTS for reach in ("only", "or-later")),
 ]

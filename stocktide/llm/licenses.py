@@ -4,12 +4,13 @@ Passages that speak of licensing are compared with templates by the cosine of th
 states no licence inherits that of the nearest directory above it that has a licence file.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.llm.license_templates import TEMPLATES
+from stocktide.llm.license_templates import RESERVED, TEMPLATES
 from stocktide.operators.partitioning import join_on_keys, join_salted, spread
 from stocktide.sources.scratch import materialize, temporary_tables
 
@@ -19,6 +20,12 @@ _CUE = r"licen[cs]|copyright|rights reserved|public domain|(?:released|distribut
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*|\.(?:txt|md|rst|lesser|lib))?$"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++"
+_SENTENCE_BREAK = r"(?<=[.!?;])\s++(?!\p{N})"
+# A word up to the next one. Hyphenated parts and a version belong to it, so that no window cuts "BY-NC-SA 3.0" short.
+_WINDOW_WORD = (
+    r"[\p{L}\p{N}]++(?:-[\p{L}\p{N}]++|\.\p{N}++)*+"
+    r"(?:[^\p{L}\p{N}]++(?:v(?:ersion)?[^\p{L}\p{N}]*+)?\p{N}(?:\.\p{N}++)*+(?![\p{L}\p{N}]))?+[^\p{L}\p{N}]*+"
+)
 _SALTS = 64
 
 
@@ -84,9 +91,10 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] =
 def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """`file, license, similarity` for the files in which some passage matches.
 
-    A file's lines, paragraphs and comment blocks are passages wherever they stand, and so is a licence file as a whole.
-    In a licence file the first match counts, which is the title and not a licence that the text goes on to cite.
-    Otherwise, and among matches at one place, the one with the most evidence does.
+    A file's sentences, lines, paragraphs, comment blocks and windows around cues are passages wherever they stand, and
+    so is a licence file as a whole. Of the windows around one cue only the most similar counts. Reserved rights count
+    only if no licence is granted. In a licence file the first match counts, which is the title and not a licence that
+    the text goes on to cite. Otherwise, and among matches at one place, the one with the most evidence does.
     """
     text = F.col("text")
     speaking = files.withColumn("text", F.lower("text")).where(text.rlike(_CUE))
@@ -95,34 +103,82 @@ def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min
         F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
         F.split(text, _PARAGRAPH_BREAK),
         F.split(text, "\n"),
+        F.split(text, _SENTENCE_BREAK),
     )
 
     def placed(passage: Column) -> Column:
-        is_title = F.col("is_license_file") & ~passage.rlike(r"^\W*all rights reserved\W*$")
-        earliness = F.when(is_title, -F.instr(text, passage))
+        earliness = F.when(F.col("is_license_file"), -F.instr(text, passage))
         return F.struct(passage.alias("passage"), earliness.alias("earliness"))
 
     relevant = F.array_distinct(F.filter(candidates, lambda passage: passage.rlike(_CUE)))
     passages = speaking.select("file", F.inline(F.transform(relevant, placed)))
+    passages = passages.unionByName(_windows(speaking, templates), allowMissingColumns=True)
     with temporary_tables(files.sparkSession) as temporary:
         passages = temporary(passages.withColumn("key", F.unhex(F.sha2("passage", 256))), "passages")
         distinct = spread(passages.select("key", "passage").distinct(), "key")
         matches = match_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
-        ranking = F.struct("earliness", "evidence", "similarity", "license")
         matched = join_salted(passages, temporary(matches, "matches"), ["key"], "file")
-        best = matched.groupBy("file").agg(F.max(ranking).alias("best"))
+        fitting = matched.where(F.col("cut_for").isNull() | F.array_contains("cut_for", F.col("license")))
+        place = F.when(F.col("cue").isNull(), F.col("key")).alias("place")
+        closest = F.max(F.struct("similarity", "evidence", "license", "earliness")).alias("closest")
+        stated = fitting.groupBy("file", "cue", place).agg(closest).select("file", "closest.*")
+        ranking = F.struct(F.col("license") != RESERVED, "earliness", "evidence", "similarity", "license")
+        best = stated.groupBy("file").agg(F.max(ranking).alias("best"))
         return materialize(best.select("file", "best.license", "best.similarity"), "licenses")
 
 
-def _index_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, DataFrame, Column]:
-    """Each term's `idf`, the templates' unit vectors by term, and the `idf` of a term that no template has."""
+def _windows(files: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """`file, cue, passage, earliness, cut_for`: the words that a template covers when it is laid over a cue it shares.
+
+    Names, years and other words around a notice thus stay out of its norm. `cut_for` lists the licences whose templates
+    have the window's shape. A template that opens with "... under" is also laid without its verb, which notices vary.
+    """
+    reach = max(len(re.findall(r"[^\W_]+", text)) for _, text in templates)
+    wordings = _template_table(files.sparkSession, templates).withColumn("text", F.lower("passage"))
+    verbs = F.sequence(F.lit(0), F.col("text").rlike(r"^\w+ under ").cast("int"))
+    laid = _cues(wordings, ["license", "text"], reach).withColumn("skipped", F.explode(verbs))
+    before, length = F.col("cue") - F.col("skipped"), F.size("around") - F.col("skipped")
+    shapes = laid.groupBy("pair", before.alias("before"), length.alias("length"))
+    shapes = shapes.agg(F.collect_set("license").alias("cut_for"))
+
+    license_text = F.when(F.col("is_license_file"), F.col("text"))
+    cues = _cues(files.withColumn("license_text", license_text), ["file", "license_text"], reach)
+    start = F.least("cue", F.lit(reach)) - F.col("before")
+    words = F.slice("around", F.greatest(start, F.lit(0)) + 1, F.col("length") + F.least(start, F.lit(0)))
+    # The shapes come from the templates alone, whatever the number of files.
+    windows = cues.join(F.broadcast(shapes), "pair").withColumn("passage", F.array_join(words, ""))
+    earliness = -F.instr("license_text", F.col("passage"))
+    return windows.select("file", "cue", "passage", earliness.alias("earliness"), "cut_for")
+
+
+def _cues(texts: DataFrame, keys: list[str], reach: int) -> DataFrame:
+    """`keys, cue, pair, around`: the position of each pair of words with a cue in it, and the words within `reach`."""
+    split = texts.select(*keys, F.regexp_extract_all("text", F.lit(_WINDOW_WORD), 0).alias("words"))
+    split = split.withColumn("stems", F.transform("words", lambda word: F.regexp_extract(word, r"^\p{L}*+", 0)))
+
+    def paired(word: Column, position: Column) -> Column:
+        pair = F.concat_ws(" ", F.get("stems", position), F.get("stems", position + 1))
+        around = F.slice("words", F.greatest(position - reach, F.lit(0)) + 1, 2 * reach)
+        cue = F.struct(position.alias("cue"), pair.alias("pair"), around.alias("around"))
+        return F.when(F.concat(word, pair).rlike(_CUE), cue)
+
+    return split.select(*keys, F.inline(F.array_compact(F.transform("words", paired))))
+
+
+def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """`template, license, passage`, numbered from 0."""
     licenses, texts = map(list, zip(*templates))
     numbers = spark.range(len(templates), numPartitions=1).select(F.col("id").cast("int").alias("template"))
     wordings = {"license": F.get(F.lit(licenses), "template"), "passage": F.get(F.lit(texts), "template")}
-    terms = materialize(_count_terms(numbers.withColumns(wordings), ["template", "license"]), "templates")
+    return numbers.withColumns(wordings)
+
+
+def _index_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, DataFrame, Column]:
+    """Each term's `idf`, the templates' unit vectors by term, and the `idf` of a term that no template has."""
+    terms = materialize(_count_terms(_template_table(spark, templates), ["template", "license"]), "templates")
 
     def idf(users: Column) -> Column:
-        return F.log((len(set(licenses)) + 2) / (users + 1))
+        return F.log((len(dict(templates)) + 2) / (users + 1))
 
     vocabulary = terms.groupBy("term").agg(idf(F.size(F.collect_set("license"))).alias("idf"))
     weighted = terms.join(vocabulary, "term").withColumn("weight", F.col("tf") * F.col("idf"))
