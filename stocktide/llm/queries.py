@@ -20,7 +20,7 @@ from stocktide.llm.quality import QualityModel, fit_quality_model, score_quality
 from stocktide.llm.repeats import cut_repeats
 from stocktide.llm.simhash import simhash_groups
 from stocktide.llm.top_k import top_inner_products
-from stocktide.llm.vectors import quantize
+from stocktide.llm.vectors import is_complete, quantize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -69,7 +69,11 @@ def piece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product, in whole 64ths of each component."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 64).alias("embedding"))
+    table = read_table(spark, data_dir, "embeddings").where(F.col("vec_id").isNotNull())
+    whole = quantize("embedding", 64)
+    too_large = F.raise_error(F.format_string("A component of vector %s does not fit 64 bits in 64ths.", "vec_id"))
+    checked = F.when(~is_complete(whole) & is_complete("embedding"), too_large).otherwise(whole)
+    vectors = table.select("vec_id", checked.alias("embedding"))
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 

@@ -10,6 +10,7 @@ finished queries leave.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from stocktide.errors import InputError
 from stocktide.functions.numbers import whole_quotient
 from stocktide.llm.vectors import as_matrix, is_complete
 from stocktide.operators.partitioning import number_in_order
@@ -50,9 +52,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, b
     Both tables have `vec_id, embedding`. A candidate with the query's own id is skipped, and ties go to the smaller id.
     Scores are exact longs if both tables hold whole numbers, otherwise doubles.
 
-    Rows without an id take no part, nor do vectors that are null, hold null or non-finite components, or are so long
-    that their product with themselves overflows the score. Shorter vectors count as ending in zeros. Repeated rows
-    count once.
+    Rows without an id take no part, nor do vectors that are null or hold null or non-finite components. Shorter vectors
+    count as ending in zeros. Repeated rows count once. The search fails if the score of a query and a candidate does
+    not fit its type.
     """
     is_whole = all(isinstance(t.schema["embedding"].dataType.elementType, IntegralType) for t in (queries, candidates))
     score_type = "long" if is_whole else "double"
@@ -81,9 +83,8 @@ def _usable(table: DataFrame, score_type: str) -> DataFrame:
     complete = table.where(F.col("vec_id").isNotNull() & is_complete("embedding"))
     vector = F.col("embedding").cast(f"array<{score_type}>").alias("vector")
     vectors = complete.select(F.col("vec_id").cast("long"), vector)
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    limit = 2.0**63 if score_type == "long" else np.finfo(np.float64).max
-    return vectors.distinct().withColumn("length", F.sqrt(square)).where(F.col("length") < limit**0.5 * (1 - _SLACK))
+    length = F.aggregate("vector", F.lit(0.0), lambda total, x: F.hypot(total, x.cast("double")))
+    return vectors.distinct().withColumn("length", length)
 
 
 def _blocks_by_length(candidates: DataFrame, size: int) -> DataFrame:
@@ -138,7 +139,7 @@ def _search_blocks(
     def unpack(members: pa.StructArray) -> _Block:
         vectors = as_matrix(members.field("vector"), len(directions))
         rotated = vectors @ directions
-        lengths, remainders = np.linalg.norm(rotated, axis=1), np.linalg.norm(rotated[:, leading:], axis=1)
+        lengths, remainders = (np.hypot.reduce(part, axis=1, dtype=float) for part in (vectors, rotated[:, leading:]))
         bounding = np.column_stack([rotated[:, :leading], remainders, lengths * _SLACK**0.5])
         return _Block(members.field("vec_id").to_numpy(), vectors, lengths, bounding)
 
@@ -149,17 +150,25 @@ def _search_blocks(
 
 
 def _search(queries: _Block, candidates: _Block, floors: np.ndarray, k: int) -> pa.RecordBatch:
-    """Each query's `k` best among those candidates, sorted by descending length, that reach its floor."""
+    """Each query's `k` best among those candidates, sorted by descending length, that reach its floor.
+
+    Pairs so long that their score might overflow are always scored, as are those whose bound is no number.
+    """
+    safe = (np.iinfo if candidates.vectors.dtype.kind == "i" else np.finfo)(candidates.vectors.dtype).max / 2
     best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, candidates.vectors.dtype)
     for start in range(0, len(candidates.ids), _TILE):
-        active = np.flatnonzero(queries.lengths * candidates.lengths[start] * (1 + _SLACK) >= floors)
+        tile, reach = slice(start, start + _TILE), queries.lengths * candidates.lengths[start] * (1 + _SLACK)
+        active = np.flatnonzero(~(reach < floors))
         if not len(active):
             break
-        bounds = queries.bounding[active] @ candidates.bounding[start : start + _TILE].T
-        row, offset = np.nonzero(bounds >= floors[active, None])
+        bounds, is_long = queries.bounding[active] @ candidates.bounding[tile].T, ~(reach < safe)
+        row, offset = np.nonzero(~(bounds < floors[active, None]) | is_long[active, None])
         query, candidate = active[row], start + offset
         ids, scores = candidates.ids[candidate], _exact_scores(queries.vectors, query, candidates.vectors, candidate)
-        counts = (scores >= floors[query]) & (queries.ids[query] != ids)
+        is_other = queries.ids[query] != ids
+        for pair in np.flatnonzero(is_other & ~(queries.lengths[query] * candidates.lengths[candidate] < safe)):
+            scores[pair] = _checked_score(queries, query[pair], candidates, candidate[pair])
+        counts = (scores >= floors[query]) & is_other
         best = _keep_best(k, floors, *map(np.append, best, (query[counts], ids[counts], scores[counts])))
     return pa.record_batch({"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2]})
 
@@ -172,9 +181,21 @@ def _exact_scores(queries: np.ndarray, query: np.ndarray, candidates: np.ndarray
     return scores
 
 
+def _checked_score(queries: _Block, query: int, candidates: _Block, candidate: int) -> np.number:
+    """A score worked out without overflow on the way."""
+    pairs = zip(queries.vectors[query].tolist(), candidates.vectors[candidate].tolist())
+    try:
+        if candidates.vectors.dtype.kind == "i":
+            return np.int64(sum(a * b for a, b in pairs))
+        return np.float64(sum(Fraction(a) * Fraction(b) for a, b in pairs))
+    except OverflowError:
+        pair = f"query {queries.ids[query]} and vector {candidates.ids[candidate]}"
+        raise InputError(f"The score of {pair} does not fit 64 bits.") from None
+
+
 def _keep_best(k: int, floors: np.ndarray, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple:
     """Each query's `k` best entries. The floor of a query that has `k` rises to the last of them."""
-    order = np.lexsort((ids, -scores, query))
+    order = np.lexsort((ids, ~scores if scores.dtype.kind == "i" else -scores, query))
     query, ids, scores = query[order], ids[order], scores[order]
     rank = np.arange(1, len(query) + 1) - query.searchsorted(query)
     floors[query[rank == k]] = scores[rank == k]

@@ -36,6 +36,18 @@ def test_vector_queries_equal_their_sql(spark, tmp_path, query, sql):
     assert found.columns == expected.columns and sorted(found.collect()) == sorted(expected.fetchall())
 
 
+def test_no_finite_vector_is_left_out_of_the_search(spark, tmp_path):
+    def nearest(component):
+        rows = [(0, [0.5, 0.5]), (1, [component, 0.0]), (2, [0.25, 0.0]), *UNUSABLE]
+        embeddings = frame(spark, rows, "vec_id long, embedding array<float>").toArrow()
+        pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+        return sorted(queries.nearest_by_inner_product(spark, str(tmp_path)).collect())
+
+    assert nearest(1e8) == [(0, 1, 1, 32 * 64 * 10**8), (0, 2, 2, 32 * 16)]
+    with pytest.raises(Exception, match="vector 1 does not fit"):
+        nearest(1e30)
+
+
 def test_held_out_documents_are_classified_well(sample, sample_dir):
     scores = {row["doc_id"]: row for row in sample(queries.quality_scores).to_pylist()}
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in scores.items())

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from stocktide.llm.embedding_dedup import Passes, near_duplicate_vectors
 from stocktide.llm.top_k import top_inner_products
@@ -74,11 +75,11 @@ def test_the_miss_rate_holds_at_any_size(vectors):
 def test_the_search_is_exact_with_ties_and_uneven_lengths(spark):
     draw = np.random.default_rng(2)
     matrix = draw.integers(-3, 4, (400, 6)) * [9, 4, 2, 1, 1, 1] * draw.choice([1, 1, 1, 20], (400, 1))
-    odd = [[0] * 6, [], [5, 5], [2**31 + 1, 1], [2**31 + 1]]
+    odd = [[0] * 6, [], [5, 5], [2**31 + 1, 1], [2**31 + 1], [0] * 6 + [2**62]]
     vectors = dict(enumerate([*matrix.tolist(), *[matrix[3].tolist()] * 30, *odd]))
-    rows = [*vectors.items(), (3, vectors[3]), (None, [1]), (-1, None), (-2, [1, None]), (-3, [2**62])]
-    table, query_ids = frame(spark, rows, LONGS), [*range(0, 430, 7), *range(430, 435)]
-    found = top_inner_products(table.where(table.vec_id.isin([*query_ids, -1, -2, -3])), table, k=12, block_size=10)
+    rows = [*vectors.items(), (3, vectors[3]), (None, [1]), (-1, None), (-2, [1, None])]
+    table, query_ids = frame(spark, rows, LONGS), [*range(0, 430, 7), *range(430, 436)]
+    found = top_inner_products(table.where(table.vec_id.isin([*query_ids, -1, -2])), table, k=12, block_size=10)
     assert sorted(found.collect()) == sorted(plain_top(vectors, query_ids, 12))
 
 
@@ -91,6 +92,16 @@ def test_doubles_are_searched_across_tiles_and_few_candidates_are_all_returned(s
     assert sorted(top_inner_products(few, few).collect()) == sorted(plain_top(vectors, range(3), 20))
 
 
+@pytest.mark.parametrize(("schema", "large", "one"), [(LONGS, 2**62, 1), (DOUBLES, 2.0**1000, 1.0)])
+def test_very_long_vectors_take_part_unless_a_score_overflows(spark, schema, large, one):
+    vectors = dict(enumerate([[large, large], [large, -large], [one], [-2 * one], [0 * one, one], []]))
+    table = frame(spark, vectors.items(), schema)
+    found = top_inner_products(table, table, k=5, block_size=3).collect()
+    assert sorted(found) == sorted(plain_top({i: list(map(int, v)) for i, v in vectors.items()}, vectors, 5))
+    with pytest.raises(PythonException, match="query 9 and vector 0 does not fit"):
+        top_inner_products(frame(spark, [(9, [2**30 * one] * 2)], schema), table)
+
+
 def test_quantizing_rounds_down(spark):
     table = frame(spark, [(1, [0.5, -0.001, 1e30, math.nan, None])], DOUBLES)
     assert table.select(quantize("embedding", 64)).first()[0] == [32, -1, None, None, None]
