@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.session import task_count
-from stocktide.sources.scratch import materialize
+from stocktide.sources.scratch import Materializer, materialize
 
 EXPANSION_CHUNK = 65_536
 TASKS_PER_SMALL_FILE = 16
@@ -57,19 +57,21 @@ def expand_counts(table: DataFrame, identity: Sequence[str], count: str, number:
     return spread(chunks, *identity, "_start").withColumn(number, F.explode(numbers)).drop("_start", count)
 
 
-def number_in_order(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_in_order(
+    table: DataFrame, order: Sequence[Column | str], name: str, store: Materializer = materialize
+) -> DataFrame:
     """Number all rows 1, 2, ... in a total order, without moving them into one task."""
     # A sort samples its input first. The shuffle before it keeps that pass from computing the table again.
-    return number_runs(table.hint("rebalance").orderBy(*order), F.spark_partition_id(), name)
+    return number_runs(table.hint("rebalance").orderBy(*order), F.spark_partition_id(), name, store)
 
 
-def number_runs(table: DataFrame, run: Column, name: str) -> DataFrame:
+def number_runs(table: DataFrame, run: Column, name: str, store: Materializer = materialize) -> DataFrame:
     """Number rows that lie in ordered runs, such as sorted files, each run whole within one partition.
 
     A row's number is its place in its run plus the earlier runs' sizes. Only those sizes, one per
     partition or file, are fetched.
     """
-    placed = materialize(table.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}), "numbered")
+    placed = store(table.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}), "numbered")
     sizes = placed.groupBy("_run").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
     runs = sizes.toArrow().sort_by("_run")
     shift = pc.subtract(pc.cumulative_sum(runs["size"]), runs["last_place"])
