@@ -23,6 +23,13 @@ def quantize(vector: Column | str, scale: int) -> Column:
     return F.transform(vector, whole)
 
 
+def quantize_strictly(vector: Column | str, scale: int, vec_id: Column | str) -> Column:
+    """`quantize`, failing on a complete vector that is too large, which would otherwise drop out unnoticed."""
+    whole, message = quantize(vector, scale), f"A component of vector %s does not fit 64 bits in {scale}ths."
+    too_large = F.raise_error(F.format_string(message, vec_id))
+    return F.when(~is_complete(whole) & is_complete(vector), too_large).otherwise(whole)
+
+
 def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """One row per vector; a shorter vector is filled up with zeros."""
     components = vectors.flatten().to_numpy()
