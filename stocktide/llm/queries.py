@@ -14,16 +14,18 @@ from stocktide.llm.batches import use_small_batches
 from stocktide.llm.embedding_dedup import near_duplicate_vectors
 from stocktide.llm.main_text import extract_main_text
 from stocktide.llm.mixing import Mix, cycled_weights, plan_mix, words_taken
+from stocktide.llm.packing import pack_pieces, tokenize_documents
 from stocktide.llm.piece_model import load_piece_model
 from stocktide.llm.pieces import encode_pieces
 from stocktide.llm.quality import QualityModel, fit_quality_model, score_quality
 from stocktide.llm.repeats import cut_repeats
 from stocktide.llm.simhash import simhash_groups
 from stocktide.llm.top_k import top_inner_products
-from stocktide.llm.vectors import is_complete, quantize
+from stocktide.llm.vectors import quantize_strictly
 
 SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +72,7 @@ def piece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product, in whole 64ths of each component."""
     table = read_table(spark, data_dir, "embeddings").where(F.col("vec_id").isNotNull())
-    whole = quantize("embedding", 64)
-    too_large = F.raise_error(F.format_string("A component of vector %s does not fit 64 bits in 64ths.", "vec_id"))
-    checked = F.when(~is_complete(whole) & is_complete("embedding"), too_large).otherwise(whole)
-    vectors = table.select("vec_id", checked.alias("embedding"))
+    vectors = table.select("vec_id", quantize_strictly("embedding", 64, "vec_id").alias("embedding"))
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
@@ -84,6 +83,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    documents, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir)
+    placed = pack_pieces(tokenize_documents(documents, tokenizer, end_id=1, capacity=2048), capacity=2048)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -104,8 +111,12 @@ def weighted_mix(documents: DataFrame) -> Mix:
 
 
 def piece_model_path(tokenizer_dir: str | None = None) -> str:
-    """The SentencePiece model in a folder, by default the one that the environment variable TOKENIZER_DIR names."""
+    return tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir)
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer's file in a folder, by default the one that the environment variable TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise InputError(f"Name the folder that holds {PIECE_MODEL_FILE}, or set TOKENIZER_DIR.")
-    return os.path.join(folder, PIECE_MODEL_FILE)
+        raise InputError(f"Name the folder that holds {name}, or set TOKENIZER_DIR.")
+    return os.path.join(folder, name)
