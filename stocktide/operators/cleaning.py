@@ -19,13 +19,17 @@ LEDGER_COLUMNS = ("row_id", *VALUE_COLUMNS)
 
 @dataclass(frozen=True)
 class LedgerLayout:
-    """The headers of a prepared ledger's columns, and the pattern of its dates if that isn't year-month-day."""
+    """The headers of a prepared ledger's columns, and the pattern of its dates if that isn't year-month-day.
+
+    With `fractional_seconds`, delivered files may have up to nine decimals in their seconds, of which six are kept.
+    """
 
     ts: str = "requisition date"
     material: str = "Material"
     qty: str = "x1_Quantity"
     item_class: str = "x3_Class"
     date_format: str | None = None
+    fractional_seconds: bool = False
 
     @property
     def headers(self) -> dict[str, str]:

@@ -51,7 +51,7 @@ def ingest_files(files: DataFrame, output: str, layout: LedgerLayout = LedgerLay
 def ingest_folders(files: DataFrame, output: str, layout: LedgerLayout = LedgerLayout()) -> Report:
     """Like `ingest_files` for each folder's chosen files; also lists the folders left without a valid one."""
     rows, statuses = load_files(choose_files(files), layout)
-    folders = files.groupBy("folder").agg(F.count("*").alias("n_files"))
+    folders = files.groupBy("folder").agg(F.count_distinct("file_id").alias("n_files"))
     unusable = folders.join(statuses.where(F.col("status") == OK).select("folder").distinct(), "folder", "left_anti")
     return write_report({LEDGER_TABLE: rows, REFUSED_TABLE: refused_files(statuses), UNUSABLE_TABLE: unusable}, output)
 

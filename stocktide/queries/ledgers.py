@@ -8,6 +8,7 @@ from stocktide.plans import ingest, upkeep
 from stocktide.sources import tables
 from stocktide.sources.ledger_files import is_csv, is_workbook
 from stocktide.sources.raw_workbooks import LAYOUT_COLUMNS, resolve_workbooks
+from stocktide.sources.reports import read_in_order, report_path
 from stocktide.sources.scratch import scratch_folder
 
 
@@ -68,8 +69,10 @@ def prepare_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_sorted_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger in date order, and return the CSV files as they read back, with each row's place."""
-    export = upkeep.export_ledger(tables.requisitions(spark, data_dir), scratch_folder(spark, "export"))["csv"]
-    return upkeep.with_file_order(export).select("sort_order", *export.columns)
+    ledger, folder = tables.requisitions(spark, data_dir), scratch_folder(spark, "export")
+    upkeep.export_ledger(ledger, folder)
+    exported = read_in_order(spark, f"{report_path(spark, folder)}/csv", ledger.schema, "csv")
+    return exported.select("sort_order", *ledger.columns)
 
 
 def merge_ledger_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,61 +1,9 @@
-"""Splitting a table of CSV files and workbooks into rows of text cells, in parallel.
+"""Reading headers, times and numbers from the cells of `blocks.read_blocks`."""
 
-This is all that Python does with a file. Headers, types and validity are worked out in Spark.
-"""
-
-from collections.abc import Iterator
-from itertools import count, islice
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from stocktide.functions.text import read_number, read_timestamp, serial_timestamp
-from stocktide.operators.partitioning import spread
-from stocktide.sources.formats import csv_pieces, csv_rows, date_system, sheet_rows
-
-BLOCK_ROWS = 4096
-PIECE_ROWS = 4 * BLOCK_ROWS
-LONG_CSV_BYTES = 1024 * 1024
-_PIECE_COLUMNS = ("file_bytes", "is_csv", "rows_before")
-_BLOCK_COLUMNS = """
-    readable boolean, date_system int, header array<string>, rows_before bigint,
-    records array<struct<cells: array<string>, numeric: array<int>>>
-"""
-
-
-def read_blocks(files: DataFrame, file_id: str, is_csv: Column | None = None) -> DataFrame:
-    """Replace `file_bytes` by blocks of non-blank records, each block with the file's first row as `header`.
-
-    Files are workbooks unless `is_csv` holds. Every file gives at least one block, and an empty or
-    damaged one gives a block that is not `readable`. A sheet has at most a million rows, but a CSV
-    file has no limit, so a long one is cut into pieces that different tasks decode.
-    """
-    kept = files.drop("file_bytes").schema
-    schema = StructType([*kept, *StructType.fromDDL(_BLOCK_COLUMNS)])
-    arrow_schema, names = to_arrow_schema(schema), kept.names
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, n_rows = [], 0
-        for batch in batches:
-            for file, *piece in zip(batch.select(names).to_pylist(), *batch.select(_PIECE_COLUMNS).columns):
-                for block in _blocks(*(value.as_py() for value in piece)):
-                    pending.append(file | block)
-                    n_rows += 1 + len(block["records"])
-                    if n_rows >= BLOCK_ROWS:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending, n_rows = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-
-    pieces = files.withColumns({"is_csv": F.lit(False), "rows_before": F.lit(0).cast("long")})
-    if is_csv is not None:
-        pieces = pieces.withColumn("is_csv", is_csv)
-        pieces = pieces.mapInArrow(_cut_long_csv, pieces.schema)
-    return spread(pieces, file_id, "rows_before").mapInArrow(decode, schema)
 
 
 def explode_records(blocks: DataFrame) -> DataFrame:
@@ -79,11 +27,11 @@ def is_numeric_cell(position: Column) -> Column:
     return F.array_contains(F.col("record.numeric"), position)
 
 
-def time_cell(position: Column, date_format: str | None = None) -> Column:
+def time_cell(position: Column, date_format: str | None = None, fractions: bool = False) -> Column:
     """The cell as a time, from a workbook's day number or from text."""
     text = text_cell(position)
     from_number = F.when(is_numeric_cell(position), serial_timestamp(text.try_cast("double")))
-    return from_number.otherwise(read_timestamp(text, date_format))
+    return from_number.otherwise(read_timestamp(text, date_format, fractions))
 
 
 def date_figures() -> list[Column]:
@@ -107,31 +55,3 @@ def date_figures() -> list[Column]:
 def header_position(header: Column, name: str) -> Column:
     """Where a header first occurs, counted from 0; null if it does not."""
     return (F.nullifzero(F.array_position(header, name)) - 1).cast("int")
-
-
-def _cut_long_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        is_long = pc.and_(batch["is_csv"], pc.greater(pc.binary_length(batch["file_bytes"]), LONG_CSV_BYTES))
-        yield batch.filter(pc.invert(is_long))
-        for file in batch.filter(is_long).to_pylist():
-            for rows_before, content in csv_pieces(file["file_bytes"], PIECE_ROWS):
-                piece = file | {"file_bytes": content, "rows_before": rows_before}
-                yield pa.RecordBatch.from_pylist([piece], batch.schema)
-
-
-def _blocks(content: bytes, is_csv: bool, first: int) -> Iterator[dict]:
-    rows = csv_rows(content) if is_csv else sheet_rows(content)
-    try:
-        [(header, _)] = islice(rows, 1)
-        described = {"readable": True, "date_system": None if is_csv else date_system(content), "header": header}
-        filled = (row for row in rows if any(row[0]))
-        for rows_before in count(first, BLOCK_ROWS):
-            records = list(islice(filled, BLOCK_ROWS))
-            yield described | {"rows_before": rows_before, "records": records}
-            if len(records) < BLOCK_ROWS:
-                return
-    except MemoryError:
-        raise
-    except Exception:
-        # Only the file's own bytes are read here, and each codec in zip, XML and CSV has its own errors for damage.
-        yield {"readable": False, "records": []}

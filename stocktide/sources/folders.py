@@ -14,6 +14,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full addresses of the files and folders that a path or a pattern names."""
+    system, path = open_path(spark, pattern)
+    statuses = system.globStatus(path)
+    if not statuses:
+        return []
+    # They are fetched as one text, since every call into the JVM takes a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0").split("\0")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = open_path(spark, location)
     return system.exists(path)

@@ -1,94 +1,100 @@
-"""The cell values of one CSV file or workbook, read as a stream. Spark has no reader for either inside a column."""
+"""The cell values of one workbook, read as a stream. Spark has no reader for them."""
 
-import csv
-import io
 import math
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal
-from itertools import chain, count, islice, tee
+from itertools import chain, islice
 from string import digits
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
+from stocktide.sources.limits import ReadLimits
+
+# What a cell starts with that only names a shared string. XML cannot hold this character, so no real text does.
+REFERENCE = "\uffff"
+
 _MAX_SHEET_COLUMNS = 16_384
+_PARSED_BYTES = 1 << 16
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 
 # A row's cells, None where empty, and the positions of those that a workbook stores as numbers.
 Record = tuple[list[str | None], list[int]]
 
 
-def csv_rows(content: bytes) -> Iterator[Record]:
-    """The records of a UTF-8 CSV file."""
-    for cells in csv.reader(_csv_lines(content, errors="strict"), strict=True):
-        yield [cell or None for cell in cells], []
+def sheet_rows(archive: ZipFile, limits: ReadLimits = ReadLimits()) -> Iterator[Record]:
+    """The rows of a workbook's first sheet in tab order, starting with row 1 even if that is blank.
 
+    If it `has_many_strings`, they are not held, and a cell that uses one is `REFERENCE` and the string's number.
+    """
+    look_up = _string_finder(archive, limits)
+    rows = _elements(archive, _first_sheet(archive)[0], "sheetData", "row", limits)
+    first = list(islice(rows, 1))
+    if not first or first[0].get("r", "1") != "1":
+        yield [], []
+    for row in chain(first, rows):
+        yield _sheet_record(row, look_up)
 
-def csv_pieces(content: bytes, piece_rows: int) -> Iterator[tuple[int, bytes]]:
-    """Cut a CSV file into files of `piece_rows` non-blank records, each with the number of such records before it.
 
-    Every piece repeats the header. Damage is passed on as it is, for the reader of that piece to find.
-    """
-    lines, unsent = tee(_csv_lines(content, errors="surrogateescape"))
-    reader = csv.reader(lines)
-    next(reader, None)
-    header = "".join(islice(unsent, reader.line_num))
-    for rows_before in count(step=piece_rows):
-        sent = reader.line_num
-        n_rows = sum(1 for _ in islice(filter(any, reader), piece_rows))
-        text = header + "".join(islice(unsent, reader.line_num - sent))
-        yield rows_before, text.encode("utf-8-sig", "surrogateescape")
-        if n_rows < piece_rows:
-            return
-
-
-def sheet_rows(content: bytes) -> Iterator[Record]:
-    """The rows of a workbook's first sheet in tab order, starting with row 1 even if that is blank."""
-    with ZipFile(io.BytesIO(content)) as archive:
-        sheet, strings = _first_sheet(archive)
-        shared = [_rich_text(item) for item in _elements(archive, strings, "si")] if strings else []
-        rows = _elements(archive, sheet, "row")
-        first = list(islice(rows, 1))
-        if not first or first[0].get("r", "1") != "1":
-            yield [], []
-        for row in chain(first, rows):
-            yield _sheet_record(row, shared)
-
-
-def date_system(content: bytes) -> int:
+def shared_strings(archive: ZipFile, limits: ReadLimits) -> Iterator[str]:
+    """The texts that a workbook's cells name by number, in order."""
+    member = _first_sheet(archive)[1]
+    return map(_rich_text, _elements(archive, member, "sst", "si", limits) if member else ())
+
+
+def has_many_strings(archive: ZipFile, limits: ReadLimits) -> bool:
+    """Whether the shared strings are too large to hold. The archive states their size, and reading stops there."""
+    large = [member.filename for member in archive.infolist() if member.file_size > limits.string_bytes]
+    return bool(large) and _first_sheet(archive)[1] in large
+
+
+def date_system(archive: ZipFile) -> int:
     """The year from which a workbook says that it counts days: 1904 if that flag is on, otherwise 1900."""
-    with ZipFile(io.BytesIO(content)) as archive:
-        flags = [settings.get("date1904") for settings in _elements(archive, "xl/workbook.xml", "workbookPr")]
+    flags = [settings.get("date1904") for settings in _elements(archive, "xl/workbook.xml", "workbook", "workbookPr")]
     return 1904 if {"1", "true"} & set(flags) else 1900
 
 
-def _csv_lines(content: bytes, errors: str) -> Iterator[str]:
-    csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    return io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors, newline="")
+def _string_finder(archive: ZipFile, limits: ReadLimits) -> Callable[[int], str]:
+    if not has_many_strings(archive, limits):
+        return list(shared_strings(archive, limits)).__getitem__
+    is_filled = bytearray(map(bool, shared_strings(archive, limits)))
+    return lambda number: f"{REFERENCE}{number % len(is_filled)}" if is_filled[number] else ""
 
 
 def _first_sheet(archive: ZipFile) -> tuple[str, str | None]:
     """The archive members that hold the first sheet and the shared strings."""
     links = {}
-    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationships", "Relationship"):
         member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = member
-    sheets = _elements(archive, "xl/workbook.xml", "sheet")
+    sheets = _elements(archive, "xl/workbook.xml", "sheets", "sheet")
     link_ids = [value for sheet in sheets for name, value in sheet.items() if name.endswith("}id")]
     return links[link_ids[0]], links.get("sharedStrings")
 
 
-def _elements(archive: ZipFile, member: str, name: str) -> Iterator[ElementTree.Element]:
-    ending = "}" + name
+def _elements(
+    archive: ZipFile, member: str, parent: str, name: str, limits: ReadLimits = ReadLimits()
+) -> Iterator[ElementTree.Element]:
+    """The children of one name of a member's first `parent` element. Each leaves the tree as soon as it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document, parser, held = builder.start("document", {}), ElementTree.XMLParser(target=builder), 0
+    path, ending = ".//{*}" + parent, "}" + name
     with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
-
-
-def _sheet_record(row: ElementTree.Element, shared: list[str]) -> Record:
+        while chunk := stream.read(_PARSED_BYTES):
+            parser.feed(chunk)
+            children, held = document.find(path), held + len(chunk)
+            if children is not None and len(children) > 1:
+                yield from (child for child in children[:-1] if child.tag.endswith(ending))
+                del children[:-1]
+                held = 0
+            if held > limits.record_bytes:
+                raise ValueError(f"An element of {member} is too long to hold.")
+    parser.close()
+    yield from document.iterfind(f"{path}/{{*}}{name}")
+
+
+def _sheet_record(row: ElementTree.Element, look_up: Callable[[int], str]) -> Record:
     namespace, cells, numeric, position = row.tag.removesuffix("row"), {}, [], -1
     for cell in row.findall(namespace + "c"):
         address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(namespace + "v")
@@ -96,7 +102,7 @@ def _sheet_record(row: ElementTree.Element, shared: list[str]) -> Record:
         if kind == "inlineStr":
             text = "".join(map(_rich_text, cell.findall(namespace + "is")))
         elif text and kind == "s":
-            text = shared[int(text)]
+            text = look_up(int(text))
         elif text and kind == "b":
             text = "TRUE" if text == "1" else "FALSE"
         elif text and kind == "n" and math.isfinite(number := float(text)):

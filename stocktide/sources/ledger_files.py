@@ -1,6 +1,7 @@
 """Delivered files of the prepared ledger: choosing them, checking them strictly and typing their rows.
 
-A table of files has `file_id` (unique and sortable), `folder`, `file_name` and `file_bytes`.
+A table of files has `file_id` (sortable), `folder` and `file_name`. Either it has one row per file, with its
+`file_bytes`, or it comes from `scan_directory` and has one row per byte range, which tasks read where it lies.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.cleaning import VALUE_COLUMNS, LedgerLayout
 from stocktide.sources import cells
+from stocktide.sources.blocks import read_blocks
 from stocktide.sources.scratch import Materializer, materialize
 
 # The consolidated workbook that stands for its whole folder.
@@ -71,13 +73,12 @@ def as_ledger(rows: DataFrame) -> DataFrame:
 
 
 def _typed_records(files: DataFrame, layout: LedgerLayout) -> DataFrame:
-    opened = files.where(is_csv() | is_workbook()).select(*ORIGIN, "file_bytes")
     positions = {f"{name}_at": cells.header_position(F.col("header"), text) for name, text in layout.headers.items()}
-    blocks = cells.read_blocks(opened, "file_id", is_csv()).withColumns(positions)
+    blocks = read_blocks(files.where(is_csv() | is_workbook()), ORIGIN, is_csv()).withColumns(positions)
     ts_at, material_at, qty_at, class_at = map(F.col, positions)
     typed = cells.explode_records(blocks).withColumns(
         {
-            "ts": cells.time_cell(ts_at, layout.date_format),
+            "ts": cells.time_cell(ts_at, layout.date_format, layout.fractional_seconds),
             "material": cells.text_cell(material_at),
             "qty": cells.number_cell(qty_at),
             "item_class": cells.text_cell(class_at),

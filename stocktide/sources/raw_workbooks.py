@@ -1,6 +1,6 @@
 """Workbooks of the raw ledger, whose layouts differ and whose values are read leniently.
 
-A table of workbooks has `workbook_id` (unique), `file_name` and `file_bytes`.
+A table of workbooks has `workbook_id` (unique), `file_name` and `file_bytes`, or comes from `scan_workbooks`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,13 @@ from stocktide.errors import InputError
 from stocktide.functions.text import strip_space
 from stocktide.operators.cleaning import RawLayout
 from stocktide.sources import cells
+from stocktide.sources.blocks import read_blocks
 from stocktide.sources.ledger_files import OK
+from stocktide.sources.limits import read_limits
 from stocktide.sources.scratch import materialize
 
 ORIGIN = ("workbook_id", "file_name")
 LAYOUT_COLUMNS = ("detail_columns", "date_column", "qty_column")
-MAX_DETAIL_COLUMNS = 1000
 
 
 def resolve_workbooks(workbooks: DataFrame, layout: RawLayout = RawLayout()) -> DataFrame:
@@ -49,15 +50,16 @@ def audit_workbook_dates(workbooks: DataFrame, layout: RawLayout = RawLayout())
 
 def as_raw_ledger(rows: DataFrame, layout: RawLayout = RawLayout()) -> DataFrame:
     """Loaded rows with one column per detail header; a row has null where its workbook lacks the header."""
+    most = read_limits(rows.sparkSession).headers
     headers = (
         rows.select(F.posexplode("detail_columns").alias("position", "name"))
         .groupBy("name")
         .agg(F.max("position").alias("position"))
         .orderBy("position", "name")
-        .take(MAX_DETAIL_COLUMNS + 1)
+        .take(most + 1)
     )
-    if not 0 < len(headers) <= MAX_DETAIL_COLUMNS:
-        raise InputError(f"The workbooks must have rows, and at most {MAX_DETAIL_COLUMNS} different headers.")
+    if not 0 < len(headers) <= most:
+        raise InputError(f"The workbooks must have rows, and at most {most} different headers.")
     by_header = F.map_from_arrays("detail_columns", "details")
     others = [F.try_element_at(by_header, F.lit(name)).alias(name) for name, position in headers[1:] if position]
     item_id = F.col("item_id").alias(headers[0]["name"])
@@ -94,7 +96,7 @@ def _resolved_blocks(workbooks: DataFrame, layout: RawLayout) -> DataFrame:
     )
     details = F.transform(header, lambda name, at: F.when((at != date_at) & (at != qty_at) & (name != layout.tag), at))
     return (
-        cells.read_blocks(workbooks.select(*ORIGIN, "file_bytes"), "workbook_id")
+        read_blocks(workbooks, ORIGIN)
         .withColumn("header", F.transform(header, lambda name: F.coalesce(strip_space(name), F.lit(""))))
         .withColumns(positions)
         .withColumns({"date_column": F.get(header, date_at), "qty_column": F.get(header, qty_at)})

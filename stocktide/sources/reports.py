@@ -1,12 +1,14 @@
 """Writing result tables as Parquet or CSV, alone or as one report."""
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.errors import InputError
+from stocktide.operators.partitioning import number_runs
+from stocktide.sources.csv_tables import PLACE, read_csv, with_place
 from stocktide.sources.versions import current_versions, new_version
 
 Report = dict[str, DataFrame]
@@ -36,11 +38,20 @@ def write_table(
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None, file_format: str = "parquet") -> DataFrame:
     """Read what `write_table` wrote. Without a schema, CSV columns come back as text."""
-    reader = spark.read.format(file_format)
     if file_format == "csv":
-        # Spark reads "" as null unless the null value is some other text, so it gets one that no field holds.
-        reader = reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
-    return reader.load(path, schema=schema)
+        return read_csv(spark, path, schema).drop(PLACE)
+    return spark.read.format(file_format).load(path, schema=schema)
+
+
+def read_in_order(spark: SparkSession, path: str, schema: StructType | None, file_format: str = "parquet") -> DataFrame:
+    """`read_table` with `sort_order`: each row's place when the files are read in name order, top to bottom."""
+    if file_format == "csv":
+        placed = read_csv(spark, path, schema)
+    else:
+        placed = with_place(read_table(spark, path, schema, file_format))
+    # Part numbers outgrow their five padded digits, so a longer name is a later file.
+    run = F.format_string("%06d %s %020d", F.length(f"{PLACE}.path"), f"{PLACE}.path", f"{PLACE}.part")
+    return number_runs(placed.withColumn("_run", run).drop(PLACE), F.col("_run"), "sort_order")
 
 
 def write_report(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet", **options) -> Report:

@@ -16,6 +16,8 @@ from stocktide.operators.cleaning import (
     require_columns,
 )
 from stocktide.operators.partitioning import column
+from stocktide.sources.byte_ranges import list_files
+from stocktide.sources.csv_tables import PLACE, read_csv, with_place
 from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.ledger_files import as_ledger, is_workbook, load_files, refused_files
 from stocktide.sources.raw_workbooks import as_raw_ledger, load_workbooks
@@ -26,16 +28,12 @@ _WHOLE_RECORD = rf"\A\x{{FEFF}}?+{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
 def scan_directory(spark: SparkSession, *locations: str) -> DataFrame:
-    """A table of all files in and below the locations, each with its path as `file_id`."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
-    # Spark lists empty files but gives them no row, and an empty delivery has to be refused, not overlooked.
-    empty = _listed_paths(found).join(found, "path", "left_anti").withColumn("content", F.lit(b""))
-    return found.unionByName(empty, allowMissingColumns=True).select(
+    """A table of all files in and below the locations, each with its path as `file_id`. No file is opened yet."""
+    return list_files(spark, locations).select(
         F.col("path").alias("file_id"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
+        "*",
     )
 
 
@@ -50,7 +48,8 @@ def scan_ledger(
     """A prepared ledger, read strictly by its file ending: an unreadable date or quantity is an error.
 
     A column is taken under its own name if the input has it, else under its header in `layout`.
-    CSV files are split among tasks unless a field holds a line break; `multiline` saves the pass that finds that out.
+    A CSV file of any size is split among tasks: by `read_csv` if a field holds a line break, otherwise by Spark's own
+    reader. `multiline` saves the pass that finds that out.
     """
     if path.endswith(".xlsx"):
         rows, statuses = load_files(scan_directory(spark, path), layout)
@@ -66,7 +65,7 @@ def scan_ledger(
     elif {"file_id", "row_no"} <= set(table.columns):
         row_id = F.struct("file_id", "row_no")
     else:
-        row_id = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        row_id = F.col(PLACE)
     return table.select(
         row_id.alias("row_id"),
         parse_dates(table, ts, layout.date_format).alias("ts"),
@@ -85,31 +84,25 @@ def scan_raw_ledger(
         rows, refused = load_workbooks(scan_workbooks(spark, path), layout)
         _refuse(refused)
         return as_raw_ledger(rows, layout), layout
-    table = _read(spark, path, multiline)
+    table = _read(spark, path, multiline).drop(PLACE)
     if RAW_TABLE_LAYOUT.date in table.columns:
         layout = replace(RAW_TABLE_LAYOUT, date_format=date_format)
     return table, layout
 
 
 def _read(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame:
-    if path.endswith(".csv"):
-        if multiline is None:
-            line = F.col("value")
-            multiline = not spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
-        return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    listed = _listed_paths(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path))
-    if listed.isEmpty() or not listed.where(F.col("path").rlike(r"\.(csv|xlsx)\z")).isEmpty():
-        raise InputError(f"{path} is no Parquet table. Name CSV files or workbooks by ending, or read them as folders.")
-    return spark.read.parquet(path)
-
-
-def _listed_paths(files: DataFrame) -> DataFrame:
-    """The `path` of every file that Spark has listed for a table. The list stays in the JVM, which has it already."""
-    spark = files.sparkSession
-    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(addresses, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    decoded = F.url_decode(F.replace(F.col("value"), F.lit("+"), F.lit("%2B")))
-    return DataFrame(listed.toDF(), spark).select(F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"))
+    """A CSV file's or Parquet table's columns, and each row's `PLACE` in it."""
+    if not path.endswith(".csv"):
+        names = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+        if names.isEmpty() or not names.where(F.col("path").rlike(r"\.(csv|xlsx)\z")).isEmpty():
+            raise InputError(f"{path} is no Parquet table. Name CSV files and workbooks by ending, or as folders.")
+        return with_place(spark.read.parquet(path))
+    if multiline is None:
+        line = F.col("value")
+        multiline = not spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+    if multiline:
+        return read_csv(spark, path, keep_empty_text=False)
+    return with_place(spark.read.csv(path, header=True, escape='"', enforceSchema=False))
 
 
 def _refuse(refused: DataFrame) -> None:

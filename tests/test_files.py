@@ -2,6 +2,7 @@
 
 import csv
 import io
+import tracemalloc
 import zipfile
 from datetime import datetime
 
@@ -17,8 +18,10 @@ from stocktide.operators.series import daily_demand
 from stocktide.plans import backtest, chains, forecast, ingest, upkeep
 from stocktide.queries import ledgers, planning
 from stocktide.session import session_settings
-from stocktide.sources import cells, formats
+from stocktide.sources import blocks, formats
+from stocktide.sources.csv_text import csv_records
 from stocktide.sources.ledger_files import load_files, validate_files
+from stocktide.sources.limits import ReadLimits
 from stocktide.sources.raw_workbooks import LAYOUT_COLUMNS
 from stocktide.sources.reports import read_report
 from stocktide.sources.scan import scan_directory, scan_ledger, scan_raw_ledger
@@ -36,6 +39,10 @@ def files_of(spark, *files):
     return spark.createDataFrame(rows, "file_id long, folder string, file_name string, file_bytes binary")
 
 
+def sheet_rows(content):
+    return list(formats.sheet_rows(zipfile.ZipFile(io.BytesIO(content))))
+
+
 def as_csv(rows, encoding="utf-8", **dialect):
     text = io.StringIO()
     csv.writer(text, **dialect).writerows(rows)
@@ -49,23 +56,8 @@ def test_cells_survive_both_file_formats(grid, variant):
         return [{at: cell for at, cell in enumerate(row) if cell} for row in rows]
 
     as_text = as_csv(grid, "utf-8-sig" if variant else "utf-8", lineterminator="\r\n" if variant else "\n")
-    assert filled(row for row, _ in formats.csv_rows(as_text)) == filled(grid)
-    assert filled(row for row, _ in formats.sheet_rows(workbook(grid, shared=variant))) == filled(grid)
-
-
-@given(st.lists(st.sampled_from([b"a", b",", b'"', b'""', b"\n", b"\r", b"\nb\n", b"\xef\xbb\xbf", b"\xff"])))
-@settings(max_examples=2000, deadline=None)
-def test_the_pieces_of_any_csv_file_hold_its_records_or_its_damage(fragments):
-    def numbered_records(pieces):
-        try:
-            files = [(first, [row for row, _ in formats.csv_rows(content)]) for first, content in pieces]
-        except (csv.Error, UnicodeError):
-            return "damaged"
-        records = [record for first, rows in files for record in enumerate(filter(any, rows[1:]), first)]
-        return {repr(rows[:1]) for _, rows in files}, records
-
-    content = b"".join(fragments)
-    assert numbered_records(formats.csv_pieces(content, 2)) == numbered_records([(0, content)])
+    assert filled(csv_records(as_text).to_pylist()) == filled([grid[0], *filter(any, grid[1:])])
+    assert filled(row for row, _ in sheet_rows(workbook(grid, shared=variant))) == filled(grid)
 
 
 def test_sheet_cells_of_every_kind():
@@ -74,13 +66,13 @@ def test_sheet_cells_of_every_kind():
         <c t="str"><f>A1</f><v>sum</v></c><c t="e"><v>#N/A</v></c><c r="AA1"><v>-0.25</v></c></row>
     """
     strings = "<si><r><rPr/><t>two</t></r><r><t>_x000D_runs</t></r><rPh><t>reading aid</t></rPh></si>"
-    assert list(formats.sheet_rows(workbook_from_xml(row, strings))) == [
+    assert sheet_rows(workbook_from_xml(row, strings)) == [
         (["two\rruns", "4000117591", "TRUE", None, "sum", "#N/A", *[None] * 20, "-0.25"], [1, 26])
     ]
 
 
 def test_each_file_gets_the_first_status_that_applies(spark):
-    many_rows = GOOD_ROW * (2 * cells.BLOCK_ROWS)
+    many_rows = GOOD_ROW * (2 * blocks.BLOCK_ROWS)
     cases = [
         ("a.CSV", HEADER, "ignored", None, None),
         ("a.csv", b"", "unreadable", None, None),
@@ -99,7 +91,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         ("a.xlsx", workbook([FILE_HEADER, ["45292", 7, 1, "A"]]), "bad_value", 1, 1),
         ("a.xlsx", workbook([FILE_HEADER, [1e9, 7, 1, "A"], [], [None, ""]]), "ok", 1, 0),
         ("a.csv", HEADER, "ok", 0, 0),
-        ("a.csv", HEADER + many_rows, "ok", 2 * cells.BLOCK_ROWS, 0),
+        ("a.csv", HEADER + many_rows, "ok", 2 * blocks.BLOCK_ROWS, 0),
         ("a.csv", HEADER.strip() + b",x1_Quantity\n2024-01-01,7,1,A,oops\n,7\n\"\",,\n", "ok", 2, 0),
         ("a.csv", HEADER + b"2024-01-01,7,1," + b"A" * 300_000, "ok", 1, 0),
     ]
@@ -117,6 +109,31 @@ def test_a_flipped_byte_anywhere_in_a_workbook_never_stops_the_others(spark):
     assert list(statuses.values()).count("unreadable") > len(flipped) / 2
 
 
+def test_strings_that_are_too_many_to_hold_are_joined_with_the_same_result(spark):
+    rows = [[f"2024-01-{1 + n % 28:02}", f"M{n}", n, ["A", "", None][n % 3]] for n in range(700)]
+    crowded = workbook([[*FILE_HEADER, ""], *rows[:300], ["", ""], *rows[300:]])
+    dangling = workbook_from_xml('<row><c t="s"><v>900</v></c></row>', "<si><t>text</t></si>" * 900)
+    damaged = workbook_from_xml("<row/>", "<si><t>text</t></si>" * 900 + "<si>")
+    endless = workbook([FILE_HEADER, [45292, "M" * 300_000, 1, "A"]])
+    books = [crowded, workbook([FILE_HEADER, rows[0]]), dangling, damaged]
+    files = [("a.csv", HEADER + GOOD_ROW), *(("a.xlsx", book) for book in books)]
+    held = rows_of(load_files(files_of(spark, *files))[0])
+    with session_settings(spark, {"spark.stocktide.string_bytes": 2000, "spark.stocktide.record_bytes": 100_000}):
+        joined, statuses = load_files(files_of(spark, *files, ("a.xlsx", endless)))
+    assert rows_of(joined) == held and len(held) == 702
+    assert [row[3] for row in rows_of(statuses)] == ["ok"] * 3 + ["unreadable"] * 3
+
+
+def test_a_huge_string_table_is_never_held():
+    archive = zipfile.ZipFile(io.BytesIO(workbook([[f"{n:2000}"] for n in range(10_000)])))
+    tracemalloc.start()
+    rows = formats.sheet_rows(archive, ReadLimits(string_bytes=1 << 20))
+    references = sum(cells[0][0] == formats.REFERENCE for cells, _ in rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert references == 10_000 and peak < archive.getinfo("xl/sharedStrings.xml").file_size / 5
+
+
 def test_the_date_audit_reports_the_flag_and_changes_no_date(spark, output):
     prepared = workbook([FILE_HEADER, [45292, 7, 1, "A"], ["2024-03-01", 7, 1, "A"], [None, 7, 1, "A"]])
     books = [prepared, *(resaved(prepared, date1904=flag) for flag in ("0", "1")), workbook([FILE_HEADER]), b"damaged"]
@@ -135,7 +152,7 @@ def test_the_date_audit_reports_the_flag_and_changes_no_date(spark, output):
     assert rows_of(report[ingest.SHIFTED_TABLE]) == shifted
 
 
-@pytest.mark.parametrize("count", [2 * cells.BLOCK_ROWS + 5, 4 * cells.PIECE_ROWS + 5], ids=["blocks", "pieces"])
+@pytest.mark.parametrize("count", [2 * blocks.BLOCK_ROWS + 5, 65_541], ids=["blocks", "pieces"])
 def test_rows_are_numbered_through_a_long_file(spark, count):
     content = HEADER + b"".join(b"2024-01-01,7,%d,A\n\n" % (n + 1) for n in range(count))
     rows, _ = load_files(files_of(spark, ("a.csv", content)))
@@ -245,8 +262,11 @@ def test_folders_on_disk_become_a_table_of_files_with_the_empty_ones(spark, tmp_
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    files = scan_directory(spark, str(tmp_path)).select(F.concat_ws("/", "folder", "file_name"), "file_bytes")
-    assert rows_of(files) == sorted((f"file:{tmp_path}/{name}", content) for name, content in contents.items())
+    (tmp_path / "store 1" / "_unfinished.csv").write_bytes(HEADER)
+    listed = scan_directory(spark, str(tmp_path), f"{tmp_path}/store {{1,3}}/*")
+    files = listed.select(F.concat_ws("/", "folder", "file_name"), "size")
+    assert rows_of(files) == sorted((f"file:{tmp_path}/{name}", len(content)) for name, content in contents.items())
+    assert [row[3:5] for row in rows_of(validate_files(listed))] == [("unreadable", None), ("ok", 0), ("ok", 1)]
 
 
 @pytest.mark.parametrize("name", ["ledger.csv", "ledger.xlsx"])

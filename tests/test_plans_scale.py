@@ -11,7 +11,7 @@ from stocktide.plans import augment, backtest, evaluation, forecast
 from stocktide.queries import baselines, series
 from stocktide.session import session_settings
 from stocktide.settings import AugmentSettings
-from stocktide.sources import cells
+from stocktide.sources.blocks import read_blocks
 from stocktide.sources.tables import raw_requisitions, requisitions
 from tests.support import rows_of
 
@@ -94,8 +94,9 @@ def test_one_huge_count_is_expanded_by_many_tasks(spark):
 
 
 def test_one_long_csv_file_is_decoded_by_many_tasks(spark):
-    files = spark.createDataFrame([(1, b"1,2,3,4\n" * 20 * cells.PIECE_ROWS)], "file_id long, file_bytes binary")
-    assert largest_share(cells.read_blocks(files, "file_id", is_csv=F.lit(True))) < 0.5
+    files = spark.createDataFrame([(1, b"1,2,3,4\n" * 50_000)], "file_id long, file_bytes binary")
+    with session_settings(spark, {"spark.stocktide.range_bytes": 10_000}):
+        assert largest_share(read_blocks(files, ["file_id"], is_csv=F.lit(True))) < 0.5
 
 
 def test_sorting_splits_a_crowd_of_identical_undated_rows(spark):
