@@ -41,6 +41,11 @@ def days_through(first: Column, last: Column) -> Column:
     return F.when(first <= last, days).otherwise(F.array())
 
 
+def seconds_into_day(time: Column) -> Column:
+    """The time since midnight, as a decimal that holds it exactly."""
+    return (time.cast("timestamp_ntz") - time.cast("date").cast("timestamp_ntz")).cast("decimal(11, 6)")
+
+
 def elapsed_days(earlier: Column, later: Column) -> Column:
     """Whole 24-hour periods between two zone-less times."""
     return (later - earlier).cast("interval day").cast("long")

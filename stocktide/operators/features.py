@@ -8,30 +8,33 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.arrays import array_mean, array_std, last_values
 from stocktide.functions.dates import calendar_inputs
-from stocktide.operators.series import can_forecast, can_validate, series_tails
+from stocktide.operators.series import can_forecast, can_validate, chunked_panel, series_tails
 from stocktide.settings import LAGS, MEAN_SIZES, STD_SIZE, WARMUP_DAYS, ForecastSettings
 
 CALENDAR_INPUTS = ("day_of_week", "is_weekend", "month_sin")
 HISTORY_INPUTS = (*(f"lag_{lag}" for lag in LAGS), *(f"mean_{size}" for size in MEAN_SIZES), f"std_{STD_SIZE}")
 MODEL_INPUTS = (*CALENDAR_INPUTS, "day_class", *HISTORY_INPUTS)
+_SERIES = ("material",)
 
 
-def lag_features(lags: Sequence[int] = LAGS) -> dict[str, Column]:
+def lag_features(lags: Sequence[int] = LAGS, within: Sequence[str] = _SERIES) -> dict[str, Column]:
     """Columns over a panel: the quantity that many days earlier, null before the series starts."""
-    return {f"lag_{lag}": F.lag("qty", lag).over(_by_day()) for lag in lags}
+    return {f"lag_{lag}": F.lag("qty", lag).over(_by_day(within)) for lag in lags}
 
 
-def rolling_mean(sizes: Sequence[int] = MEAN_SIZES) -> dict[str, Column]:
+def rolling_mean(sizes: Sequence[int] = MEAN_SIZES, within: Sequence[str] = _SERIES) -> dict[str, Column]:
     """Columns over a panel: the mean of that many previous days, null until they all exist."""
-    return {f"mean_{size}": _over_previous(F.sum("qty"), size) / size for size in sizes}
+    return {f"mean_{size}": _over_previous(F.sum("qty"), size, within) / size for size in sizes}
 
 
-def rolling_std(size: int = STD_SIZE) -> dict[str, Column]:
+def rolling_std(size: int = STD_SIZE, within: Sequence[str] = _SERIES) -> dict[str, Column]:
     """A column over a panel: the sample standard deviation of that many previous days, null until they all exist."""
-    return {f"std_{size}": _over_previous(F.stddev_samp("qty"), size)}
+    return {f"std_{size}": _over_previous(F.stddev_samp("qty"), size, within)}
 
 
-def model_features(panel: DataFrame, carry_class: bool = False, since: Column | None = None) -> DataFrame:
+def model_features(
+    panel: DataFrame, carry_class: bool = False, since: Column | None = None, within: Sequence[str] = _SERIES
+) -> DataFrame:
     """Add `MODEL_INPUTS` to a gap-free panel and drop each series' warm-up days.
 
     No input looks at the day's own quantity. With `since`, only days from then on are returned,
@@ -43,8 +46,14 @@ def model_features(panel: DataFrame, carry_class: bool = False, since: Column |
         panel = panel.where(F.col("day") >= F.date_sub(since, WARMUP_DAYS))
     if carry_class:
         panel = panel.withColumn("day_class", F.col("carried_class"))
-    inputs = calendar_inputs(F.col("day")) | lag_features() | rolling_mean() | rolling_std()
-    return panel.withColumns(inputs).where(F.col("day") >= first)
+    history = lag_features(within=within) | rolling_mean(within=within) | rolling_std(within=within)
+    return panel.withColumns(calendar_inputs(F.col("day")) | history).where(F.col("day") >= first)
+
+
+def feature_table(daily: DataFrame, carry_class: bool = False) -> DataFrame:
+    """The `model_features` of daily demand, worked out chunk by chunk, so that no series is too long for a task."""
+    features = model_features(chunked_panel(daily, WARMUP_DAYS), carry_class, within=(*_SERIES, "chunk"))
+    return features.where(~F.col("is_context")).drop("chunk", "is_context")
 
 
 def split_by_date(features: DataFrame, at: date) -> DataFrame:
@@ -79,9 +88,9 @@ def next_step_features(
     return tails.withColumns(inputs).select("material", "day", idle_days, *MODEL_INPUTS)
 
 
-def _by_day() -> WindowSpec:
-    return Window.partitionBy("material").orderBy("day")
+def _by_day(within: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy("day")
 
 
-def _over_previous(statistic: Column, days: int) -> Column:
-    return F.when(F.col("day_no") > days, statistic.over(_by_day().rowsBetween(-days, -1)))
+def _over_previous(statistic: Column, days: int, within: Sequence[str]) -> Column:
+    return F.when(F.col("day_no") > days, statistic.over(_by_day(within).rowsBetween(-days, -1)))

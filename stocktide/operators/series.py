@@ -6,20 +6,25 @@ series is bounded by the calendar, however many requisitions its material has.
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from stocktide.functions.dates import count_days, days_through
+from stocktide.functions.dates import count_days, days_through, seconds_into_day
+from stocktide.functions.numbers import whole_quotient
 from stocktide.functions.policy import service_factor
 from stocktide.functions.text import normalize_class
 from stocktide.operators.cleaning import require_columns
 from stocktide.operators.partitioning import spread
-from stocktide.operators.totals import add_totals, exact_totals
+from stocktide.operators.totals import add_totals, join_subtotals, subtotals
 from stocktide.settings import NO_CLASS, WARMUP_DAYS, BacktestSettings, ForecastSettings, ServicePolicy
 
 PANEL_COLUMNS = ("material", "day", "day_no", "qty", "day_class", "carried_class")
 DAILY_COLUMNS = ("material", "day", "qty", "n_rows", "stated.item_class")
+CHUNK_DAYS = 4096
+_IDLE_DAY = {"qty": 0.0, "day_class": NO_CLASS}
 
 
 def series_rows(ledger: DataFrame) -> DataFrame:
@@ -33,10 +38,17 @@ def ledger_last_day(ledger: DataFrame) -> Column:
 
 
 def daily_totals(ledger: DataFrame, spread_by: str | None = None) -> DataFrame:
-    """The `exact_totals` per material and day, with `n_rows` and `stated`: the day's last class and its place."""
-    stated = F.when(F.col("item_class").isNotNull(), F.struct("ts", "row_id", "item_class"))
-    rows = series_rows(ledger).withColumns({"day": F.col("ts").cast("date"), "n_rows": F.lit(1), "stated": stated})
-    return exact_totals(rows, ["material", "day"], spread_by, n_rows=F.sum, stated=F.max)
+    """The `exact_totals` per material and day, with `n_rows` and `stated`: the day's last class and its place.
+
+    The rows are first summed per spelling of the class, which leaves only numbers to aggregate, so they are hashed and
+    not sorted. `spread_by` names a key by which to partition the result, which costs no further shuffle.
+    """
+    rows = series_rows(ledger).withColumns({"day": F.col("ts").cast("date"), "n_rows": F.lit(1)})
+    rows = rows.withColumn("place", _place_in_day(ledger))
+    by_class = subtotals(rows, ["material", "day", "item_class"], n_rows=F.sum, place=F.max)
+    parts = by_class.withColumn("stated", F.when(F.col("item_class").isNotNull(), F.struct("place", "item_class")))
+    parts = spread(parts, spread_by) if spread_by else parts
+    return join_subtotals(parts, ["material", "day"], n_rows=F.sum, stated=F.max)
 
 
 def combine_daily_totals(totals: DataFrame) -> DataFrame:
@@ -65,14 +77,7 @@ def densify_calendar(daily: DataFrame, keys: Sequence[str], idle: Mapping[str, o
 
     On an added day the columns in `idle` have the given values, and all others keep those of the row before.
     """
-    next_day = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
-    spaced = daily.withColumn("_gap", F.coalesce(F.datediff(next_day, "day") - 1, F.lit(0)))
-    filled = {name: F.when(F.col("_offset") > 0, value).otherwise(F.col(name)) for name, value in idle.items()}
-    return (
-        spaced.withColumn("_offset", F.explode(F.sequence(F.lit(0), "_gap")))
-        .withColumns({"day": F.date_add("day", F.col("_offset")), **filled})
-        .drop("_gap", "_offset")
-    )
+    return _fill_gaps(_with_gaps(daily, keys), F.lit(0), F.col("_gap"), idle)
 
 
 def daily_panel(daily: DataFrame) -> DataFrame:
@@ -80,22 +85,25 @@ def daily_panel(daily: DataFrame) -> DataFrame:
 
     `day_class` is the class stated on that very day. `carried_class` falls back on the nearest
     earlier and then the nearest later statement. Both are `NO_CLASS` where there is none.
+    A series stays in the task that has its days, as a model of it needs.
     """
-    so_far = Window.partitionBy("material").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nearest = [F.last("item_class", True).over(so_far), F.first("item_class", True).over(whole)]
-    active = daily.select(
-        "material",
-        "day",
-        "qty",
-        F.coalesce("item_class", F.lit(NO_CLASS)).alias("day_class"),
-        F.coalesce(*nearest, F.lit(NO_CLASS)).alias("carried_class"),
-        F.min("day").over(whole).alias("first_day"),
-        F.max("day").over(whole).alias("last_day"),
-    )
-    panel = densify_calendar(active, ["material"], {"qty": 0.0, "day_class": NO_CLASS})
-    numbered = panel.withColumn("day_no", F.datediff("day", "first_day") + 1)
-    return numbered.select(*PANEL_COLUMNS, "first_day", "last_day")
+    return _numbered(densify_calendar(_active_days(daily), ["material"], _IDLE_DAY))
+
+
+def chunked_panel(daily: DataFrame, overlap: int = 0) -> DataFrame:
+    """`daily_panel`, partitioned by material and `chunk`: a stretch of `CHUNK_DAYS`, counted back from the last day.
+
+    Gaps are cut at the chunks' borders and dealt out before they are filled. An ordinary series is one chunk, and one
+    that a mistyped year stretches over centuries is shared by all tasks. For windows over earlier days, every chunk
+    also repeats the `overlap` days before it, marked as `is_context`.
+    """
+    age, newest = F.datediff("last_day", "day"), F.col("chunk") * CHUNK_DAYS
+    ends = (F.greatest(age - F.col("_gap") - overlap, F.lit(0)), age)
+    chunks = F.sequence(*(whole_quotient(end, F.lit(CHUNK_DAYS)).cast("int") for end in ends))
+    cut = _with_gaps(_active_days(daily), ["material"]).withColumn("chunk", F.explode(chunks))
+    first, last = F.greatest(age - (newest + CHUNK_DAYS + overlap - 1), F.lit(0)), F.least(age - newest, F.col("_gap"))
+    panel = _fill_gaps(spread(cut, "material", "chunk"), first, last, _IDLE_DAY)
+    return _numbered(panel, F.col("chunk"), (age >= newest + CHUNK_DAYS).alias("is_context"))
 
 
 def series_tails(daily: DataFrame, days: int) -> DataFrame:
@@ -188,6 +196,49 @@ def can_validate(settings: ForecastSettings) -> Column:
     return series_days() >= settings.min_validated_days
 
 
+def _place_in_day(ledger: DataFrame) -> Column:
+    """What orders a day's rows by time and line. With whole line numbers it is one number, of a fixed width."""
+    if not isinstance(ledger.schema["row_id"].dataType, IntegralType):
+        return F.struct("ts", "row_id")
+    line = F.ifnull(F.col("row_id").cast("long"), F.lit(-(2**63)))
+    return seconds_into_day(F.col("ts")) * F.lit(Decimal(10**6 * 2**64)) + line
+
+
+def _with_gaps(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    next_day = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    return daily.withColumn("_gap", F.coalesce(F.datediff(next_day, "day") - 1, F.lit(0)))
+
+
+def _fill_gaps(spaced: DataFrame, first: Column, last: Column, idle: Mapping[str, object]) -> DataFrame:
+    """Turn each row into the days from `first` through `last` after its own, which is day 0."""
+    filled = {name: F.when(F.col("_offset") > 0, value).otherwise(F.col(name)) for name, value in idle.items()}
+    return (
+        spaced.withColumn("_offset", F.explode(F.sequence(first, last)))
+        .withColumns({"day": F.date_add("day", F.col("_offset")), **filled})
+        .drop("_gap", "_offset")
+    )
+
+
+def _active_days(daily: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("material").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearest = [F.last("item_class", True).over(so_far), F.first("item_class", True).over(whole)]
+    return daily.select(
+        "material",
+        "day",
+        "qty",
+        F.coalesce("item_class", F.lit(NO_CLASS)).alias("day_class"),
+        F.coalesce(*nearest, F.lit(NO_CLASS)).alias("carried_class"),
+        F.min("day").over(whole).alias("first_day"),
+        F.max("day").over(whole).alias("last_day"),
+    )
+
+
+def _numbered(panel: DataFrame, *others: Column) -> DataFrame:
+    numbered = panel.withColumn("day_no", F.datediff("day", "first_day") + 1)
+    return numbered.select(*PANEL_COLUMNS, "first_day", "last_day", *others)
+
+
 def _modelled_days(before: Column | None = None) -> Column:
     last = F.col("last_day") if before is None else F.least("last_day", F.date_sub(before, 1))
     return count_days(F.date_add("first_day", WARMUP_DAYS), last)

@@ -1,10 +1,12 @@
 """Sums of quantities that never depend on the order of their rows.
 
 Adding doubles rounds at every step, so 0.1, 0.2 and -0.3 leave a remainder that changes with their order, and a tree
-would split on it. Here a quantity is the decimal that it prints as. It belongs to one band of eleven powers of ten,
-within which a fixed decimal holds all its digits, so each band adds up exactly, and withdrawing a quantity leaves no
-trace. A ledger's quantities mostly share the band from 0.001 to a hundred million. Only the bands' totals become
-doubles, and these are added from the smallest up.
+would split on it. Here a quantity is the decimal that it was typed as. Its digits are dealt over four longs, seven to
+each, which a hash aggregate adds exactly for hundreds of billions of rows. Withdrawing a quantity leaves no trace.
+
+These 28 digits hold any double of one band of eleven powers of ten. A ledger's quantities mostly lie in band 0, below a
+hundred million, and have at most six decimals; their digits come by arithmetic. Only the others are printed to get
+theirs. The bands' totals become doubles, and these are added from the smallest up.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,47 +15,83 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.arrays import array_sum
-from stocktide.functions.numbers import finite
-from stocktide.operators.partitioning import spread
+from stocktide.functions.numbers import WHOLE_NUMBER, finite, whole_quotient
 
-_LOWEST_POWER, _BAND_POWERS = -3, 11
-_UNITS = "decimal(28, 20)"
+_LOWEST_POWER, _BAND_POWERS, _DECIMALS = -3, 11, 20
+_LIMB, _LIMBS = 10**7, ("limb_0", "limb_1", "limb_2", "limb_3")
+_MILLION, _BAND_END, _EXACT_DOUBLES = 1e6, 1e8, 2**53
 
 # An aggregate such as `sum` or `max`, which can be applied to its own results.
 Merge = Callable[[str], Column]
 
 
-def exact_totals(rows: DataFrame, keys: Sequence[str], spread_by: str | None = None, **merges: Merge) -> DataFrame:
+def exact_totals(rows: DataFrame, keys: Sequence[str], **merges: Merge) -> DataFrame:
     """Per key: the sum of `qty`, the `bands` that it consists of, and each column of `merges` aggregated by its own.
 
-    Null, NaN and infinite quantities add nothing. `spread_by` names a key by which to partition the result, which
-    costs no further shuffle.
+    Null, NaN and infinite quantities add nothing.
     """
-    printed = F.coalesce(finite(F.col("qty").cast("double")), F.lit(0.0)).cast("string")
-    band = (F.floor((_exponent(F.col("_printed")) - _LOWEST_POWER) / _BAND_POWERS) * _BAND_POWERS).cast("int")
-    units = _times_power_of_ten(F.col("_printed"), -F.col("band")).cast(_UNITS)
-    banded = rows.withColumn("_printed", printed).withColumn("band", band).withColumn("units", units)
-    return _add_bands(banded, keys, spread_by, merges)
+    return join_subtotals(subtotals(rows, keys, **merges), keys, **merges)
 
 
 def add_totals(totals: DataFrame, keys: Sequence[str], **merges: Merge) -> DataFrame:
     """Merge rows of `exact_totals` that share a key into what one sum over all their quantities gives."""
     by_band = totals.select("*", F.posexplode("bands").alias("_nth", "_band")).select("*", "_band.*")
     once = {name: F.when(F.col("_nth") == 0, F.col(name)) for name in merges}
-    return _add_bands(by_band.withColumns(once), keys, None, merges)
+    return join_subtotals(_by_band(by_band.withColumns(once), keys, merges), keys, **merges)
+
+
+def subtotals(rows: DataFrame, keys: Sequence[str], **merges: Merge) -> DataFrame:
+    """The first half of `exact_totals`: one row per key and band. It sorts nothing if `merges` have a fixed width."""
+    qty, printed = F.col("_qty"), F.col("_printed")
+    is_usual = (F.abs(qty) < _BAND_END) & (F.rint(qty * _MILLION) / _MILLION == qty)
+    band = (F.floor((_exponent(printed) - _LOWEST_POWER) / _BAND_POWERS) * _BAND_POWERS).cast("int")
+    high = F.coalesce(whole_quotient(F.col("_digits"), F.lit(_LIMB**2)), F.rint(qty * _MILLION).try_cast("long"))
+    halves = {"_high": high, "_low": F.zeroifnull((F.col("_digits") % _LIMB**2).cast("long"))}
+    limbs = [limb for half in map(F.col, halves) for limb in (whole_quotient(half, F.lit(_LIMB)), half % _LIMB)]
+    split = (
+        rows.withColumn("_qty", F.coalesce(finite(F.col("qty").cast("double")), F.lit(0.0)))
+        .withColumn("_printed", F.when(~is_usual, qty.cast("string")))
+        .withColumn("band", band)
+        .withColumn("_digits", _times_power_of_ten(printed, _DECIMALS - F.col("band")).cast(WHOLE_NUMBER))
+        .withColumns(halves)
+    )
+    return _by_band(split.withColumns(dict(zip(_LIMBS, limbs))), keys, merges)
+
+
+def join_subtotals(parts: DataFrame, keys: Sequence[str], **merges: Merge) -> DataFrame:
+    """The second half of `exact_totals`, for `subtotals` of which each key has a few, perhaps of the same band."""
+    gathered = F.collect_list(F.struct("band", *_LIMBS)).alias("bands")
+    totals = parts.groupBy(*keys).agg(gathered, *(merge(name).alias(name) for name, merge in merges.items()))
+
+    def of_band(band: Column) -> Column:
+        def add(total: Column, part: Column) -> Column:
+            return F.struct(band.alias("band"), *((total[limb] + part[limb]).alias(limb) for limb in _LIMBS))
+
+        nothing = F.struct(band.alias("band"), *(F.lit(0).cast("long").alias(limb) for limb in _LIMBS))
+        return F.aggregate(F.filter("bands", lambda part: part["band"] == band), nothing, add)
+
+    is_single, merged = F.size("bands") == 1, F.transform(F.sort_array(F.array_distinct("bands.band")), of_band)
+    totals = totals.withColumn("bands", F.when(is_single, F.col("bands")).otherwise(merged))
+    return totals.withColumn("qty", array_sum(F.transform("bands", _as_double)))
+
+
+def _by_band(rows: DataFrame, keys: Sequence[str], merges: dict[str, Merge]) -> DataFrame:
+    sums = (merge(name).alias(name) for name, merge in (dict.fromkeys(_LIMBS, F.sum) | merges).items())
+    return rows.groupBy(*keys, "band").agg(*sums)
 
 
-def _add_bands(rows: DataFrame, keys: Sequence[str], spread_by: str | None, merges: dict[str, Merge]) -> DataFrame:
-    others = [merge(name).alias(name) for name, merge in merges.items()]
-    by_band = rows.groupBy(*keys, "band").agg(F.sum("units").alias("units"), *others)
-    bands = F.sort_array(F.collect_list(F.struct("band", "units"))).alias("bands")
-    totals = (spread(by_band, spread_by) if spread_by else by_band).groupBy(*keys).agg(bands, *others)
-    parts = F.transform("bands", lambda part: _times_power_of_ten(part["units"], part["band"]).cast("double"))
-    return totals.withColumn("qty", array_sum(parts))
+def _as_double(part: Column) -> Column:
+    """The double nearest to a band's total. One division gives it while a double holds its millionths exactly."""
+    first, second, third, fourth = (part[limb] for limb in _LIMBS)
+    is_small = (F.abs(first) < _EXACT_DOUBLES // 2 // _LIMB) & (F.abs(second) < _EXACT_DOUBLES // 2)
+    is_usual = (part["band"] == 0) & (third == 0) & (fourth == 0) & is_small
+    digits = ((first.cast(WHOLE_NUMBER) * _LIMB + second) * _LIMB + third) * _LIMB + fourth
+    from_text = _times_power_of_ten(digits, part["band"] - _DECIMALS).cast("double")
+    return F.when(is_usual, (first * _LIMB + second) / _MILLION).otherwise(from_text)
 
 
 def _times_power_of_ten(number: Column, power: Column) -> Column:
-    """The product as text, which loses no digit. A decimal may itself print with an exponent."""
+    """The product as text, which loses no digit. A number may itself print with an exponent."""
     text = number.cast("string")
     return F.concat(F.substring_index(text, "E", 1), F.lit("E"), (_exponent(text) + power).cast("string"))
 

@@ -29,13 +29,13 @@ def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: each day's quantity with its eleven inputs, marked as train or test."""
-    table = features.split_by_date(features.model_features(_panel(spark, data_dir)), BacktestSettings().split_date)
+    table = features.split_by_date(features.feature_table(_daily(spark, data_dir)), BacktestSettings().split_date)
     return table.select("material", "day", "qty", "split", *features.MODEL_INPUTS)
 
 
 def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 91 days of every material that is long enough to validate, with their inputs."""
-    holdout = features.holdout_features(_panel(spark, data_dir))
+    holdout = features.holdout_features(series.daily_panel(_daily(spark, data_dir)))
     return holdout.select("material", "day", "holdout_no", "qty", *features.MODEL_INPUTS)
 
 
@@ -74,4 +74,8 @@ def approx_active_materials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.daily_panel(series.material_days(requisitions(spark, data_dir)))
+    return series.chunked_panel(_daily(spark, data_dir))
+
+
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.material_days(requisitions(spark, data_dir))

@@ -2,13 +2,15 @@
 
 import random
 import struct
+from datetime import datetime
 from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from stocktide.operators.series import daily_demand
 from stocktide.operators.totals import add_totals, exact_totals
-from tests.support import rows_of
+from tests.support import LEDGER_SCHEMA, rows_of
 
 
 def quantities(spark, groups):
@@ -33,3 +35,16 @@ def test_sums_are_those_of_the_decimals_as_typed_however_they_are_split(spark):
     parts = exact_totals(rows.withColumn("part", F.pmod(F.hash("qty"), F.lit(3))), ["key", "part"], n_rows=F.sum)
     for totals in (exact_totals(rows, ["key"], n_rows=F.sum), add_totals(parts, ["key"], n_rows=F.sum)):
         assert rows_of(totals.select("key", "qty", "n_rows")) == [*expected, (len(groups), 0, 3)]
+
+
+def test_usual_and_unusual_quantities_share_a_sum_and_the_last_class_needs_time_and_line(spark):
+    typed = [0.1, 1 / 3, 99_999_999.999999, *[99_999_999.25] * 100, 0.0005, -0.2]
+    noon, later = datetime(2024, 9, 8, 12), datetime(2024, 9, 8, 12, 0, 0, 1)
+    rows = [(number, noon, 1, qty, "ABC"[number % 3]) for number, qty in enumerate(typed)]
+    rows += [(2**63 - 1, noon, 2, 1.0, "C"), (-(2**63), later, 2, 1.0, "A"), (500, later, 2, 1.0, None)]
+    rows += [(2**63 - 2, later, 3, 1.0, "A"), (2**63 - 3, later, 3, 1.0, "B")]
+    assert rows_of(daily_demand(spark.createDataFrame(rows, LEDGER_SCHEMA)).drop("day")) == [
+        (1, float(sum(map(Fraction, map(repr, typed)))), 105, "C"),
+        (2, 3, 3, "A"),
+        (3, 2, 2, "A"),
+    ]
