@@ -10,21 +10,29 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.dates import count_days, elapsed_days
+from stocktide.functions.dates import count_days, elapsed_days, seconds_into_day
 from stocktide.functions.numbers import WHOLE_NUMBER, whole_quotient
 from stocktide.operators.series import densify_calendar
+from stocktide.operators.totals import add_totals, exact_totals
 from stocktide.settings import AugmentSettings
 
+_MERGES = {"n_rows": F.sum, "n_quantities": F.sum, "first_ts": F.min, "last_ts": F.max}
+
 
 def daily_activity(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Row counts, quantity sums and time bounds per group and day. Undated rows form a row with a null day."""
-    return cleaned.groupBy(*keys, F.col("ts").cast("date").alias("day")).agg(
-        F.count("*").alias("n_rows"),
-        F.count("qty").alias("n_quantities"),
-        F.sum("qty").alias("total_qty"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
+    """Row counts, `exact_totals` and time bounds per group and day. Undated rows form a row with a null day.
+
+    `n_timed` counts the rows that are dated later than the day's midnight.
+    """
+    figures = {
+        "day": F.col("ts").cast("date"),
+        "n_rows": F.lit(1),
+        "n_quantities": F.col("qty").isNotNull().cast("int"),
+        "n_timed": (F.zeroifnull(seconds_into_day(F.col("ts"))) > 0).cast("int"),
+        "first_ts": F.col("ts"),
+        "last_ts": F.col("ts"),
+    }
+    return exact_totals(cleaned.withColumns(figures), [*keys, "day"], n_timed=F.sum, **_MERGES)
 
 
 def daily_counts(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,11 +70,12 @@ def sliding_sequences(scaled: DataFrame, keys: Sequence[str], size: int) -> Data
 
 def ledger_profile(activity: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Size, time span, mean quantity and rows per day of each group. Undated rows count towards the rate."""
-    profile = activity.groupBy(*keys).agg(
-        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.try_divide(F.sum("total_qty"), F.sum("n_quantities")).alias("mean_qty"),
+    profile = add_totals(activity, keys, **_MERGES).select(
+        *keys,
+        F.zeroifnull("n_rows").alias("n_rows"),
+        "first_ts",
+        "last_ts",
+        F.try_divide("qty", "n_quantities").alias("mean_qty"),
     )
     span_days = elapsed_days(F.col("first_ts"), F.col("last_ts")) + 1
     return profile.withColumns({"span_days": span_days, "rows_per_day": F.col("n_rows") / span_days})

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide.errors import InputError
-from stocktide.learners.noise import noisy_copies
+from stocktide.learners import denoising
 from stocktide.operators import diffusion, sampling, synthesis
 from stocktide.operators.cleaning import RawLayout, clean_ledger
 from stocktide.plans import augment, chains, ingest
@@ -68,23 +68,28 @@ def test_pairs_are_windows_with_scheduled_noise(sample, sample_dir):
     assert len(np.unique(noise)) == noise.size
 
 
-def test_a_task_makes_the_same_pairs_as_spark(spark, awkward_dir):
-    windows, settings = augmentation.count_windows(spark, awkward_dir).where("site IS NULL"), AugmentSettings()
-    pairs = diffusion.noise_sequences(windows, ["site"]).orderBy("replica", "start_day").toArrow()
-    seeded = diffusion.with_draw_bits(windows, ["site"], settings.seed)
-    held = diffusion.as_windows(seeded.orderBy("start_day").toArrow())
-    for name, made in zip(("model_input", "noise"), noisy_copies(held, range(1, 11), settings.diffusion)):
-        assert made == pytest.approx(np.array(pairs[name].to_pylist()), abs=1e-6)
+def test_a_network_is_fitted_on_spark_s_pairs_and_scored_on_them_and_on_fresh_ones(spark, awkward_dir):
+    cleaned = clean_ledger(raw_requisitions(spark, awkward_dir)).where("site IS NULL")
+    model = augment.ActivityModel(cleaned, ["site"], QUICK)
+    pairs = diffusion.noise_sequences(model.windows(), ["site"], QUICK, sets=2).sort("replica", "start_day").toArrow()
+    (x, fresh_x), (y, fresh_y) = (np.split(np.array(pairs[name].to_pylist()), 2) for name in ("model_input", "noise"))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
+        [stored] = model.denoisers().collect()
+    parameters, _ = denoising.fit_network(x.astype(np.float32), y.astype(np.float32), QUICK.diffusion, QUICK.seed)
+    assert stored.parameters == pytest.approx(parameters, abs=1e-6)
+    layers = denoising.as_layers(parameters, QUICK.diffusion)
+    errors = [np.square(denoising.activations(layers, a)[-1] - b).mean() for a, b in ((x, y), (fresh_x, fresh_y))]
+    assert [stored.train_mse, stored.fresh_mse] == pytest.approx(errors)
 
 
-def test_a_sparse_site_s_samples_stay_near_its_range(spark):
+def test_a_sparse_site_s_samples_are_finite(spark):
     days = [(1, datetime(2022 + n // 12, 1 + n % 12, 1 + n % 27), 1.0) for n in range(0, 30, 2)]
     cleaned = spark.createDataFrame(days, "site int, ts timestamp_ntz, qty double")
     values = augment.ActivityModel(cleaned, ["site"]).sampled_series().toArrow()["scaled_value"].to_numpy()
-    assert len(values) == 731 and np.abs(values).max() < 5
+    assert len(values) == 731 and np.isfinite(values).all() and np.median(np.abs(values)) < 0.5
 
 
-def test_a_mistyped_year_is_learnt_in_blocks_without_dropping_a_day(spark):
+def test_a_mistyped_year_is_learnt_and_scored_without_dropping_a_day(spark):
     days = [(1, datetime(1972, 1, 1), 1.0), (1, datetime(2022, 1, 1), 1.0)]
     cleaned = spark.createDataFrame(days, "site int, ts timestamp_ntz, qty double")
     model = augment.ActivityModel(cleaned, ["site"], QUICK).denoisers().first()

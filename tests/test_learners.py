@@ -132,15 +132,32 @@ def test_gradient_matches_finite_differences():
 def test_training_stops_at_the_epoch_limit_or_when_it_stalls():
     settings, random = DiffusionSettings(window=2, hidden=(8,)), np.random.default_rng(0)
     x, y = random.normal(size=(300, 3)).astype(np.float32), random.normal(size=(300, 2)).astype(np.float32)
-    assert denoising.fit_network(lambda _: (x, y), 1, replace(settings, max_epochs=3), seed=1)[1] == 3
-    assert settings.patience < denoising.fit_network(lambda _: (x, y), 1, settings, seed=1)[1] < settings.max_epochs
+    assert denoising.fit_network(x, y, replace(settings, max_epochs=3), seed=1)[1] == 3
+    assert settings.patience < denoising.fit_network(x, y, settings, seed=1)[1] < settings.max_epochs
 
 
-def test_reverse_diffusion_with_a_network_that_finds_no_noise_has_the_known_variance(monkeypatch):
-    monkeypatch.setattr(denoising, "_PLAUSIBLE", (-np.inf, np.inf))
+def test_reverse_diffusion_with_a_network_that_finds_no_noise_has_the_known_variance():
     settings, variance = DiffusionSettings(), 1.0
     for step in reversed(range(settings.steps)):
         variance = variance / (1 - settings.betas[step]) + (settings.betas[step] if step else 0)
     samples = denoising.reverse_diffusion(denoising.as_layers(np.zeros(20_623), settings), np.arange(2000), settings)
     assert samples.shape == (2000, 15)
     assert (samples.mean(), samples.var()) == pytest.approx((0, variance), abs=0.04)
+
+
+def test_reverse_diffusion_is_the_plain_formula_even_far_outside_the_real_range():
+    settings, betas = DiffusionSettings(), np.linspace(0.0001, 0.02, 30)
+    layers = denoising.as_layers(np.random.default_rng(0).normal(0, 0.2, 20_623), settings)
+    samples = denoising.reverse_diffusion(layers, np.arange(5), settings)
+    for seed, sampled in enumerate(samples):
+        draws = np.random.default_rng(seed).standard_normal((30, 15))
+        x = draws[0]
+        for t in range(29, -1, -1):
+            hidden = np.append(x, t / 30)
+            for weights, biases in layers[:-1]:
+                hidden = np.maximum(hidden @ weights + biases, 0)
+            guess, signal = hidden @ layers[-1][0] + layers[-1][1], np.prod(1 - betas[: t + 1])
+            x = (x - betas[t] * guess / np.sqrt(1 - signal)) / np.sqrt(1 - betas[t])
+            x += np.sqrt(betas[t]) * draws[t] * (t > 0)
+        assert sampled == pytest.approx(x)
+    assert np.abs(samples).max() > 10

@@ -1,19 +1,23 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from stocktide.operators import partitioning, synthesis
-from stocktide.operators.series import ledger_last_day, material_days
+from stocktide.operators.activity import daily_activity
+from stocktide.operators.features import feature_table, model_features
+from stocktide.operators.series import CHUNK_DAYS, daily_panel, ledger_last_day, material_days
 from stocktide.plans import augment, backtest, evaluation, forecast
 from stocktide.queries import baselines, series
 from stocktide.session import session_settings
-from stocktide.settings import AugmentSettings
+from stocktide.settings import ACTUAL, AugmentSettings
 from stocktide.sources.blocks import read_blocks
+from stocktide.sources.reports import write_table
 from stocktide.sources.tables import raw_requisitions, requisitions
-from tests.support import rows_of
+from tests.support import ledger_of, rows_of, stored_rows
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 BY_ONE_KEY = r"Exchange hashpartitioning\((coalesce\([^()]*\), isnull\([^()]*\)|[\w#]+), \d+\)"
@@ -48,7 +52,7 @@ def nodes_between(plan, upper, lower):
 def test_backtest_is_two_shuffles_and_one_fit_over_five_columns(spark, small_dir, plan_of):
     plan = plan_of(backtest.backtest_plan(material_days(requisitions(spark, small_dir))))
     assert (plan.count("Exchange "), plan.count("ArrowEvalPython"), plan.count("fit_and_score(")) == (2, 1, 1)
-    assert "Join" not in plan and "partial_sum" in plan
+    assert "Join" not in plan and "SortAggregate" not in plan and re.search(r" HashAggregate\(.*partial_sum", plan)
     assert re.search(r"FileScan parquet \[row_id#\w+,ts#\w+,material#\w+,qty#\w+,item_class#\w+\]", plan)
     assert "PushedFilters: [IsNotNull(material), IsNotNull(ts)]" in plan
 
@@ -73,7 +77,7 @@ def test_features_and_baselines_need_neither_python_nor_a_join(spark, small_dir,
 @pytest.mark.parametrize("by", [(), ("site",)])
 def test_augmentation_has_only_equi_joins_and_forces_no_broadcast(spark, small_dir, plan_of, by):
     plan = plan_of(augment.augment_history(raw_requisitions(spark, small_dir), AugmentSettings(by=by)))
-    assert not re.search("Cartesian|Broadcast", plan) and plan.count("fit_network(") == 1
+    assert not re.search("Cartesian|Broadcast|fit_network", plan)
     by_group_alone = list(nodes_between(plan, BY_ONE_KEY, "Exchange|FileScan"))
     assert by_group_alone and not any("row_no" in stage for stage in by_group_alone)
 
@@ -99,10 +103,30 @@ def test_one_long_csv_file_is_decoded_by_many_tasks(spark):
         assert largest_share(read_blocks(files, ["file_id"], is_csv=F.lit(True))) < 0.5
 
 
-def test_sorting_splits_a_crowd_of_identical_undated_rows(spark):
-    undated = spark.range(8000, numPartitions=8).select(F.lit(None).cast("timestamp_ntz").alias("ts"))
-    with session_settings(spark, NO_MERGING):
-        assert largest_share(synthesis.order_ledger(undated)) <= 0.5
+@pytest.mark.parametrize("crowded", [None, "2024-01-02"], ids=["undated", "one midnight"])
+def test_sorting_computes_each_row_once_and_splits_a_crowd_of_ties(spark, output, crowded):
+    timed = F.timestamp_add("MINUTE", F.col("id") * 7919 % 5000, F.lit("2024-01-01").cast("timestamp_ntz"))
+    ts = F.when(F.col("id") % 5 == 0, timed).otherwise(F.lit(crowded).cast("timestamp_ntz"))
+    ledger = spark.range(8000, numPartitions=8).select(ts.alias("ts"), F.lit(1.0).alias("qty"))
+    computed = spark.sparkContext.accumulator(0)
+    counted = ledger.mapInArrow(lambda batches: (computed.add(len(batch)) or batch for batch in batches), ledger.schema)
+    ordered = synthesis.order_ledger(synthesis.tag_provenance(counted, ACTUAL), daily_activity(ledger, ()))
+    written, totals = synthesis.count_while_writing(ordered, lambda table: write_table(table, output))
+    times = [ts or datetime.max for (ts,) in stored_rows(written, "ts")]
+    assert computed.value == len(times) == 8000 and times == sorted(times)
+    assert max(count for _, count in rows_of(written.groupBy("_metadata.file_name").count())) < 0.4 * 8000
+    assert rows_of(totals) == [(8000, 0, 8000)] and not totals.inputFiles()
+
+
+def test_a_mistyped_year_is_filled_and_windowed_by_all_tasks(spark):
+    border = date(2024, 1, 1) - timedelta(days=CHUNK_DAYS)
+    stretches = [(1, date(202, 1, 1), [3], "A"), (1, border + timedelta(days=35), range(70), None)]
+    daily = material_days(ledger_of(spark, *stretches, (1, date(2024, 1, 1), [1, 2], "B"), (2, border, [5] * 40, "C")))
+    chunked, whole = feature_table(daily), model_features(daily_panel(daily))
+    figures = [F.count("*"), F.sum(F.xxhash64(*whole.columns).cast("decimal(38, 0)"))]
+    _, counts, checksums = zip(*rows_of(chunked.groupBy(F.spark_partition_id()).agg(*figures)))
+    assert [(sum(counts), sum(checksums))] == rows_of(whole.agg(*figures))
+    assert sum(counts) == (date(2024, 1, 1) - date(202, 1, 1)).days + 1 - 30 + 10 and max(counts) < 0.4 * sum(counts)
 
 
 def test_rows_are_numbered_in_order_across_partitions(spark):
