@@ -3,15 +3,12 @@
 They go through Hadoop, so they reach whatever store the session can: HDFS, an object store or a local disk.
 """
 
-from contextlib import closing
-
 from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    system, path = open_path(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+    return [address.rpartition("/")[2] for address in matching(spark, f"{folder}/*")]
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -25,9 +22,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0").split("\0")
 
 
-def exists(spark: SparkSession, location: str) -> bool:
+def make_folder(spark: SparkSession, location: str) -> None:
     system, path = open_path(spark, location)
-    return system.exists(path)
+    system.mkdirs(path)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -36,19 +33,6 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file, failing if it is there already."""
-    system, path = open_path(spark, location)
-    with closing(system.create(path, False)) as stream:
-        stream.write(text.encode())
-
-
-def read_text(spark: SparkSession, location: str) -> str:
-    system, path = open_path(spark, location)
-    with closing(system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute address with its scheme."""
     system, path = open_path(spark, location)

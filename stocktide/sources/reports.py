@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from stocktide.errors import InputError
 from stocktide.operators.partitioning import number_runs
 from stocktide.sources.csv_tables import PLACE, read_csv, with_place
-from stocktide.sources.versions import current_versions, new_version
+from stocktide.sources.versions import committed_versions, new_version
 
 Report = dict[str, DataFrame]
 
@@ -54,10 +54,12 @@ def read_in_order(spark: SparkSession, path: str, schema: StructType | None, fil
     return number_runs(placed.withColumn("_run", run).drop(PLACE), F.col("_run"), "sort_order")
 
 
-def write_report(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet", **options) -> Report:
+def write_report(
+    tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet", label: str | None = None, **options
+) -> Report:
     """Publish named tables together in place of the folder's earlier report, and return the written copies."""
     spark = next(iter(tables.values())).sparkSession
-    with new_version(spark, folder) as version:
+    with new_version(spark, folder, label) as version:
         return {
             name: write_table(table, f"{version.path}/{name}", file_format=file_format, **options)
             for name, table in tables.items()
@@ -66,7 +68,7 @@ def write_report(tables: Mapping[str, DataFrame], folder: str, file_format: str
 
 def report_path(spark: SparkSession, folder: str) -> str | None:
     """Where the tables of a folder's current report lie; None if it has none."""
-    versions = current_versions(spark, folder)
+    versions = committed_versions(spark, folder)
     return versions[-1].path if versions else None
 
 

@@ -16,9 +16,9 @@ from stocktide.operators.cleaning import (
     require_columns,
 )
 from stocktide.operators.partitioning import column
+from stocktide.sources.bucketed import BucketedTable
 from stocktide.sources.byte_ranges import list_files
 from stocktide.sources.csv_tables import PLACE, read_csv, with_place
-from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.ledger_files import as_ledger, is_workbook, load_files, refused_files
 from stocktide.sources.raw_workbooks import as_raw_ledger, load_workbooks
 
@@ -55,8 +55,8 @@ def scan_ledger(
         rows, statuses = load_files(scan_directory(spark, path), layout)
         _refuse(refused_files(statuses))
         return as_ledger(rows)
-    stored = KeyedTable(spark, path, ["row_id"])
-    table = stored.read() if stored.exists() else _read(spark, path, multiline)
+    stored = BucketedTable(spark, path, "material")
+    table = stored.read() if not path.endswith(".csv") and stored.exists() else _read(spark, path, multiline)
     names = [name if name in table.columns else header for name, header in layout.headers.items()]
     require_columns(table, names)
     ts, material, qty, item_class = names

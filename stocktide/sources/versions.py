@@ -12,50 +12,40 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from stocktide.sources.folders import create_marker, exists, list_names
+from stocktide.sources.folders import create_marker, list_names, matching
 
 MARKER = "_COMMITTED"
-
-# What a version replaces, as the ending of its name: everything, the partitions that it has, or the keys that it has.
-WHOLE, PARTS, CHANGES = "", ".parts", ".changes"
-_NAME = re.compile(r"v(?P<number>[0-9]{6,})(?P<kind>\.parts|\.changes|)(?:-(?P<label>.+))?")
+_NAME = re.compile(r"v(?P<number>[0-9]{6,})(?:-(?P<label>.+))?")
 
 
 class Version(NamedTuple):
-    """One write: the whole content, or only changes to the versions before it."""
+    """One write. By its `label`, a restarted job recognises work that it has done."""
 
     number: int
     path: str
-    kind: str
     label: str | None
 
 
-def current_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The newest committed whole version and the committed changes after it, oldest first."""
-    current = []
-    for version in reversed(_all_versions(spark, folder)):
-        if exists(spark, f"{version.path}/{MARKER}"):
-            current.append(version)
-            if version.kind == WHOLE:
-                break
-    return current[::-1]
+def committed_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """The finished writes to a folder, oldest first."""
+    return _versions(folder, [marker.split("/")[-2] for marker in matching(spark, f"{folder}/v[0-9]*/{MARKER}")])
 
 
 def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
     """Subfolders that new readers no longer need, for a retention job to remove."""
-    current = current_versions(spark, folder)
-    return [v.path for v in _all_versions(spark, folder) if current and v < current[-1] and v not in current]
+    newest = max((version.number for version in committed_versions(spark, folder)), default=0)
+    return [version.path for version in _versions(folder, list_names(spark, folder)) if version.number < newest]
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, kind: str = WHOLE, label: str | None = None) -> Iterator[Version]:
+def new_version(spark: SparkSession, folder: str, label: str | None = None) -> Iterator[Version]:
     """Yield the next version for the block to write, and commit it unless the block raises."""
-    number = 1 + max((version.number for version in _all_versions(spark, folder)), default=0)
-    path = f"{folder}/v{number:06d}{kind}" + (f"-{label}" if label else "")
-    yield Version(number, path, kind, label)
+    number = 1 + max((version.number for version in _versions(folder, list_names(spark, folder))), default=0)
+    path = f"{folder}/v{number:06d}" + (f"-{label}" if label else "")
+    yield Version(number, path, label)
     create_marker(spark, f"{path}/{MARKER}")
 
 
-def _all_versions(spark: SparkSession, folder: str) -> list[Version]:
-    matches = filter(None, map(_NAME.fullmatch, list_names(spark, folder)))
-    return sorted(Version(int(m["number"]), f"{folder}/{m[0]}", m["kind"], m["label"]) for m in matches)
+def _versions(folder: str, names: list[str]) -> list[Version]:
+    matches = filter(None, map(_NAME.fullmatch, names))
+    return sorted(Version(int(match["number"]), f"{folder}/{match[0]}", match["label"]) for match in matches)

@@ -1,35 +1,49 @@
 """Live views of arriving requisitions. Each sums a batch by day, and adds that to the stored totals just once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import quarter_number
 from stocktide.operators.cleaning import clean_ledger
 from stocktide.operators.features import HISTORY_INPUTS, tail_inputs
-from stocktide.operators.series import DAILY_COLUMNS, combine_daily_totals, daily_totals, series_days, series_tails
+from stocktide.operators.series import (
+    DAILY_COLUMNS,
+    combine_daily_totals,
+    daily_totals,
+    series_days,
+    series_rows,
+    series_tails,
+)
 from stocktide.operators.totals import add_totals, exact_totals
+from stocktide.session import task_count
 from stocktide.settings import WARMUP_DAYS
-from stocktide.sources.keyed_table import REMOVED, KeyedTable
+from stocktide.sources.bucketed import BucketedTable
 from stocktide.sources.scratch import Materializer
-from stocktide.streaming.live_table import LiveTable, added_to_stored
+from stocktide.streaming.live_table import LiveTable, with_stored
+
+_BUSY_QUARTERS = 4
 
 
 class _LiveDays(LiveTable):
-    """A table keyed by day. Most rows of a batch are recent, so it reads and compacts few partitions."""
+    """A table with a row per key and day, partitioned by quarter and by bucket of the key.
+
+    A late row rewrites one bucket of one quarter, and a batch that spans a year gives every task a partition.
+    """
+
+    keys = ("material", "day")
 
-    def partition(self) -> Column:
-        return quarter_number(F.col("day"))
+    def open_table(self, spark: SparkSession, folder: str) -> BucketedTable:
+        buckets = max(2, task_count(spark) // _BUSY_QUARTERS)
+        return BucketedTable(spark, folder, self.keys[0], quarter_number(F.col("day")), buckets)
 
 
 class LiveDailyDemand(_LiveDays):
     """Each material's quantity, row count and last stated class per day."""
 
-    keys = ("material", "day")
-
     def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
         if self.table.last_label() != label:
-            days = temporary(daily_totals(batch), "days")
-            self.table.upsert(added_to_stored(self.table, days, combine_daily_totals), label)
+            days = series_rows(batch).select("material", F.col("ts").cast("date").alias("day"))
+            self.table.write(combine_daily_totals(with_stored(self.table, daily_totals(batch), days)), label)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*DAILY_COLUMNS)
@@ -46,8 +60,7 @@ class LiveTransactionCounts(_LiveDays):
             rows = clean_ledger(batch).withColumns(counts | {"day": F.col("ts").cast("date")})
             sums = dict.fromkeys(counts, F.sum)
             days = temporary(exact_totals(rows, self.keys, **sums), "days")
-            updated = added_to_stored(self.table, days, lambda both: add_totals(both, self.keys, **sums))
-            self.table.upsert(updated, label)
+            self.table.write(add_totals(with_stored(self.table, days), self.keys, **sums), label)
 
     def read(self) -> DataFrame:
         mean_qty = F.try_divide("qty", "n_quantities").alias("mean_qty")
@@ -60,19 +73,20 @@ class LiveNextStep(LiveTable):
     A material keeps its first day and its last thirty, so the table does not grow with time.
     """
 
-    keys = ("material",)
+    def open_table(self, spark: SparkSession, folder: str) -> BucketedTable:
+        return BucketedTable(spark, folder, "material")
 
     def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
         if self.table.last_label() == label:
             return
-        days = daily_totals(batch)
+        days, materials = daily_totals(batch), series_rows(batch).select("material").distinct()
         if self.table.exists():
-            touched = self.table.read_around(batch).join(batch.select("material").distinct(), "material", "left_semi")
+            touched = self.table.around(materials).join(materials, "material", "left_semi")
             earlier = touched.select("material", F.inline("kept")).drop("item_class")
             days = combine_daily_totals(days.unionByName(earlier))
         tails = series_tails(days.withColumn("item_class", F.col("stated.item_class")), WARMUP_DAYS)
-        ends = {"next_day": F.date_add("last_day", 1), "n_days": series_days()}
-        self.table.upsert(tails.withColumns(ends | tail_inputs(F.col("tail"))).drop("tail"), label)
+        ends = {"next_day": F.date_add("last_day", 1), "n_days": series_days()} | tail_inputs(F.col("tail"))
+        self.table.upsert(tails.withColumns(ends).drop("tail"), materials, ["material"], label)
 
     def read(self) -> DataFrame:
         return self.table.read().select("material", "next_day", "n_days", "day_class", *HISTORY_INPUTS)
@@ -85,22 +99,18 @@ class LivePlanBreaches(_LiveDays):
     in between, the batch finds the same totals and writes the same breaches.
     """
 
-    keys = ("material", "day")
-
     def __init__(self, spark: SparkSession, folder: str, plan: DataFrame):
         super().__init__(spark, folder)
         self.plan = plan.select(*self.keys, "item_class", "recommended_qty")
-        self.totals = KeyedTable(spark, f"{folder}/totals", self.keys, self.partition())
+        self.totals = self.open_table(spark, f"{folder}/totals")
 
     def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
         if self.totals.last_label() == label:
             return
         keys, excess = list(self.keys), F.col("actual_qty") - F.col("recommended_qty")
         planned = temporary(daily_totals(batch).join(self.plan, keys, "left_semi"), "planned-days")
-        totals = temporary(added_to_stored(self.totals, planned, combine_daily_totals), "totals")
-        days = self.plan.join(totals.select(*keys, F.col("qty").alias("actual_qty"), "n_rows"), keys)
-        days = days.withColumns({"excess_qty": excess, REMOVED: excess <= 0})
-        # Only a net return can bring a day back within plan, so other days within plan need no removal.
-        lapsed = days.where(REMOVED).join(planned.where("qty < 0"), keys, "left_semi")
-        self.table.upsert(days.where(~F.col(REMOVED)).unionByName(lapsed))
-        self.totals.upsert(totals, label)
+        totals = temporary(combine_daily_totals(with_stored(self.totals, planned)), "totals")
+        changed = totals.join(planned, keys, "left_semi").select(*keys, F.col("qty").alias("actual_qty"), "n_rows")
+        breaches = self.plan.join(changed, keys).where(excess > 0).withColumn("excess_qty", excess)
+        self.table.upsert(breaches, planned, keys)
+        self.totals.write(totals, label)

@@ -1,42 +1,47 @@
 """Live ledgers: one that files land in, and one that corrections are applied to."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.operators.totals import add_totals, exact_totals
-from stocktide.operators.updates import add_balances, line_movements, monthly_balances
-from stocktide.plans.upkeep import pending_changes, stored_ledger
-from stocktide.sources.keyed_table import REMOVED, KeyedTable, with_removals
+from stocktide.operators.updates import add_balances, line_movements, monthly_balances, touched_materials
+from stocktide.plans.upkeep import commit_changes, pending_changes, stored_ledger
+from stocktide.sources.bucketed import BucketedTable
 from stocktide.sources.ledger_files import OK, PREFERRED_FILE, choose_files, consolidated_folders, load_files
 from stocktide.sources.scratch import Materializer
-from stocktide.streaming.live_table import LiveTable, added_to_stored
+from stocktide.streaming.live_table import LiveTable, with_stored
 
 
 class LiveFileLedger(LiveTable):
     """The rows of arriving ledger files. A folder's consolidated workbook withdraws the rows of its other files.
 
-    Rows are stored under their file, so a batch that comes twice replaces itself.
+    Rows are partitioned by the batch that brought them and by bucket of their folder. So a batch adds partitions of its
+    own, and rewrites only those that it withdraws a file from or brings one again for.
     """
 
-    keys = ("file_id",)
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.statuses = KeyedTable(spark, f"{folder}/files", self.keys)
+        self.statuses = BucketedTable(spark, f"{folder}/files", "folder")
+
+    def open_table(self, spark: SparkSession, folder: str) -> BucketedTable:
+        return BucketedTable(spark, folder, "folder", F.substring_index("batch", "-", -1).cast("long"))
 
     def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
-        rows, statuses = load_files(batch, store=temporary)
-        known = self.statuses.read() if self.statuses.exists() else statuses.limit(0)
-        consolidated_now = consolidated_folders(statuses)
-        extracts = known.where((F.col("status") == OK) & (F.col("file_name") != PREFERRED_FILE))
-        withdrawn = extracts.join(consolidated_now, "folder", "left_semi").select("file_id")
+        rows, statuses = (table.withColumn("batch", F.lit(label)) for table in load_files(batch, store=temporary))
+        known = self.statuses.around(statuses) if self.statuses.exists() else statuses.limit(0)
+        consolidated_now, loaded = consolidated_folders(statuses), known.where(F.col("status") == OK)
+        withdrawn = loaded.where(F.col("file_name") != PREFERRED_FILE).join(consolidated_now, "folder", "left_semi")
+        replaced = statuses.unionByName(withdrawn).unionByName(loaded.join(statuses, "file_id", "left_semi"))
         chosen = choose_files(rows, consolidated_now.union(consolidated_folders(known)))
-        self.table.upsert(with_removals(chosen, withdrawn))
-        self.statuses.upsert(statuses)
+        self.table.upsert(chosen, temporary(replaced, "replaced-files"), ["file_id"])
+        self.statuses.upsert(statuses, statuses, ["file_id"])
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("batch")
 
     def refused_files(self) -> DataFrame:
         """The files that failed validation on arrival, with the reason."""
-        return self.statuses.read().where(F.col("status") != OK)
+        return self.statuses.read().where(F.col("status") != OK).drop("batch")
 
     def summary(self) -> DataFrame:
         """The stored ledger's files, rows, quantity and time span per folder and material."""
@@ -60,17 +65,18 @@ class LiveMonthlyDemand(LiveTable):
         super().__init__(spark, folder)
         self.ledger = stored_ledger(spark, f"{folder}/ledger", export)
         if not self.table.exists():
-            self.table.replace(monthly_balances(self.ledger.read().withColumn("sign", F.lit(1))))
+            self.table.write(monthly_balances(self.ledger.read().withColumn("sign", F.lit(1))))
 
-    def partition(self) -> Column:
-        return F.substring_index("month", "-", 1).cast("int")
+    def open_table(self, spark: SparkSession, folder: str) -> BucketedTable:
+        return BucketedTable(spark, folder, "material")
 
     def update(self, batch: DataFrame, label: str, temporary: Materializer) -> None:
         changes = temporary(pending_changes(self.ledger, batch), "changes")
         if self.table.last_label() != label:
-            months = added_to_stored(self.table, monthly_balances(line_movements(changes)), add_balances)
-            self.table.upsert(months.withColumn(REMOVED, F.col("n_rows") == 0), label)
-        self.ledger.upsert(changes.drop("previous"))
+            touched = touched_materials(changes)
+            months = add_balances(with_stored(self.table, monthly_balances(line_movements(changes)), touched))
+            self.table.write(months.where("n_rows > 0"), label, clearing=touched)
+        commit_changes(self.ledger, changes)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.keys, "n_rows", "updated_rows", "qty")

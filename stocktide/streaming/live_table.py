@@ -1,13 +1,12 @@
-"""What all streaming jobs share: a stream goes in, and a keyed table is kept current."""
+"""What all streaming jobs share: a stream goes in, and a stored table is kept current."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktide.session import SHUFFLE_PARTITIONS, session_settings, task_count
-from stocktide.sources.keyed_table import KeyedTable
+from stocktide.sources.bucketed import BucketedTable
 from stocktide.sources.scratch import Materializer, temporary_tables
 
 
@@ -21,15 +20,13 @@ class LiveTable(ABC):
     on where it stopped. Spark may then deliver the last batch a second time; `update` must bear that.
     """
 
-    keys: tuple[str, ...]
-
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.keys, self.partition())
+        self.table = self.open_table(spark, f"{folder}/table")
 
-    def partition(self) -> Column | None:
-        """How the table is partitioned, if not by a hash of its keys."""
-        return None
+    @abstractmethod
+    def open_table(self, spark: SparkSession, folder: str) -> BucketedTable:
+        """The table, partitioned so that a small batch touches little of it."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and then stop, or keep going at an interval such as "5 minutes"."""
@@ -52,10 +49,6 @@ class LiveTable(ABC):
         return self.table.read()
 
 
-def added_to_stored(table: KeyedTable, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """A batch's totals combined with those that the table holds for the same keys."""
-    if not table.exists():
-        return totals
-    stored = table.read_around(totals)
-    earlier = stored.join(totals, [stored[key].eqNullSafe(totals[key]) for key in table.keys], "left_semi")
-    return combine(totals.unionByName(earlier))
+def with_stored(table: BucketedTable, totals: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """A batch's totals and all stored rows of their partitions. `keys` tell these if the totals are costly to read."""
+    return totals.unionByName(table.around(totals if keys is None else keys)) if table.exists() else totals

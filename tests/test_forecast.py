@@ -4,8 +4,11 @@ import random
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stocktide.errors import InputError
 from stocktide.operators.series import ledger_last_day, material_days
@@ -32,6 +35,7 @@ from tests.support import (
     sql_value,
     stop_before_commit,
     stored_rows,
+    unreadable,
 )
 
 TREES = TreeSettings(n_trees=20, max_depth=3, max_leaves=6)
@@ -205,11 +209,33 @@ def test_a_stopped_refresh_ends_with_the_forecast_of_the_merged_ledger(spark, aw
     assert_same_rows(changes.drop("previous_stock", "safety_stock"), run_sql(expected, awkward_dir, **tables))
     untouched = changes.where("NOT touched")
     assert rows_of(untouched.selectExpr("previous_stock = safety_stock").distinct()) == [(True,)]
-    refitted = spark.read.parquet(str(max(Path(output, "models").iterdir())))
-    assert refitted.join(untouched, "material").isEmpty()
     assert rows_of(replanning.refresh_forecast(ledger, updates, output, QUICK)[forecast.DAILY_TABLE]) == fresh
 
 
+def test_one_line_refits_and_steps_one_material_from_its_own_bucket_unless_the_end_moves(spark, output):
+    last_day = date(2025, 5, 20)
+    history = ledger_of(spark, *((material, last_day, [material, 0, 4] * 25, "A") for material in range(1, 6)))
+    ledger = upkeep.stored_ledger(spark, f"{output}/ledger", history, buckets=1000)
+    replanning.start_forecast(ledger, output, QUICK)
+    others = [file for file in Path(ledger.writes).glob("*/*/*/*.parquet") if pq.read_table(file)[2][0].as_py() != 3]
+    for number, day in enumerate([last_day, last_day + timedelta(days=3)]):
+        line = {"row_id": F.lit(upkeep.LINES_PER_PERIOD + number), "update_id": F.lit(number)}
+        with unreadable(others), mock.patch.object(replanning, "_stepped", counting(stepped := [])):
+            update = ledger_of(spark, (3, day, [50], "B")).withColumns(line)
+            report = replanning.refresh_forecast(ledger, update, output, QUICK)
+        fresh = forecast.forecast_daily(material_days(ledger.read()), ledger_last_day(ledger.read()), QUICK)
+        assert rows_of(report[forecast.DAILY_TABLE]) == rows_of(fresh)
+        assert stepped == [5 if day > last_day else 1]
+
+
+def counting(counts, step=replanning._stepped):
+    def counted(models, *others):
+        counts.append(models.count())
+        return step(models, *others)
+
+    return counted
+
+
 def test_resumed_forecast_equals_the_uninterrupted_one(sample):
     expected = """
         SELECT material, item_class, min(day) AS first_day, max(day) AS last_day, count(*) AS forecast_days,
