@@ -26,7 +26,7 @@ from stocktide.session import task_count
 from stocktide.sources.scratch import materialize
 
 ID_BYTES = 4
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _LANES_PER_TASK = 4
 _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 _PLACE_COLUMNS = ("length", "first_rank", "n_pieces", "origin", "side_by_side", "stride")
@@ -39,16 +39,15 @@ def tokenize_documents(documents: DataFrame, tokenizer_path: str, end_id: int, c
     `end_id`, and a very long one gives as many pieces as it takes. Every row counts, repeated or with a null `doc_id`.
     Columns other than `doc_id` and `text` are ignored.
     """
-    tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words that the encoder remembers.
+    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_text("utf-8")))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or TextEncoder(tokenizer_json)
             stretch = pc.binary_length(batch["text"]).to_numpy().cumsum() // _TEXT_BYTES_AT_ONCE
             for first, count in zip(*np.unique(stretch, return_index=True, return_counts=True)[1:]):
                 part = batch.slice(first, count)
-                yield _cut(part["doc_id"], encoder.encode(part["text"]), end_id, capacity)
+                yield _cut(part["doc_id"], encoder.value.encode(part["text"]), end_id, capacity)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(tokenize, _PIECE_COLUMNS)

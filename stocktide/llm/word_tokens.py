@@ -1,86 +1,109 @@
 """Token ids of many texts by a `tokenizers` tokenizer, working out each distinct word only once where that is exact."""
 
 import unicodedata
-from functools import lru_cache
+from collections.abc import Iterable
+from string import ascii_letters
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stocktide.llm.batches import offsets_of
 
-_REMEMBERED_WORDS = 1 << 18
+REMEMBERED_STEMS = 1 << 20
 _REMEMBERED_LETTERS = 40
 _CLOSING_MARKS = ".,;:!?"
 
+# Latin, Greek and Cyrillic end here. No two of their letters combine into one.
+_ALPHABETS_END = 0x530
+
 # Made-up text on which a tokenizer shows whether it treats words one by one.
-_PROBE = "The cat's  Straße,\tÉTÉ...\nΟΔΟΣ 漢字 é ́x 12 a-b. (Да)! İi\r\n\vend\f"
+_PROBE = "The cat's  Straße,\tÉté...\nΟΣ 漢字 é ́x 1 a-b. No! \r\n\vend\f"
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for each whole text, without special tokens.
 
-    A tokenizer that drops white space sees every word alone, so a word's ids can be reused. For a word of letters even
-    its normalising and splitting is known letter by letter, which leaves only the model to run. That is several times
-    faster. Any other tokenizer is given whole texts.
+    A lower-casing tokenizer that drops white space sees every word alone, so ids can be reused. Most words are a stem
+    of letters and at most one closing mark. How a stem is normalised is known letter by letter, which leaves only the
+    tokenizer's model to run, once per stem. That is many times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model, self._spellings = self._tokenizer.model, _Spellings(self._tokenizer)
-        self._part_ids = lru_cache(_REMEMBERED_WORDS)(self._new_part_ids)
-        self.by_word = self._tokenizer.pre_tokenizer is not None and (
+        self._spellings = _spellings(self._tokenizer)
+        letters = "".join(map(chr, self._spellings))
+        self._plain_word = rf"\A[{letters}]+[{_CLOSING_MARKS}]?\z"
+        self._mark_ids = _as_lists(map(self._whole_ids, [*_CLOSING_MARKS, ""]))
+        self._stems, self._stem_ids = pa.array([], pa.string()), _as_lists([])
+        self.by_word = ascii_letters.translate(self._spellings) == ascii_letters.lower() and (
             self._encode_words(pa.array([_PROBE])).to_pylist() == [self._whole_ids(_PROBE)]
         )
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text; none may be null."""
         if self.by_word:
-            return self._encode_words(texts)
-        return pa.array([self._whole_ids(text.as_py()) for text in texts], pa.large_list(pa.uint32()))
+            return self._encode_words(texts.cast(pa.string()))
+        return _as_lists(self._whole_ids(text.as_py()) for text in texts)
 
     def _encode_words(self, texts: pa.Array) -> pa.LargeListArray:
         by_text = pc.ascii_split_whitespace(texts)
         words = by_text.flatten().dictionary_encode()
-        distinct = pa.array(list(map(self._word_ids, words.dictionary.to_pylist())), pa.large_list(pa.uint32()))
-        by_word = distinct.take(words.indices)
-        ends = by_word.offsets.to_numpy()[offsets_of(by_text.value_lengths().to_numpy())]
-        return pa.LargeListArray.from_arrays(ends, by_word.values)
-
-    def _word_ids(self, word: str) -> tuple[int, ...] | list[int]:
-        if len(word) > _REMEMBERED_LETTERS:
-            return self._whole_ids(word)
-        stem = word.rstrip(_CLOSING_MARKS)
-        if len(stem) < len(word) and self._spellings.of(stem):
-            return self._part_ids(stem) + self._part_ids(word[len(stem) :])
-        return self._part_ids(word)
-
-    def _new_part_ids(self, part: str) -> tuple[int, ...]:
-        spelling = self._spellings.of(part)
-        return tuple([token.id for token in self._model.tokenize(spelling)] if spelling else self._whole_ids(part))
+        by_word = self._ids_of_words(words.dictionary).take(words.indices)
+        return _joined(by_word, offsets_of(by_text.value_lengths().to_numpy()))
+
+    def _ids_of_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Each word's ids as those of two parts: a stem or any other word, and a closing mark or nothing."""
+        is_short = pc.less_equal(pc.binary_length(words), _REMEMBERED_LETTERS)
+        is_plain = pc.and_(is_short, pc.match_substring_regex(words, self._plain_word)).to_numpy(zero_copy_only=False)
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        marks = pc.index_in(pc.utf8_slice_codeunits(plain, -1), pa.array(list(_CLOSING_MARKS)))
+        parts = np.full((len(words), 2), len(_CLOSING_MARKS))
+        parts[is_plain, 1] = marks.fill_null(len(_CLOSING_MARKS)).to_numpy()
+        parts[np.argsort(~is_plain, kind="stable"), 0] = len(self._mark_ids) + np.arange(len(words))
+        stem_ids = self._ids_of_stems(pc.ascii_lower(pc.ascii_rtrim(plain, _CLOSING_MARKS)))
+        ids = pa.concat_arrays([self._mark_ids, stem_ids, _as_lists(map(self._whole_ids, others.to_pylist()))])
+        return _joined(ids.take(parts.ravel()), np.arange(len(words) + 1) * 2)
+
+    def _ids_of_stems(self, stems: pa.Array) -> pa.LargeListArray:
+        numbered = stems.dictionary_encode()
+        known = pc.index_in(self._stems, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1)
+        places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._stems) + np.arange(len(new))
+        spelt = (stem if stem.isascii() else stem.translate(self._spellings) for stem in new.to_pylist())
+        found = _as_lists([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelt))
+        ids = pa.concat_arrays([self._stem_ids, found])
+        self._stems, self._stem_ids = pa.concat_arrays([self._stems, new])[:REMEMBERED_STEMS], ids[:REMEMBERED_STEMS]
+        return ids.take(places[numbered.indices.to_numpy()])
 
     def _whole_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
-class _Spellings(dict):
-    """What the tokenizer's model is shown for each letter, by code point; a space for one that splits a word."""
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """By code point, what the tokenizer's model is shown for each letter that does not split a word."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(token.content[:1].isalpha() for token in added):
+        return {}
+    letters = (letter for letter in map(chr, range(_ALPHABETS_END)) if unicodedata.is_normalized("NFKC", letter))
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    shown = {letter: split(normalize(f"a{letter}a")) for letter in letters if letter.isalpha()}
+    return {ord(letter): parts[0][0][1:-1] for letter, parts in shown.items() if len(parts) == 1}
+
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._splitter = tokenizer.pre_tokenizer
-        self._has_added_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+def _as_lists(id_lists: Iterable[list[int]]) -> pa.LargeListArray:
+    ids, ends = [], [0]
+    for own in id_lists:
+        ids += own
+        ends.append(len(ids))
+    return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids, pa.uint32()))
 
-    def of(self, word: str) -> str | None:
-        """What the model is shown for a word, if that is one run of letters."""
-        if self._has_added_words or not word.isalpha() or not unicodedata.is_normalized("NFKC", word):
-            return None
-        spelling = word.translate(self)
-        return None if " " in spelling else spelling
 
-    def __missing__(self, letter: int) -> str:
-        parts = self._splitter.pre_tokenize_str(self._normalize(f"a{chr(letter)}a"))
-        self[letter] = parts[0][0][1:-1] if len(parts) == 1 else " "
-        return self[letter]
+def _joined(lists: pa.LargeListArray, bounds: np.ndarray) -> pa.LargeListArray:
+    """Join the lists from each bound to the next."""
+    return pa.LargeListArray.from_arrays(lists.offsets.to_numpy()[bounds], lists.values)

@@ -56,7 +56,8 @@ def sequence_lengths(pieces):
 
 
 @pytest.mark.parametrize(("name", "by_word"), [(queries.WORD_TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
-def test_any_text_gets_the_tokenizer_s_own_ids(name, by_word):
+def test_any_text_gets_the_tokenizer_s_own_ids(monkeypatch, name, by_word):
+    monkeypatch.setattr("stocktide.llm.word_tokens.REMEMBERED_STEMS", 50)
     described, pick = Path(queries.tokenizer_path(name)).read_text(encoding="utf-8"), random.Random(0)
     texts = ["".join(pick.choices(FRAGMENTS, k=size % 12)) for size in range(5000)]
     letters = [chr(point) for point in [*range(0x2500), *range(0x2500, 0x32000, 7)] if chr(point).isalpha()]
@@ -64,7 +65,8 @@ def test_any_text_gets_the_tokenizer_s_own_ids(name, by_word):
     expected = Tokenizer.from_str(described).encode_batch(texts, add_special_tokens=False)
     encoder = TextEncoder(described)
     assert encoder.by_word == by_word
-    assert encoder.encode(pa.array(texts)[1:]).to_pylist() == [encoding.ids for encoding in expected[1:]]
+    for part in (slice(0, 1), slice(1, 3000), slice(3000, None)):
+        assert encoder.encode(pa.array(texts)[part]).to_pylist() == [encoding.ids for encoding in expected[part]]
 
 
 @given(HISTOGRAMS, st.integers(0, 2**32))
