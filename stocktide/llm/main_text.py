@@ -2,16 +2,19 @@
 
 Running text has many characters per tag and few links. Each element gets such a density, and the article is where the
 densities of an element's children add up highest. The lowest density on the path from there to the body is the
-threshold that other parts of the page must reach. Since a reader's comment is as dense as an article, elements that
-declare themselves to be something else are left out first, and so are signed boxes that follow a titled text. The
-search then covers all that is left of the body.
+threshold that other parts of the page must reach.
+
+A reader's comment is as dense as an article, so markup is heard too. Menus, footers and the like are left out by their
+tags. A class name, a form or a row of signed boxes only makes an element a suspect: its density sum counts for less,
+and if it wins all the same, that sign means nothing on this page.
 """
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,32 +24,38 @@ from stocktide.llm.batches import utf8, values
 from stocktide.llm.dom import BLOCKS, HEADINGS, UNSEEN, Element, block_text, parse_html
 
 # Tags, ARIA roles and words in class names or ids by which an element says that it is not the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "consent cookie cookies copyright dialog disqus foot footer form gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # First words of class names that describe a layout or a topic, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
-_ARTICLE_WORDS = frozenset("article entry post story".split())
+_HEADER, _SIGNED = "header", "signed box"
 
 _PARAGRAPHS = HEADINGS | frozenset("blockquote p pre".split())
-_ARTICLE_PARTS = _PARAGRAPHS | {"figure", "section"}
+_BOXES = frozenset("article center div form header main td tr".split())
 _CONTAINERS = BLOCKS - _PARAGRAPHS
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LINK_LIST_SHARE = 0.7
-_LONGEST_TAGLINE = 200
+
+# Shares: of its density sum with which a suspect competes, of the highest density sum that a block elsewhere needs,
+# and of a block's characters in links up to which it is running text and from which it is a list of links.
+_SUSPECT_SHARE, _SEQUEL_SHARE, _TEXT_LINK_SHARE, _LINK_LIST_SHARE = 0.2, 0.5, 0.2, 0.7
+
+# Without any links the logarithm in the density loses its base, and short texts would count as much as long ones.
+_LEAST_LINK_SHARE = 0.05
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`page_id, url, text, n_chars` for each row of `page_id, url, html`, without any shuffle.
 
     A page that is null, empty or all furniture has the empty text. Broken markup is read as far as a browser would.
-    Repeated rows stay, and null ids and addresses pass through.
+    Pages of any length are read whole. Repeated rows stay, null ids and addresses pass through, other columns are
+    ignored, and an empty table gives no rows.
     """
     extracted = pages.select("page_id", "url", main_text("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -65,33 +74,32 @@ def main_text(html: Column | str) -> Column:
 def article_text(html: str) -> str:
     """The main text of one page."""
     elements = parse_html(html)
-    whole = _measure(elements, set())
-    furniture = {element for element in whole if _is_furniture(element, whole[element], whole[elements[0]])}
-    measures = _measure(elements, furniture)
-    for find in (_teasers, _comments):
-        if found := find(measures):
-            furniture |= found
-            measures = _measure(elements, furniture)
-    _add_densities(measures, max(whole[elements[0]].link_chars, 1) / max(whole[elements[0]].chars, 1))
-
-    densest = max(_containers(elements[0], measures), key=lambda element: measures[element].density_sum)
-    threshold = min(measures[element].density for element in _path_to_body(densest))
-    article = _whole_article(densest, measures)
-    link_lists = {element for element, own in measures.items() if _is_link_list(element, own, threshold)}
-    parts = _with_title(_with_continuations(article, measures, threshold), measures)
-    return block_text(parts, furniture | link_lists - {article})
+    whole = measure_page(elements, set())
+    furniture = {element for element, own in whole.items() if _is_furniture(element, own)}
+    suspects = _suspects(measure_page(elements, furniture))
+    while True:
+        core = densest_element(measure_page(elements, furniture, suspects))
+        cleared = set().union(*(suspects[element].signs for element in _path_to_body(core) if element in suspects))
+        if not cleared:
+            break
+        suspects = {element: suspicion for element, suspicion in suspects.items() if suspicion.signs - cleared}
 
+    frame = next((element for element in _path_to_body(core) if element.tag == "article"), core)
+    home = set(_under(_titled_ancestor(frame, whole), whole))
+    furniture |= {e for e, suspicion in suspects.items() if e not in home or not _is_section(e, suspicion, whole)}
+    measures = measure_page(elements, furniture)
+    threshold = min(page[element].density for element in _path_to_body(core) for page in (whole, measures))
+    around = _kept_around(frame, measures, threshold, measures[core].density_sum * _SEQUEL_SHARE)
+    weak = {element for element, own in measures.items() if _is_link_list(element, own, measures[core].density)}
+    return block_text(around, furniture | _side_notes(core, measures) | weak - set(_path_to_body(core)))
 
-@dataclass(slots=True)
-class _Measure:
-    """What lies under an element.
 
-    `own_chars` are those of its own text, outside any child. `text_sum` is the part of `density_sum` that comes from
-    paragraphs and not from boxes of them.
-    """
+@dataclass(slots=True)
+class Measure:
+    """What lies under an element. `own_chars` lie outside any child, and `weight` is below 1 within a suspect."""
 
-    in_article: bool
     own_chars: int
+    weight: float
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -101,11 +109,16 @@ class _Measure:
     has_article: bool = False
     density: float = 0.0
     density_sum: float = 0.0
-    text_sum: float = 0.0
 
-    @property
-    def plain_chars(self) -> int:
-        return self.chars - self.link_chars
+
+class _Suspicion(NamedTuple):
+    """The signs that an element is no part of the article, and whether nothing else is said of it."""
+
+    signs: frozenset[str]
+    is_plain: bool
+
+
+Measures = dict[Element, Measure]
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
@@ -117,115 +130,161 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(links, 1), base)
 
 
-def _measure(elements: list[Element], skipped: set[Element]) -> dict[Element, _Measure]:
-    """The counts of the visible elements outside `skipped`, in page order."""
-    measures = {}
+def measure_page(
+    elements: list[Element], skipped: set[Element], suspects: dict[Element, _Suspicion] | None = None
+) -> Measures:
+    """The counts and densities of the visible elements outside `skipped`, in page order.
+
+    An element's own text counts among its children, as one without tags. A suspect adds nothing to its parent.
+    """
+    measures, suspects = {}, suspects or {}
     for element in elements:
         above = measures.get(element.parent)
         if (above or not element.parent) and element.tag not in UNSEEN and element not in skipped:
             own_chars = sum(len(child.strip()) for child in element.children if isinstance(child, str))
-            measures[element] = _Measure(_declares_article(element) or bool(above and above.in_article), own_chars)
+            weight = _SUSPECT_SHARE ** (1 + suspects[element].is_plain) if element in suspects else 1.0
+            measures[element] = Measure(own_chars, min(weight, above.weight) if above else weight)
     for element, own in reversed(measures.items()):
         own.chars += own.own_chars
         own.link_chars = own.chars if element.tag == "a" else own.link_chars
-        own.has_article |= element.tag == "main" or own.has_title and _declares_article(element)
-        if above := measures.get(element.parent):
+        own.has_title |= element.tag == "h1"
+        own.has_article |= element.tag == "main" or own.has_title and element.tag == "article"
+        if (above := measures.get(element.parent)) and element not in suspects:
             above.chars += own.chars
             above.link_chars += own.link_chars
             above.tags += own.tags + 1
             above.links += own.links + (element.tag == "a")
             above.has_lines |= own.has_lines or element.tag in BLOCKS or element.tag == "br"
-            above.has_title |= own.has_title or element.tag == "h1"
+            above.has_title |= own.has_title
             above.has_article |= own.has_article
-    return measures
-
-
-def _add_densities(measures: dict[Element, _Measure], page_link_share: float) -> None:
-    """An element's own text counts among its children, as one without tags."""
+    all_chars = sum(own.own_chars for own in measures.values())
+    link_share = max(measures[elements[0]].link_chars / max(all_chars, 1), _LEAST_LINK_SHARE)
     for element, own in measures.items():
-        own.density = composite_density(own.chars, own.tags, own.link_chars, own.links, page_link_share)
-        own.density_sum = own.text_sum = composite_density(own.own_chars, 0, 0, 0, page_link_share)
-        if element.parent:
+        own.density = composite_density(own.chars, own.tags, own.link_chars, own.links, link_share)
+        own.density_sum = composite_density(own.own_chars, 0, 0, 0, link_share)
+        if element.parent and element not in suspects:
             measures[element.parent].density_sum += own.density
-            is_box = own.has_lines and own.tags > 1 and element.tag not in _ARTICLE_PARTS
-            measures[element.parent].text_sum += 0 if is_box else own.density
+    return measures
 
 
-def _declares_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or "main" in element.markup and element.attributes().get("role") == "main"
+def densest_element(measures: Measures) -> Element:
+    """Of the body and the containers of lines, the one with the highest weighted density sum."""
+    candidates = (e for e, own in measures.items() if not e.parent or own.has_lines and e.tag in _CONTAINERS)
+    return max(candidates, key=lambda element: measures[element].density_sum * measures[element].weight)
 
 
-def _is_furniture(element: Element, own: _Measure, page: _Measure) -> bool:
-    """Whether an element declares itself to be no part of the article, and is no wrapper around it either."""
+def _is_furniture(element: Element, own: Measure) -> bool:
+    """Whether an element is hidden, or is a menu or the like. One that holds an article may just not be closed."""
     attributes = element.attributes() if element.markup else {}
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return True
-    if own.has_article or element.parent and element.parent.tag in ("code", "pre"):
-        return False
-    if element.tag in _FURNITURE_TAGS - {"form"} or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    words = {element.tag}
-    # The id of a heading is usually made from its text.
-    for name in attributes.get("class", "").split() + attributes.get("id", "").split() * (element.tag not in HEADINGS):
-        parts = [part.lower() for part in _NAME_WORDS.findall(name)]
-        words.update(() if _DESCRIPTIVE_WORDS.intersection(parts[:-1]) else parts)
-    is_page_header = "header" in words and not own.in_article and words.isdisjoint(_ARTICLE_WORDS)
-    is_wrapper = own.has_title and not is_page_header and 2 * own.chars > page.chars
-    return not is_wrapper and (is_page_header or element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS))
-
-
-def _teasers(measures: dict[Element, _Measure]) -> set[Element]:
-    """Furniture that was spared for the article in it, although most of the page's text lies elsewhere."""
-    page = next(iter(measures.values()))
-    return {
-        element
-        for element, own in measures.items()
-        if own.has_article
-        and page.plain_chars - own.plain_chars > max(own.plain_chars, _LONGEST_TAGLINE)
-        and (element.tag in _FURNITURE_TAGS - {"form"} or element.attributes().get("role") in _FURNITURE_ROLES)
-    }
-
-
-def _comments(measures: dict[Element, _Measure]) -> set[Element]:
-    """The blocks after the titled text that hold little but signed boxes, two or more side by side."""
-    titled = _titled_text(measures)
-    if not titled or "header" in titled.tag + titled.attributes().get("class", ""):
-        return set()
-    order = list(measures)
-    later = order[order.index(titled) + measures[titled].tags + 1 :]
-    signed = {element for element in later if _is_signed(element, measures)}
-    side_by_side, signed_chars = Counter(element.parent for element in signed), Counter()
-    for element in reversed(later):
-        if element in signed and side_by_side[element.parent] > 1:
-            signed_chars[element] = measures[element].plain_chars
-        signed_chars[element.parent] += signed_chars[element]
-    above = set(_path_to_body(titled))
-    blocks = (element for element in later if element.parent in above and not measures[element].has_title)
-    return {e for e in blocks if signed_chars[e] and measures[e].plain_chars - signed_chars[e] <= _LONGEST_TAGLINE}
-
-
-def _is_signed(element: Element, measures: dict[Element, _Measure]) -> bool:
-    """Whether a box opens with a short label, such as a name or a date, that is no heading or paragraph."""
+    return not own.has_article and (element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES)
+
+
+def _suspects(measures: Measures) -> dict[Element, _Suspicion]:
+    """The blocks that are named like furniture, and the rows of signed boxes with which a container ends."""
+    suspects = {}
+    for element in (element for element in measures if element.tag in BLOCKS):
+        attributes, words = element.attributes() if element.markup else {}, set()
+        # The id of a heading is usually made from its text.
+        for name in f"{attributes.get('class', '')} {attributes.get('id', '') * (element.tag not in HEADINGS)}".split():
+            parts = [part.lower() for part in _NAME_WORDS.findall(name)]
+            words.update(() if _DESCRIPTIVE_WORDS.intersection(parts[:-1]) else parts)
+        signs = (words | {element.tag}) & _FURNITURE_WORDS
+        if signs:
+            suspects.setdefault(element, _Suspicion(frozenset(signs), is_plain=bool(words) and words <= signs))
+        suspects.update(dict.fromkeys(_closing_comments(element, measures), _Suspicion(frozenset([_SIGNED]), True)))
+    return suspects
+
+
+def _closing_comments(element: Element, measures: Measures) -> list[Element]:
+    """Two or more boxes after an element's last paragraph that each open with a label, and the heading above them."""
+
+    def is_signed(box: Element) -> bool:
+        label = next(iter(_filled_children(box, measures)), box)
+        is_short = label.tag not in _PARAGRAPHS and 2 * measures[label].chars < measures[box].chars
+        return box.tag in ("article", "div") and measures[box].has_lines and is_short and label is _first_content(box)
+
+    closing = list(takewhile(lambda child: child.tag != "p", reversed(_filled_children(element, measures))))
+    signed = [place for place, child in enumerate(closing) if is_signed(child)]
+    if len(signed) < 2:
+        return []
+    return [closing[place] for place in signed] + [e for e in closing[signed[-1] + 1 :][:1] if e.tag in HEADINGS]
+
+
+def _is_section(element: Element, suspicion: _Suspicion, measures: Measures) -> bool:
+    """Whether a suspect within the article is shaped like its title or a part of its text, and has few links."""
     own = measures[element]
-    label = _opening(element, measures) if own.has_lines and element.tag not in _ARTICLE_PARTS else None
-    if not label or label.tag in _ARTICLE_PARTS:
-        return False
-    return measures[label].chars < min(own.chars / 2, _LONGEST_TAGLINE)
+    if suspicion.signs == {_HEADER}:
+        return bool(element.parent.parent)
+    is_shaped = element.tag not in _BOXES | _FURNITURE_TAGS or element.tag == "div" and _heading(element, measures)
+    return bool(is_shaped) and not suspicion.is_plain and own.link_chars <= _TEXT_LINK_SHARE * own.chars
 
 
-def _opening(element: Element, measures: dict[Element, _Measure]) -> Element | None:
-    """The first child element that has text."""
-    return next((child for child in element.children if child in measures and measures[child].chars), None)
+def _kept_around(frame: Element, measures: Measures, threshold: float, least_sum: float) -> list[Element]:
+    """The frame and, in page order, the rest of the article around it.
 
-
-def _opening_heading(element: Element, measures: dict[Element, _Measure]) -> str | None:
-    first = _opening(element, measures)
-    return first.tag if first and first.tag in HEADINGS else None
+    Below the ancestor that holds the title, that is all from the title up to the frame, and whatever is no box or opens
+    like the frame; then the lists, tables and sections that follow on directly. Any other block needs the threshold all
+    along its path, and `least_sum` or the frame's own class.
+    """
+    kept, path = {frame}, set(_path_to_body(frame))
+    top = _titled_ancestor(frame, measures)
+    for inner in takewhile(lambda element: element is not top, _path_to_body(frame)):
+        is_lead = inner.parent is not top
+        for sibling in _filled_children(inner.parent, measures):
+            is_lead = sibling is not inner and (is_lead or measures[sibling].has_title)
+            opens_alike = _heading(sibling, measures) and _heading(sibling, measures) == _heading(inner, measures)
+            if sibling is not inner and (is_lead or opens_alike or sibling.tag not in _BOXES):
+                kept.add(sibling)
+    if top.parent and top.tag != "article":
+        later = (child for child in top.parent.children[top.parent.children.index(top) + 1 :] if child in measures)
+        kept.update(takewhile(lambda sibling: sibling.tag in _CONTAINERS - _BOXES | HEADINGS, later))
+    passable, name = path - {frame}, frame.attributes().get("class")
+    for element, own in measures.items():
+        if element.parent in passable and element not in path and element not in kept and own.density >= threshold:
+            is_alike = name and element.tag == frame.tag and element.attributes().get("class") == name
+            is_sequel = own.has_lines and (own.density_sum >= least_sum or is_alike and not own.has_title)
+            (kept if is_sequel else passable).add(element)
+    return [element for element in measures if element in kept]
+
+
+def _titled_ancestor(frame: Element, measures: Measures) -> Element:
+    """The nearest element at or above the frame that has the page's title or else opens with a heading."""
+    path = list(_path_to_body(frame))
+    headed = (element for element in path if _heading(element, measures))
+    by_rank = min(headed, key=lambda element: _heading(element, measures), default=frame)
+    return next((element for element in path if measures[element].has_title), by_rank)
+
+
+def _side_notes(core: Element, measures: Measures) -> set[Element]:
+    """Where the core is a row of boxes and one has the titled text: the labels and single notes beside that one."""
+    shapes = {box: [child.tag for child in _filled_children(box, measures)] for box in _filled_children(core, measures)}
+    has_text = any(shape[:2] in (["h1", "p"], ["h2", "p"]) for shape in shapes.values())
+    if core.tag == "article" or not has_text or any(box.tag != "div" for box in shapes):
+        return set()
+    notes = [[heading, "p"] for heading in HEADINGS - {"h1", "h2"}] + [[]] * (not core.parent)
+    return {box for box, shape in shapes.items() if shape in notes}
 
 
-def _is_link_list(element: Element, own: _Measure, threshold: float) -> bool:
+def _is_link_list(element: Element, own: Measure, article_density: float) -> bool:
     is_mostly_links = own.links > 1 and own.link_chars > _LINK_LIST_SHARE * own.chars
-    return is_mostly_links and own.density < threshold and element.tag in _CONTAINERS
+    return is_mostly_links and own.density < article_density and element.tag in _CONTAINERS
+
+
+def _filled_children(element: Element, measures: Measures) -> list[Element]:
+    return [child for child in element.children if child in measures and measures[child].chars]
+
+
+def _first_content(element: Element) -> Element | str | None:
+    """The first child that is neither white space nor an element without content, such as a picture."""
+    return next((c for c in element.children if (c.strip() if isinstance(c, str) else c.children)), None)
+
+
+def _heading(element: Element, measures: Measures) -> str | None:
+    """The tag of the heading with which an element opens."""
+    first = next((child for child in element.children if child in measures and measures[child].chars), None)
+    return first.tag if first and first.tag in HEADINGS else None
 
 
 def _path_to_body(element: Element | None) -> Iterator[Element]:
@@ -234,126 +293,10 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _under(top: Element, measures: dict[Element, _Measure]) -> list[Element]:
+def _under(top: Element, measures: Measures) -> list[Element]:
     """An element and all measured ones below it, in page order."""
     found = {top: None}
     for element in measures:
         if element.parent in found:
             found[element] = None
     return list(found)
-
-
-def _containers(top: Element, measures: dict[Element, _Measure]) -> list[Element]:
-    """An element and those below it that could be a whole article."""
-    return [e for e in _under(top, measures) if e is top or measures[e].has_lines and e.tag in _CONTAINERS]
-
-
-def _paragraphs_under_title(element: Element, measures: dict[Element, _Measure]) -> int:
-    """How many paragraphs an element has as children, if the page's title is one of its children too."""
-    tags = [child.tag for child in element.children if child in measures] if measures[element].has_title else []
-    return tags.count("p") if "h1" in tags else 0
-
-
-def _is_titled_text(element: Element, measures: dict[Element, _Measure]) -> bool:
-    """Whether an element holds the page's title with its text, and not just with a tagline or a summary."""
-    own = measures[element]
-    is_marked = own.has_title and _declares_article(element)
-    return is_marked or own.chars > _LONGEST_TAGLINE and _paragraphs_under_title(element, measures) > 1
-
-
-def _titled_text(measures: dict[Element, _Measure]) -> Element | None:
-    titled = (element for element in measures if _is_titled_text(element, measures))
-    return max(titled, key=lambda e: (e.tag == "article" or not _declares_article(e), measures[e].chars), default=None)
-
-
-def _whole_article(densest: Element, measures: dict[Element, _Measure]) -> Element:
-    """The element that the densest one is the main part of, or the short article that it is merely the frame of."""
-    frame = next(filter(_declares_article, _path_to_body(densest)), None)
-    if frame and frame.tag == "article":
-        return frame
-    framed = [element for element in _under(densest, measures)[1:] if _is_article_in(element, densest, measures)]
-    if framed and _paragraph_chars(densest, measures) <= _LONGEST_TAGLINE:
-        return max(framed, key=lambda element: (element.tag == "article", measures[element].chars))
-    if not densest.parent or not any(child in measures and child.tag in HEADINGS for child in densest.children):
-        densest = max(_containers(densest, measures), key=lambda element: measures[element].text_sum)
-    while densest.parent and densest.parent.parent:
-        beside = (child for child in densest.parent.children if child is not densest and child in measures)
-        heading = _opening_heading(densest, measures)
-        others = (element for element in beside if not heading or _opening_heading(element, measures) != heading)
-        if not all(_belongs_with(element, measures[element], densest) for element in others):
-            break
-        densest = densest.parent
-    return frame if frame and measures[frame].has_title and not measures[densest].has_title else densest
-
-
-def _paragraph_chars(element: Element, measures: dict[Element, _Measure]) -> int:
-    """The length of an element's own text and of the paragraphs that are its children."""
-    paragraphs = (child for child in element.children if child in measures and child.tag in _PARAGRAPHS)
-    return measures[element].own_chars + sum(measures[child].plain_chars for child in paragraphs)
-
-
-def _belongs_with(element: Element, own: _Measure, part: Element) -> bool:
-    """Whether a sibling of part of the article is its title or more of its text."""
-    if not own.chars or own.has_title or element.tag in _ARTICLE_PARTS:
-        return True
-    return _is_alike(element, part) and 5 * own.link_chars < own.chars
-
-
-def _is_alike(element: Element, other: Element) -> bool:
-    name = element.tag == other.tag and element.attributes().get("class")
-    return bool(name) and name == other.attributes().get("class")
-
-
-def _is_article_in(element: Element, frame: Element, measures: dict[Element, _Measure]) -> bool:
-    """Whether an element is marked as an article, or is the titled text of a body that has little else."""
-    own, rest = measures[element], measures[frame].chars - measures[element].chars
-    if _declares_article(element):
-        return rest < max(2 * own.chars, _LONGEST_TAGLINE * own.has_title)
-    is_titled = not frame.parent and _paragraphs_under_title(element, measures) > 0
-    return is_titled and rest < max(2 * own.chars, _LONGEST_TAGLINE)
-
-
-def _with_continuations(article: Element, measures: dict[Element, _Measure], threshold: float) -> list[Element]:
-    """The article and the other blocks of text whose whole path to the body reaches the threshold.
-
-    Running text that shares a marked frame with the article is kept at any density.
-    """
-    parts, above = [], set(_path_to_body(article.parent))
-    passable = set(above)
-    for element, own in measures.items():
-        if element is article:
-            parts.append(element)
-        elif element.parent in passable and element not in above:
-            is_dense = own.density >= threshold
-            is_framed = element.parent in above and measures[element.parent].in_article
-            is_sequel = is_dense and not own.has_title and _is_alike(element, article)
-            if is_sequel or (is_dense or is_framed) and _is_running_text(element, measures):
-                parts.append(element)
-            elif is_dense and not _is_side_note(element, measures):
-                passable.add(element)
-    return parts
-
-
-def _is_running_text(element: Element, measures: dict[Element, _Measure]) -> bool:
-    own = measures[element]
-    return own.chars > _LONGEST_TAGLINE and 5 * own.link_chars < own.chars and not _is_side_note(element, measures)
-
-
-def _is_side_note(element: Element, measures: dict[Element, _Measure]) -> bool:
-    """Whether a box outside any marked article is a single paragraph under a minor heading of its own."""
-    if measures[element].in_article or _opening_heading(element, measures) in (None, "h1", "h2"):
-        return False
-    return [child.tag for child in element.children if child in measures and measures[child].chars][1:] == ["p"]
-
-
-def _with_title(parts: list[Element], measures: dict[Element, _Measure]) -> list[Element]:
-    """The parts in page order, with the titled text or a title beside them if they have no title themselves."""
-    if any(measures[part].has_title for part in parts):
-        return parts
-    beside = parts[0].parent.children if parts[0].parent else ()
-    title = _titled_text(measures) or next((e for e in beside if e in measures and measures[e].has_title), None)
-    chosen, covered = {title, *parts}, set()
-    for element in measures:
-        if element in chosen or element.parent in covered:
-            covered.add(element)
-    return [element for element in measures if element in chosen and element.parent not in covered]

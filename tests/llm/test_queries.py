@@ -11,6 +11,7 @@ import sentencepiece
 
 import corpus_pipeline
 from stocktide.llm import queries, queries_sql
+from stocktide.llm.main_text import article_text
 from tests.llm.support import frame
 from tests.llm.test_vectors import UNUSABLE, clustered_vectors
 
@@ -65,6 +66,8 @@ def test_pages_give_the_text_of_their_article_element(sample, sample_dir):
 
     found = {row["page_id"]: row["text"] for row in sample(queries.page_texts).to_pylist()}
     assert found == {page["page_id"]: article(page["html"]) for page in table(sample_dir, "pages")}
+    for page in table(sample_dir, "pages"):
+        assert article_text(page["html"].replace("article>", "div>")) == found[page["page_id"]]
 
 
 @pytest.mark.parametrize(
