@@ -4,7 +4,9 @@ They correspond to the WAT and WET files of public crawls. Each names its respon
 is derived from that response, so a rerun or a retried task writes the same bytes.
 """
 
+import io
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -14,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from stocktide.llm.batches import bundles, rows, values
+from stocktide.llm.batches import bundles, values
 from stocktide.llm.dom import Element, block_text, parse_html
 from stocktide.llm.warc_files import split_file
 from stocktide.llm.warc_format import (
+    MAX_UNPACKED_BYTES,
     digest,
     digest_matches,
     entity,
@@ -26,6 +29,7 @@ from stocktide.llm.warc_format import (
     parse_message,
     parse_record,
 )
+from stocktide.sources.byte_ranges import Stores, list_files
 
 _DERIVED = pa.schema(
     {
@@ -43,26 +47,31 @@ _DERIVED = pa.schema(
 )
 _BLOCK_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
+_OPENING_TAG = re.compile(r"\s*<[!?a-zA-Z]")
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "script": "src", "iframe": "src"}
 _BATCH_BYTES = 1 << 22
 
 
-def derive_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def derive_records(
+    records: DataFrame, keep: Sequence[str] = (), max_unpacked_bytes: int | None = MAX_UNPACKED_BYTES
+) -> DataFrame:
     """The derivatives of the responses in the binary column `record`, without any shuffle.
 
     Each row has the columns named in `keep`, the derived `record`, and its main headers as columns. Every response gets
     a `metadata` record, whose JSON holds all its WARC and HTTP headers, digests included, and a page's title, meta tags
-    and links. HTML and other text, even if empty, also gets a `conversion` record of all its visible text; if the body
-    cannot be unpacked, the metadata row has that `problem` instead. `source_digests_match` is null if the response
-    states no digest that can be checked.
+    and links. HTML and other text, even if empty, also gets a `conversion` record of all its visible text; a body
+    without a type counts as HTML if it opens with a tag. The metadata row has a `problem` instead if the body has
+    neither, cannot be unpacked, or unpacks to more than `max_unpacked_bytes`; None lifts that limit.
+    `source_digests_match` is null if the response states no digest that can be checked.
 
     Records of other types give nothing. Null or damaged ones give one row with only a `problem`. Repeated records give
-    equal rows.
+    equal rows, and an empty table none. A derived column takes the place of a kept one of the same name.
     """
 
     def derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            derived = ((at, row) for at, data in enumerate(values(batch["record"])) for row in _derive(data or b""))
+            given = enumerate(values(batch["record"]))
+            derived = ((at, row) for at, data in given for row in _derive(data or b"", max_unpacked_bytes))
             for bundle in bundles(derived, lambda item: len(item[1].get("record", b"")), _BATCH_BYTES):
                 sources, made = zip(*bundle)
                 columns = batch.select(keep).take(list(sources)).columns if keep else []
@@ -77,17 +86,19 @@ def derive_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """`path, record` for each record of the WARC files under `path`, which may be plain or gzipped.
 
-    A task holds one packed file and unpacks it record by record. A damaged stretch gives one null record, and
+    A task reads a file of any size as a stream, record by record. A damaged stretch gives one null record, and
     reading goes on with the next record that can be found.
     """
 
     def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in rows(batches):
-            for bundle in bundles(split_file(content), lambda record: len(record or b""), _BATCH_BYTES):
-                yield pa.record_batch({"path": [name] * len(bundle), "record": pa.array(bundle, pa.binary())})
+        stores = Stores()
+        for file in (file for batch in batches for file in batch.to_pylist() if not file.get("start")):
+            with io.BytesIO(file["file_bytes"]) if "file_bytes" in file else stores.open(file["path"]) as opened:
+                found = split_file(io.BufferedReader(opened, _BATCH_BYTES))
+                for bundle in bundles(found, lambda record: len(record or b""), _BATCH_BYTES):
+                    yield pa.record_batch({"path": [file["path"]] * len(bundle), "record": pa.array(bundle, "binary")})
 
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(split_all, "path string, record binary")
+    return list_files(spark, [path]).mapInArrow(split_all, "path string, record binary")
 
 
 def write_archives(derived: DataFrame, path: str) -> None:
@@ -98,7 +109,7 @@ def write_archives(derived: DataFrame, path: str) -> None:
     records.write.partitionBy("warc_type").text(path, compression="gzip", lineSep="\n")
 
 
-def _derive(data: bytes) -> Iterator[dict]:
+def _derive(data: bytes, limit: int | None) -> Iterator[dict]:
     try:
         source = parse_record(data)
     except ValueError as error:
@@ -127,11 +138,15 @@ def _derive(data: bytes) -> Iterator[dict]:
     }
     text = problem = None
     try:
-        if response.media_type() in _HTML_TYPES:
-            elements = parse_html(entity_text(response))
+        kind = response.media_type()
+        body = entity_text(response, limit) if kind in ("", *_HTML_TYPES) or kind.startswith("text/") else None
+        if kind in _HTML_TYPES or not kind and _OPENING_TAG.match(body):
+            elements = parse_html(body)
             text, description["html"] = block_text(elements[:1]), _describe_page(elements)
-        elif response.media_type().startswith("text/"):
-            text = entity_text(response)
+        elif kind:
+            text = body
+        elif body:
+            problem = "the body has no type and is no HTML"
     except ValueError as error:
         problem = str(error)
     metadata = _linked_record("metadata", json.dumps(description, ensure_ascii=False), shared, None)

@@ -11,25 +11,26 @@ from stocktide.llm.warc_format import RECORD_END, block_length, parse_message
 
 _GZIP_START = b"\x1f\x8b\x08"
 _GZIP_WINDOW = zlib.MAX_WBITS | 16
-_PADDING = re.compile(rb"\x00*")
+_NO_PADDING = rb"[^\x00]"
 _READ_BYTES = 1 << 14
 
 
-def split_file(content: bytes) -> Iterator[bytes | None]:
-    """A file's records one by one, with one None for each stretch that cannot be read.
+def split_file(file: BinaryIO) -> Iterator[bytes | None]:
+    """The records of a seekable file one by one, with one None for each stretch that cannot be read.
 
     Crawlers pack each record as a gzip member of its own, so damage costs only the records that it touches. In a file
     that is packed as a whole, it costs all that follow.
     """
-    records = _packed_records(content) if content.startswith(_GZIP_START) else _plain_records(io.BytesIO(content))
-    for is_readable, stretch in groupby(records, bool):
+    is_packed = _read_at(file, 0).startswith(_GZIP_START)
+    file.seek(0)
+    for is_readable, stretch in groupby(_packed_records(file) if is_packed else _plain_records(file), bool):
         yield from stretch if is_readable else [None]
 
 
 class _Members(io.RawIOBase):
     """The unpacked bytes of successive gzip members. `member` is where the one being read starts."""
 
-    def __init__(self, packed: bytes, member: int):
+    def __init__(self, packed: BinaryIO, member: int):
         self.packed, self.member, self.position = packed, member, member
         self.unpacker = zlib.decompressobj(_GZIP_WINDOW)
 
@@ -40,11 +41,10 @@ class _Members(io.RawIOBase):
         data = b""
         while not data:
             if self.unpacker.eof:
-                self.member = self.position = _PADDING.match(self.packed, self.position).end()
-                if self.position == len(self.packed):
+                if (member := _find(self.packed, _NO_PADDING, self.position)) is None:
                     return 0
-                self.unpacker = zlib.decompressobj(_GZIP_WINDOW)
-            offered = self.packed[self.position : self.position + _READ_BYTES]
+                self.member, self.position, self.unpacker = member, member, zlib.decompressobj(_GZIP_WINDOW)
+            offered = _read_at(self.packed, self.position)
             data = self.unpacker.decompress(offered, len(buffer))
             self.position += len(offered) - len(self.unpacker.unused_data or self.unpacker.unconsumed_tail)
             if not (offered or data or self.unpacker.eof):
@@ -53,16 +53,30 @@ class _Members(io.RawIOBase):
         return len(data)
 
 
-def _packed_records(content: bytes) -> Iterator[bytes | None]:
+def _packed_records(file: BinaryIO) -> Iterator[bytes | None]:
     start = 0
-    while start >= 0:
-        members = _Members(content, start)
+    while start is not None:
+        members = _Members(file, start)
         try:
             yield from _plain_records(io.BufferedReader(members, _READ_BYTES))
             return
         except (EOFError, zlib.error):
             yield None
-            start = content.find(_GZIP_START, members.member + 1)
+            start = _find(file, _GZIP_START, members.member + 1)
+
+
+def _read_at(file: BinaryIO, position: int) -> bytes:
+    file.seek(position)
+    return file.read(_READ_BYTES)
+
+
+def _find(file: BinaryIO, pattern: bytes, position: int) -> int | None:
+    """Where a pattern no longer than a gzip signature next matches."""
+    while chunk := _read_at(file, position):
+        if found := re.search(pattern, chunk):
+            return position + found.start()
+        position += max(len(chunk) - len(_GZIP_START), 1)
+    return None
 
 
 def _plain_records(stream: BinaryIO) -> Iterator[bytes | None]:

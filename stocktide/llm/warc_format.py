@@ -13,7 +13,7 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
-# A body that unpacks to more than this is reported as a problem, since a few kilobytes can unpack to gigabytes.
+# By default a body may unpack to this much, since a few kilobytes can unpack to gigabytes.
 MAX_UNPACKED_BYTES = 1 << 28
 
 
@@ -92,12 +92,12 @@ def entity(response: Message) -> bytes:
     return response.body
 
 
-def entity_text(response: Message) -> str:
+def entity_text(response: Message, limit: int | None = MAX_UNPACKED_BYTES) -> str:
     """A response's body, unpacked and decoded by its stated character set, else as UTF-8.
 
-    Raises ValueError if it cannot be unpacked.
+    Raises ValueError if it cannot be unpacked, or only to more than `limit` bytes.
     """
-    data = _unpacked(entity(response), (response.header("Content-Encoding") or "identity").lower())
+    data = _unpacked(entity(response), (response.header("Content-Encoding") or "identity").lower(), limit)
     stated = _CHARSET.search(response.header("Content-Type") or "") or _CHARSET.search(data[:1024].decode("latin-1"))
     try:
         text = data.decode(stated[1] if stated and not data.startswith(codecs.BOM_UTF8) else "utf-8-sig", "replace")
@@ -106,16 +106,28 @@ def entity_text(response: Message) -> str:
     return text.encode(errors="replace").decode()
 
 
-def _unpacked(data: bytes, encoding: str) -> bytes:
+def _unpacked(data: bytes, encoding: str, limit: int | None) -> bytes:
     if encoding == "identity":
         return data
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"the content encoding {encoding} is not supported")
-    unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        unpacked = unpacker.decompress(data, MAX_UNPACKED_BYTES)
-    except zlib.error as error:
-        raise ValueError("the body cannot be unpacked") from error
-    if not unpacker.eof:
-        raise ValueError("the packed body is cut short or too large")
-    return unpacked
+    # Many servers send "deflate" without the zlib header that the standard asks for.
+    has_header = encoding != "deflate" or data[:2] == b"\x1f\x8b" or _has_zlib_header(data)
+    unpacked = bytearray()
+    while True:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
+        try:
+            unpacked += unpacker.decompress(data, 0 if limit is None else limit + 1 - len(unpacked))
+        except zlib.error as error:
+            raise ValueError("the body cannot be unpacked") from error
+        if limit is not None and len(unpacked) > limit:
+            raise ValueError(f"the body unpacks to more than {limit} bytes")
+        if not unpacker.eof:
+            raise ValueError("the packed body is cut short")
+        data = unpacker.unused_data.lstrip(b"\0\r\n")
+        if not data:
+            return bytes(unpacked)
+
+
+def _has_zlib_header(data: bytes) -> bool:
+    return len(data) > 1 and data[0] % 16 == zlib.DEFLATED and int.from_bytes(data[:2]) % 31 == 0

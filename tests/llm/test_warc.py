@@ -1,7 +1,9 @@
 import base64
+import email
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
@@ -95,6 +97,29 @@ def test_damage_is_reported_and_repeats_agree(derived):
     assert derived["again", "conversion"][1:] == derived["page", "conversion"][1:]
 
 
+def test_any_packing_gives_what_the_standard_library_reads_from_the_derived_records(spark):
+    page, kind = f"<p>{prose(2, 400)}".encode(), "Content-Type: text/html\r\nContent-Encoding: "
+    responses = {
+        "members": (gzip.compress(page[:99]) + gzip.compress(page[99:]), kind + "gzip"),
+        "raw": (zlib.compress(page, wbits=-15), kind + "deflate"),
+        "zlib": (zlib.compress(page), kind + "deflate"),
+        "untyped": (page, "Server: none"),
+        "too large": (gzip.compress(page + b" "), kind + "gzip"),
+        "unknown": (b"\x89PNG", "Server: none"),
+    }
+    records = frame(spark, [(name, made_up_record(name, *given)) for name, given in responses.items()], SCHEMA)
+    for limit, refused in ((len(page), {"too large", "unknown"}), (None, {"unknown"})):
+        rows = derive_records(records, ["name"], limit).collect()
+        made = {row.name: row.record for row in rows if row.warc_type == "conversion"}
+        assert {row.name for row in rows if row.problem} == refused == set(responses) - set(made)
+        for name, record in made.items():
+            read = email.message_from_bytes(record.partition(b"\r\n")[2])
+            block = read.get_payload(decode=True)[: int(read["Content-Length"])]
+            assert block == page[3:] and read["WARC-Block-Digest"] == sha1(block)
+            assert read["WARC-Refers-To"] == f"<urn:test:{name}>"
+            assert read["Source-Payload-Digest"] == sha1(responses[name][0])
+
+
 def test_files_round_trip(spark, tmp_path, output):
     crawl = tmp_path / "crawl"
     crawl.mkdir()

@@ -1,4 +1,5 @@
 import gzip
+import io
 
 import pytest
 
@@ -19,9 +20,13 @@ FILES = {
 }
 
 
+def records_of(content):
+    return list(split_file(io.BytesIO(content)))
+
+
 @pytest.mark.parametrize("kind", FILES)
 def test_every_way_of_packing_gives_the_same_records(kind):
-    assert list(split_file(FILES[kind])) == RECORDS
+    assert records_of(FILES[kind]) == RECORDS
 
 
 def test_a_flipped_byte_costs_only_its_own_record():
@@ -29,17 +34,17 @@ def test_a_flipped_byte_costs_only_its_own_record():
     for at in range(len(MEMBERS[2])):
         damaged = bytearray(MEMBERS[2])
         damaged[at] ^= 0xFF
-        found = list(split_file(before + damaged + after))
+        found = records_of(before + damaged + after)
         assert found == RECORDS or (found[:2], found[-3:]) == (RECORDS[:2], [None, *RECORDS[3:]])
 
 
 @pytest.mark.parametrize("junk", [b"junk\nmore junk\n", b"WARC/1.1\r\nContent-Length: ?\r\n\r\nbody\r\n\r\n"])
 def test_reading_goes_on_after_text_that_is_no_record(junk):
-    assert list(split_file(RECORDS[0] + junk + RECORDS[2])) == [RECORDS[0], None, RECORDS[2]]
+    assert records_of(RECORDS[0] + junk + RECORDS[2]) == [RECORDS[0], None, RECORDS[2]]
 
 
 def test_files_that_end_early():
     overlong = b"WARC/1.1\r\nContent-Length: 9999999999\r\n\r\nshort"
-    assert list(split_file(b"")) == []
-    assert list(split_file(MEMBERS[0] + MEMBERS[3][:500])) == [RECORDS[0], None]
-    assert list(split_file(gzip.compress(overlong))) == [overlong]
+    assert records_of(b"") == []
+    assert records_of(MEMBERS[0] + MEMBERS[3][:500]) == [RECORDS[0], None]
+    assert records_of(gzip.compress(overlong)) == [overlong]
