@@ -11,8 +11,14 @@ _NAMES = {
     "BSL-1.0": ["the Boost Software License, Version 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"],
@@ -74,12 +80,15 @@ STANDARD_TEXTS = {
     ],
     "BSD-2-Clause": [f"{_BSD_GRANT} {_BSD_DISCLAIMER}"],
     "BSD-3-Clause": [f"{_BSD_GRANT} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
+    "GPL-1.0": ["GNU GENERAL PUBLIC LICENSE Version 1, February 1989"],
     "GPL-2.0": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
     "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
+    "LGPL-2.0": ["GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"],
     "LGPL-2.1": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
     "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     RESERVED: ["All rights reserved."],
@@ -95,6 +104,7 @@ STANDARD_TEXTS = {
         "OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
         "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
     ],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
@@ -113,6 +123,6 @@ TEMPLATES: list[tuple[str, str]] = [
         for number in sorted({version, spdx.partition("-")[2]})
         for notice in _NOTICES
     ),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in sorted({*_NAMES, *STANDARD_TEXTS} - {RESERVED})),
     *((spdx, f"SPDX-License-Identifier: {spdx}-{reach}") for spdx in _GNU_VARIANTS for reach in ("only", "or-later")),
 ]

@@ -16,8 +16,16 @@ from stocktide.sources.scratch import materialize, temporary_tables
 
 UNRECOGNISED = "NOASSERTION"
 
-_CUE = r"licen[cs]|copyright|rights reserved|public domain|(?:released|distributed) under"
-_LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*|\.(?:txt|md|rst|lesser|lib))?$"
+_CUE = r"licen[cs]|copyright|rights reserved|public domain|\bcc0\b|(?:released|distributed) under"
+# A dot may only start a version or the ending of a text file, so that license_check.py is no licence file.
+_LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_](?:[\w-]|\.\d)*+)?(?:\.(?:txt|md|rst|lesser|lib))?$"
+_DENIAL = (
+    r"(?:\bnot|n't|\bnever|\bno longer)\s++(?:\w++\s++)?(?:licen[cs]ed|released|distributed|available)\s++under"
+    r"(?:(?!\bbut\b)[^.,;\n]|[.,]\s?(?=\d|v))*+"
+)
+_TAG = "spdx-license-identifier:"
+_TAGGED = _TAG + r"[ \t(]*+([\w.+-]++(?:[ \t)]++(?:and|or)[ \t(]++[\w.+-]++)*+)"
+_TAG_JOINT = r"[ \t)]++(?:and|or)[ \t(]++"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++"
 _SENTENCE_BREAK = r"(?<=[.!?;])\s++(?!\p{N})"
@@ -28,6 +36,9 @@ _WINDOW_WORD = (
 )
 _SALTS = 64
 
+# Overlapping passages of one notice can resemble related licences, so a further licence has to match this closely.
+_FURTHER_SIMILARITY = 0.9
+
 
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.7
@@ -36,10 +47,14 @@ def scan_licenses(
 
     `origin` is `own` if the file states the licence, `inherited` if the licence file at `license_path` does, and null
     with the other three if none applies. A licence file that matches no template is `NOASSERTION` and still hides the
-    directories above. Several licences in one directory are joined by ` AND `.
+    directories above. Several licences in one directory are joined by ` AND `, and an identifier tag that names
+    no template's licence is `NOASSERTION` too. A denial such as "not licensed under" states nothing.
+
+    `licenses` follows, with all that the file or its licence files state, and `conflict`, which tells that these are
+    several. Filter on those two, since `license` is only the best match. Outside licence files, reserved rights count.
 
     Null texts state nothing, files without a path inherit nothing, and null is a repository like any other. Repeated
-    rows get equal results.
+    rows get equal results. Texts of any length are read whole, other columns are ignored, and no rows give none.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     located = files.select(
@@ -54,10 +69,12 @@ def scan_licenses(
     stated = located.drop("text").join(_stated_licenses(located, templates, min_similarity), "file", "left")
     own = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     salt = F.pmod(F.xxhash64("file"), F.lit(_SALTS))
-    stated = materialize(stated.withColumns({"license": own, "salt": salt}).drop("file"), "stated")
+    all_own = F.coalesce("licenses", F.when(own.isNotNull(), F.array(own)))
+    stated = materialize(stated.withColumns({"license": own, "licenses": all_own, "salt": salt}).drop("file"), "stated")
 
     resolved = join_on_keys(stated, _inherited_licenses(stated), ["repository", "directory", "salt"], "left")
     is_own, above = F.col("license").isNotNull(), F.col("above")
+    licenses = F.coalesce("licenses", above["licenses"], F.array())
     return resolved.select(
         "doc_id",
         "repository",
@@ -66,6 +83,8 @@ def scan_licenses(
         F.when(is_own, F.col("similarity")).otherwise(above["similarity"]).alias("similarity"),
         F.when(is_own, "own").when(above.isNotNull(), "inherited").alias("origin"),
         F.when(is_own, F.col("path")).otherwise(above["path"]).alias("license_path"),
+        licenses.alias("licenses"),
+        (F.size(licenses) > 1).alias("conflict"),
     )
 
 
@@ -74,7 +93,7 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] =
 
     Terms are words and pairs of words. A term weighs more the fewer licences use it, so a file's verdict never depends
     on other files. The most similar template counts, among equals the last licence by name, and `evidence` is the
-    length of its vector.
+    length of its vector. A template that names its licence's version only counts if the passage names it too.
     """
     vocabulary, postings, unseen_idf = _index_templates(passages.sparkSession, templates)
     # Both broadcast tables come from the templates alone, whatever the number of files.
@@ -82,14 +101,15 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] =
     weighted = terms.select("key", "term", (F.col("tf") * F.coalesce("idf", unseen_idf)).alias("weight"))
     norms = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = weighted.join(F.broadcast(postings), "term").groupBy("key", "template", "license", "evidence")
-    cosines = products.agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product")).join(norms, "key")
+    product = F.sum(F.col("weight") * F.col("unit_weight")).alias("product")
+    cosines = products.agg(product, F.bool_or("confirms").alias("confirmed")).where("confirmed").join(norms, "key")
     similarity = F.round(F.col("product") / F.col("norm"), 9).alias("similarity")
     best = cosines.groupBy("key").agg(F.max(F.struct(similarity, "license", "evidence")).alias("best"))
     return best.select("key", "best.license", "best.similarity", "best.evidence")
 
 
 def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """`file, license, similarity` for the files in which some passage matches.
+    """`file, license, similarity, licenses` for the files in which some passage matches.
 
     A file's sentences, lines, paragraphs, comment blocks and windows around cues are passages wherever they stand, and
     so is a licence file as a whole. Of the windows around one cue only the most similar counts. Reserved rights count
@@ -97,7 +117,10 @@ def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min
     the text goes on to cite. Otherwise, and among matches at one place, the one with the most evidence does.
     """
     text = F.col("text")
+    expressions = F.regexp_extract_all(text, F.lit(_TAGGED), 1)
+    tags = F.array_distinct(F.flatten(F.transform(expressions, lambda joined: F.split(joined, _TAG_JOINT))))
     speaking = files.withColumn("text", F.lower("text")).where(text.rlike(_CUE))
+    speaking = speaking.withColumns({"tags": F.when(text.contains(_TAG), tags), "text": _affirmed_prose(text)})
     candidates = F.concat(
         F.array(F.when(F.col("is_license_file"), text)),
         F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
@@ -111,20 +134,39 @@ def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min
         return F.struct(passage.alias("passage"), earliness.alias("earliness"))
 
     relevant = F.array_distinct(F.filter(candidates, lambda passage: passage.rlike(_CUE)))
-    passages = speaking.select("file", F.inline(F.transform(relevant, placed)))
+    tagged = F.transform(F.coalesce("tags", F.array()), lambda name: F.concat(F.lit(f"{_TAG} "), name))
+    passages = speaking.select("file", F.inline(F.transform(F.concat(relevant, tagged), placed)))
     passages = passages.unionByName(_windows(speaking, templates), allowMissingColumns=True)
     with temporary_tables(files.sparkSession) as temporary:
         passages = temporary(passages.withColumn("key", F.unhex(F.sha2("passage", 256))), "passages")
         distinct = spread(passages.select("key", "passage").distinct(), "key")
         matches = match_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
-        matched = join_salted(passages, temporary(matches, "matches"), ["key"], "file")
-        fitting = matched.where(F.col("cut_for").isNull() | F.array_contains("cut_for", F.col("license")))
+        matched = join_salted(passages, temporary(matches, "matches"), ["key"], "file", "left")
+        is_unlisted = F.col("passage").startswith(_TAG) & (F.zeroifnull("similarity") < 1)
+        unlisted = {"license": F.lit(UNRECOGNISED), "similarity": F.lit(None), "evidence": F.lit(None)}
+        matched = matched.withColumns({k: F.when(is_unlisted, v).otherwise(F.col(k)) for k, v in unlisted.items()})
+        fitting = matched.where(F.array_contains(F.coalesce("cut_for", F.array("license")), F.col("license")))
         place = F.when(F.col("cue").isNull(), F.col("key")).alias("place")
         closest = F.max(F.struct("similarity", "evidence", "license", "earliness")).alias("closest")
-        stated = fitting.groupBy("file", "cue", place).agg(closest).select("file", "closest.*")
-        ranking = F.struct(F.col("license") != RESERVED, "earliness", "evidence", "similarity", "license")
-        best = stated.groupBy("file").agg(F.max(ranking).alias("best"))
-        return materialize(best.select("file", "best.license", "best.similarity"), "licenses")
+        stated = fitting.groupBy("file", "cue", place).agg(closest).select("file", "cue", "closest.*")
+        return materialize(_summed_up(stated), "licenses")
+
+
+def _summed_up(stated: DataFrame) -> DataFrame:
+    """Each file's best match, and the list of all its sure ones. Only matches in licence files have an `earliness`."""
+    is_granted = F.col("license") != RESERVED
+    ranking = F.struct(is_granted, "earliness", "evidence", "similarity", "license")
+    is_sure = F.ifnull("similarity", F.lit(1)) >= F.when(F.col("cue").isNull(), 1).otherwise(_FURTHER_SIMILARITY)
+    others = F.collect_set(F.when(is_sure & (is_granted | F.col("earliness").isNull()), F.col("license")))
+    files = stated.groupBy("file").agg(F.max(ranking).alias("best"), others.alias("others"))
+    licenses = F.sort_array(F.array_union("others", F.array("best.license"))).alias("licenses")
+    return files.select("file", "best.license", "best.similarity", licenses)
+
+
+def _affirmed_prose(text: Column) -> Column:
+    """A text without its tags and denials. Their patterns are only tried where a quick search finds a fixed part."""
+    may_have = text.contains(_TAG) | text.contains("under") & text.rlike(r"no[t ]|n't|never")
+    return F.when(may_have, F.regexp_replace(text, f"{_TAGGED}|{_DENIAL}", "")).otherwise(text)
 
 
 def _windows(files: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -182,9 +224,15 @@ def _index_templates(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
     vocabulary = terms.groupBy("term").agg(idf(F.size(F.collect_set("license"))).alias("idf"))
     weighted = terms.join(vocabulary, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    lengths = weighted.groupBy("template").agg(F.round(F.sqrt(F.sum(F.col("weight") ** 2)), 10).alias("evidence"))
+    version = F.regexp_extract("license", r"-(\d+\.\d+)$", 1).try_cast("double")
+    is_version = F.regexp_extract("term", r"^\p{L}*+([\d.]++)$", 1).try_cast("double") == version
+    weighted = weighted.withColumn("is_version", F.ifnull(is_version, F.lit(False)))
+    evidence = F.round(F.sqrt(F.sum(F.col("weight") ** 2)), 10).alias("evidence")
+    lengths = weighted.groupBy("template").agg(evidence, F.bool_or("is_version").alias("has_version"))
     unit_weight = (F.col("weight") / F.col("evidence")).alias("unit_weight")
-    postings = weighted.join(lengths, "template").select("term", "template", "license", "evidence", unit_weight)
+    confirms = (F.col("is_version") | ~F.col("has_version")).alias("confirms")
+    postings = weighted.join(lengths, "template")
+    postings = postings.select("term", "template", "license", "evidence", unit_weight, confirms)
     return vocabulary, postings, idf(F.lit(0))
 
 
@@ -207,7 +255,9 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
     recognised = F.collect_set(F.nullif(F.col("license"), F.lit(UNRECOGNISED)))
     names = F.coalesce(F.nullif(F.array_join(F.sort_array(recognised), " AND "), F.lit("")), F.lit(UNRECOGNISED))
     granted = files.where("is_license_file").groupBy("repository", F.col("directory").alias("ancestor"))
-    granted = granted.agg(names.alias("license"), F.min("similarity").alias("similarity"), F.min("path").alias("path"))
+    licenses = F.sort_array(F.array_distinct(F.flatten(F.collect_set("licenses")))).alias("licenses")
+    least = (F.min(name).alias(name) for name in ("similarity", "path"))
+    granted = granted.agg(names.alias("license"), licenses, *least)
 
     directories = files.where(F.col("directory").isNotNull()).groupBy(*place).agg(F.collect_set("salt").alias("salts"))
     upward = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("directory")))).withColumns(
@@ -215,5 +265,5 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
     )
     lanes = granted.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1))))
     found = join_on_keys(upward, lanes, ["repository", "ancestor", "lane"])
-    nearest = F.max(F.struct("depth", "license", "similarity", "path")).alias("above")
+    nearest = F.max(F.struct("depth", "license", "similarity", "path", "licenses")).alias("above")
     return found.groupBy(*place, "salts").agg(nearest).select(*place, F.explode("salts").alias("salt"), "above")
