@@ -21,7 +21,7 @@ BAD, GOOD = 0, 1
 SEGMENT_BYTES = 256
 
 _LEVEL = 3
-_FEWEST_TRAINABLE_BYTES = 4096
+_FEWEST_TRAINABLE_BYTES, _SMALLEST_DICTIONARY = 4096, 512
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,10 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """`doc_id, score, predicted` for each row; `predicted` is 1 from a score of 0.5."""
+    """`doc_id, score, predicted` for each row; `predicted` is 1 from a score of 0.5.
+
+    Texts of any length are scored whole, repeated rows stay, other columns are ignored, and no rows give none.
+    """
     scored = documents.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -105,11 +108,11 @@ def _train_dictionaries(samples: Sequence[list[bytes]], size: int) -> tuple[byte
 
 
 def _train_dictionary(texts: list[bytes], size: int) -> bytes:
-    size = min(size, sum(map(len, texts)))
-    if size < _FEWEST_TRAINABLE_BYTES:
-        return b"".join(texts)[:size]
-    segments = [segment for text in texts for segment in _segments(text)]
-    return zstandard.train_dictionary(size, segments, k=64, d=6, level=_LEVEL, split_point=1.0).as_bytes()
+    """The trainer refuses a handful of segments, so they are repeated until it has enough."""
+    segments = [segment for text in texts for segment in _segments(text)] or [bytes(SEGMENT_BYTES)]
+    total = sum(map(len, segments))
+    repeated, size = segments * -(-_FEWEST_TRAINABLE_BYTES // total), max(min(size, total), _SMALLEST_DICTIONARY)
+    return zstandard.train_dictionary(size, repeated, k=64, d=6, level=_LEVEL, split_point=1.0).as_bytes()
 
 
 def _measure(texts: Iterable[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarray:

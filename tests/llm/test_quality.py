@@ -1,6 +1,9 @@
+import math
 import random
+from operator import mul
 
 import pytest
+import zstandard
 
 from stocktide.llm.quality import fit_quality_model, keep_good, score_quality
 from tests.llm.support import frame, prose
@@ -33,6 +36,18 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert kept.columns == documents.columns and kept.count() == 150
 
 
+def test_scores_equal_a_plain_computation_from_the_dictionaries(spark, model):
+    def packed_size(text, dictionary):
+        pack = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
+        return 64 + sum(len(pack(text[start : start + 256])) for start in range(0, len(text), 256))
+
+    for doc_id, score, _ in score_quality(corpus(spark, range(1000, 1020))[0], model).collect():
+        text = made_up_text(doc_id).encode()
+        bad, good = (packed_size(text, dictionary) for dictionary in model.dictionaries)
+        measures = [(bad - good) / (bad + good), math.log(good / (64 + len(text))), 1]
+        assert score == pytest.approx(1 / (1 + math.exp(-sum(map(mul, measures, model.weights)))))
+
+
 def test_odd_texts_get_a_score_and_the_whole_text_counts(spark, model):
     spoilt = prose(1, 2000) + "### ".join(prose(2, 100_000).split())
     rows = [(1, None), (2, ""), (3, "\x00"), (4, prose(1, 100_000)), (5, spoilt), (5, spoilt), (None, "x")]
