@@ -54,6 +54,7 @@ def plan_mix(
 
     Null is a source like any other, and a source without a weight gives nothing. Null and blank texts have no words
     and are never taken. Repeated rows count once, and rows without a `doc_id` are left out. Reruns agree.
+    A very long text fills as many blocks as it takes, other columns are ignored, and an empty table gives an empty mix.
     """
     identified = documents.where(F.col("doc_id").isNotNull())
     sizes = identified.select("doc_id", "source", word_count("text").alias("size")).distinct()
@@ -67,11 +68,14 @@ def plan_mix(
 
 
 def words_taken(mix: Mix) -> DataFrame:
-    """`doc_id, size, source_size, target, taken, source` for each document; `taken` counts repeats."""
-    taken = mix.schedule.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    """`doc_id, size, source_size, target, taken, source, first_slot` for each document.
+
+    `taken` counts repeats. `first_slot` is where in the mix the document first appears; null if it does not.
+    """
+    taken = mix.schedule.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     with_targets = join_salted(mix.sizes, mix.sources, ["source"], "doc_id")
     joined = with_targets.join(taken, "doc_id", "left").fillna({"taken": 0})
-    return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return joined.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:

@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from stocktide.llm.mixing import cycled_weights, golden_step, mixed_blocks, mixed_documents, plan_mix, words_taken
 from tests.llm.support import frame, plan_of, prose
@@ -78,6 +79,25 @@ def test_slots_hold_equal_blocks_and_every_stretch_has_the_target_shares(schedul
         assert all(abs(seen[name] - (slot + 1) * quota / len(owners)) < 3 for name, quota in quotas.items())
 
 
+def test_first_slots_follow_a_plain_golden_ratio_schedule(mix):
+    def draw(doc_id):
+        bits = 42
+        for part in ((42).to_bytes(4, "little"), bytes(4), doc_id.to_bytes(8, "little", signed=True)):
+            bits = xxhash.xxh64_intdigest(part, bits)
+        return bits % 1024, bits ^ 2**63
+
+    words = {source: math.floor(plain_targets()[source] + 0.5) for source in SOURCES}
+    line = [source for source in SOURCES for _ in range(math.ceil(words[source] / BLOCK_WORDS))]
+    step, expected = golden_step(len(line)), dict.fromkeys(SIZES)
+    assert min(step / len(line), 1 - step / len(line)) > 0.1
+    for source in SOURCES:
+        slots, start = [slot for slot in range(len(line)) if line[slot * step % len(line)] == source], 0
+        for doc_id in sorted((row[0] for row in ROWS if row[1] == source and SIZES[row[0]]), key=draw):
+            expected[doc_id] = slots[start // BLOCK_WORDS] if start < words[source] else None
+            start += SIZES[doc_id]
+    assert {row.doc_id: row.first_slot for row in words_taken(mix).collect()} == expected
+
+
 def test_reruns_agree_whatever_the_row_order(spark, schedule):
     again = mix_of(frame(spark, reversed(ROWS), SCHEMA).repartition(3)).schedule
     assert sorted(again.collect(), key=lambda row: (row.slot, row.place)) == schedule
