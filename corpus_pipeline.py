@@ -1,6 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
-Each stage is a function of `(spark, docs, sf_dir)`. All but the last return the columns of `documents`.
+Each stage is a function of `(spark, docs, sf_dir)`. All but the last return the columns of `documents`. Every stage
+reads texts of any length whole, carries extra columns along whatever their names, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,39 @@ from stocktide.sources.scratch import materialize, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects."""
+    """Drop the documents that the compression classifier rejects.
+
+    Null and empty texts get the score of having no evidence, and repeated rows share their verdict.
+    """
     return keep_good(docs, quality_model(docs, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints link."""
+    """Keep the first document of each group whose SimHash fingerprints link.
+
+    Null and empty texts form one group, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 100 bytes or more that occurred earlier."""
+    """Cut out every passage of 100 bytes or more that occurred earlier.
+
+    A document goes if nothing is left of it. Null and empty texts stay as they are.
+    """
     return _recounted(remove_repeats(docs, window=100))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share; a repeated document keeps its id."""
+    """Leave out or repeat documents until each source has its share; a repeated document keeps its id.
+
+    Texts without words are never taken, null is a source like any other, and a repeated input row counts once.
+    """
     return _recounted(mixed_documents(docs, weighted_mix(docs)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
+    """Replace each text by its SentencePiece ids. Null and empty texts have none, and repeated rows stay."""
     use_small_batches(spark)
     encoded = encode_pieces(docs, load_piece_model(piece_model_path()))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
