@@ -141,8 +141,9 @@ def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min
         passages = temporary(passages.withColumn("key", F.unhex(F.sha2("passage", 256))), "passages")
         distinct = spread(passages.select("key", "passage").distinct(), "key")
         matches = match_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
-        matched = join_salted(passages, temporary(matches, "matches"), ["key"], "file", "left")
-        is_unlisted = F.col("passage").startswith(_TAG) & (F.zeroifnull("similarity") < 1)
+        marked = passages.withColumn("is_tag", F.col("passage").startswith(_TAG))
+        matched = join_salted(marked, temporary(matches, "matches"), ["key"], "file", "left")
+        is_unlisted = F.col("is_tag") & (F.zeroifnull("similarity") < 1)
         unlisted = {"license": F.lit(UNRECOGNISED), "similarity": F.lit(None), "evidence": F.lit(None)}
         matched = matched.withColumns({k: F.when(is_unlisted, v).otherwise(F.col(k)) for k, v in unlisted.items()})
         fitting = matched.where(F.array_contains(F.coalesce("cut_for", F.array("license")), F.col("license")))
