@@ -7,21 +7,28 @@ In a unigram model the best edge ends the path with the highest sum of scores. T
 ranks, whose sum means nothing. There, a longer edge is better if its merge would happen: if its right half is the best
 edge so far, and its left half is not taken first by a merge further left. Every prefix of a BPE encoding is the
 encoding of its own text (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023), so this is exact.
+
+A word can be as long as a text, and its lattice is hundreds of times larger. So a long word is held as stretches, one
+row each. Only the best edges into the last few positions pass from one stretch's fold to the next.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.piece_model import LONE_TAIL, PieceModel
+from stocktide.operators.partitioning import TASKS_PER_SMALL_FILE
 from stocktide.session import task_count
+from stocktide.sources.scratch import Materializer
 
 SHORT_WORD_BYTES = 48
+STRETCH = 1 << 15
 
 _CHARACTERS_PER_TASK = 200_000
 
-# Long words are cut and folded in chunks of this many positions or edges, so that no step copies or scans a whole one.
+# Stretches are cut and folded in chunks of this many positions or edges, so that no step copies or scans a whole one.
 _CHUNK = 512
 
 
@@ -31,38 +38,119 @@ def word_key(word: Column | str) -> Column:
     return F.when(F.octet_length(word) <= SHORT_WORD_BYTES, word).otherwise(F.sha2(word, 256))
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """`key, n, ids` for each row of `word, n`; the words are normalised, distinct and not empty."""
-    characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
-    tasks = max(task_count(words.sparkSession), characters // _CHARACTERS_PER_TASK)
-    edges = _edges(words.withColumn("key", word_key("word")).repartition(tasks, "key"), model)
-    lattices = edges.groupBy("key", "n").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+def segment_words(words: DataFrame, model: PieceModel, store: Materializer, stretch: int = STRETCH) -> DataFrame:
+    """`key, n, ids` for each row of `word, n`; the words are normalised, distinct and not empty.
+
+    No row holds the lattice of more than `stretch` characters. The longest word takes one job for each such stretch.
+    """
+    spark, length, stretch = words.sparkSession, F.length("word"), max(stretch, model.longest_piece)
+    characters, longest_word = (figure or 0 for figure in words.agg(F.sum(length), F.max(length)).first())
+    tasks = max(task_count(spark), characters // _CHARACTERS_PER_TASK)
+    # The piece table is the model file's vocabulary, so its size does not depend on the corpus.
+    pieces = F.broadcast(spark.createDataFrame(model.pieces))
+
+    whole = _stretches(words.where(length <= stretch), model, stretch).repartition(tasks, "key")
+    lexicon = _lattices(whole, pieces, model).select("key", "n", _path_ids(_best_edges(model), model).alias("ids"))
+    if longest_word > stretch:
+        stretches = _stretches(words.where(length > stretch), model, stretch)
+        folds = _fold_in_turn(store(stretches.sortWithinPartitions("start"), "stretches"), pieces, model, store)
+        lexicon = lexicon.unionByName(_join_paths(reduce(DataFrame.union, folds), model))
+    return lexicon.repartition(max(spark.sparkContext.defaultParallelism, tasks // TASKS_PER_SMALL_FILE))
+
+
+def _stretches(words: DataFrame, model: PieceModel, stretch: int) -> DataFrame:
+    """`key, n, start, stop, text`. The text also has the characters before `start` at which a piece could begin."""
+    length, start = F.length("word"), F.col("start")
+    keyed = words.withColumn("key", word_key("word"))
+    cut = keyed.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(stretch))))
+    skipped, stop = _out_of_reach(start, model), F.least(start + stretch, length)
+    text = F.substring("word", skipped + 1, stop - skipped)
+    return cut.select("key", "n", "start", stop.alias("stop"), text.alias("text"))
+
+
+def _out_of_reach(position: Column, model: PieceModel) -> Column:
+    """How many of a word's first characters are part of no piece that ends after a position."""
+    return F.greatest(position - model.longest_piece, F.lit(0))
+
+
+def _fold_in_turn(
+    stretches: DataFrame, pieces: DataFrame, model: PieceModel, store: Materializer
+) -> Iterator[DataFrame]:
+    """`key, n, start, best` for the first stretches of all words, then for the second ones, and so on."""
+    earlier = None
+    for start, count in sorted(stretches.groupBy("start").count().collect()):
+        lattices = _lattices(stretches.where(F.col("start") == start).repartition(count, "key"), pieces, model)
+        if earlier is None:
+            folded = lattices.select("key", "n", _best_edges(model).alias("best"))
+        else:
+            last_edges = F.slice("best", -model.longest_piece, model.longest_piece).alias("carried")
+            # The planner takes an array for a single value, and might otherwise broadcast the lattices.
+            continued = lattices.join(earlier.select("key", last_edges).hint("shuffle_hash"), "key")
+            folded = continued.select("key", "n", _best_edges(model, F.col("carried")).alias("best"))
+        earlier = store(folded, "folds")
+        yield earlier.withColumn("start", F.lit(start))
+
+
+def _join_paths(folds: DataFrame, model: PieceModel) -> DataFrame:
+    """`key, n, ids` from the `best` edges of each word's stretches.
+
+    A stretch's overhang is how many of its last characters belong to a piece that ends in the next one. Each stretch
+    lists, for every overhang that it might have, the one that follows for the stretch before it. Only those short lists
+    are chained, from the word's end, and then all stretches walk back at once.
+    """
+    longest = model.longest_piece
+
+    def extend(overhangs: Column, size: Column) -> Column:
+        return F.slice(F.array_prepend(overhangs, overhangs[size - 1]), 1, longest)
+
+    def chain(later: Column, link: Column) -> Column:
+        return F.array_append(later, link["overhangs"][F.element_at(later, -1)])
+
+    link = F.struct("start", F.aggregate("best.size", F.lit(list(range(longest))), extend).alias("overhangs"))
+    words = folds.groupBy("key").agg(F.sort_array(F.collect_list(link), asc=False).alias("links"))
+    chained = words.withColumn("overhang", F.aggregate("links", F.lit([0]), chain))
+    overhangs = chained.select("key", F.inline(F.arrays_zip("links.start", "overhang")))
+    own = F.slice("best", 1, F.size("best") - F.col("overhang"))
+    path = F.struct("start", _path_ids(own, model).alias("ids"))
+    paths = folds.join(overhangs.hint("shuffle_hash"), ["key", "start"]).groupBy("key", "n")
+    return paths.agg(F.flatten(F.sort_array(F.collect_list(path))["ids"]).alias("ids"))
+
+
+def _lattices(stretches: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
+    """`key, n, edges` for stretches of different words."""
+    edges = _edges(stretches, pieces, model)
+    return edges.groupBy("key", "n").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+
+def _best_edges(model: PieceModel, carried: Column | None = None) -> Column:
+    """The best of a lattice's `edges` into each position, given those `carried` over from the positions before."""
     relax = _relax_by_merges if model.merges_pairs else _relax_by_scores
-    last_edges = _scan(F.col("edges"), relax, model.longest_piece)
-    path = F.reverse(_scan(F.reverse(last_edges), _walk_back, memory=0))
-    ids = F.flatten(F.transform(path, lambda edge: _ids_of(edge, model)))
-    return lattices.select("key", "n", ids.alias("ids"))
+    best = _scan(F.col("edges"), relax, model.longest_piece, carried)
+    return best if carried is None else F.slice(best, F.size(carried) + 1, F.size("edges"))
+
 
+def _path_ids(best_edges: Column, model: PieceModel) -> Column:
+    path = F.reverse(_scan(F.reverse(best_edges), _walk_back, memory=0))
+    return F.flatten(F.transform(path, lambda edge: _ids_of(edge, model)))
 
-def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """One row for each piece that occurs in a word, and for each character that is no piece."""
-    length, longest = F.length("word"), model.longest_piece
-    chunks = words.withColumn("done", F.explode(F.sequence(F.lit(0), length - 1, F.lit(_CHUNK))))
-    skipped = F.greatest(F.col("done") - longest, F.lit(0))
+
+def _edges(stretches: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
+    """One row for each piece that ends in a stretch, and for each character that is no piece."""
+    longest, skipped = model.longest_piece, _out_of_reach(F.col("done"), model)
+    chunks = stretches.withColumn("done", F.explode(F.sequence("start", F.col("stop") - 1, F.lit(_CHUNK))))
     chunks = chunks.select(
         "key",
         "n",
         skipped.alias("skipped"),
-        F.substring("word", skipped + 1, _CHUNK + longest).alias("chunk"),
-        F.sequence(F.col("done") + 1, F.least(F.col("done") + _CHUNK, length)).alias("ends"),
+        F.substring("text", skipped - _out_of_reach(F.col("start"), model) + 1, _CHUNK + longest).alias("chunk"),
+        F.sequence(F.col("done") + 1, F.least(F.col("done") + _CHUNK, "stop")).alias("ends"),
     )
     end, size = F.col("end"), F.col("size")
     spans = chunks.withColumn("end", F.explode("ends"))
     spans = spans.withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
     substrings = spans.withColumn("piece", F.substring("chunk", end - size - F.col("skipped") + 1, size))
 
-    # The piece table is the model file's vocabulary, so its size does not depend on the corpus.
-    matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece", "left")
+    matched = substrings.join(pieces, "piece", "left")
     if model.merges_pairs:
         weights = ["rank", "right_size", "right_formed", F.coalesce("tails", F.lit(LONE_TAIL)).alias("tails")]
     else:
@@ -127,8 +215,11 @@ def _ids_of(edge: Column, model: PieceModel) -> Column:
     return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(fallback)
 
 
-def _scan(edges: Column, step: Callable[[Column, Column], Column], memory: int) -> Column:
-    """The edges that a fold settles on, starting from the first. Its `step` reads only the last `memory` of them."""
+def _scan(edges: Column, step: Callable[[Column, Column], Column], memory: int, given: Column | None = None) -> Column:
+    """The edges that a fold settles on, starting from some `given` ones or else from the first.
+
+    Its `step` reads only the last `memory` of them.
+    """
 
     def fold_all(items: Column) -> Column:
         def fold_chunk(state: Column, first: Column) -> Column:
@@ -143,7 +234,8 @@ def _scan(edges: Column, step: Callable[[Column, Column], Column], memory: int)
         def finish(state: Column) -> Column:
             return F.array_append(state["settled"], state["best"])
 
-        start = _state(F.slice(items, 1, 0), items[0])
+        known = F.slice(items, 1, 1) if given is None else given
+        start = _state(F.slice(known, 1, F.size(known) - 1), F.element_at(known, -1))
         by_chunks = F.aggregate(F.sequence(F.lit(1), F.size(items), F.lit(_CHUNK)), start, fold_chunk, finish)
         return F.when(F.size(items) <= _CHUNK, F.aggregate(items, start, step, finish)).otherwise(by_chunks)
 

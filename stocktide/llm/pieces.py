@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.llm.batches import bundles, offsets_of, utf8, values
-from stocktide.llm.piece_lattice import SHORT_WORD_BYTES, segment_words, word_key
+from stocktide.llm.piece_lattice import SHORT_WORD_BYTES, STRETCH, segment_words, word_key
 from stocktide.llm.piece_model import PieceModel, TextRules
 from stocktide.operators.partitioning import column, in_few_files
 from stocktide.session import task_count
@@ -34,15 +34,21 @@ _COUNTS_AT_ONCE = 1 << 19
 
 
 def encode_pieces(
-    documents: DataFrame, model: PieceModel, verify: bool = False, shared_words: int = SHARED_WORDS
+    documents: DataFrame,
+    model: PieceModel,
+    verify: bool = False,
+    shared_words: int = SHARED_WORDS,
+    stretch: int = STRETCH,
 ) -> DataFrame:
     """Each row of `documents` with `token_ids`, the ids that SentencePiece gives its `text`, in place of that text.
 
     With `verify`, the ids are decoded on the spot, and `round_trips` tells whether that gives the text again. At most
-    `shared_words` short words are broadcast; the number has no effect on the result.
+    `shared_words` short words are broadcast, and a longer run than `stretch` characters without a word border is
+    segmented in parts of that length. Neither number has any effect on the result.
 
     Null and empty texts have no ids, and bytes that are not UTF-8 count as U+FFFD. Repeated rows stay, whatever their
-    `doc_id`, and earlier columns with the names of the new ones are replaced.
+    `doc_id`, and earlier columns with the names of the new ones are replaced. Texts and words of any length are encoded
+    whole, and an empty table gives no rows.
     """
     spark, rules = documents.sparkSession, model.rules
     added = StructType.fromDDL("token_ids array<int>" + (", round_trips boolean" if verify else ""))
@@ -56,7 +62,7 @@ def encode_pieces(
     with temporary_tables(spark) as temporary:
         counts = keyed.select("text").mapInArrow(partial(_count_words, rules), "word string, n long")
         words = temporary(in_few_files(counts.groupBy("word").agg(F.sum("n").alias("n"))), "words")
-        lexicon = temporary(in_few_files(segment_words(words, model)), "lexicon")
+        lexicon = temporary(segment_words(words, model, temporary, stretch), "lexicon")
         is_shared = _among_most_frequent(lexicon, shared_words)
         shared = spark.sparkContext.broadcast(lexicon.where(is_shared).select("key", "ids").toArrow().combine_chunks())
         uses = keyed.select("owner", "text").mapInArrow(partial(_list_rare, rules, shared), "owner long, word string")

@@ -68,6 +68,19 @@ def test_other_models_with_ties_and_unknown_characters(spark, tmp_path, model_ty
     assert_same_as_the_library(spark, made_up_model(tmp_path, model_type, trims_spaces), texts)
 
 
+def test_runs_that_span_several_stretches_get_the_ids_of_the_whole_run(spark):
+    runs = ["=" * size for size in (700, 701, 702, 1402, 2100)] + ["-=" * 900, " " * 1500, "é" * 800]
+    texts = [*runs, prose(3, 300).replace(" ", ""), "short words"]
+    assert_same_as_the_library(spark, piece_model_path(), texts, stretch=701)
+
+
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+def test_pieces_cross_the_border_of_a_stretch_at_every_offset(spark, tmp_path, model_type):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("aaabbc", k=size)) for size in [*range(1, 21)] * 2]
+    assert_same_as_the_library(spark, made_up_model(tmp_path, model_type), texts, stretch=7)
+
+
 def test_a_long_word_of_most_documents_is_looked_up_by_many_tasks(spark, shuffled_joins):
     ids, rows = {"=" * 80: [1, 1], "rare": [2]}, [(7, "rare"), *((owner, "=" * 80) for owner in range(-1000, 1000))]
     entries = frame(spark, [("=" * 80, 2000, [1, 1]), ("rare", 1, [2])], "word string, n long, ids array<int>")
