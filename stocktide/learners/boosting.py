@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 from stocktide.learners.batches import padded, starts
-from stocktide.learners.trees import CATEGORY, PULL, PULL_RANGE, Binned, Grower, bin_inputs
+from stocktide.learners.trees import CATEGORY, PULL, PULL_RANGE, Binned, Grower, number_bins
 from stocktide.settings import TreeSettings
 
 LOCKSTEP_SERIES = 50  # Few enough for their rows and histograms to stay in the processor's cache.
@@ -33,14 +33,16 @@ class Forest(NamedTuple):
     value: np.ndarray = np.empty(0, np.float32)
 
 
-def fit_forests(inputs: list[np.ndarray], targets: list[np.ndarray], settings: TreeSettings) -> list[Forest]:
+def fit_forests(
+    inputs: list[np.ndarray], borders: list[list[np.ndarray]], targets: list[np.ndarray], settings: TreeSettings
+) -> list[Forest]:
     """Fit one forest per series. A series that is constant or too short to split gets no trees."""
     forests = [Forest(float(y.mean()) if len(y) else 0.0) for y in targets]
     varied = [i for i, y in enumerate(targets) if len(y) >= 2 * settings.min_leaf_rows and np.ptp(y) > 0]
     if not varied or not settings.n_trees:
         return forests
     for group in np.array_split(varied, 1 + (len(varied) - 1) // LOCKSTEP_SERIES):
-        binned = [bin_inputs(inputs[i], settings) for i in group]
+        binned = [number_bins(inputs[i], borders[i]) for i in group]
         # The loss is scale-free, so each series is fitted relative to its mean.
         relative = np.concatenate([targets[i] / forests[i].mean for i in group], dtype=np.float32)
         for i, series, *trees in zip(group, binned, *_boost(Grower(binned, settings), relative, settings)):

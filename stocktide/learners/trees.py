@@ -18,7 +18,6 @@ from stocktide.settings import TreeSettings
 CATEGORY = 0  # The input column that holds an unordered code, split one against the rest.
 PULL = np.dtype([("hessian", "<i4"), ("gradient", "<i4")])
 PULL_RANGE = 2**30  # What a series' pulls may add up to.
-MIN_BIN_ROWS = 3
 MIN_RELATIVE_GAIN = 1e-9  # A gain below this share of a node's hessian is rounding noise.
 
 
@@ -53,14 +52,10 @@ class _Level(NamedTuple):
         return _Level(*(by_node[wanted] for by_node in self[:-1]), self.rows[wanted.repeat(self.size)])
 
 
-def bin_inputs(x: np.ndarray, settings: TreeSettings) -> Binned:
-    """Give each category a bin, and cut each ordered input into bins of about equally many rows."""
-    bin_rows = max(MIN_BIN_ROWS, len(x) / settings.max_bins)
+def number_bins(x: np.ndarray, borders: list[np.ndarray]) -> Binned:
+    """Give each category a bin, and each ordered input one for every interval between its `borders`."""
     bins, thresholds = [x[:, CATEGORY]], [np.arange(x[:, CATEGORY].max() + 1)]
-    for column in x.T[CATEGORY + 1 :]:
-        values, counts = np.unique(column, return_counts=True)
-        ends = np.flatnonzero(np.diff(counts.cumsum() // bin_rows, prepend=0)[:-1])
-        cuts = values[ends] / 2 + values[ends + 1] / 2
+    for column, cuts in zip(x.T[CATEGORY + 1 :], borders, strict=True):
         bins.append(np.searchsorted(cuts, column) + sum(map(len, thresholds)))
         thresholds.append(np.append(cuts, np.inf))
     widths = [len(cuts) for cuts in thresholds]

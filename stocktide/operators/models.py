@@ -1,6 +1,6 @@
 """One Tweedie boosted-tree model per material.
 
-Each material's feature rows are packed into one array, which the calendar bounds. Fitting and
+Each material's feature rows are packed into one array, which the calendar bounds. Binning, fitting and
 predicting are then column expressions over one row per material, so a backtest or forecast
 runs from the daily series to its result in one stage, with no join and no further shuffle.
 """
@@ -17,6 +17,7 @@ from stocktide.functions.arrays import array_mean
 from stocktide.functions.policy import not_negative
 from stocktide.learners import boosting
 from stocktide.learners.batches import as_lists, per_row
+from stocktide.operators.binning import input_borders
 from stocktide.operators.features import CALENDAR_INPUTS, HISTORY_INPUTS, MODEL_INPUTS
 from stocktide.settings import TreeSettings
 
@@ -37,13 +38,18 @@ def pack_series(features: DataFrame, **parts: Column) -> DataFrame:
     return features.groupBy("material").agg(*packed)
 
 
+def training_set(rows: Column, settings: TreeSettings) -> Column:
+    """What a task needs to grow trees: an array of feature rows as `days`, and the `borders` of its inputs' bins."""
+    return F.struct(rows.alias("days"), input_borders(rows, _MATRIX_COLUMNS[1:], settings.max_bins).alias("borders"))
+
+
 def fit_model(rows: Column, settings: TreeSettings) -> Column:
     """The model of an array of feature rows. Negative quantities, which are net returns, train as 0."""
 
-    def fit_trees(series: pa.Array) -> pa.Array:
-        return fitted_models(series, settings)
+    def fit_trees(training: pa.Array) -> pa.Array:
+        return fitted_models(training, settings)
 
-    return costly_udf(fit_trees, MODEL_TYPE)(rows)
+    return costly_udf(fit_trees, MODEL_TYPE)(training_set(rows, settings))
 
 
 def fit_and_predict(train: Column, test: Column, settings: TreeSettings) -> Column:
@@ -53,15 +59,17 @@ def fit_and_predict(train: Column, test: Column, settings: TreeSettings) -> Colu
         models = fitted_models(earlier, settings)
         return as_lists([_predictions(model, days.values) for model, days in zip(models, later)])
 
-    return costly_udf(fit_and_score, "array<double>")(train, test)
+    return costly_udf(fit_and_score, "array<double>")(training_set(train, settings), test)
 
 
-def fitted_models(series: pa.Array, settings: TreeSettings) -> pa.StructArray:
-    """Within a task: the model of each list of feature rows."""
+def fitted_models(training: pa.StructArray, settings: TreeSettings) -> pa.StructArray:
+    """Within a task: the model of each `training_set`."""
+    series = training.field("days")
+    borders = [[cuts.values.to_numpy() for cuts in own.values] for own in training.field("borders")]
     classes = [pc.unique(days.values.field("day_class")).sort() for days in series]
     inputs = [_input_matrix(days.values, known) for days, known in zip(series, classes)]
     targets = per_row(series, np.maximum(series.flatten().field("qty").to_numpy(), 0))
-    forests = boosting.fit_forests(inputs, targets, settings)
+    forests = boosting.fit_forests(inputs, borders, targets, settings)
     fields = [
         pa.array([forest.mean for forest in forests], pa.float64()),
         pa.array([forest.depth for forest in forests], pa.int32()),

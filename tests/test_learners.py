@@ -1,6 +1,8 @@
 """The learners against brute-force versions and known answers."""
 
 from dataclasses import replace
+from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -22,8 +24,22 @@ def true_mean(x):
     return 3 * np.where(x[:, 1] < 5, 1, 0.1) * np.where(x[:, 0] == 2, 3, 1) * (0.3 + x[:, 2] / 6)
 
 
+def plain_borders(values, max_bins):
+    """A border after each value with which the rows so far fill a further share."""
+    share, borders = max(3, Fraction(len(values), max_bins)), []
+    for value, following in pairwise(np.unique(values)):
+        if len(values[values <= value]) // share > len(values[values < value]) // share:
+            borders.append(value / 2 + following / 2)
+    return np.array(borders, np.float32)
+
+
+def fit_all(inputs, targets, settings):
+    borders = [[plain_borders(values, settings.max_bins) for values in x.T[1:]] for x in inputs]
+    return boosting.fit_forests(inputs, borders, targets, settings)
+
+
 def fit(x, y, settings=SMALL_TREES):
-    return boosting.fit_forests([x], [y], settings)[0]
+    return fit_all([x], [y], settings)[0]
 
 
 def plain_boosting(x, y, settings):
@@ -94,7 +110,7 @@ def test_every_leaf_holds_its_minimum_of_real_rows(demand_share):
 def test_a_model_is_the_same_alone_and_among_others():
     inputs, targets = map(list, zip(*(demand(seed, 45 + 37 * seed) for seed in range(25))))
     inputs[7][:, 0] *= 9
-    for number, together in list(enumerate(boosting.fit_forests(inputs, targets, SMALL_TREES)))[::6]:
+    for number, together in list(enumerate(fit_all(inputs, targets, SMALL_TREES)))[::6]:
         assert all(map(np.array_equal, together, fit(inputs[number], targets[number])))
 
 
