@@ -4,18 +4,22 @@ Each pass sorts the vectors by the concatenated signs of random projections and
 is compared with itself and the next. Where vectors with the same leading signs fill more windows, all those windows are
 compared with each other too, so a dense group loses nothing to the window's size and still never meets in one task.
 
+The windows hold no vectors, only a signature of 32 bytes for each: the signs of further projections. A vector is
+fetched for the exact comparison only where its signature comes close to another one.
+
 Pairs are counted where they are verified and are not listed. A pair belongs to the first pass in which its leading
 signs agree. Only the rare pair that is found without ever agreeing is written out, to be counted once across passes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,32 +28,65 @@ from stocktide.functions.numbers import whole_quotient
 from stocktide.llm.components import connected_components, spanning_stars
 from stocktide.llm.vectors import as_matrix, is_complete
 from stocktide.operators.partitioning import join_salted, number_in_order
-from stocktide.sources.scratch import materialize
+from stocktide.sources.scratch import Materializer, materialize, temporary_tables
 
 KEY_BITS = 48
+SIGNATURE_BITS = 256
+SAMPLE_ROWS = 512
 
+_SCREEN_SHARE = 0.1  # The part of the miss rate that is granted to the signatures.
+_WINDOWS_PER_PASS = 4  # Sorting a vector once more costs about as much as comparing it with this many windows.
+_SUSPECT_COLUMNS = ["pass_no", "window", "other", "is_right", "node"]
+_SUSPECT_SCHEMA = "pass_no long, window long, other long, is_right boolean, node long"
 _FOUND_SCHEMA = "node long, root long, n_links long, may_repeat boolean"
 
 
 @dataclass(frozen=True)
 class Passes:
-    """The random projections: `count` passes over vectors of `width`, of whose signs the first `leading_bits` lead."""
+    """The random projections: `count` passes over vectors of `width`, of whose signs the first `leading_bits` lead.
+
+    Two signatures are close if they differ in at most `tolerance` bits.
+    """
 
     count: int
     leading_bits: int
+    tolerance: int
     width: int
     seed: int
 
     @classmethod
-    def plan(cls, vectors: int, width: int, threshold: float, window: int, miss_rate: float, seed: int) -> "Passes":
-        """As many leading signs as set a window of vectors apart, and as many passes as then keep to `miss_rate`."""
-        leading_bits = max(1, math.ceil(math.log2(max(vectors, 1) / window)))
-        missed_once = 1 - (1 - math.acos(threshold) / math.pi) ** leading_bits
-        return cls(math.ceil(math.log(miss_rate, missed_once)), leading_bits, width, seed)
+    def plan(
+        cls,
+        vectors: int,
+        width: int,
+        threshold: float,
+        window: int,
+        miss_rate: float,
+        seed: int,
+        usual_cosines: Sequence[float] = (0.0,),
+    ) -> "Passes":
+        """The leading signs that make the least work, and as many passes as then keep to `miss_rate`.
+
+        Where unrelated vectors have high `usual_cosines`, each sign sets few of them apart, so more signs must lead.
+        """
+        differs, usually_agrees = math.acos(threshold) / math.pi, 1 - np.arccos(usual_cosines) / math.pi
+
+        def count(bits: int) -> int:
+            return math.ceil(math.log(miss_rate * (1 - _SCREEN_SHARE)) / math.log1p(-((1 - differs) ** bits)))
+
+        def work(bits: int) -> float:
+            return count(bits) * (_WINDOWS_PER_PASS * window + vectors * np.mean(usually_agrees**bits))
+
+        fewest = max(1, math.ceil(math.log2(max(vectors, 1) / window)))
+        bits = min(range(fewest, KEY_BITS + 1), key=work)
+        return cls(count(bits), bits, _tolerance(differs, miss_rate * _SCREEN_SHARE), width, seed)
 
     def planes(self) -> np.ndarray:
         return np.rint(1024 * np.random.default_rng(self.seed).standard_normal((self.count, KEY_BITS, self.width)))
 
+    def signature_planes(self) -> np.ndarray:
+        return np.rint(1024 * np.random.default_rng([self.seed, 1]).standard_normal((SIGNATURE_BITS, self.width)))
+
 
 class _Window(NamedTuple):
     nodes: np.ndarray
@@ -64,11 +101,12 @@ def near_duplicate_vectors(
 
     Vectors link at a cosine of `threshold` or more, in double precision. A pair right at the threshold is missed with a
     probability of at most `miss_rate` whatever the table's size, and closer pairs more rarely. `component_id` is the
-    smallest id that links lead to, and that vector is the one `kept`.
+    smallest id that links lead to, and that vector is the one `kept`. The cosines among `SAMPLE_ROWS` vectors serve to
+    plan the passes; the miss rate holds whatever they are.
 
     Equal vectors, repeated rows included, are searched for once and all link with each other. Vectors that are null,
     empty or zero, or hold null or non-finite components, link with nothing. Shorter vectors count as ending in zeros.
-    Rows without a `vec_id` are left out.
+    Rows without a `vec_id` are left out, other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise InputError("The threshold and the miss rate must lie strictly between 0 and 1.")
@@ -76,16 +114,22 @@ def near_duplicate_vectors(
     identified = embeddings.where(F.col("vec_id").isNotNull())
     rows = identified.select(F.col("vec_id").cast("long"), F.when(has_direction, F.col("embedding")).alias("vector"))
     distinct = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = materialize(distinct, "vectors")
-    count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    passes = Passes.plan(count, width or 1, threshold, window, miss_rate, seed)
+    with temporary_tables(embeddings.sparkSession) as temporary:
+        distinct = temporary(distinct, "vectors")
+        count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+        passes = Passes.plan(count, width, threshold, window, miss_rate, seed, _usual_cosines(distinct, width))
 
-    pairs = _pair_windows(distinct, max(count, 1), passes, window)
-    found = materialize(pairs.mapInArrow(partial(_compare_windows, passes, threshold), _FOUND_SCHEMA), "links")
+        pairs = _pair_windows(distinct, max(count, 1), passes, window, temporary)
+        suspects = _with_vectors(pairs.mapInArrow(partial(_screen_windows, passes), _SUSPECT_SCHEMA), distinct)
+        found = temporary(suspects.mapInArrow(partial(_compare_windows, passes, threshold), _FOUND_SCHEMA), "links")
+        return materialize(_labelled(rows, distinct, found), "duplicates")
+
+
+def _labelled(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
     once = found.where(~F.col("may_repeat")).union(found.where("may_repeat").distinct())
     degrees = once.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.where("node > root"))
-    labels = distinct.join(degrees, "node", "left").join(roots, "node", "left")
+    labels = distinct.join(degrees, "node", "left").join(roots, "node", "left").where("copies > 1 OR n_links > 0")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     component_id = F.coalesce("root", "node", "vec_id").alias("component_id")
     labelled = join_salted(rows, labels, ["vector"], "vec_id", "left")
@@ -93,14 +137,34 @@ def near_duplicate_vectors(
     return labelled.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _pair_windows(vectors: DataFrame, count: int, passes: Passes, size: int) -> DataFrame:
-    """`pass_no, is_next, left, right` for each pair of windows to compare; `right` is null after a pass's last one."""
+def _usual_cosines(vectors: DataFrame, width: int) -> np.ndarray:
+    drawn = vectors.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_ROWS).select("vector").toArrow()
+    if len(drawn) < 2:
+        return np.zeros(1)
+    sample = _scaled(drawn["vector"].combine_chunks(), width)
+    return _cosines(sample, sample)[np.triu_indices(len(sample), 1)].clip(-1, 1)
+
+
+def _tolerance(differs: float, miss_rate: float) -> int:
+    """The number of differing bits that is exceeded at most at `miss_rate`, if each `differs` by that chance."""
+    chances = np.polynomial.polynomial.polypow([1 - differs, differs], SIGNATURE_BITS)
+    return int(np.count_nonzero(chances[::-1].cumsum() > miss_rate)) - 1
+
+
+def _pair_windows(vectors: DataFrame, count: int, passes: Passes, size: int, store: Materializer) -> DataFrame:
+    """`pass_no, window, other, left, right` for each two windows to compare; `right` is null after a pass's last."""
+
+    @F.arrow_udf("binary")
+    def signature(own: pa.Array) -> pa.Array:
+        packed = signatures(_scaled(own, passes.width), passes)
+        return pa.array(map(bytes, packed), pa.binary())
+
     keys = vectors.select("node", "vector").mapInArrow(partial(_list_keys, passes), "pass_no long, key long, node long")
-    placed = number_in_order(keys, ["pass_no", "key", "node"], "place")
+    placed = number_in_order(keys, ["pass_no", "key", "node"], "place", store)
     placed = placed.withColumn("window", whole_quotient((F.col("place") - 1) % count, F.lit(size)))
-    members = placed.select("pass_no", "window", "node").join(vectors, "node").repartition("pass_no", "window")
-    member = F.struct("node", "copies", "vector")
-    members = members.groupBy("pass_no", "window").agg(F.collect_list(member).alias("left"))
+    signed = store(vectors.select("node", signature("vector").alias("signature")), "signatures")
+    members = placed.select("pass_no", "window", "node").join(signed, "node").repartition("pass_no", "window")
+    members = members.groupBy("pass_no", "window").agg(F.collect_list(F.struct("node", "signature")).alias("left"))
 
     leading = F.shiftright("key", KEY_BITS - passes.leading_bits)
     ends = placed.groupBy("pass_no", "window").agg(F.min(leading).alias("first"), F.max(leading).alias("last"))
@@ -111,7 +175,15 @@ def _pair_windows(vectors: DataFrame, count: int, passes: Passes, size: int) ->
     )
     with_left = others.join(members, ["pass_no", "window"])
     both = with_left.join(members.toDF("pass_no", "other", "right"), ["pass_no", "other"], "left")
-    return both.select("pass_no", (F.col("other") == following).alias("is_next"), "left", "right")
+    return both.select("pass_no", "window", "other", "left", "right")
+
+
+def _with_vectors(suspects: DataFrame, vectors: DataFrame) -> DataFrame:
+    """`pass_no, left, right`: what is left of each two windows. `right` is empty where a window meets itself."""
+    member, meeting = F.struct("node", "copies", "vector"), ("pass_no", "window", "other")
+    left, right = (F.collect_list(F.when(F.col("is_right") == side, member)) for side in (False, True))
+    fetched = suspects.join(vectors, "node").repartition(*meeting)
+    return fetched.groupBy(*meeting).agg(left.alias("left"), right.alias("right")).drop("window", "other")
 
 
 def _scaled(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -120,10 +192,31 @@ def _scaled(vectors: pa.ListArray, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+
+
+def _signs(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """One sign per plane and vector. The projections are sums of whole numbers, so every machine gets the same."""
+    return planes @ np.rint(vectors.T * 2**20) > 0
+
+
 def _sign_keys(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """One key per pass and vector. The projections are sums of whole numbers, so every machine gets the same signs."""
-    signs = planes @ np.rint(vectors.T * 2**20) > 0
-    return (1 << np.arange(planes.shape[1])[::-1]) @ signs
+    """One key per pass and vector."""
+    return (1 << np.arange(planes.shape[1])[::-1]) @ _signs(vectors, planes)
+
+
+def signatures(vectors: np.ndarray, passes: Passes) -> np.ndarray:
+    """The signature of each row, whose largest component must be near 1, as 64-bit words."""
+    return np.ascontiguousarray(np.packbits(_signs(vectors, passes.signature_planes()).T, axis=1)).view(np.uint64)
+
+
+def are_close(left: np.ndarray, right: np.ndarray, passes: Passes) -> np.ndarray:
+    """For each of the signatures on the left and each on the right, whether their vectors may link."""
+    distances = np.zeros((len(left), len(right)), np.uint16)
+    for own, other in zip(left.T, np.ascontiguousarray(right.T)):
+        distances += np.bitwise_count(own[:, None] ^ other)
+    return distances <= passes.tolerance
 
 
 def _list_keys(passes: Passes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +228,32 @@ def _list_keys(passes: Passes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.record_batch({"pass_no": np.full(len(keys), number), "key": keys, "node": batch["node"]})
 
 
+def _screen_windows(passes: Passes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+        nodes, signed = members.values.flatten()
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(signed)], signed), b"")[0].as_py()
+        return nodes.to_numpy(), np.frombuffer(joined, np.uint64).reshape(len(nodes), -1)
+
+    def suspects(pass_no: int, window: int, other: int, left: tuple, right: tuple) -> pa.RecordBatch:
+        is_close = are_close(left[1], right[1], passes)
+        if window == other:
+            np.fill_diagonal(is_close, False)
+        sides = [left[0][is_close.any(axis=1)], right[0][is_close.any(axis=0) & (window != other)]]
+        is_right = np.repeat([False, True], list(map(len, sides)))
+        meeting = [np.full(len(is_right), number) for number in (pass_no, window, other)]
+        return pa.record_batch([*meeting, is_right, np.concatenate(sides)], _SUSPECT_COLUMNS)
+
+    for batch in batches:
+        found = []
+        for *numbers, left, right in zip(*batch.columns):
+            (pass_no, window, other), own = (number.as_py() for number in numbers), unpack(left)
+            if other == window + 1:
+                found.append(suspects(pass_no, window, window, own, own))
+            if right.is_valid:
+                found.append(suspects(pass_no, window, other, own, unpack(right)))
+        yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+
+
 def _compare_windows(passes: Passes, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     leading_planes = passes.planes()[:, : passes.leading_bits]
 
@@ -143,19 +262,15 @@ def _compare_windows(passes: Passes, threshold: float, batches: Iterator[pa.Reco
         return _Window(nodes.to_numpy(), copies.to_numpy(), _scaled(vectors, passes.width))
 
     for batch in batches:
-        for number, is_next, left, right in zip(*batch.columns):
-            window = unpack(left)
-            if is_next.as_py():
-                yield from _verify(window, window, threshold, leading_planes, number.as_py())
-            if right.is_valid:
-                yield from _verify(window, unpack(right), threshold, leading_planes, number.as_py())
+        for number, left, right in zip(*batch.columns):
+            own = unpack(left)
+            yield from _verify(own, unpack(right) if len(right) else own, threshold, leading_planes, number.as_py())
 
 
 def _verify(
     left: _Window, right: _Window, threshold: float, leading_planes: np.ndarray, pass_no: int
 ) -> Iterator[pa.RecordBatch]:
-    norms = np.outer(np.linalg.norm(left.vectors, axis=1), np.linalg.norm(right.vectors, axis=1))
-    is_close = left.vectors @ right.vectors.T / norms >= threshold
+    is_close = _cosines(left.vectors, right.vectors) >= threshold
     i, j = np.nonzero(np.triu(is_close, 1) if left is right else is_close)
     if not len(i):
         return

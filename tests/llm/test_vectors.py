@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from stocktide.llm.embedding_dedup import Passes, near_duplicate_vectors
+from stocktide.llm.embedding_dedup import Passes, are_close, near_duplicate_vectors, signatures
 from stocktide.llm.top_k import top_inner_products
 from stocktide.llm.vectors import quantize
 from tests.llm.support import components, frame, largest_share
@@ -72,6 +72,30 @@ def test_the_miss_rate_holds_at_any_size(vectors):
     assert (1 - (1 - math.acos(0.95) / math.pi) ** passes.leading_bits) ** passes.count <= 0.01
 
 
+def test_vectors_with_a_common_direction_lose_no_link(spark):
+    draw = np.random.default_rng(5)
+    strangers = draw.standard_normal((600, 32)) + 3**0.5
+    vectors = np.vstack([strangers, strangers[:200] + 0.6 * draw.standard_normal((200, 32))])
+    found = near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), DOUBLES), window=16)
+    assert [row.n_links for row in sorted(found.collect())] == plain_links(vectors).sum(axis=1).tolist()
+
+
+def test_a_common_direction_is_split_by_further_signs():
+    def share_compared(vectors, usual_cosine):
+        passes = Passes.plan(vectors, 64, 0.95, window=256, miss_rate=1e-4, seed=1, usual_cosines=[usual_cosine])
+        return passes.count * (1 - math.acos(0.75) / math.pi) ** passes.leading_bits
+
+    assert share_compared(200_000, 0.0) > 1.5 and share_compared(200_000, 0.75) < 0.35
+    assert share_compared(10**8, 0.75) < 0.01
+
+
+def test_signatures_pass_pairs_at_the_threshold_and_stop_strangers():
+    draw, passes = np.random.default_rng(6), Passes.plan(1000, 64, 0.95, window=256, miss_rate=1e-4, seed=1)
+    own, across = np.linalg.qr(draw.standard_normal((1000, 64, 2)))[0].transpose(2, 0, 1)
+    partners = 0.95 * own + math.sin(math.acos(0.95)) * across
+    assert (are_close(signatures(own, passes), signatures(partners, passes), passes) == np.eye(1000)).all()
+
+
 def test_the_search_is_exact_with_ties_and_uneven_lengths(spark):
     draw = np.random.default_rng(2)
     matrix = draw.integers(-3, 4, (400, 6)) * [9, 4, 2, 1, 1, 1] * draw.choice([1, 1, 1, 20], (400, 1))
