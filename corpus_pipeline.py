@@ -15,6 +15,7 @@ from stocktide.llm.quality import keep_good
 from stocktide.llm.queries import piece_model_path, quality_model, read_table, weighted_mix
 from stocktide.llm.repeats import remove_repeats
 from stocktide.llm.simhash import drop_near_duplicates
+from stocktide.llm.stored_order import number_as_stored
 from stocktide.sources.scratch import materialize, temporary_tables
 
 
@@ -45,15 +46,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source has its share; a repeated document keeps its id.
 
+    The rows come in the order in which to train on them, where every stretch has nearly the target shares.
     Texts without words are never taken, null is a source like any other, and a repeated input row counts once.
     """
     return _recounted(mixed_documents(docs, weighted_mix(docs)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids. Null and empty texts have none, and repeated rows stay."""
+    """Replace each text by its SentencePiece ids. Null and empty texts have none, and repeated rows stay.
+
+    Encoding shuffles the rows, so `mix_position` keeps the order in which they were stored, from 1.
+    """
     use_small_batches(spark)
-    encoded = encode_pieces(docs, load_piece_model(piece_model_path()))
+    encoded = encode_pieces(number_as_stored(docs, "mix_position"), load_piece_model(piece_model_path()))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

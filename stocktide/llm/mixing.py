@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.numbers import whole_quotient
 from stocktide.operators.partitioning import column, expand_counts, in_few_files, join_on_keys, join_salted
+from stocktide.session import task_count
 from stocktide.sources.scratch import materialize
 
 _SPACE = r"\x20\x09-\x0D"
@@ -79,14 +80,25 @@ def words_taken(mix: Mix) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Each row of `documents` once for every epoch that takes from it, its `text` ending with the last word taken."""
-    uses = mix.schedule.groupBy("doc_id", "epoch").agg(F.sum("n_words").alias("taken"))
-    uses = uses.join(mix.sizes.select("doc_id", "size"), "doc_id")
+    """Each row of `documents` once for every epoch that takes from it, its `text` ending with the last word taken.
+
+    The rows come in the order of the schedule, each where its first word is due, and files written from them keep it.
+    Slots hold equally many words, so equal ranges of slots make even tasks without sampling the texts.
+    """
+    due, tasks = F.min(F.struct("slot", "place")).alias("due"), task_count(documents.sparkSession)
+    uses = mix.schedule.groupBy("doc_id", "epoch").agg(F.sum("n_words").alias("taken"), due)
+    uses = uses.join(mix.sizes, "doc_id").select("doc_id", "size", "taken", "due.*")
+    uses = materialize(in_few_files(uses), "uses")
+    slots = (uses.agg(F.max("slot")).first()[0] or 0) + 1
+
     whole = documents.select("doc_id", F.struct(*map(column, documents.columns)).alias("document"))
+    task, order = whole_quotient(F.col("slot") * tasks, F.lit(slots)).cast("int"), ["task", "slot", "place"]
+    used = whole.join(uses, "doc_id").withColumn("task", task).repartitionById(tasks, "task")
+    in_order = used.dropDuplicates(order).sortWithinPartitions(order)
     text = F.col("document.text")
     cut = F.when(F.col("taken") < F.col("size"), _excerpt(_spaced_words(text), F.lit(0), F.col("taken")))
-    used = whole.join(materialize(in_few_files(uses), "uses"), "doc_id").dropDuplicates(["doc_id", "epoch"])
-    return used.select(F.col("document").withField("text", cut.otherwise(text)).alias("document")).select("document.*")
+    document = F.col("document").withField("text", cut.otherwise(text))
+    return in_order.select(document.alias("document")).select("document.*")
 
 
 def mixed_blocks(documents: DataFrame, mix: Mix) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 import xxhash
 
 from stocktide.llm.mixing import cycled_weights, golden_step, mixed_blocks, mixed_documents, plan_mix, words_taken
+from stocktide.llm.stored_order import number_as_stored
+from stocktide.session import task_count
 from tests.llm.support import frame, plan_of, prose
 
 SCHEMA = "doc_id long, source string, text string"
@@ -116,6 +118,14 @@ def test_mixed_documents_hold_exactly_the_words_taken(documents, mix, schedule):
     assert set(taken.values()) == {0}
 
 
+def test_mixed_documents_are_stored_in_the_order_of_the_schedule(spark, documents, mix, schedule, output):
+    mixed_documents(documents, mix).write.parquet(output)
+    stored = spark.read.parquet(output)
+    found = number_as_stored(stored, "position").select("position", "doc_id").collect()
+    assert sorted(found) == list(enumerate((row.doc_id for row in schedule if row.first_word == 0), start=1))
+    assert len(stored.inputFiles()) == task_count(spark)
+
+
 def test_blocks_hold_the_scheduled_words_and_add_up_to_the_texts(documents, mix, schedule):
     blocks, texts = mixed_blocks(documents, mix), {doc_id: text for doc_id, _, text in ROWS}
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(blocks))

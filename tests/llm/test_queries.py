@@ -103,6 +103,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     library = sentencepiece.SentencePieceProcessor(model_file=queries.piece_model_path())
     expected = sorted((row.doc_id, library.encode(row.text)) for row in mixed)
     assert sorted((row.doc_id, row.token_ids) for row in encoded) == expected
+    files = sorted((tmp_path / "source_mixing").glob("*.parquet"))
+    in_mix_order = (doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist())
+    assert sorted((row.mix_position, row.doc_id) for row in encoded) == list(enumerate(in_mix_order, start=1))
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(encoded)
 
 
