@@ -1,8 +1,11 @@
 """Near-duplicate embeddings by sorted projection passes (Charikar 2002; Ravichandran, Pantel and Hovy 2005).
 
-Each pass sorts the vectors by the concatenated signs of random projections and cuts that order into windows. A window
-is compared with itself and the next. Where vectors with the same leading signs fill more windows, all those windows are
-compared with each other too, so a dense group loses nothing to the window's size and still never meets in one task.
+Each pass sorts the vectors by the concatenated signs of random projections. Vectors with the same leading signs form a
+bucket, and a task gets whole stretches of neighbouring buckets, so a pass takes one shuffle. A stretch is cut into
+windows, and a window is compared with itself, the next, and any further ones that its last bucket reaches into.
+
+A crowded bucket is dealt into blocks instead, and every two blocks meet as a stretch of their own. So a dense group
+loses nothing to the window's size and still never meets in one task.
 
 The windows hold no vectors, only a signature of 32 bytes for each: the signs of further projections. A vector is
 fetched for the exact comparison only where its signature comes close to another one.
@@ -14,30 +17,37 @@ signs agree. Only the rare pair that is found without ever agreeing is written o
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.errors import InputError
-from stocktide.functions.numbers import whole_quotient
 from stocktide.llm.components import connected_components, spanning_stars
 from stocktide.llm.vectors import as_matrix, is_complete
-from stocktide.operators.partitioning import join_salted, number_in_order
+from stocktide.operators.partitioning import join_salted
 from stocktide.sources.scratch import Materializer, materialize, temporary_tables
 
 KEY_BITS = 48
 SIGNATURE_BITS = 256
 SAMPLE_ROWS = 512
+BROADCAST_BUCKETS = 100_000
 
 _SCREEN_SHARE = 0.1  # The part of the miss rate that is granted to the signatures.
 _WINDOWS_PER_PASS = 4  # Sorting a vector once more costs about as much as comparing it with this many windows.
-_SUSPECT_COLUMNS = ["pass_no", "window", "other", "is_right", "node"]
-_SUSPECT_SCHEMA = "pass_no long, window long, other long, is_right boolean, node long"
+_WINDOWS_PER_BLOCK = 8  # A bucket is crowded if it fills more.
+_STRETCH_BITS = 3  # Buckets share a stretch if they differ only in this many last signs.
+_PASSES_AT_ONCE = 9  # Their shuffle is freed before the next ones start, so more passes need no more disk.
+
+_BUCKET = ["pass_no", "bucket"]
+_STRETCH = ["pass_no", "stretch", "low", "high"]
+_ORDER = [*_STRETCH, "block", "key", "node"]
+_SIGNATURE = [f"signs_{number}" for number in range(SIGNATURE_BITS // 64)]
+_KEYED = ["pass_no", "key", "node", *_SIGNATURE]
 _FOUND_SCHEMA = "node long, root long, n_links long, may_repeat boolean"
 
 
@@ -93,6 +103,9 @@ class _Window(NamedTuple):
     copies: np.ndarray
     vectors: np.ndarray
 
+    def part(self, rows: slice) -> "_Window":
+        return _Window(*(values[rows] for values in self))
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, window: int = 256, miss_rate: float = 1e-4, seed: int = 42
@@ -119,9 +132,8 @@ def near_duplicate_vectors(
         count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
         passes = Passes.plan(count, width, threshold, window, miss_rate, seed, _usual_cosines(distinct, width))
 
-        pairs = _pair_windows(distinct, max(count, 1), passes, window, temporary)
-        suspects = _with_vectors(pairs.mapInArrow(partial(_screen_windows, passes), _SUSPECT_SCHEMA), distinct)
-        found = temporary(suspects.mapInArrow(partial(_compare_windows, passes, threshold), _FOUND_SCHEMA), "links")
+        suspects = _sorted(_suspects(distinct, passes, window, temporary).join(distinct, "node"))
+        found = temporary(suspects.mapInArrow(partial(_compare, passes, window, threshold), _FOUND_SCHEMA), "links")
         return materialize(_labelled(rows, distinct, found), "duplicates")
 
 
@@ -151,39 +163,43 @@ def _tolerance(differs: float, miss_rate: float) -> int:
     return int(np.count_nonzero(chances[::-1].cumsum() > miss_rate)) - 1
 
 
-def _pair_windows(vectors: DataFrame, count: int, passes: Passes, size: int, store: Materializer) -> DataFrame:
-    """`pass_no, window, other, left, right` for each two windows to compare; `right` is null after a pass's last."""
+def _suspects(distinct: DataFrame, passes: Passes, window: int, store: Materializer) -> DataFrame:
+    """The place of each vector in every stretch where its signature comes close to another one."""
+    vectors = distinct.select("node", "vector")
+    counts = vectors.mapInArrow(partial(_count_buckets, passes), _longs([*_BUCKET, "n"]))
+    blocks = F.ceil(F.sum("n") / (window * _WINDOWS_PER_BLOCK)).alias("blocks")
+    crowded = store(counts.groupBy(_BUCKET).agg(blocks).where("blocks > 1"), "crowded")
+    are_few = crowded.count() <= BROADCAST_BUCKETS
+
+    def screened(numbers: np.ndarray) -> DataFrame:
+        keys = vectors.mapInArrow(partial(_list_keys, passes, numbers), _longs(_KEYED))
+        keys = keys.withColumn("bucket", F.shiftright("key", KEY_BITS - passes.leading_bits))
+        if are_few:
+            keys = keys.join(F.broadcast(crowded), _BUCKET, "left")
+        else:
+            keys = join_salted(keys, crowded, _BUCKET, "node", "left")
+        ordered = _sorted(_in_stretches(keys).select(*_ORDER, *_SIGNATURE))
+        return store(ordered.mapInArrow(partial(_screen, passes, window), _longs(_ORDER)), "suspects")
+
+    at_once = np.array_split(np.arange(passes.count), math.ceil(passes.count / _PASSES_AT_ONCE))
+    return reduce(DataFrame.union, map(screened, at_once))
+
 
-    @F.arrow_udf("binary")
-    def signature(own: pa.Array) -> pa.Array:
-        packed = signatures(_scaled(own, passes.width), passes)
-        return pa.array(map(bytes, packed), pa.binary())
+def _in_stretches(keys: DataFrame) -> DataFrame:
+    """Give each row its stretch, or in a crowded bucket one for each two blocks `low, high` that include its own."""
+    block = F.ifnull(F.pmod(F.xxhash64("node"), "blocks"), F.lit(-1))
+    met = keys.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    stretch = F.when(F.col("blocks").isNull(), F.shiftright("bucket", _STRETCH_BITS)).otherwise(F.col("bucket"))
+    pair = {"low": F.least(block, "other"), "high": F.greatest(block, "other")}
+    return met.withColumns({"stretch": stretch, "block": block} | pair)
 
-    keys = vectors.select("node", "vector").mapInArrow(partial(_list_keys, passes), "pass_no long, key long, node long")
-    placed = number_in_order(keys, ["pass_no", "key", "node"], "place", store)
-    placed = placed.withColumn("window", whole_quotient((F.col("place") - 1) % count, F.lit(size)))
-    signed = store(vectors.select("node", signature("vector").alias("signature")), "signatures")
-    members = placed.select("pass_no", "window", "node").join(signed, "node").repartition("pass_no", "window")
-    members = members.groupBy("pass_no", "window").agg(F.collect_list(F.struct("node", "signature")).alias("left"))
 
-    leading = F.shiftright("key", KEY_BITS - passes.leading_bits)
-    ends = placed.groupBy("pass_no", "window").agg(F.min(leading).alias("first"), F.max(leading).alias("last"))
-    reaches = ends.groupBy("pass_no", F.col("first").alias("last")).agg(F.max("window").alias("reach"))
-    following = F.col("window") + 1
-    others = ends.join(reaches, ["pass_no", "last"], "left").select(
-        "pass_no", "window", F.explode(F.sequence(following, F.greatest(following, "reach"))).alias("other")
-    )
-    with_left = others.join(members, ["pass_no", "window"])
-    both = with_left.join(members.toDF("pass_no", "other", "right"), ["pass_no", "other"], "left")
-    return both.select("pass_no", "window", "other", "left", "right")
+def _sorted(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_STRETCH).sortWithinPartitions(_ORDER)
 
 
-def _with_vectors(suspects: DataFrame, vectors: DataFrame) -> DataFrame:
-    """`pass_no, left, right`: what is left of each two windows. `right` is empty where a window meets itself."""
-    member, meeting = F.struct("node", "copies", "vector"), ("pass_no", "window", "other")
-    left, right = (F.collect_list(F.when(F.col("is_right") == side, member)) for side in (False, True))
-    fetched = suspects.join(vectors, "node").repartition(*meeting)
-    return fetched.groupBy(*meeting).agg(left.alias("left"), right.alias("right")).drop("window", "other")
+def _longs(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
 
 def _scaled(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -219,52 +235,79 @@ def are_close(left: np.ndarray, right: np.ndarray, passes: Passes) -> np.ndarray
     return distances <= passes.tolerance
 
 
-def _list_keys(passes: Passes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    planes = passes.planes()
+def _count_buckets(passes: Passes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    leading_planes = passes.planes()[:, : passes.leading_bits]
     for batch in batches:
         vectors = _scaled(batch["vector"], passes.width)
         for number in range(passes.count):
-            keys = _sign_keys(vectors, planes[number : number + 1])[0]
-            yield pa.record_batch({"pass_no": np.full(len(keys), number), "key": keys, "node": batch["node"]})
+            buckets, sizes = np.unique(_sign_keys(vectors, leading_planes[[number]]), return_counts=True)
+            yield pa.record_batch({"pass_no": np.full(len(buckets), number), "bucket": buckets, "n": sizes})
+
+
+def _list_keys(passes: Passes, numbers: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    planes = passes.planes()
+    for batch in batches:
+        vectors = _scaled(batch["vector"], passes.width)
+        signed = np.ascontiguousarray(signatures(vectors, passes).view(np.int64).T)
+        for number in numbers:
+            keys = _sign_keys(vectors, planes[[number]])[0]
+            yield pa.record_batch([np.full(len(keys), number), keys, batch["node"], *signed], _KEYED)
 
 
-def _screen_windows(passes: Passes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-        nodes, signed = members.values.flatten()
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(signed)], signed), b"")[0].as_py()
-        return nodes.to_numpy(), np.frombuffer(joined, np.uint64).reshape(len(nodes), -1)
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows as one batch per stretch."""
 
-    def suspects(pass_no: int, window: int, other: int, left: tuple, right: tuple) -> pa.RecordBatch:
-        is_close = are_close(left[1], right[1], passes)
-        if window == other:
-            np.fill_diagonal(is_close, False)
-        sides = [left[0][is_close.any(axis=1)], right[0][is_close.any(axis=0) & (window != other)]]
-        is_right = np.repeat([False, True], list(map(len, sides)))
-        meeting = [np.full(len(is_right), number) for number in (pass_no, window, other)]
-        return pa.record_batch([*meeting, is_right, np.concatenate(sides)], _SUSPECT_COLUMNS)
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            names = np.column_stack(batch.select(_STRETCH).columns)
+            changes = np.flatnonzero(np.diff(names, axis=0).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+                yield names[start].tolist(), batch[start:stop]
 
-    for batch in batches:
-        found = []
-        for *numbers, left, right in zip(*batch.columns):
-            (pass_no, window, other), own = (number.as_py() for number in numbers), unpack(left)
-            if other == window + 1:
-                found.append(suspects(pass_no, window, window, own, own))
-            if right.is_valid:
-                found.append(suspects(pass_no, window, other, own, unpack(right)))
-        yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+    for _, own in groupby(pieces(), key=lambda piece: piece[0]):
+        yield pa.concat_batches([rows for _, rows in own])
 
 
-def _compare_windows(passes: Passes, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    leading_planes = passes.planes()[:, : passes.leading_bits]
+def _meetings(stretch: pa.RecordBatch, passes: Passes, size: int) -> Iterator[tuple[slice, slice]]:
+    """The pairs of windows to compare. Over all stretches of a pass, two rows of one bucket meet exactly once."""
 
-    def unpack(members: pa.ListScalar) -> _Window:
-        nodes, copies, vectors = members.values.flatten()
-        return _Window(nodes.to_numpy(), copies.to_numpy(), _scaled(vectors, passes.width))
+    def windows(start: int, stop: int) -> list[slice]:
+        return [slice(first, min(first + size, stop)) for first in range(start, stop, size)]
 
-    for batch in batches:
-        for number, left, right in zip(*batch.columns):
-            own = unpack(left)
-            yield from _verify(own, unpack(right) if len(right) else own, threshold, leading_planes, number.as_py())
+    (low, high), rows = (stretch[name][0].as_py() for name in ("low", "high")), len(stretch)
+    if low < high:
+        middle = stretch["block"].to_numpy().searchsorted(high)
+        yield from product(windows(0, middle), windows(middle, rows))
+        return
+    buckets = stretch["key"].to_numpy() >> (KEY_BITS - passes.leading_bits)
+    for own in windows(0, rows):
+        reach = max(min(own.stop + size, rows), buckets.searchsorted(buckets[own.stop - 1], side="right"))
+        yield from product([own], windows(own.start, reach))
+
+
+def _screen(passes: Passes, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stretch in _stretches(batches):
+        signed = np.column_stack(stretch.select(_SIGNATURE).columns).view(np.uint64)
+        is_suspect = np.zeros(len(stretch), bool)
+        for left, right in _meetings(stretch, passes, size):
+            is_close = are_close(signed[left], signed[right], passes)
+            if left == right:
+                np.fill_diagonal(is_close, False)
+            is_suspect[left] |= is_close.any(axis=1)
+            is_suspect[right] |= is_close.any(axis=0)
+        yield stretch.select(_ORDER).filter(is_suspect)
+
+
+def _compare(
+    passes: Passes, size: int, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    leading_planes = passes.planes()[:, : passes.leading_bits]
+    for stretch in _stretches(batches):
+        pass_no, vectors = stretch["pass_no"][0].as_py(), _scaled(stretch["vector"], passes.width)
+        members = _Window(stretch["node"].to_numpy(), stretch["copies"].to_numpy(), vectors)
+        for left, right in _meetings(stretch, passes, size):
+            own = members.part(left)
+            yield from _verify(own, own if left == right else members.part(right), threshold, leading_planes, pass_no)
 
 
 def _verify(

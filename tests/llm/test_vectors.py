@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from stocktide.llm import embedding_dedup
 from stocktide.llm.embedding_dedup import Passes, are_close, near_duplicate_vectors, signatures
 from stocktide.llm.top_k import top_inner_products
 from stocktide.llm.vectors import quantize
@@ -54,6 +55,15 @@ def test_few_passes_count_no_pair_twice_and_keep_their_recall(spark):
     assert sum(row.n_links for row in found) >= 0.9 * degrees.sum()
 
 
+@pytest.mark.parametrize("broadcast_buckets", [0, embedding_dedup.BROADCAST_BUCKETS])
+def test_crowded_buckets_meet_block_by_block(spark, many_small_tasks, monkeypatch, broadcast_buckets):
+    monkeypatch.setattr(embedding_dedup, "BROADCAST_BUCKETS", broadcast_buckets)
+    draw = np.random.default_rng(7)
+    vectors = np.vstack([draw.standard_normal((60, 16)), 1 + 0.2 * draw.standard_normal((200, 16))])
+    found = near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), DOUBLES), window=8)
+    assert [row.n_links for row in sorted(found.collect())] == plain_links(vectors).sum(axis=1).tolist()
+
+
 def test_scale_length_and_repeated_rows_do_not_keep_vectors_apart(spark):
     rows = [(1, [1e300, 0.0]), (2, [1e-300]), (2, [1e-300]), (3, [-1.0, -0.0])]
     found = near_duplicate_vectors(frame(spark, rows, DOUBLES)).collect()
