@@ -34,6 +34,8 @@ def survey(file: pa.NativeFile, start: int, end: int, verbatim: bool, record_byt
     The header and the records that `csv_records` skips are not counted.
     """
     first = _line_start(file, start, end)
+    # The first line belongs to the first range, even if that ends within the byte-order mark.
+    end = end if start else max(end, first + 1)
     last = first if first >= end else _line_start(file, end, min(end + record_bytes, file.size()))
     text = np.frombuffer(file.read_at(last - first, first), np.uint8)
     bounds = np.unique(np.concatenate([[0], np.flatnonzero(_is_line_end(text)) + 1, [len(text)]]))
