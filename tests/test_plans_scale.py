@@ -2,10 +2,12 @@
 
 import re
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from stocktide.functions.draws import large_number, number_below
 from stocktide.operators import partitioning, synthesis
 from stocktide.operators.activity import daily_activity
 from stocktide.operators.features import feature_table, model_features
@@ -82,6 +84,19 @@ def test_augmentation_has_only_equi_joins_and_forces_no_broadcast(spark, small_d
     assert by_group_alone and not any("row_no" in stage for stage in by_group_alone)
 
 
+def test_synthetic_rows_are_not_broadcast_however_few_days_they_expand_from(spark, small_dir, capsys):
+    augment.augment_history(raw_requisitions(spark, small_dir), AugmentSettings(curve="replay")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_draws_in_longs_equal_the_remainders_of_the_decimal_draws(spark):
+    bounds = [1, 7, 2**31, 2**42 - 1, 2**42, 2**42 + 1, 2**63 - 1, 2**63, 10**30]
+    slots = spark.range(200).crossJoin(spark.createDataFrame([(Decimal(n),) for n in bounds], "bound decimal(38, 0)"))
+    drawn = slots.select("bound", large_number(1, "item", "id"), number_below(F.col("bound"), 1, "item", "id"))
+    assert all(int(whole) % int(bound) == rest for bound, whole, rest in drawn.collect())
+
+
 def test_materials_are_picked_out_only_after_the_daily_sum(spark, small_dir, plan_of):
     plan = plan_of(material_days(requisitions(spark, small_dir), only=spark.range(5).toDF("material")))
     stages = nodes_between(plan, "Exchange", "Exchange|FileScan|Range")
