@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.draws import large_number
+from stocktide.functions.draws import number_below
 from stocktide.operators import activity, diffusion, profiles, sampling, synthesis
 from stocktide.operators.cleaning import clean_ledger, resolve_columns
 from stocktide.operators.partitioning import expand_counts, join_on_keys, spread
@@ -121,7 +121,8 @@ def sample_weighted_items(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = activity.backfill_plan(activity.ledger_profile(activity.daily_activity(clean_ledger(raw), ())), settings)
     orders = population.with_line(plan.select(F.explode(F.lit(weightings)).alias("weighting"), "target_rows"))
     slots = expand_counts(orders, ["weighting"], "target_rows", "draw_no")
-    return population.sample_weighted(slots, large_number(settings.seed, "item", "weighting", "draw_no"))
+    draw = number_below(F.col(sampling.LINE_LENGTH), settings.seed, "item", "weighting", "draw_no")
+    return population.sample_weighted(slots, draw)
 
 
 def approx_frequent_materials(spark: SparkSession, data_dir: str) -> DataFrame:

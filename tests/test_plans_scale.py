@@ -11,9 +11,10 @@ from stocktide.functions.draws import large_number, number_below
 from stocktide.operators import partitioning, synthesis
 from stocktide.operators.activity import daily_activity
 from stocktide.operators.features import feature_table, model_features
+from stocktide.operators.sampling import Population
 from stocktide.operators.series import CHUNK_DAYS, daily_panel, ledger_last_day, material_days
 from stocktide.plans import augment, backtest, evaluation, forecast
-from stocktide.queries import baselines, series
+from stocktide.queries import augmentation, baselines, series
 from stocktide.session import session_settings
 from stocktide.settings import ACTUAL, AugmentSettings
 from stocktide.sources.blocks import read_blocks
@@ -90,6 +91,26 @@ def test_synthetic_rows_are_not_broadcast_however_few_days_they_expand_from(spar
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        augmentation.sample_weighted_items,
+    ],
+)
+def test_drawing_items_broadcasts_nothing(spark, awkward_dir, capsys, monkeypatch, query):
+    sample_weighted = Population.sample_weighted
+
+    def explain_and_stop(*arguments):
+        sample_weighted(*arguments).explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(Population, "sample_weighted", explain_and_stop)
+    with pytest.raises(InterruptedError):
+        query(spark, awkward_dir)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_draws_in_longs_equal_the_remainders_of_the_decimal_draws(spark):
     bounds = [1, 7, 2**31, 2**42 - 1, 2**42, 2**42 + 1, 2**63 - 1, 2**63, 10**30]
     slots = spark.range(200).crossJoin(spark.createDataFrame([(Decimal(n),) for n in bounds], "bound decimal(38, 0)"))
