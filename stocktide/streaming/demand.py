@@ -108,9 +108,12 @@ class LivePlanBreaches(_LiveDays):
         if self.totals.last_label() == label:
             return
         keys, excess = list(self.keys), F.col("actual_qty") - F.col("recommended_qty")
-        planned = temporary(daily_totals(batch).join(self.plan, keys, "left_semi"), "planned-days")
+        # Runs of days compress so well that the planner, going by file sizes, would broadcast millions of them.
+        plan = self.plan.hint("merge")
+        planned = temporary(daily_totals(batch).join(plan, keys, "left_semi"), "planned-days")
         totals = temporary(combine_daily_totals(with_stored(self.totals, planned)), "totals")
-        changed = totals.join(planned, keys, "left_semi").select(*keys, F.col("qty").alias("actual_qty"), "n_rows")
-        breaches = self.plan.join(changed, keys).where(excess > 0).withColumn("excess_qty", excess)
+        actual = totals.select(*keys, F.col("qty").alias("actual_qty"), "n_rows")
+        changed = actual.join(planned.hint("merge"), keys, "left_semi")
+        breaches = plan.join(changed, keys).where(excess > 0).withColumn("excess_qty", excess)
         self.table.upsert(breaches, planned, keys)
         self.totals.write(totals, label)
