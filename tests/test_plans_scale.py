@@ -96,6 +96,7 @@ def test_synthetic_rows_are_not_broadcast_however_few_days_they_expand_from(spar
     [
         augmentation.sample_weighted_items,
         augmentation.synthetic_fidelity,
+        augmentation.provenance_totals,
     ],
 )
 def test_drawing_items_broadcasts_nothing(spark, awkward_dir, capsys, monkeypatch, query):
