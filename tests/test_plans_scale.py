@@ -14,7 +14,7 @@ from stocktide.operators.features import feature_table, model_features
 from stocktide.operators.sampling import Population
 from stocktide.operators.series import CHUNK_DAYS, daily_panel, ledger_last_day, material_days
 from stocktide.plans import augment, backtest, evaluation, forecast
-from stocktide.queries import augmentation, baselines, series
+from stocktide.queries import augmentation, baselines, planning, series
 from stocktide.session import session_settings
 from stocktide.settings import ACTUAL, AugmentSettings
 from stocktide.sources.blocks import read_blocks
@@ -97,6 +97,7 @@ def test_synthetic_rows_are_not_broadcast_however_few_days_they_expand_from(spar
         augmentation.sample_weighted_items,
         augmentation.synthetic_fidelity,
         augmentation.provenance_totals,
+        planning.augmentation_benefit,
     ],
 )
 def test_drawing_items_broadcasts_nothing(spark, awkward_dir, capsys, monkeypatch, query):
