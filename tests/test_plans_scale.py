@@ -98,6 +98,7 @@ def test_synthetic_rows_are_not_broadcast_however_few_days_they_expand_from(spar
         augmentation.synthetic_fidelity,
         augmentation.provenance_totals,
         planning.augmentation_benefit,
+        planning.forecast_from_augmented,
     ],
 )
 def test_drawing_items_broadcasts_nothing(spark, awkward_dir, capsys, monkeypatch, query):
