@@ -72,6 +72,11 @@ def test_three_presets_take_two_fits(spark, small_dir, plan_of):
     assert plan_of(evaluation.compare_settings(material_days(requisitions(spark, small_dir)))).count("fit_trees(") == 2
 
 
+def test_the_presets_models_never_leave_the_python_worker(spark, small_dir, plan_of):
+    plan = plan_of(evaluation.compare_settings(material_days(requisitions(spark, small_dir))))
+    assert plan.count("ArrowEvalPython") == 1 and "predict_days" not in plan
+
+
 @pytest.mark.parametrize("query", [series.model_features, series.next_step_features, baselines.baseline_forecast_daily])
 def test_features_and_baselines_need_neither_python_nor_a_join(spark, small_dir, plan_of, query):
     assert not re.search("Python|Arrow|Join", plan_of(query(spark, small_dir)))
