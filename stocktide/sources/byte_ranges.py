@@ -73,6 +73,11 @@ class Stores(dict):
         system, root = self[store]
         return system.open_input_file(root + path)
 
+    def create(self, address: str) -> pa.NativeFile:
+        store, path = _ADDRESS.fullmatch(address).groups()
+        system, root = self[store]
+        return system.open_output_stream(root + path, compression=None)
+
     def files_at(self, address: str) -> list[ByteRange]:
         """The file at an address, or all files below it, each as one range."""
         store, path = _ADDRESS.fullmatch(address).groups()
