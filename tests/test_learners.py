@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from stocktide.learners import boosting, denoising
+from stocktide.learners import boosting, denoising, trees
 from stocktide.settings import BACKTEST_TREES, DiffusionSettings, TreeSettings
 
 SMALL_TREES = TreeSettings(n_trees=40, max_depth=4, max_leaves=7)
@@ -114,6 +114,41 @@ def test_a_model_is_the_same_alone_and_among_others():
         assert all(map(np.array_equal, together, fit(inputs[number], targets[number])))
 
 
+def test_cuts_that_repeat_another_or_cannot_fill_a_leaf_are_not_scored(monkeypatch):
+    (x, y), best_splits, scored = demand(7), trees._best_splits, []
+    monkeypatch.setattr(trees, "_best_splits", lambda sums, *rest: scored.append(len(sums)) or best_splits(sums, *rest))
+    stump, rare = TreeSettings(n_trees=1, max_depth=1, max_leaves=2), np.maximum(np.arange(400, dtype="f4") - 384, 0)
+    plain, widened = fit(x, y, stump), fit(np.column_stack([x, 2 * x[:, 2], rare]), y, stump)
+    assert all(map(np.array_equal, plain, widened))
+    assert scored[1] == scored[0] + 2
+
+
+@pytest.mark.parametrize("n_rows", [63, 64, 65, 255, 256, 257])
+def test_trees_are_right_with_rare_categories_and_around_a_whole_word_of_rows(n_rows):
+    (x, y), settings = demand(n_rows, n_rows), TreeSettings(n_trees=4, max_depth=8, max_leaves=9)
+    x[::3, 0] = 4 + np.arange(len(x[::3])) % 9
+    y += np.random.default_rng(0).uniform(0, 0.5, n_rows) + 9 * (x[:, 0] > 3)
+    assert boosting.predict(fit(x, y, settings), x) == pytest.approx(plain_boosting(x, y, settings), rel=1e-5)
+
+
+def test_a_series_whose_inputs_never_vary_gets_no_trees():
+    x, y = demand(8)
+    assert len(fit(np.zeros_like(x), y).roots) == 0
+
+
+def test_a_very_long_series_is_not_grown_with_ordinary_ones(monkeypatch):
+    groups = []
+
+    def recorded(binned, settings):
+        groups.append([len(series.bins) for series in binned])
+        return trees.Grower(binned, settings)
+
+    monkeypatch.setattr(boosting, "Grower", recorded)
+    inputs, targets = zip(demand(0, 100), demand(1, 70_000), demand(2, 1200))
+    forests = fit_all(inputs, targets, replace(SMALL_TREES, n_trees=2))
+    assert groups == [[100, 1200], [70_000]] and [len(forest.roots) for forest in forests] == [2, 2, 2]
+
+
 def test_predictions_scale_with_the_unit_of_measure():
     x, y = demand(5)
     for unit in (2.0**-30, 2.0**200):
