@@ -11,13 +11,14 @@ from typing import NamedTuple
 import numpy as np
 
 from stocktide.learners.batches import padded, starts
+from stocktide.learners.row_sets import as_flags, as_sets
 from stocktide.learners.trees import CATEGORY, PULL, PULL_RANGE, Binned, Grower, number_bins
 from stocktide.settings import TreeSettings
 
 LOCKSTEP_SERIES = 50  # Few enough for their rows and histograms to stay in the processor's cache.
 ORDINARY_ROWS = 2048  # Longer series are grown in smaller groups.
 MIN_LEAF_HESSIAN = 1e-3
-_LEAF_FEATURE = CATEGORY + 1
+LEAF_FEATURE = CATEGORY + 1
 
 
 class Forest(NamedTuple):
@@ -54,15 +55,9 @@ def fit_forests(
 
 
 def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
-    """Walk every row of `x` down all trees at once."""
-    node = np.broadcast_to(forest.roots, (len(x), forest.roots.shape[-1]))
-    row_start = np.arange(len(x))[:, None] * x.shape[1]
-    for _ in range(forest.depth):
-        feature, threshold = forest.feature.take(node), forest.threshold.take(node)
-        seen = x.take(row_start + feature)
-        node = forest.child.take(node).astype(np.intp)
-        node += (seen > threshold) | ((feature == CATEGORY) & (seen < threshold))
-    return forest.mean * np.exp(forest.value.take(node).sum(axis=1, dtype=np.float64))
+    """Send every row of `x` down all trees at once."""
+    values = _values_by_set(forest, x) if forest.roots.ndim == 1 else _values_by_row(forest, x)
+    return forest.mean * np.exp(values.sum(axis=1, dtype=np.float64))
 
 
 def side_by_side(forests: list[Forest]) -> Forest:
@@ -72,13 +67,44 @@ def side_by_side(forests: list[Forest]) -> Forest:
         mean=np.array([forest.mean for forest in forests]),
         depth=max(forest.depth for forest in forests),
         roots=padded([forest.roots + offset for forest, offset in zip(forests, offsets)]),
-        feature=np.concatenate([np.int8([_LEAF_FEATURE]), *(forest.feature for forest in forests)]),
+        feature=np.concatenate([np.int8([LEAF_FEATURE]), *(forest.feature for forest in forests)]),
         threshold=np.concatenate([np.float32([np.inf]), *(forest.threshold for forest in forests)]),
         child=np.concatenate([[0], *(forest.child + offset for forest, offset in zip(forests, offsets))]),
         value=np.concatenate([np.float32([0]), *(forest.value for forest in forests)]),
     )
 
 
+def _values_by_set(forest: Forest, x: np.ndarray) -> np.ndarray:
+    """Each row's value in each tree. Trees share few distinct tests, so each is made once, giving a set of rows."""
+    keys = forest.feature.astype(np.int64) << 32 | forest.threshold.view(np.uint32)
+    tests, test_of = np.unique(keys, return_inverse=True)
+    feature, threshold = tests >> 32, tests.astype(np.uint32).view(np.float32)
+    sent_right = as_sets(_goes_right(x.T[feature], feature[:, None], threshold[:, None]), len(x))
+    n_trees, nodes = len(forest.roots), forest.roots[None]
+    rows = np.invert(np.zeros((1, n_trees, sent_right.shape[1]), sent_right.dtype))
+    turns = np.zeros((n_trees, len(x)), np.min_scalar_type(1 << forest.depth))
+    for depth in range(forest.depth):
+        right, left_child = rows & sent_right.take(test_of[nodes], axis=0), forest.child.take(nodes)
+        turns += as_flags(np.bitwise_or.reduce(right))[:, : len(x)] * turns.dtype.type(1 << depth)
+        nodes = np.concatenate([left_child, left_child + (left_child != nodes)])
+        rows = np.concatenate([rows ^ right, right])
+    values = forest.value.take(nodes.T).take(turns + np.arange(n_trees)[:, None] * len(nodes))
+    return np.ascontiguousarray(values.T)
+
+
+def _values_by_row(forests: Forest, x: np.ndarray) -> np.ndarray:
+    """Each row's value in each tree of its own forest, among forests `side_by_side`."""
+    node, row_start = forests.roots, np.arange(len(x))[:, None] * x.shape[1]
+    for _ in range(forests.depth):
+        feature, threshold = forests.feature.take(node), forests.threshold.take(node)
+        node = forests.child.take(node) + _goes_right(x.take(row_start + feature), feature, threshold)
+    return forests.value.take(node)
+
+
+def _goes_right(seen: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    return (seen > threshold) | ((feature == CATEGORY) & (seen < threshold))
+
+
 def _of_like_length(n_rows: dict[int, int]) -> Iterator[np.ndarray]:
     """Groups of series to grow together. A set of rows has room for the longest series of its group."""
     ranked = sorted(n_rows, key=n_rows.get)
@@ -123,7 +149,7 @@ def _flatten(mean: float, binned: Binned, split: np.ndarray, cut: np.ndarray, va
         mean=mean,
         depth=int(place.max(initial=1)).bit_length() - 1,
         roots=np.flatnonzero(place == 1).astype(np.int32),
-        feature=np.where(inner, binned.feature[cut], _LEAF_FEATURE).astype(np.int8),
+        feature=np.where(inner, binned.feature[cut], LEAF_FEATURE).astype(np.int8),
         threshold=np.where(inner, binned.threshold[cut], np.inf).astype(np.float32),
         child=number[tree, np.where(inner, 2 * place, place)],
         value=np.where(inner, 0, value[used]),

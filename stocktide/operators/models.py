@@ -29,7 +29,7 @@ MODEL_TYPE = """struct<
 _NODE_ARRAYS = ("roots", "feature", "threshold", "child", "value")
 _MATRIX_COLUMNS = ("day_class", *CALENDAR_INPUTS, *HISTORY_INPUTS)
 _UNSEEN_CLASS = -1
-_WALKED_ROWS = 128  # A walk holds a node per row and tree, so a long series is predicted in pieces.
+_WALKED_ROWS = 1024  # A walk holds a node per row and tree, so a long series is predicted in pieces.
 
 
 def pack_series(features: DataFrame, **parts: Column) -> DataFrame:

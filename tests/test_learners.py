@@ -149,6 +149,17 @@ def test_a_very_long_series_is_not_grown_with_ordinary_ones(monkeypatch):
     assert groups == [[100, 1200], [70_000]] and [len(forest.roots) for forest in forests] == [2, 2, 2]
 
 
+def test_predicting_makes_each_distinct_test_once_and_equals_the_walk_row_by_row(monkeypatch):
+    (x, y), goes_right, compared = demand(9), boosting._goes_right, []
+    forest, unseen = fit(x, y, replace(BACKTEST_TREES, n_trees=200)), demand(10, 130)[0]
+    unseen[:3] = [[-1, 0, 0, 0], [1, np.inf, -np.inf, 2], [2, np.nan, np.nan, 3]]
+    walked = boosting.predict(boosting.side_by_side([forest] * len(unseen)), unseen)
+    monkeypatch.setattr(boosting, "_goes_right", lambda *test: compared.append(test[0].size) or goes_right(*test))
+    assert np.array_equal(boosting.predict(forest, unseen), walked)
+    assert sum(compared) == len(unseen) * len(set(zip(forest.feature, forest.threshold)))
+    assert len(boosting.predict(forest, unseen[:0])) == 0
+
+
 def test_predictions_scale_with_the_unit_of_measure():
     x, y = demand(5)
     for unit in (2.0**-30, 2.0**200):
