@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.arrays import array_mean
+from stocktide.functions.numbers import whole_quotient
 from stocktide.functions.policy import not_negative
 from stocktide.learners import boosting
 from stocktide.learners.batches import as_lists, per_row
@@ -138,13 +139,15 @@ def score_series(features: DataFrame, models: DataFrame) -> DataFrame:
 
 def input_usage(models: DataFrame) -> DataFrame:
     """Per material and input of a model table, how many splits use it and which share of the model's splits that is."""
-    split_inputs = F.filter("model.feature", lambda _, node: F.get("model.child", node) != node)
-    uses = F.size(F.filter("split_inputs", lambda used: used == F.col("position"))).cast("long")
+    # A tree has one leaf more than it has splits, and every leaf is stored with the same input.
+    all_splits = whole_quotient(F.size("model.feature") - F.size("model.roots"), F.lit(2))
+    leaves = F.when(F.col("position") == boosting.LEAF_FEATURE, F.size("feature") - F.col("all_splits")).otherwise(0)
+    uses = F.size("feature") - F.size(F.array_remove("feature", F.col("position").cast("tinyint"))) - leaves
     return (
-        models.select("material", split_inputs.alias("split_inputs"))
+        models.select("material", "model.feature", all_splits.alias("all_splits"))
         .select("*", F.posexplode(F.lit(list(_MATRIX_COLUMNS))).alias("position", "input"))
         .withColumn("n_splits", uses)
-        .select("material", "input", "n_splits", F.try_divide("n_splits", F.size("split_inputs")).alias("split_share"))
+        .select("material", "input", "n_splits", F.try_divide("n_splits", "all_splits").alias("split_share"))
     )
 
 
