@@ -16,7 +16,7 @@ from stocktide.operators.series import CHUNK_DAYS, daily_panel, ledger_last_day,
 from stocktide.plans import augment, backtest, evaluation, forecast
 from stocktide.queries import augmentation, baselines, planning, series
 from stocktide.session import session_settings
-from stocktide.settings import ACTUAL, AugmentSettings
+from stocktide.settings import ACTUAL, SYNTHETIC, AugmentSettings
 from stocktide.sources.blocks import read_blocks
 from stocktide.sources.reports import write_table
 from stocktide.sources.tables import raw_requisitions, requisitions
@@ -120,6 +120,15 @@ def test_drawing_items_broadcasts_nothing(spark, awkward_dir, capsys, monkeypatc
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fidelity_broadcasts_neither_items_nor_groups(spark, capsys):
+    rows = ledger_of(spark, (1, date(2024, 1, 1), [1, 2], "A"), (2, date(2024, 1, 1), [3], None))
+    augmented = synthesis.union_history(synthesis.tag_provenance(rows, SYNTHETIC), rows)
+    fidelity = synthesis.synthetic_fidelity(augmented, ["item_class"], "material")
+    fidelity.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(fidelity.select("n_rows", "mix_distance")) == [(1, 0.0), (1, 0.0), (2, 0.0), (2, 0.0)]
+
+
 def test_draws_in_longs_equal_the_remainders_of_the_decimal_draws(spark):
     bounds = [1, 7, 2**31, 2**42 - 1, 2**42, 2**42 + 1, 2**63 - 1, 2**63, 10**30]
     slots = spark.range(200).crossJoin(spark.createDataFrame([(Decimal(n),) for n in bounds], "bound decimal(38, 0)"))
