@@ -37,7 +37,7 @@ def provenance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = sampling.item_weights(raw, resolve_columns(raw.columns).details)
     site_weights = weights.groupBy(*SITE).agg(F.sum("id_weight").alias("weight"))
     counts = synthesis.provenance_totals(augment.augment_history(raw), SITE)
-    sites = materialize(join_on_keys(counts, site_weights, SITE), "site-totals")
+    sites = materialize(join_on_keys(counts, site_weights.hint("merge"), SITE), "site-totals")
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.drop(*SITE).columns]
     return _with_scopes(
         sites.withColumn("expected_share", sampling.weight_shares(sites, "weight")).drop("weight"),

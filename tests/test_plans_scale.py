@@ -129,6 +129,13 @@ def test_fidelity_broadcasts_neither_items_nor_groups(spark, capsys):
     assert rows_of(fidelity.select("n_rows", "mix_distance")) == [(1, 0.0), (1, 0.0), (2, 0.0), (2, 0.0)]
 
 
+def test_site_totals_meet_their_weights_without_a_broadcast(spark, empty_dir, capsys, monkeypatch):
+    monkeypatch.setattr(augmentation, "materialize", lambda table, purpose: table.explain() or table)
+    augmentation.provenance_totals(spark, empty_dir)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_draws_in_longs_equal_the_remainders_of_the_decimal_draws(spark):
     bounds = [1, 7, 2**31, 2**42 - 1, 2**42, 2**42 + 1, 2**63 - 1, 2**63, 10**30]
     slots = spark.range(200).crossJoin(spark.createDataFrame([(Decimal(n),) for n in bounds], "bound decimal(38, 0)"))
