@@ -136,6 +136,13 @@ def test_site_totals_meet_their_weights_without_a_broadcast(spark, empty_dir, ca
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_the_benefit_of_augmenting_broadcasts_neither_materials_nor_errors(spark, empty_dir, capsys):
+    planning.augmentation_benefit(spark, empty_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan
+    assert all("Aggregate" in nodes for nodes in nodes_between(plan, "LeftSemi", "Exchange")) and "LeftSemi" in plan
+
+
 def test_draws_in_longs_equal_the_remainders_of_the_decimal_draws(spark):
     bounds = [1, 7, 2**31, 2**42 - 1, 2**42, 2**42 + 1, 2**63 - 1, 2**63, 10**30]
     slots = spark.range(200).crossJoin(spark.createDataFrame([(Decimal(n),) for n in bounds], "bound decimal(38, 0)"))
