@@ -13,7 +13,7 @@ from stocktide.operators.activity import daily_activity
 from stocktide.operators.features import feature_table, model_features
 from stocktide.operators.sampling import Population
 from stocktide.operators.series import CHUNK_DAYS, daily_panel, ledger_last_day, material_days
-from stocktide.plans import augment, backtest, evaluation, forecast
+from stocktide.plans import augment, backtest, chains, evaluation, forecast
 from stocktide.queries import augmentation, baselines, planning, series
 from stocktide.session import session_settings
 from stocktide.settings import ACTUAL, SYNTHETIC, AugmentSettings
@@ -143,6 +143,15 @@ def test_the_benefit_of_augmenting_broadcasts_neither_materials_nor_errors(spark
     assert all("Aggregate" in nodes for nodes in nodes_between(plan, "LeftSemi", "Exchange")) and "LeftSemi" in plan
 
 
+def test_real_materials_are_picked_without_a_broadcast_or_a_further_shuffle_of_days(
+    spark, empty_dir, capsys, monkeypatch
+):
+    monkeypatch.setattr(chains, "publish_forecast", lambda days, output: {forecast.DAILY_TABLE: days})
+    planning.forecast_from_augmented(spark, empty_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") == 3
+
+
 def test_draws_in_longs_equal_the_remainders_of_the_decimal_draws(spark):
     bounds = [1, 7, 2**31, 2**42 - 1, 2**42, 2**42 + 1, 2**63 - 1, 2**63, 10**30]
     slots = spark.range(200).crossJoin(spark.createDataFrame([(Decimal(n),) for n in bounds], "bound decimal(38, 0)"))
