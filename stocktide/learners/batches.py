@@ -24,6 +24,11 @@ def starts(sizes: np.ndarray) -> np.ndarray:
     return sizes.cumsum() - sizes
 
 
+def picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]` for places that are known to exist, which saves checking each one."""
+    return values.take(places, axis=0, mode="clip")
+
+
 def padded(rows: list[np.ndarray]) -> np.ndarray:
     """Rows of whole numbers as a matrix, filled up with zeros."""
     matrix = np.zeros((len(rows), max(map(len, rows))), np.intp)

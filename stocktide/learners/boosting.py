@@ -10,12 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stocktide.learners.batches import padded, starts
+from stocktide.learners.batches import padded, picked, starts
 from stocktide.learners.row_sets import as_flags, as_sets
 from stocktide.learners.trees import CATEGORY, PULL, PULL_RANGE, Binned, Grower, number_bins
 from stocktide.settings import TreeSettings
 
-LOCKSTEP_SERIES = 50  # Few enough for their rows and histograms to stay in the processor's cache.
+LOCKSTEP_SERIES = 100  # Enough to share the cost of each NumPy call; more gain nothing, as they outgrow the cache.
 ORDINARY_ROWS = 2048  # Longer series are grown in smaller groups.
 MIN_LEAF_HESSIAN = 1e-3
 LEAF_FEATURE = CATEGORY + 1
@@ -134,7 +134,7 @@ def _boost(grower: Grower, y: np.ndarray, settings: TreeSettings) -> list[np.nda
         trees = grower.grow(pulls.view(np.int64), MIN_LEAF_HESSIAN * scale)
         newton_step = -trees.total["gradient"] / np.maximum(trees.total["hessian"], 1)
         value = (settings.learning_rate * newton_step * trees.split[:, [1]]).astype(np.float32)
-        score += value.take(trees.leaf)
+        score += picked(value.ravel().astype(np.float64), trees.leaf)
         grown.append((trees.split, trees.cut, value))
     return [np.stack(part, axis=1) for part in zip(*grown)]
 

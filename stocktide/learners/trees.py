@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stocktide.learners.batches import starts
+from stocktide.learners.batches import picked, starts
 from stocktide.learners.row_sets import as_flags, as_sets
 from stocktide.settings import TreeSettings
 
@@ -117,7 +117,7 @@ class Grower:
             left_sums = np.concatenate([left_sums[of_parents] - small_sums, small_sums[of_growing]])
             left_rows = np.concatenate([left_rows[of_parents] - small_rows, small_rows[of_growing]])
         split = _best_first(gains, self.settings.max_leaves)
-        leaf = _kept_ancestors(split).ravel()[self.first_places + last_place[self.is_row]]
+        leaf = picked(_kept_ancestors(split).ravel(), self.first_places + last_place[self.is_row])
         return Trees(split, cuts, totals.view(PULL), leaf)
 
     def _lay_out_cells(self, binned: list[Binned]) -> None:
@@ -141,7 +141,7 @@ class Grower:
 
     def _sort_root_cells(self) -> None:
         """List the roots' rows cell by cell, but for each input's fullest cell, which mostly holds the idle days."""
-        cells = (self.cells + self.first_cells.repeat(self.n_rows)).ravel()
+        cells = (self.cells + self.first_cells.repeat(self.n_rows)).ravel().astype(np.min_scalar_type(len(self.cut)))
         counts = np.bincount(cells, minlength=len(self.cut))
         self.root_inputs = np.append(0, (self.last_cells + 1 + self.first_cells[:, None]).ravel()[:-1])
         self.fullest = self.root_inputs + [own.argmax() for own in np.split(counts, self.root_inputs[1:])]
@@ -156,7 +156,7 @@ class Grower:
     def _root_left_sums(self, pulls: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Per root and cell, the summed pull of the rows that the cell's cut sends left."""
         sums = np.zeros(len(self.cut), np.int64)
-        sums[self.listed_cells] = np.add.reduceat(pulls[self.listed_rows], self.listed_starts)
+        sums[self.listed_cells] = np.add.reduceat(picked(pulls, self.listed_rows), self.listed_starts)
         sums[self.fullest] = totals.repeat(len(self.cells)) - np.add.reduceat(sums, self.root_inputs)
         return _accumulated(sums, totals, *self.root_breaks)
 
@@ -175,10 +175,10 @@ class Grower:
         flags, width, size = as_flags(level.rows), self.width[level.series], level.size.astype(np.intp)
         rows, first_cells = np.flatnonzero(flags.view(bool)), starts(width)
         rows += (self.first_rows[level.series] - np.arange(0, flags.size, flags.shape[1])).repeat(size)
-        own_first, own_pulls, one = first_cells.repeat(size), pulls[rows], level.size.dtype.type(1)
+        own_first, own_pulls, one = first_cells.repeat(size), picked(pulls, rows), level.size.dtype.type(1)
         sums, counts = (np.zeros(first_cells[-1] + width[-1], kind) for kind in (np.int64, one.dtype))
         for of_input in self.cells:
-            cells = own_first + of_input.take(rows)
+            cells = own_first + picked(of_input, rows)
             np.add.at(sums, cells, own_pulls)
             np.add.at(counts, cells, one)
         breaks = self._breaks(level.series, first_cells)
@@ -214,7 +214,8 @@ def _usable_cuts(series: Binned, min_rows: int, longest: int) -> tuple[np.ndarra
         for some in np.array_split(cuts, 1 + len(cuts) * len(bins) // _COMPARED_AT_ONCE):
             sets.append(as_sets(bins == some if feature == CATEGORY else bins <= some, longest))
     sets = np.concatenate(sets)
-    firsts = np.sort(np.unique(sets.view(f"V{sets[0].nbytes}").ravel(), return_index=True)[1])
+    keys = sets.view(f"V{sets[0].nbytes}").ravel().tolist()
+    firsts = np.sort([*{key: cut for cut, key in reversed([*enumerate(keys)])}.values()])
     n_left = np.bitwise_count(sets[firsts]).sum(axis=1, dtype=np.intp)
     usable = firsts[np.minimum(n_left, len(series.bins) - n_left) >= min_rows]
     return usable, sets[usable]

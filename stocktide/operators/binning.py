@@ -3,9 +3,12 @@
 An input's distinct values are counted cumulatively, and a bin ends wherever that running count passes another equal
 share of the rows. A value is never divided, so the zeros of an intermittent series fill one bin however many they are.
 The series is already one row, bounded by the calendar, so this takes no shuffle.
+
+The steps work on whole arrays. A fold would copy all the borders found so far for every further value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,20 +30,31 @@ def bin_borders(values: Column, max_bins: int) -> Column:
     A share is at least `MIN_BIN_ROWS` values. An array that is empty or constant has no borders.
     """
 
-    def count(seen: Column, value: Column) -> Column:
-        shares = whole_quotient(seen["rows"] * max_bins, seen["whole"])
-        closes = (value > seen["last"]) & (shares > seen["shares"])
-        border = (seen["last"] / 2 + value / 2).cast("float")
-        closed = _tally(seen["whole"], seen["rows"] + 1, value, shares, F.array_append(seen["borders"], border))
-        still_open = _tally(seen["whole"], seen["rows"] + 1, value, seen["shares"], seen["borders"])
-        return F.when(closes, closed).otherwise(still_open)
+    def rises(ordered: Column) -> Column:
+        later = F.slice(ordered, 2, F.size(ordered))
+        midpoints = F.zip_with(ordered, later, lambda low, high: F.when(high > low, (low / 2 + high / 2).cast("float")))
+        counted = F.array_compact(F.transform(midpoints, _with_rows_below))
+        # The size comes as an array, as Spark cannot plan a UDF whose argument has one lambda use another's variable.
+        whole = F.greatest(F.size(ordered), F.lit(MIN_BIN_ROWS * max_bins))
+        return F.struct(counted.alias("rises"), whole.alias("whole"))
+
+    def in_shares(found: Column) -> Column:
+        wholes = F.array_repeat(found["whole"], F.size(found["rises"]))
+        shares = F.zip_with(found["rises"]["rows"], wholes, lambda rows, whole: whole_quotient(rows * max_bins, whole))
+        return F.struct(found["rises"]["border"].alias("borders"), shares.alias("shares"))
+
+    def closing(found: Column) -> Column:
+        earlier = F.array_prepend(found["shares"], F.lit(0).cast("long"))
+        closes = F.zip_with(found["shares"], earlier, lambda shares, before: shares > before)
+        return F.array_compact(F.zip_with(closes, found["borders"], lambda is_new, border: F.when(is_new, border)))
+
+    return _through(F.sort_array(values), rises, in_shares, closing)
+
 
-    # The size travels in the tally, as Spark cannot plan a UDF whose argument has one lambda use another's variable.
-    whole, none = F.greatest(F.size(values), F.lit(MIN_BIN_ROWS * max_bins)), F.lit(0).cast("long")
-    start = _tally(whole, none, F.lit(None).cast("float"), none, F.array().cast("array<float>"))
-    return F.aggregate(F.sort_array(values), start, count)["borders"]
+def _with_rows_below(border: Column, position: Column) -> Column:
+    return F.when(border.isNotNull(), F.struct(border.alias("border"), (position + 1).cast("long").alias("rows")))
 
 
-def _tally(*fields: Column) -> Column:
-    names = ("whole", "rows", "last", "shares", "borders")
-    return F.struct(*(field.alias(name) for field, name in zip(fields, names, strict=True)))
+def _through(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Apply the steps in turn, so that each one's input is worked out once however often it is used."""
+    return reduce(F.transform, steps, F.array(value))[0]

@@ -149,6 +149,16 @@ def test_a_very_long_series_is_not_grown_with_ordinary_ones(monkeypatch):
     assert groups == [[100, 1200], [70_000]] and [len(forest.roots) for forest in forests] == [2, 2, 2]
 
 
+def test_a_hundred_ordinary_series_share_each_search_for_splits(monkeypatch):
+    best_splits, searches = trees._best_splits, []
+    monkeypatch.setattr(trees, "_best_splits", lambda *level: searches.append(level) or best_splits(*level))
+    inputs, targets = zip(*(demand(seed, 60) for seed in range(100)))
+    stump = TreeSettings(n_trees=1, max_depth=1, max_leaves=2)
+    forests = fit_all(inputs, targets, stump)
+    assert len(searches) == 1
+    assert all(map(np.array_equal, forests[-1], fit(inputs[-1], targets[-1], stump)))
+
+
 def test_predicting_makes_each_distinct_test_once_and_equals_the_walk_row_by_row(monkeypatch):
     (x, y), goes_right, compared = demand(9), boosting._goes_right, []
     forest, unseen = fit(x, y, replace(BACKTEST_TREES, n_trees=200)), demand(10, 130)[0]
