@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.functions.draws import large_number, number_below
+from stocktide.functions.draws import draw_bits, large_number, normals, number_below
 from stocktide.operators import partitioning, synthesis
 from stocktide.operators.activity import daily_activity
 from stocktide.operators.features import feature_table, model_features
@@ -159,6 +159,11 @@ def test_draws_in_longs_equal_the_remainders_of_the_decimal_draws(spark):
     assert all(int(whole) % int(bound) == rest for bound, whole, rest in drawn.collect())
 
 
+def test_a_row_is_hashed_once_for_all_its_normal_draws(spark, plan_of):
+    plan = plan_of(spark.range(3).select(normals(draw_bits(1, "noise", "id"), 15).alias("draws")))
+    assert plan.count("noise") == 1 and "noise" not in plan.partition("lambdafunction")[2]
+
+
 def test_materials_are_picked_out_only_after_the_daily_sum(spark, small_dir, plan_of):
     plan = plan_of(material_days(requisitions(spark, small_dir), only=spark.range(5).toDF("material")))
     stages = nodes_between(plan, "Exchange", "Exchange|FileScan|Range")
