@@ -77,6 +77,11 @@ def test_the_presets_models_never_leave_the_python_worker(spark, small_dir, plan
     assert plan.count("ArrowEvalPython") == 1 and "predict_days" not in plan
 
 
+def test_folds_are_cut_out_without_testing_every_day(spark, small_dir, plan_of):
+    plan = plan_of(evaluation.rolling_origin_backtest(material_days(requisitions(spark, small_dir))))
+    assert "slice(rows#" in plan and "filter(rows#" not in plan
+
+
 @pytest.mark.parametrize("query", [series.model_features, series.next_step_features, baselines.baseline_forecast_daily])
 def test_features_and_baselines_need_neither_python_nor_a_join(spark, small_dir, plan_of, query):
     assert not re.search("Python|Arrow|Join", plan_of(query(spark, small_dir)))
