@@ -109,10 +109,17 @@ def score_test_days(series: DataFrame, predictions: Column, *kept: str) -> DataF
 
 def fit_series_models(train: DataFrame, settings: TreeSettings) -> DataFrame:
     """A model table: per material its `model`, its `settings` and how much of the deviance the trees explain."""
+
+    def fit_and_score(training: pa.Array) -> pa.Array:
+        models = fitted_models(training, settings)
+        fitted = [_predictions(model, days.values) for model, days in zip(models, training.field("days"))]
+        return pa.StructArray.from_arrays([models, as_lists(fitted)], ["model", "fitted"])
+
+    fit = costly_udf(fit_and_score, f"struct<model: {MODEL_TYPE}, fitted: array<double>>")
     series = (
         pack_series(train, rows=F.lit(True))
-        .withColumn("model", fit_model(F.col("rows"), settings))
-        .withColumn("fitted", predict(F.col("model"), F.col("rows")))
+        .withColumn("fit", fit(training_set(F.col("rows"), settings)))
+        .select("material", "rows", "fit.*")
         .withColumn("targets", F.transform("rows.qty", not_negative))
     )
     of_mean = F.transform("targets", lambda y: _deviance(y, F.col("model.mean"), settings.power))

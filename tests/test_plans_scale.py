@@ -11,12 +11,13 @@ from stocktide.functions.draws import draw_bits, large_number, normals, number_b
 from stocktide.operators import partitioning, synthesis
 from stocktide.operators.activity import daily_activity
 from stocktide.operators.features import feature_table, model_features
+from stocktide.operators.models import fit_series_models
 from stocktide.operators.sampling import Population
 from stocktide.operators.series import CHUNK_DAYS, daily_panel, ledger_last_day, material_days
 from stocktide.plans import augment, backtest, chains, evaluation, forecast
 from stocktide.queries import augmentation, baselines, planning, series
 from stocktide.session import session_settings
-from stocktide.settings import ACTUAL, SYNTHETIC, AugmentSettings
+from stocktide.settings import ACTUAL, BACKTEST_TREES, SYNTHETIC, AugmentSettings
 from stocktide.sources.blocks import read_blocks
 from stocktide.sources.reports import write_table
 from stocktide.sources.tables import raw_requisitions, requisitions
@@ -82,6 +83,12 @@ def test_folds_are_cut_out_without_testing_every_day(spark, small_dir, plan_of):
     assert "slice(rows#" in plan and "filter(rows#" not in plan
 
 
+def test_a_new_model_scores_its_training_days_in_the_worker_that_fitted_it(spark, small_dir, plan_of):
+    features = model_features(daily_panel(material_days(requisitions(spark, small_dir))))
+    plan = plan_of(fit_series_models(features, BACKTEST_TREES))
+    assert (plan.count("ArrowEvalPython"), plan.count("fit_and_score(")) == (1, 1)
+
+
 @pytest.mark.parametrize("query", [series.model_features, series.next_step_features, baselines.baseline_forecast_daily])
 def test_features_and_baselines_need_neither_python_nor_a_join(spark, small_dir, plan_of, query):
     assert not re.search("Python|Arrow|Join", plan_of(query(spark, small_dir)))
